@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -37,3 +38,12 @@ def sample_dir() -> str:
 def large_sample_dir() -> str:
     """A folder of tables with about 8,000 ads."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture
+def unmerged_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep small shuffles in several tasks, as large ones would be."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)

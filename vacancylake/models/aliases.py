@@ -1,18 +1,105 @@
-"""Proposing new aliases: uncovered words that ads use the way they use a label's own."""
+"""Proposing new aliases: uncovered words that ads use the way they use a label's own.
+
+A word is described by its contexts: the words directly before and after it, and the labels of
+the ads that it appears in. A label is described by the contexts of the words that it covers.
+Words meet labels only through shared contexts, never each other.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.analytics.vocabulary import looks_like_a_term
 from vacancylake.functions.ads import cleaned_text
-from vacancylake.functions.text import words
 from vacancylake.operators.ranking import top_rows
-from vacancylake.operators.tagging import first_alias_per_label, with_tags
-from vacancylake.runtime import stage
+from vacancylake.operators.tagging import alias_hits, with_tags
+from vacancylake.runtime import spread, stage
 from vacancylake.sources.taxonomy import Taxonomy
 
+_LABEL = ["category", "label"]
+_CONTEXT = ["relation", "other"]
+
+# How a context relates to a word. Every ad that holds a word also gives it the context IN_AD.
+_BEFORE, _AFTER, _TOPIC, _IN_AD = range(4)
+
+
+def suggest_aliases(
+    vacancies: DataFrame, taxonomy: Taxonomy, count: int = 5, min_ads: int = 5
+) -> DataFrame:
+    """For each label, the ``count`` uncovered words with the most similar contexts.
+
+    ``similarity`` is the Bhattacharyya coefficient of the two distributions, from 0 to 1.
+    """
+    contexts = spread(stage(_contexts(vacancies, taxonomy), "word-contexts"), "term")
+    vocabulary = contexts.where(F.col("relation") == _IN_AD).select("term", F.col("count").alias("ads"))
+    usage = contexts.where(F.col("relation") != _IN_AD)
+    covered = stage(_covered_words(vocabulary, taxonomy), "covered-words")
+
+    is_own_label = (F.col("relation") == _TOPIC) & (F.col("other") == F.col("label"))
+    label_usage = (
+        usage.join(covered, "term")
+        .where(~is_own_label)
+        .groupBy(*_LABEL, *_CONTEXT)
+        .agg(F.sum("count").alias("count"))
+    )
+    candidates = vocabulary.where((F.col("ads") >= min_ads) & looks_like_a_term(F.col("term")))
+    word_usage = usage.join(candidates.join(covered, "term", "left_anti"), "term")
+    similarity = F.sum(F.sqrt(F.col("word_share") * F.col("label_share")))
+    scored = (
+        _as_shares(word_usage, ["term"], "word_share")
+        .join(stage(_as_shares(label_usage, _LABEL, "label_share"), "label-contexts"), _CONTEXT)
+        .groupBy(*_LABEL, "term", "ads")
+        .agg(F.round(similarity, 6).alias("similarity"))
+    )
+    best = top_rows(scored, _LABEL, [F.desc("similarity"), "term"], count)
+    return best.select(*_LABEL, "rank_no", "term", "similarity", "ads")
+
+
+def _contexts(vacancies: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """How often (``count``) each ``term`` has each context."""
+    texts = vacancies.select("id", cleaned_text().alias("cleaned"))
+    ads = with_tags(texts, taxonomy, ["id"]).select(
+        F.split("cleaned", " ").alias("words"), F.array_distinct("tags.label").alias("labels")
+    )
+    # A cleaned text starts and ends with a space, so every word has two neighbours.
+    words, inner = F.col("words"), F.size("words") - 2
+    terms = F.slice(words, 2, inner)
+    distinct = F.array_distinct(terms)
+
+    def paired(relation: int, these: Column, others: Column) -> Column:
+        pairs = F.arrays_zip(these.alias("term"), others.alias("other"))
+        return F.struct(F.lit(relation).alias("relation"), pairs.alias("pairs"))
+
+    def with_each_word(relation: int, other: Column) -> Column:
+        return paired(relation, F.col("distinct"), F.array_repeat(other, F.size("distinct")))
+
+    relations = F.concat(
+        F.array(
+            paired(_BEFORE, terms, F.slice(words, 1, inner)),
+            paired(_AFTER, terms, F.slice(words, 3, inner)),
+            with_each_word(_IN_AD, F.lit("")),
+        ),
+        F.transform("labels", lambda label: with_each_word(_TOPIC, label)),
+    )
+    return (
+        ads.withColumn("distinct", distinct)
+        .select(F.inline(relations))
+        .select("relation", F.inline("pairs"))
+        .groupBy("term", *_CONTEXT)
+        .count()
+    )
+
+
+def _covered_words(vocabulary: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Each word with the labels that cover it. An alias of several words covers its first."""
+    first_words = taxonomy.aliases.withColumn("alias", F.regexp_extract("alias", "^[^ ]* ?", 0))
+    texts = vocabulary.withColumn("cleaned", F.concat(F.lit(" "), "term", F.lit(" ")))
+    return alias_hits(texts, first_words, ["term"]).select("term", *_LABEL).distinct()
+
 
-def suggest_aliases(vacancies, taxonomy):
-    raise NotImplementedError
+def _as_shares(usage: DataFrame, owner: list[str], name: str) -> DataFrame:
+    """Replace ``count`` by its share of the owner's total."""
+    totals = usage.groupBy(*owner).agg(F.sum("count").alias("total"))
+    shares = usage.join(totals, owner).withColumn(name, F.col("count") / F.col("total"))
+    return shares.drop("count", "total")

@@ -13,11 +13,12 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of every ``queries`` module in this package."""
+    """The functions of ``(spark, data_dir)`` in every ``queries`` module of this package."""
     found = {}
     for file in sorted(Path(__file__).parent.glob("*/queries.py")):
         module = import_module(f"{__package__}.{file.parent.name}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
+            is_query = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+            if is_query and function.__module__ == module.__name__:
                 found[name] = function
     return found

@@ -10,7 +10,6 @@ from vacancylake.plans import inputs
 from vacancylake.schemas import (
     BOARD_KEY,
     FACTS,
-    QUARANTINE,
     QUEUE,
     SAVED_SEARCHES,
     SOURCES,
@@ -18,6 +17,7 @@ from vacancylake.schemas import (
     STORE_KEY,
     VACANCIES,
 )
+from vacancylake.sources.store import Store, Version
 from vacancylake.sources.tables import Landing, read_table, table_path
 from vacancylake.streaming import ingest, market, monitoring
 
@@ -28,6 +28,11 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     before = store.current()
     taxonomy = inputs.taxonomy(spark, data_dir)
     ingest.stream_ingest(store, Landing.under(data_dir), taxonomy).awaitTermination()
+    return known_ads(before, store)
+
+
+def known_ads(before: Version, store: Store) -> DataFrame:
+    """Every stored or queued ad, and what has become of it since the version ``before``."""
     state = (
         F.when(F.isnull("id"), "queued")
         .when(inputs.is_new(before, VACANCIES), "inserted")
@@ -52,8 +57,7 @@ def stream_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode arriving fetches into postings and a quarantine, and show both together."""
     store = inputs.empty_store(spark)
     ingest.stream_normalize(store, Landing.under(data_dir).details).awaitTermination()
-    both = store.read(ingest.POSTINGS).unionByName(store.read(QUARANTINE), allowMissingColumns=True)
-    return both.select("seq", *BOARD_KEY, "fetched_at", "reason", *FACTS)
+    return ingest.normalized_fetches(store)
 
 
 def stream_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:

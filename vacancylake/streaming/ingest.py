@@ -14,6 +14,7 @@ from vacancylake.operators.keys import with_store_key
 from vacancylake.runtime import concurrently, spread
 from vacancylake.schemas import (
     ATTACHMENT_TEXT,
+    BOARD_KEY,
     DETAIL_PAYLOADS,
     FACT_FIELDS,
     LISTING_PAYLOADS,
@@ -118,6 +119,13 @@ def _normalize(draft: Draft, batch: DataFrame) -> None:
     )
 
 
+def normalized_fetches(store: Store) -> DataFrame:
+    """All fetches so far: the facts of each accepted one, and the reason of each reject."""
+    version = store.current()
+    both = version.read(POSTINGS).unionByName(version.read(QUARANTINE), allowMissingColumns=True)
+    return both.select("seq", *BOARD_KEY, "fetched_at", "reason", *FACT_FIELDS)
+
+
 def stream_apply_updates(store: Store, calls: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Apply update and delete calls that arrive in any order.
 
