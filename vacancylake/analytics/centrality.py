@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +61,7 @@ def _flow_to_employers(edges: DataFrame, skill_scores: DataFrame) -> DataFrame:
 
 
 def _solve_directly(edges: DataFrame, per_skill: DataFrame) -> DataFrame:
+    """Skill scores from the walks skill, employer, skill. The caller has checked their number."""
     onward = edges.select("employer", F.col("skill").alias("target"), "to_skill")
     two_steps = (
         edges.select("employer", "skill", "weight")
@@ -72,7 +74,8 @@ def _solve_directly(edges: DataFrame, per_skill: DataFrame) -> DataFrame:
     weights = two_steps.pivot(index="target", columns="skill", values="weight").fillna(0)
     moves = weights.loc[table["skill"], table["skill"]].to_numpy() / table["skill_weight"].to_numpy()
     table["score"] = np.linalg.solve(np.eye(len(table)) - DAMPING**2 * moves, table["start"])
-    return edges.sparkSession.createDataFrame(table[["skill", "skill_weight", "score"]])
+    scores = pa.Table.from_pandas(table[["skill", "skill_weight", "score"]])
+    return F.broadcast(edges.sparkSession.createDataFrame(scores))
 
 
 def _solve_by_iteration(edges: DataFrame, per_skill: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from vacancylake.analytics.twins import twin_links
 from vacancylake.functions.text import employer_key, title_key
 from vacancylake.operators.graphs import chain_roots, connected_components
 from vacancylake.operators.timelines import as_of_join
-from vacancylake.runtime import stage
+from vacancylake.runtime import join_summary, spread, stage
 
 # An ad counts as posted again if it appears at most this long after a like one expired.
 REPOST_GAP = timedelta(days=30)
@@ -74,7 +74,8 @@ def distinct_jobs(vacancies: DataFrame, employers: DataFrame) -> DataFrame:
         F.min("published").alias("first_published"),
         F.max("expires").alias("last_expires"),
     )
-    return ads.join(jobs, "job_id").select(F.col("node").alias("vacancy_id"), *jobs.columns)
+    described = join_summary(ads, jobs, "job_id")
+    return described.select(F.col("node").alias("vacancy_id"), *jobs.columns)
 
 
 def employer_identity_groups(employers: DataFrame, vacancies: DataFrame) -> DataFrame:
@@ -82,12 +83,15 @@ def employer_identity_groups(employers: DataFrame, vacancies: DataFrame) -> Data
     named = stage(
         employers.select("id", employer_key(F.col("title")).alias("name_key")), "employer-keys"
     )
-    keys = named.where(F.col("name_key") != "").groupBy("name_key").agg(F.min("id").alias("node"))
+    keys = stage(
+        named.where(F.col("name_key") != "").groupBy("name_key").agg(F.min("id").alias("node")),
+        "distinct-keys",
+    )
     ads = vacancies.groupBy(F.col("employer").alias("id")).count()
     members = (
         named.join(keys, "name_key", "left")
         .withColumn("node", F.coalesce("node", "id"))
-        .join(connected_components(_typo_links(keys)), "node", "left")
+        .join(connected_components(_typo_links(spread(keys, "node"))), "node", "left")
         .select("id", "name_key", F.coalesce("component", "node").alias("group_id"))
     )
     groups = (
@@ -95,7 +99,7 @@ def employer_identity_groups(employers: DataFrame, vacancies: DataFrame) -> Data
         .groupBy("group_id")
         .agg(F.count("*").alias("spellings"), F.zeroifnull(F.sum("count")).alias("group_ads"))
     )
-    return members.join(groups, "group_id").select(
+    return join_summary(members, groups, "group_id").select(
         F.col("id").alias("employer_id"), "name_key", *groups.columns
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.ads import is_live, skills
 from vacancylake.operators.ranking import top_rows
-from vacancylake.runtime import spread, stage
+from vacancylake.runtime import join_summary, spread, stage
 
 EXACT_SKILLS = 10
 _HASH_ORDERS = 64
@@ -38,7 +38,7 @@ def similar_vacancies(
     best = _best_ads_per_set(spread(sets, "skills"), kept)
     others = F.slice(F.filter("best", lambda other: other["similar_id"] != F.col("id")), 1, count)
     return (
-        ads.join(best, "skills")
+        join_summary(ads, best, "skills")
         .select(F.col("id").alias("vacancy_id"), F.posexplode(others).alias("index", "other"))
         .withColumn("rank_no", F.col("index") + 1)
         .select("vacancy_id", "rank_no", "other.similar_id", "other.similarity")
@@ -53,8 +53,7 @@ def _best_ads_per_set(sets: DataFrame, kept: int) -> DataFrame:
     )
     shared = F.size(F.array_intersect("skills", "other"))
     candidates = (
-        subsets.select("skills", "subset")
-        .join(smallest, "subset")
+        join_summary(subsets.select("skills", "subset"), smallest, "subset")
         .withColumn("similarity", shared / (F.size("skills") + F.size("other") - shared))
         .where(F.col("similarity") > 0)
     )

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.ads import skills
 from vacancylake.functions.time import month_start
-from vacancylake.runtime import stage
-from vacancylake.sources.bodies import computed_once
+from vacancylake.runtime import barrier, stage
 
 
 def skilled_ads(vacancies: DataFrame) -> DataFrame:
     """The ads that have any skill, with the list ``skills`` added."""
-    return computed_once(vacancies, "skills", skills()).where(F.size("skills") > 0)
+    return vacancies.withColumn("skills", barrier(skills())).where(F.size("skills") > 0)
 
 
 def skill_shares(vacancies: DataFrame, period: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vacancylake.functions.ads import monthly_pay, skills, summary
 from vacancylake.functions.text import clean_text, words
 from vacancylake.models.training import split_by_time, training_rows, with_features
-from vacancylake.runtime import stage
+from vacancylake.runtime import join_summary, stage
 
 # Monthly pay outside this range is taken to be a typing mistake.
 PLAUSIBLE_PAY = (200, 20_000)
@@ -51,7 +51,7 @@ def estimate_pay(vacancies: DataFrame, test_from: datetime) -> DataFrame:
     )
     estimate = F.exp(F.col("market_rate") + F.zeroifnull("premium"))
     lowest, highest = map(F.lit, PLAUSIBLE_PAY)
-    return scored.join(premiums, "employer", "left").select(
+    return join_summary(scored, premiums, "employer", "left").select(
         "vacancy_id",
         "split",
         F.when(F.col("split") != "unlabelled", F.col("pay")).alias("actual_pay"),

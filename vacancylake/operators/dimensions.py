@@ -40,6 +40,10 @@ class Dimension:
             F.col("id").alias(self.id_column), F.col(self.stored_name).alias(self.name_column)
         )
 
+    def listing(self, read: Reader) -> DataFrame:
+        """All names by ascending ``db_id``, for clients that resolve search results themselves."""
+        return read(self.table).withColumnRenamed("id", "db_id").orderBy("db_id")
+
     def new_rows(self, postings: DataFrame, read: Reader, last_id: int) -> DataFrame:
         """One row, with a fresh id, for each name of ``postings`` that the table lacks."""
         names = postings.select(F.col(self.name_column).alias(self.stored_name)).dropna().distinct()

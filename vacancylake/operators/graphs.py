@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.runtime import stage
+from vacancylake.runtime import join_summary, stage
 
 # A task simplifies at most about this many links at a time, which bounds its memory.
 LINKS_PER_CHUNK = 2_000_000
@@ -31,7 +31,7 @@ def connected_components(links: DataFrame, chunk: int = LINKS_PER_CHUNK) -> Data
         if _is_flat(links):
             return links.withColumnRenamed("parent", "component")
         lowest = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        links = links.join(lowest, "parent", "left").select(
+        links = join_summary(links, lowest, "parent", "left").select(
             "node", F.coalesce("grandparent", "parent").alias("parent")
         )
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.ads import or_empty
 from vacancylake.functions.text import mentioned_years, most_years
+from vacancylake.runtime import barrier
 from vacancylake.schemas import SUMMARY_FIELDS
-from vacancylake.sources.bodies import computed_once
 from vacancylake.sources.taxonomy import CATEGORY_LISTS, Taxonomy
 
 # Sorting tags by these fields puts each category's labels, and their aliases, in file order.
@@ -40,7 +40,7 @@ def with_tags(
     """
     aliases = taxonomy.inline_aliases
     if aliases is not None:
-        return computed_once(texts, name, _inline_tags(F.col("cleaned"), aliases))
+        return texts.withColumn(name, barrier(_inline_tags(F.col("cleaned"), aliases)))
     found = (
         alias_hits(texts, taxonomy.aliases, key)
         .groupBy(*key)

@@ -1,4 +1,4 @@
-"""The Spark session, shared scratch space, and two helpers for keeping a cluster busy."""
+"""The Spark session, shared scratch space, and a few helpers that shape how work is run."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -18,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One micro-batch of a stream uses more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -57,6 +60,26 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows whose ``key`` may be hot with a summary that was computed per ``key``.
+
+    Spark splits a hot partition only when both sides come straight from a shuffle, which a fresh
+    aggregate or window on the same key does not. A staged one does, or is broadcast if small.
+    """
+    return rows.join(stage(summary, "summary"), key, how)
+
+
+def barrier(value: Column) -> Column:
+    """``value``, for a costly new column that later filters must use rather than compute again.
+
+    Catalyst moves a filter below a projection by copying the projected expression into it, but
+    never below the generator that produces the filtered column.
+    """
+    return F.explode(F.array(value))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than there are cores.
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.fields import fetch_succeeded
+from vacancylake.runtime import barrier
 
 NESTED = "nested"
 FLAT = "flat"
@@ -19,22 +20,13 @@ FLAT = "flat"
 _END_MARKER = "end of the response body"
 
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters use instead of computing it again.
-
-    Catalyst moves a filter below a projection by copying the projected expression into it, but
-    never below the generator that produces the filtered column.
-    """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
-
-
 def with_document(payloads: DataFrame) -> DataFrame:
     """Add ``document``, the parsed body of each successful fetch, for ``document_part`` to read."""
     # JSON allows repeated keys, of which the last counts; by default Spark refuses the document.
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END_MARKER}"]'))
     parsed = F.try_parse_json(F.when(fetch_succeeded(F.col("http_status")), wrapped))
-    return computed_once(payloads, "document", parsed)
+    return payloads.withColumn("document", barrier(parsed))
 
 
 def document_part(feed: str, kind: str, path: str = "") -> Column:

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.fields import fetch_succeeded, parse_flag, parse_moment
+from vacancylake.runtime import barrier
 from vacancylake.schemas import BOARD_KEY, FACTS
 from vacancylake.sources import flat_feed, nested_feed
-from vacancylake.sources.bodies import NESTED, computed_once, with_document
+from vacancylake.sources.bodies import FLAT, with_document
 
 # The raw material of an ad's description and summary.
 TEXT_FIELDS = {
@@ -22,18 +23,26 @@ TEXT_FIELDS = {
 
 
 @cache
-def _projections() -> tuple[dict[str, Column], ...]:
-    """The steps from a parsed document to typed columns; each reads the one before."""
-    is_nested = F.col("feed") == NESTED
+def _steps() -> tuple[dict[str, Column], ...]:
+    """The columns to add, step by step, from a parsed document to a judged ad.
+
+    The barrier between the feeds also starts a new method in the generated code. A single method
+    for both would be too long for the JVM to compile, and would run a third slower.
+    """
     nested, flat = nested_feed.fields(), flat_feed.fields()
+    is_flat = F.col("feed") == FLAT
     return (
-        nested_feed.parts() | flat_feed.parts(),
-        {name: F.when(is_nested, nested[name]).otherwise(flat[name]) for name in nested},
+        nested_feed.parts(),
+        nested,
+        {"defect": barrier(F.col("defect"))},
+        flat_feed.parts(),
+        {name: F.when(is_flat, value).otherwise(F.col(name)) for name, value in flat.items()},
         {
             "remote": parse_flag(F.col("remote")),
             "published": parse_moment(F.col("published")),
             "expires": parse_moment(F.col("expires")),
         },
+        {"reason": barrier(_reject_reason())},
     )
 
 
@@ -54,9 +63,9 @@ def decode_details(payloads: DataFrame) -> DataFrame:
     columns hold whatever could still be read. Only rejects keep their ``body``.
     """
     rows = with_document(payloads)
-    for projection in _projections():
-        rows = rows.withColumns(projection)
-    return computed_once(rows, "reason", _reject_reason()).select(
+    for columns in _steps():
+        rows = rows.withColumns(columns)
+    return rows.select(
         *(name for name in payloads.columns if name != "body"),
         F.when(F.isnotnull("reason"), F.col("body")).alias("body"),
         "reason",

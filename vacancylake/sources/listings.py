@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.policy import IT_CATEGORY
-from vacancylake.sources.bodies import FLAT, NESTED, computed_once, document_part, with_document
+from vacancylake.runtime import barrier
+from vacancylake.sources.bodies import FLAT, NESTED, document_part, with_document
 
 _NESTED_ENTRIES = "array<struct<id: variant, categories: array<variant>>>"
 _FLAT_ENTRIES = "array<struct<id: variant>>"
@@ -35,7 +36,7 @@ def decode_pages(listings: DataFrame, category: int = IT_CATEGORY) -> DataFrame:
         F.transform(document_part(NESTED, _NESTED_ENTRIES, ".vacancies"), id_in_category),
         F.transform(document_part(FLAT, _FLAT_ENTRIES), _web_id),
     )
-    return computed_once(with_document(listings), "web_ids", web_ids).drop("document", "body")
+    return with_document(listings).withColumn("web_ids", barrier(web_ids)).drop("document", "body")
 
 
 def distinct_pages(listings: DataFrame, category: int = IT_CATEGORY) -> DataFrame:

@@ -40,17 +40,17 @@ def raw_ad() -> Column:
 
 
 def parts() -> dict[str, Column]:
-    """The typed parts of the document that ``fields`` reads."""
+    """The typed parts of the document that ``fields`` reads. Each may use those before it."""
     return {
         "nested_page": document_part(NESTED, _PAGE),
+        "nested_ad": F.try_element_at("nested_page.pageProps.vacancy", "web_id"),
         "nested_texts": F.try_element_at(document_part(NESTED, _TEXTS, _ADS_PATH), "web_id"),
     }
 
 
 def fields() -> dict[str, Column]:
     """The ad in the terms that both feeds share. Other ads on the page are ignored."""
-    page, texts = F.col("nested_page"), F.col("nested_texts")
-    ad = F.try_element_at(page["pageProps"]["vacancy"], "web_id")
+    page, ad, texts = F.col("nested_page"), F.col("nested_ad"), F.col("nested_texts")
     highlights, locations = ad["highlights"], page["pageProps"]["locations"]
     countries, country_id = locations["countries"], highlights["location"]["countryId"]
     towns, town_id = locations["towns"], highlights["location"]["townId"]
