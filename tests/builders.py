@@ -146,7 +146,8 @@ def nested_body(web_id: str = "1", highlights: dict | None = None, **values: obj
 
 def flat_body(**values: object) -> str:
     dates = {"publicesanas_datums": "2024-01-10", "aktuala_lidz": "2024-02-10"}
-    return json.dumps({"profesija": "Programmētājs", "alga_no_lidz": "1200-1800", **dates, **values})
+    ad = {"profesija": "Programmētājs", "alga_no_lidz": "1200-1800"}
+    return json.dumps(ad | dates | values)
 
 
 def fetch(seq: int, web_id: str = "1", feed: str = "nested", **values: object) -> dict:

@@ -32,8 +32,10 @@ def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> Non
     actual = [row.asDict() for row in result.collect()]
     if any(row.get("id", 0) is None for row in expected):
         for dimension in {row.get("dimension") for row in expected}:
-            _blank_new_ids(*([r for r in rows if r.get("dimension") == dimension]
-                             for rows in (actual, expected)))
+            _blank_new_ids(
+                [row for row in actual if row.get("dimension") == dimension],
+                [row for row in expected if row.get("dimension") == dimension],
+            )
     assert_same_rows(actual, expected)
 
 
@@ -56,7 +58,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
     for got, wanted in zip(ordered(actual), ordered(expected)):
         differences = {
-            name: (got[name], wanted[name]) for name in columns if not _same(got[name], wanted[name])
+            name: (got[name], wanted[name])
+            for name in columns
+            if not _same(got[name], wanted[name])
         }
         assert not differences, f"{differences} in {got}"
     assert len(actual) == len(expected)

@@ -20,7 +20,8 @@ def test_register_cycle_and_search(spark, tmp_path, capsys):
     main(["cycle", store, now, *landing, f"--taxonomy={tmp_path}/keywords"])
     assert "inserted" in capsys.readouterr().out
     main(["check", store])
-    main(["search", NESTED_BOARD, store, now, "--no-remote-job", "--max-age=30", "--output", output])
+    filters = ["--no-remote-job", "--max-age=30"]
+    main(["search", NESTED_BOARD, store, now, *filters, "--output", output])
 
     found = spark.read.parquet(current_edition(spark, output))
     assert contents(found.select("vacancy_web_id", "title")) == [("1", "Python developer")]

@@ -157,7 +157,8 @@ def test_a_stopped_cycle_restarts_to_the_same_store(spark, cycled, tmp_path, mon
 
 def test_registering_again_adds_nothing(spark, tmp_path):
     details = [fetch(1, website=NESTED_BOARD.upper(), http_status=None), fetch(2)]
-    store, landing = store_of(spark, tmp_path, detail_payloads=details), Landing.under(str(tmp_path))
+    store = store_of(spark, tmp_path, detail_payloads=details)
+    landing = Landing.under(str(tmp_path))
     assert set(by(register_sources(store, landing), "website")) == {NESTED_BOARD.upper()}
     assert register_sources(store, landing).isEmpty()
 

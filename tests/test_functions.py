@@ -51,7 +51,8 @@ def test_years_with_other_unit_words(spark):
 
 def test_name_keys(spark):
     check(spark, text.title_key, {" C++/C#  Dev. ": "c++ c# dev", "--": "", None: None})
-    check(spark, text.employer_key, {'SIA "Āboli & Co"': "āboli co", "OÜ Asia AS": "asia", "Ltd": ""})
+    employers = {'SIA "Āboli & Co"': "āboli co", "OÜ Asia AS": "asia", "Ltd": ""}
+    check(spark, text.employer_key, employers)
 
 
 def test_blank_text(spark):
@@ -94,7 +95,7 @@ def test_moments_are_real_and_in_utc(spark):
 
 
 def test_flags(spark):
-    check(spark, fields.parse_flag, {None: False, "": False, "0": False, "false": False, "Jā": True})
+    check(spark, fields.parse_flag, dict.fromkeys([None, "", "0", "false"], False) | {"Jā": True})
     check(spark, fields.is_hourly, {"MONTHLY": False, "monthly": True, "YEARLY": True, None: True})
 
 

@@ -65,7 +65,7 @@ def test_as_of_join(spark):
         "asked",
         ["known", "seq"],
     )
-    matches = {number: row.match and tuple(row.match) for number, row in by(found, "number").items()}
+    matches = {n: row.match and tuple(row.match) for n, row in by(found, "number").items()}
     assert matches == expected
 
 

@@ -127,21 +127,23 @@ def test_descriptions_and_summaries(spark):
     rows = [
         fetch(1, body=nested_body(details=details, nativeTranslation={"content": None})),
         fetch(2, body=nested_body(details=details, nativeTranslation={"content": "Go"})),
-        fetch(3, body=nested_body(details={"fileDetails": {"fileId": "blurred"}}, languages=spoken)),
+        fetch(3, body=nested_body(details={"fileDetails": {"fileId": "blur"}}, languages=spoken)),
         fetch(4, feed="flat", body=flat_body(papildus_prasibas="<jira> 2 gad.")),
     ]
-    readings = [(1, "poster", "old"), (2, "poster", "SQL"), (3, "blurred", "x"), (4, "blurred", None)]
+    readings = [(1, "poster", "old"), (2, "poster", "SQL"), (3, "blur", "x"), (4, "blur", None)]
     ads = usable_ads(frame(spark, DETAIL_PAYLOADS, rows))
     found = by(to_postings(ads, frame(spark, ATTACHMENT_TEXT, readings), taxonomy_of(spark)), "seq")
 
-    assert [found[seq].description for seq in (1, 2, 3, 4)] == ["One  Two  SQL", "Go  SQL", "", None]
+    descriptions = [found[seq].description for seq in (1, 2, 3, 4)]
+    assert descriptions == ["One  Two  SQL", "Go  SQL", "", None]
     assert found[2].summarized_description.programming_languages == ["Python", "SQL", "Go"]
     assert found[3].summarized_description.languages == ["lv", "EN", "lv"]
     assert tuple(found[4].summarized_description) == ([], [], 2, [], ["Jira"], [], ["Development"])
 
 
 def test_schema_drift_shows_retyped_and_deep_fields(spark):
-    bodies = ['{"pay": 1, "a": {"b": {"c d": [{"e": 1}]}}}', '{"pay": "1"}', '{"pay": 2.5}', "{}", "7"]
+    deep = '{"pay": 1, "a": {"b": {"c d": [{"e": 1}]}}}'
+    bodies = [deep, '{"pay": "1"}', '{"pay": 2.5}', "{}", "7"]
     drift = payload_schema_drift(payloads(spark, bodies, "flat"))
     assert contents(drift.select("field_path", "json_type", "payloads", "share")) == [
         ("a", "object", 1, 0.25),

@@ -41,7 +41,8 @@ def test_a_body_is_parsed_once_without_a_shuffle_or_python(spark, sample_dir, pl
 
 
 def test_tagging_cleans_each_text_once_without_a_shuffle(spark, sample_dir, plan):
-    text = plan(tag_keywords(inputs.vacancies(spark, sample_dir), inputs.taxonomy(spark, sample_dir)))
+    taxonomy = inputs.taxonomy(spark, sample_dir)
+    text = plan(tag_keywords(inputs.vacancies(spark, sample_dir), taxonomy))
     assert text.count("regexp_replace") == 1
     assert "Exchange" not in text and "Python" not in text
     assert "ReadSchema: struct<id:bigint,title:string,description:string>" in text

@@ -32,7 +32,8 @@ def read(spark, tmp_path_factory):
 
 
 def found(read, search):
-    return [row.db_id for row in search_vacancies(read(VACANCIES), read(SOURCES), search, NOW).collect()]
+    rows = search_vacancies(read(VACANCIES), read(SOURCES), search, NOW).collect()
+    return [row.db_id for row in rows]
 
 
 @pytest.mark.parametrize(

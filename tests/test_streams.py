@@ -9,7 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import HOUR, NOW, SECOND, by, contents, fetch, frame, page, store_of, taxonomy_of
+from tests.builders import (
+    HOUR,
+    NOW,
+    SECOND,
+    by,
+    contents,
+    fetch,
+    frame,
+    page,
+    store_of,
+    taxonomy_of,
+)
 from tests.comparing import assert_matches_statement
 from vacancylake.jobs.integrity import check_integrity
 from vacancylake.plans import inputs
@@ -81,7 +92,11 @@ def run_with_a_stop(spark, name, sample_dir, landed, folder):
         ),
         "stream_normalize": (ingest.stream_normalize, [details], ingest.normalized_fetches),
         "stream_fetch_health": (monitoring.stream_fetch_health, [details], monitoring.fetch_health),
-        "stream_fetch_lag": (monitoring.stream_fetch_lag, [listings, details], monitoring.fetch_lag),
+        "stream_fetch_lag": (
+            monitoring.stream_fetch_lag,
+            [listings, details],
+            monitoring.fetch_lag,
+        ),
         "stream_retry_sessions": (
             monitoring.stream_retry_sessions,
             [details],

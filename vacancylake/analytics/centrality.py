@@ -72,7 +72,8 @@ def _solve_directly(edges: DataFrame, per_skill: DataFrame) -> DataFrame:
     )
     table = per_skill.toPandas()
     weights = two_steps.pivot(index="target", columns="skill", values="weight").fillna(0)
-    moves = weights.loc[table["skill"], table["skill"]].to_numpy() / table["skill_weight"].to_numpy()
+    order = table["skill"]
+    moves = weights.loc[order, order].to_numpy() / table["skill_weight"].to_numpy()
     table["score"] = np.linalg.solve(np.eye(len(table)) - DAMPING**2 * moves, table["start"])
     scores = pa.Table.from_pandas(table[["skill", "skill_weight", "score"]])
     return F.broadcast(edges.sparkSession.createDataFrame(scores))

@@ -67,7 +67,7 @@ def employer_profiles(read: Reader, now: datetime) -> DataFrame:
 
 
 def market_cube(read: Reader) -> DataFrame:
-    """Ads, employers and mean pay by board, country, quarter and remote work, with all subtotals."""
+    """Ads, employers and mean pay by board, country, quarter and remote work, with subtotals."""
     day = F.col("published").cast("date")
     axes = {
         "website": F.col("website"),

@@ -79,7 +79,8 @@ def ranked_text_search(
         "term-counts",
     )
     holders = (F.count_if(F.col(name) > 0).alias(name) for name in terms)
-    totals = counts.agg(F.count("*").alias("ads"), F.avg("length").alias("length"), *holders).first()
+    sizes = F.count("*").alias("ads"), F.avg("length").alias("length")
+    totals = counts.agg(*sizes, *holders).first()
     damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / (totals.length or 1))
 
     def term_score(name: str) -> Column:

@@ -28,7 +28,7 @@ _HASH_ORDERS = 64
 def similar_vacancies(
     vacancies: DataFrame, now: datetime, count: int = 5, min_skills: int = 3
 ) -> DataFrame:
-    """Up to ``count`` other live ads for each live ad, by the Jaccard similarity of their skills."""
+    """Up to ``count`` other live ads for each live ad, by the Jaccard similarity of skills."""
     ads = vacancies.where(is_live(now)).select("id", skills().alias("skills"))
     ads = ads.where(F.size("skills") >= min_skills)
     # One more than asked for is kept throughout, because an ad finds itself.
@@ -76,7 +76,7 @@ def _subset_keys(items: Column) -> Column:
         return F.xxhash64(F.filter(items, lambda _, index: F.getbit(mask, index) == 1))
 
     def leading_parts(order: Column) -> Column:
-        hashed = F.transform(items, lambda item: F.struct(F.xxhash64(order, item), item.alias("it")))
+        hashed = F.transform(items, lambda it: F.struct(F.xxhash64(order, it), it.alias("it")))
         shuffled = F.sort_array(hashed)["it"]
         sizes = F.sequence(F.lit(1), F.size(items))
         return F.transform(sizes, lambda size: F.xxhash64(F.sort_array(F.slice(shuffled, 1, size))))

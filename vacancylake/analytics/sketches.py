@@ -70,10 +70,10 @@ def approx_salary_quantiles(read: Reader) -> DataFrame:
 
 
 def approx_top_titles(vacancies: DataFrame, min_share: float = 0.0045) -> DataFrame:
-    """The titles held by about ``min_share`` of all ads or more, without shuffling the rare ones."""
+    """The titles held by about ``min_share`` of all ads or more, without shuffling rare ones."""
     keys = vacancies.select(F.nullif(title_key(F.col("title")), F.lit("")).alias("title_key"))
     at_most = min(2 * math.ceil(1 / min_share), _TITLE_COUNTERS)
-    top = F.call_function("approx_top_k", F.col("title_key"), F.lit(at_most), F.lit(_TITLE_COUNTERS))
+    top = F.expr(f"approx_top_k(title_key, {at_most}, {_TITLE_COUNTERS})")
     return (
         keys.agg(top.alias("top"), F.count("title_key").alias("total_ads"))
         .select(F.inline("top").alias("title_key", "estimated_ads"), "total_ads")

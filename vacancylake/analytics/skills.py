@@ -41,10 +41,11 @@ def skill_demand_monthly(vacancies: DataFrame) -> DataFrame:
     )
     month_no = F.year("month_start") * 12 + F.month("month_start")
     months = Window.partitionBy("skill").orderBy(month_no)
+    by_demand = Window.partitionBy("month_start").orderBy(F.desc("ads"))
     return (
         skill_shares(dated, "month_start")
         .dropna(subset="skill")
-        .withColumn("rank_no", F.rank().over(Window.partitionBy("month_start").orderBy(F.desc("ads"))))
+        .withColumn("rank_no", F.rank().over(by_demand))
         .withColumn("previous_ads", F.zeroifnull(F.sum("ads").over(months.rangeBetween(-1, -1))))
         .withColumn("ads_3_months", F.sum("ads").over(months.rangeBetween(-2, 0)))
     )

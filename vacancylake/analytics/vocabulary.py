@@ -32,7 +32,9 @@ def experience_years(vacancies: DataFrame, units: str = YEAR_UNITS) -> DataFrame
     """The most years that each ad mentions, whatever the context, and how many mentions it has."""
     found = _texts(vacancies).withColumn("years", mentioned_years(F.col("cleaned"), units))
     return found.select(
-        "vacancy_id", most_years(F.col("years")).alias("year_exp"), F.size("years").alias("mentions")
+        "vacancy_id",
+        most_years(F.col("years")).alias("year_exp"),
+        F.size("years").alias("mentions"),
     )
 
 
@@ -81,7 +83,8 @@ def alias_prefix_audit(vacancies: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     alias = F.col("alias")
     word_count = F.size(F.split(alias, " ")) - alias.endswith(" ").cast("int")
     hit = F.array_join(F.slice(F.split("phrase", " "), 1, word_count), " ")
-    hits = alias_hits(_texts(vacancies), taxonomy.aliases.select("alias").distinct(), ["vacancy_id"])
+    aliases = taxonomy.aliases.select("alias").distinct()
+    hits = alias_hits(_texts(vacancies), aliases, ["vacancy_id"])
     # The null hit counts the ads that an alias matches at all.
     counts = stage(
         hits.select("vacancy_id", "alias", F.explode(F.array(hit, F.lit(None))).alias("hit"))

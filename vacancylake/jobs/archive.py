@@ -19,7 +19,7 @@ _COMPACT_SCHEMA = (
 
 
 def split_rejects(payloads: DataFrame, folder: str) -> None:
-    """Write each distinct payload, body and all, to ``verdict=accepted`` or ``verdict=rejected``."""
+    """Write each distinct payload, with its body, to verdict=accepted or verdict=rejected."""
     judged = decode_details(payloads.withColumn("raw_body", F.col("body"))).withColumns(
         {
             "body": F.col("raw_body"),

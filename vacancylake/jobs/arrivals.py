@@ -52,7 +52,7 @@ UNLISTED_POSTINGS = Table(
 
 
 def arrivals(listings: DataFrame, details: DataFrame) -> DataFrame:
-    """Both kinds of payload as one table or stream: an ad and its ``fetch``, null if only listed."""
+    """Both kinds of payload as one table or stream: an ad and its ``fetch``, null if listed."""
     fetch = F.struct(*FETCH_ORDER, "http_status", "reason", "body", *FACTS, *TEXT_FIELDS)
     fetched = decode_details(details).select(*BOARD_KEY, fetch.alias("fetch"))
     listed = sightings(decode_pages(listings)).select(*BOARD_KEY)

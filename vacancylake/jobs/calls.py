@@ -72,7 +72,8 @@ def _report_unaddressed(draft: Draft, calls: DataFrame) -> None:
 
 def _first_adds(adds: DataFrame) -> DataFrame:
     postings = adds.select(*BOARD_KEY, *STORE_KEY, *CALL_ORDER, *CONTENT)
-    return first_rows(postings, BOARD_KEY, CALL_ORDER).withColumnRenamed("called_at", "last_checked")
+    first = first_rows(postings, BOARD_KEY, CALL_ORDER)
+    return first.withColumnRenamed("called_at", "last_checked")
 
 
 def mark_source_scanning(store: Store, calls: DataFrame) -> None:

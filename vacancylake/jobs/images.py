@@ -63,7 +63,8 @@ def recognize_images(worklist: DataFrame, images: DataFrame, recognize: Recogniz
             texts = map(recognize, batch["content"].to_pylist(), batch["languages"].to_pylist())
             yield batch.select(["file_id"]).append_column("ocr_text", pa.array(texts, pa.string()))
 
-    return images.join(wanted, "file_id").mapInArrow(read_batches, "file_id string, ocr_text string")
+    unread = images.join(wanted, "file_id")
+    return unread.mapInArrow(read_batches, "file_id string, ocr_text string")
 
 
 def tesseract() -> Recognizer:

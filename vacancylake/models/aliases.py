@@ -32,7 +32,8 @@ def suggest_aliases(
     ``similarity`` is the Bhattacharyya coefficient of the two distributions, from 0 to 1.
     """
     contexts = spread(stage(_contexts(vacancies, taxonomy), "word-contexts"), "term")
-    vocabulary = contexts.where(F.col("relation") == _IN_AD).select("term", F.col("count").alias("ads"))
+    in_ads = contexts.where(F.col("relation") == _IN_AD)
+    vocabulary = in_ads.select("term", F.col("count").alias("ads"))
     usage = contexts.where(F.col("relation") != _IN_AD)
     covered = stage(_covered_words(vocabulary, taxonomy), "covered-words")
 

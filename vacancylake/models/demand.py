@@ -64,7 +64,8 @@ def _votes(ads: DataFrame) -> DataFrame:
     singles = together.where(F.col("skill_a") == F.col("skill_b"))
     popularity = _POPULARITY_WEIGHT * F.col("ads") / ads.agg(F.count("*")).scalar()
     shares = related.union(singles.select(F.array(), "skill_b", popularity))
-    return shares.toDF("cue", "skill", "vote").withColumn("vote", F.ceil(F.col("vote") * _SCORE_UNIT))
+    vote = F.ceil(F.col("share") * _SCORE_UNIT).alias("vote")
+    return shares.toDF("cue", "skill", "share").select("cue", "skill", vote)
 
 
 def forecast_skill_shares(

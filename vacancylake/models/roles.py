@@ -46,7 +46,8 @@ def _assign(sets: DataFrame, clusters: int) -> DataFrame:
     # Seeding samples each partition, so their layout must depend on nothing but the data.
     points = sets.repartition(size // _SETS_PER_TASK + 2, "skills").sortWithinPartitions("skills")
     hashing = HashingTF(inputCol="skills", outputCol="present", numFeatures=_HASHED_SKILLS)
-    points = Normalizer(inputCol="present", outputCol="features").transform(hashing.transform(points))
+    scaling = Normalizer(inputCol="present", outputCol="features")
+    points = scaling.transform(hashing.transform(points))
     kmeans = KMeans(
         k=clusters, weightCol="ads", predictionCol="cluster_id", maxIter=_ITERATIONS, seed=0
     )

@@ -51,7 +51,7 @@ def claim(due: DataFrame, size: int | None = None) -> DataFrame:
 
 
 def stamped(rows: DataFrame, ids: DataFrame, moment: datetime) -> DataFrame:
-    """``rows`` with ``last_checked`` set to ``moment`` where their id is one of distinct ``ids``."""
+    """``rows`` with ``last_checked`` set to ``moment`` for some distinct ``ids``."""
     stamps = ids.select("id", instant(moment).alias("stamp"))
     return (
         rows.join(stamps, "id", "left")

@@ -130,7 +130,7 @@ def exact_quantiles(
 
 
 def most_frequent(counts: DataFrame, key: str, item: str, how_many: int) -> DataFrame:
-    """Per key, ``top_items``: its items of highest ``count`` joined with '|', ties in item order."""
+    """Per key, ``top_items``: its items of highest ``count``, ties by item, joined with '|'."""
     top = top_rows(counts, [key], [F.desc("count"), item], how_many)
     in_order = F.sort_array(F.collect_list(F.struct("rank_no", item)))
     return top.groupBy(key).agg(F.array_join(in_order[item], "|").alias("top_items"))

@@ -79,7 +79,11 @@ def filter_dates(vacancies: DataFrame, search: Search, now: datetime) -> DataFra
 
 def filter_dimensions(vacancies: DataFrame, search: Search) -> DataFrame:
     """The ads of the wanted employers, countries and cities."""
-    lists = {"employer": search.employer_ids, "country": search.country_ids, "city": search.city_ids}
+    lists = {
+        "employer": search.employer_ids,
+        "country": search.country_ids,
+        "city": search.city_ids,
+    }
     for column, ids in lists.items():
         if ids:
             vacancies = vacancies.where(_unstated_or(column, F.col(column).isin(*ids)))

@@ -11,5 +11,6 @@ WITH judged AS (
     LEFT JOIN newest_postings AS p USING (website, web_id)
     WHERE id IN (SELECT id FROM stale_vacancies)
 )
-SELECT id, outcome, stamp AS last_checked, final_facts.*, description, programming_languages, year_exp
+SELECT id, outcome, stamp AS last_checked, final_facts.*, description, programming_languages,
+    year_exp
 FROM judged

@@ -25,7 +25,8 @@ def salary_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sightings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and pay known for every listed ad at the time of each scan."""
-    return history.sightings_as_of(inputs.listings(spark, data_dir), inputs.details(spark, data_dir))
+    listings, details = inputs.listings(spark, data_dir), inputs.details(spark, data_dir)
+    return history.sightings_as_of(listings, details)
 
 
 def scan_churn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,8 @@ def delisted_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored fact that differs from the ad's newest good payload."""
-    return health.store_source_drift(inputs.reader(spark, data_dir), inputs.details(spark, data_dir))
+    read, details = inputs.reader(spark, data_dir), inputs.details(spark, data_dir)
+    return health.store_source_drift(read, details)
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ WITH steps AS (
     WINDOW timeline AS (PARTITION BY website, web_id ORDER BY fetched_at, seq)
 )
 SELECT employer_name, count(DISTINCT (website, web_id)) AS revised_ads,
-    count(*) FILTER (salary_max > old_pay) AS raises, count(*) FILTER (salary_max < old_pay) AS cuts,
+    count(*) FILTER (salary_max > old_pay) AS raises,
+    count(*) FILTER (salary_max < old_pay) AS cuts,
     avg(salary_max / old_pay) AS mean_ratio, max(salary_max / old_pay) AS max_ratio
 FROM steps
 WHERE salary_max <> old_pay AND salary_max > 0 AND old_pay > 0

@@ -6,7 +6,8 @@ WITH favourites AS (
 SELECT e.id AS employer_id, count(v.id) AS ads,
     count(*) FILTER (expires > TIMESTAMP '2024-02-01') AS live_ads,
     count(DISTINCT web_source) AS boards, min(published) AS first_published,
-    max(published) AS last_published, avg(remote::INTEGER) AS remote_share, median(pay) AS median_pay,
+    max(published) AS last_published, avg(remote::INTEGER) AS remote_share,
+    median(pay) AS median_pay,
     coalesce(any_value(top_skills), '') AS top_skills
 FROM employers AS e
 LEFT JOIN skilled_vacancies AS v ON v.employer = e.id

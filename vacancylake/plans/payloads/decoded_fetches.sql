@@ -9,7 +9,8 @@ WITH nested AS (
         ad ->> '$.highlights.remoteWork' AS remote_text,
         [ad ->> '$.settings.dateStart', ad ->> '$.settings.dateTo'] AS date_texts,
         json_extract(
-            document, '/pageProps/locations/countries/' || (ad ->> '$.highlights.location.countryId')
+            document,
+            '/pageProps/locations/countries/' || (ad ->> '$.highlights.location.countryId')
         ) AS country,
         country ->> '$.iso' AS country_code,
         ad ->> '$.highlights.location.townId' AS town_id,

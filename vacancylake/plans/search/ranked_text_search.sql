@@ -17,7 +17,8 @@ WITH live AS (
     GROUP BY ALL
 )
 SELECT id AS vacancy_id, web_source,
-    row_number() OVER (PARTITION BY web_source ORDER BY round(score, 6) DESC, id)::INTEGER AS rank_no,
+    row_number() OVER (PARTITION BY web_source ORDER BY round(score, 6) DESC, id)::INTEGER
+        AS rank_no,
     score
 FROM scored
 QUALIFY rank_no <= 50

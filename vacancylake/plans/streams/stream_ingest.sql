@@ -1,6 +1,7 @@
 WITH known AS (
     SELECT website, web_id FROM stored_ads
-    UNION SELECT website, vacancy_web_id FROM unscanned_vacancies JOIN sources ON sources.id = web_source
+    UNION
+    SELECT website, vacancy_web_id FROM unscanned_vacancies JOIN sources ON sources.id = web_source
     UNION SELECT website, web_id FROM scan_listings SEMI JOIN sources USING (website)
 ), settled AS (
     SELECT website, web_id,
@@ -11,8 +12,8 @@ WITH known AS (
         END AS state,
         if(state = 'unchanged', last_checked, fetched_at) AS stamp,
         if(state = 'unchanged', facts, struct_pack(
-            title, employer_name, salary_min, salary_max, is_hourly_rate, remote, published, expires,
-            country_code, city_name
+            title, employer_name, salary_min, salary_max, is_hourly_rate, remote, published,
+            expires, country_code, city_name
         )) AS final_facts
     FROM known
     LEFT JOIN stored_ads USING (website, web_id)

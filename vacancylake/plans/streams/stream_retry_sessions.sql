@@ -4,7 +4,8 @@ WITH marked AS (
     FROM (SELECT DISTINCT * FROM detail_payloads)
     WINDOW timeline AS (PARTITION BY website, web_id ORDER BY fetched_at, seq)
 ), numbered AS (
-    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY website, web_id ORDER BY place) AS session_no
+    SELECT *,
+        count(*) FILTER (is_new) OVER (PARTITION BY website, web_id ORDER BY place) AS session_no
     FROM marked
 )
 SELECT website, web_id, min(fetched_at) AS started_at, max(fetched_at) AS ended_at,

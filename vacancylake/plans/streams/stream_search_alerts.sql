@@ -8,7 +8,8 @@ LEFT JOIN cities USING (city_name)
 WHERE call_kind = 'add' AND web_source IS NOT NULL AND web_id IS NOT NULL
     AND expires > if(include_expired, TIMESTAMP '1970-01-01', called_at)
     AND published >= called_at - to_days(max_age_days)
-    AND (employer_name IS NULL OR len(employer_ids) = 0 OR list_contains(employer_ids, employers.id))
+    AND (employer_name IS NULL OR len(employer_ids) = 0
+        OR list_contains(employer_ids, employers.id))
     AND (country_code IS NULL OR len(country_ids) = 0 OR list_contains(country_ids, countries.id))
     AND (city_name IS NULL OR len(city_ids) = 0 OR list_contains(city_ids, cities.id))
     AND (is_hourly_rate IS NULL OR is_hourly_rate = salary_hourly)

@@ -6,5 +6,6 @@ WITH found AS (
     ] AS numbers
     FROM cleaned_vacancies
 )
-SELECT id AS vacancy_id, coalesce(list_max(numbers), 0) AS year_exp, len(numbers)::INTEGER AS mentions
+SELECT id AS vacancy_id, coalesce(list_max(numbers), 0) AS year_exp,
+    len(numbers)::INTEGER AS mentions
 FROM found

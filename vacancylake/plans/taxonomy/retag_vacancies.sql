@@ -5,8 +5,8 @@ WITH new_lists AS (
     GROUP BY ALL
 ), old_lists AS (
     SELECT id AS vacancy_id, s,
-        unnest(['programmingLanguages', 'frameworks', 'technologies', 'businessSoftware', 'general'])
-            AS category,
+        unnest(['programmingLanguages', 'frameworks', 'technologies', 'businessSoftware',
+            'general']) AS category,
         unnest([s.programming_languages, s.frameworks, s.technologies, s.business_software,
             s.general_keywords]) AS stored
     FROM (SELECT id, summarized_description AS s FROM vacancies)

@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One micro-batch of a stream uses more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A class loader of its own would make every stream compile those classes again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
