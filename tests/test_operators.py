@@ -1,7 +1,7 @@
 """The skew-proof building blocks, each against a plain Python version."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import groupby
 
 import numpy as np
@@ -49,24 +49,23 @@ def test_runs(spark):
     assert contents(found.select(*columns)) == sorted(expected, key=repr)
 
 
-def test_as_of_join(spark):
+def test_as_of(spark):
     rng = random.Random(2)
     facts = [(skewed_key(rng), crowded_moment(rng), seq) for seq in range(120)]
-    probes = [(skewed_key(rng), crowded_moment(rng), number) for number in range(400)]
+    probes = [(skewed_key(rng), crowded_moment(rng)) for _ in range(400)]
     history = grouped(facts)
     expected = {
-        number: max((fact for fact in history[key] if fact[0] <= moment), default=None)
-        for key, moment, number in probes
+        (key, moment, max((fact for fact in history[key] if fact[0] <= moment), default=None))
+        for key, moment in probes
     }
-    found = timelines.as_of_join(
-        frame(spark, "key int, asked timestamp_ntz, number int", probes),
+    found = timelines.as_of(
+        frame(spark, "key int, asked timestamp_ntz", probes),
         frame(spark, "key int, known timestamp_ntz, seq int", facts + facts[:10]),
         ["key"],
         "asked",
         ["known", "seq"],
     )
-    matches = {n: row.match and tuple(row.match) for n, row in by(found, "number").items()}
-    assert matches == expected
+    assert Counter(found.collect()) == Counter(expected)
 
 
 def test_numbering_by_ids_of_any_size(spark):

@@ -1,6 +1,5 @@
 """Publishing versions and editions, and where scratch data goes."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -69,7 +68,7 @@ def test_compacting_keeps_the_rows_and_lets_go_of_adopted_files(spark, tmp_path)
     compact_tables(store, VACANCIES, QUEUE)
     for table in (VACANCIES, QUEUE):
         assert contents(store.read(table)) == contents(before.read(table))
-        assert all(store.folder in file for file in store.read(table).inputFiles())
+        assert all(f"{tmp_path}/store/" in file for file in store.read(table).inputFiles())
 
 
 def test_broken_keys_are_found(spark, tmp_path):
@@ -91,7 +90,7 @@ def test_readers_skip_an_unfinished_edition(spark, tmp_path):
     with new_edition(spark, folder) as first:
         pass
     with pytest.raises(InterruptedError), new_edition(spark, folder) as unfinished:
-        Path(unfinished).mkdir()
+        spark.range(1).write.parquet(unfinished)
         raise InterruptedError
     assert current_edition(spark, folder) == first
     with new_edition(spark, folder) as third:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.operators.postings import FETCH_ORDER
-from vacancylake.operators.timelines import as_of_join, runs
+from vacancylake.operators.timelines import as_of, runs
 from vacancylake.schemas import BOARD_KEY, FACTS
 from vacancylake.sources.details import usable_ads
 from vacancylake.sources.listings import decode_pages, sightings
@@ -53,9 +53,9 @@ def salary_revisions(payloads: DataFrame) -> DataFrame:
 
 def sightings_as_of(listings: DataFrame, payloads: DataFrame) -> DataFrame:
     """Every ad of every scan, with the title, pay and expiry that were known when it started."""
-    listed = sightings(decode_pages(listings)).select(*BOARD_KEY, "scan_started").distinct()
+    listed = sightings(decode_pages(listings))
     known = usable_ads(payloads).select(*BOARD_KEY, *FETCH_ORDER, "title", "salary_max", "expires")
-    return as_of_join(listed, known, BOARD_KEY, "scan_started", FETCH_ORDER).select(
+    return as_of(listed, known, BOARD_KEY, "scan_started", FETCH_ORDER).select(
         *BOARD_KEY,
         "scan_started",
         F.col("match.seq").alias("payload_seq"),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from vacancylake.analytics.twins import twin_links
 from vacancylake.functions.text import employer_key, title_key
 from vacancylake.operators.graphs import chain_roots, connected_components
-from vacancylake.operators.timelines import as_of_join
-from vacancylake.runtime import join_summary, spread, stage
+from vacancylake.operators.timelines import as_of
+from vacancylake.runtime import barrier, join_summary, spread, stage
 
 # An ad counts as posted again if it appears at most this long after a like one expired.
 REPOST_GAP = timedelta(days=30)
@@ -28,14 +28,15 @@ def predecessors(vacancies: DataFrame) -> DataFrame:
     """
     job = ["web_source", "employer", "title_key"]
     ads = (
-        vacancies.withColumn("title_key", title_key(F.col("title")))
+        vacancies.withColumn("title_key", barrier(title_key(F.col("title"))))
         .where(F.isnotnull("employer") & (F.col("title_key") != ""))
         .where(F.col("published") < F.col("expires"))
     )
-    starts, ends = ads.select(*job, "id", "published"), ads.select(*job, "expires", "id")
+    ads = stage(ads.select(*job, "id", "published", "expires"), "titled-ads")
+    last_expired = as_of(ads, ads.drop("published"), job, "published", ["expires", "id"])
     is_recent = F.col("published") - F.col("match.expires") <= REPOST_GAP
-    return as_of_join(starts, ends, job, "published", ["expires", "id"]).select(
-        F.col("id").alias("node"), "published", F.when(is_recent, F.col("match.id")).alias("parent")
+    return ads.join(last_expired.where(is_recent), [*job, "published"], "left").select(
+        F.col("id").alias("node"), "published", F.col("match.id").alias("parent")
     )
 
 

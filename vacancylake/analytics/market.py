@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylake.functions.ads import ALL, is_live, monthly_pay, or_unknown, skills
-from vacancylake.operators.dimensions import CITY, COUNTRY, EMPLOYER, Reader, with_names
+from vacancylake.operators.dimensions import CITY, COUNTRY, EMPLOYER, with_names
 from vacancylake.operators.keys import boards
 from vacancylake.operators.ranking import exact_quantiles, most_frequent, top_rows, value_counts
 from vacancylake.schemas import EMPLOYERS, SOURCES, VACANCIES
+from vacancylake.sources.tables import Reader
 
 
 def top_employers_by_city(read: Reader, now: datetime, count: int = 5) -> DataFrame:

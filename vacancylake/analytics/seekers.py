@@ -19,12 +19,13 @@ from vacancylake.functions.ads import (
 )
 from vacancylake.functions.text import words
 from vacancylake.functions.time import instant
-from vacancylake.operators.dimensions import CITY, COUNTRY, Reader, with_names
+from vacancylake.operators.dimensions import CITY, COUNTRY, with_names
 from vacancylake.operators.keys import boards, with_board_key
 from vacancylake.operators.ranking import number_by_id, top_rows
 from vacancylake.operators.search import match_saved_searches
 from vacancylake.runtime import stage
 from vacancylake.schemas import SOURCES, VACANCIES
+from vacancylake.sources.tables import Reader
 
 # The usual BM25 constants: how soon repeats of a word stop counting, and how much length does.
 BM25_K1 = 1.2
@@ -35,7 +36,7 @@ def run_saved_searches(read: Reader, searches: DataFrame, now: datetime) -> Data
     """Every match of every saved search, numbered per search by ascending vacancy id."""
     ads = with_board_key(read(VACANCIES), read(SOURCES))
     matches = match_saved_searches(ads, searches, instant(now))
-    pairs = matches.select("search_id", F.col("id").alias("vacancy_id"))
+    pairs = stage(matches.select("search_id", F.col("id").alias("vacancy_id")), "matches")
     return number_by_id(pairs, ["search_id"], "vacancy_id", "result_no")
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from vacancylake.functions.ads import ALL, monthly_pay, or_unknown
 from vacancylake.functions.text import title_key
 from vacancylake.functions.time import month_start
-from vacancylake.operators.dimensions import COUNTRY, Reader, with_names
+from vacancylake.operators.dimensions import COUNTRY, with_names
 from vacancylake.schemas import BOARD_KEY, VACANCIES
 from vacancylake.sources.listings import distinct_pages, sightings
+from vacancylake.sources.tables import Reader
 
 # 2**15 registers give a HyperLogLog sketch a standard error of about 0.6%.
 _HLL_BITS = 15

@@ -3,19 +3,19 @@
 Two ads are twins when they are on different boards, agree in employer and title once spelling is
 set aside, and were published within a week of each other. One agency may post one title a vast
 number of times, so twins are never listed pair by pair. Each board's ads for a job are summarised
-per week, and an ad is compared with the summaries of its own week and the two beside it.
+per time slot, and an ad is compared with the summaries of the slots around it.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylake.functions.text import employer_key, title_key
-from vacancylake.functions.time import slot_number
-from vacancylake.runtime import stage
+from vacancylake.functions.time import instant, slot_number
+from vacancylake.runtime import barrier, join_summary, stage
 
 TWIN_WINDOW = timedelta(days=7)
 
@@ -24,17 +24,19 @@ _SLOTS_PER_WINDOW = 14
 
 _JOB = ["employer_key", "title_key"]
 _CELL = [*_JOB, "web_source", "slot"]
+_POINT = [*_CELL, "published"]
+_SUMMARY = ["ads", "lowest_id", "earliest"]
 
 
 def _keyed(vacancies: DataFrame, employers: DataFrame, slot: timedelta) -> DataFrame:
     """The ads that can have twins, with their job's keys and their time ``slot``."""
     names = employers.select(
-        F.col("id").alias("employer"), employer_key(F.col("title")).alias("employer_key")
+        F.col("id").alias("employer"), barrier(employer_key(F.col("title"))).alias("employer_key")
     )
     return (
         vacancies.dropna(subset="published")
         .join(names, "employer")
-        .withColumn("title_key", title_key(F.col("title")))
+        .withColumn("title_key", barrier(title_key(F.col("title"))))
         .withColumn("slot", slot_number(F.col("published"), slot))
         .where((F.col("employer_key") != "") & (F.col("title_key") != ""))
         .select("id", "published", *_CELL)
@@ -57,81 +59,83 @@ def _with_nearby(cells: DataFrame, reach: int) -> DataFrame:
     )
 
 
+def _summarised(rows: DataFrame, *keys: str) -> DataFrame:
+    """Merge summaries of ads: how many, their lowest id, and the earliest (published, id)."""
+    return rows.groupBy(*keys).agg(
+        F.sum("ads").alias("ads"),
+        F.min("lowest_id").alias("lowest_id"),
+        F.min("earliest").alias("earliest"),
+    )
+
+
 def cross_board_postings(vacancies: DataFrame, employers: DataFrame) -> DataFrame:
     """For each ad with twins: how many, on how many boards, and whether it came first."""
     ads = stage(_keyed(vacancies, employers, TWIN_WINDOW / _SLOTS_PER_WINDOW), "job-keys")
-    cells = ads.groupBy(*_CELL).agg(
-        F.count("*").alias("twins"),
-        F.min("id").alias("first_twin_id"),
-        F.min(F.struct("published", "id")).alias("earliest"),
-    )
-    merged = (
-        F.sum("twins").alias("twins"),
-        F.min("first_twin_id").alias("first_twin_id"),
-        F.min("earliest").alias("earliest"),
+    singles = ads.withColumns(
+        {"ads": F.lit(1), "lowest_id": F.col("id"), "earliest": F.struct("published", "id")}
     )
+    # A board's ads for one job at one instant have the same twins, so they are handled as one.
+    points = _summarised(singles, *_POINT)
     # ``edge`` is -1 or 1 for the two slots that a window covers in part, and 0 for those between.
-    in_reach = (
-        _with_nearby(cells, _SLOTS_PER_WINDOW)
-        .withColumn("edge", (F.col("distance") / _SLOTS_PER_WINDOW).cast("int"))
-        .withColumn("board", F.col("other.web_source"))
-        .select(*_CELL, "board", "edge", "other.twins", "other.first_twin_id", "other.earliest")
-        .groupBy(*_CELL, "board", "edge")
-        .agg(*merged)
+    nearby = _with_nearby(_summarised(singles, *_CELL), _SLOTS_PER_WINDOW).select(
+        *_CELL,
+        F.col("other.web_source").alias("board"),
+        (F.col("distance") / _SLOTS_PER_WINDOW).cast("int").alias("edge"),
+        *(f"other.{name}" for name in _SUMMARY),
     )
-    candidates = ads.join(stage(in_reach, "job-neighbours"), _CELL)
-    found = _edge_twins(candidates.where(F.col("edge") != 0), ads)
+    in_reach = _summarised(nearby, *_CELL, "board", "edge")
+    candidates = join_summary(points.select(*_POINT), in_reach, _CELL)
+    found = _edge_twins(candidates.where(F.col("edge") != 0), points)
     found = found.union(candidates.where(F.col("edge") == 0).select(*found.columns))
-    return (
-        found.groupBy("id", "published")
-        .agg(*merged, F.size(F.collect_set("board")).cast("long").alias("other_boards"))
-        .select(
-            F.col("id").alias("vacancy_id"),
-            "twins",
-            "other_boards",
-            "first_twin_id",
-            (F.struct("published", "id") < F.col("earliest")).alias("is_earliest"),
-        )
+    twins = found.groupBy(*_POINT).agg(
+        F.sum("ads").alias("twins"),
+        F.size(F.collect_set("board")).cast("long").alias("other_boards"),
+        F.min("lowest_id").alias("first_twin_id"),
+        F.min("earliest").alias("earliest"),
+    )
+    return join_summary(ads, twins, _POINT).select(
+        F.col("id").alias("vacancy_id"),
+        "twins",
+        "other_boards",
+        "first_twin_id",
+        (F.struct("published", "id") < F.col("earliest")).alias("is_earliest"),
     )
 
 
-def _edge_twins(probes: DataFrame, ads: DataFrame) -> DataFrame:
-    """Summarise the part of an edge slot that lies inside each probing ad's window.
+def _edge_twins(probes: DataFrame, points: DataFrame) -> DataFrame:
+    """Summarise the part of an edge slot that lies inside each probing point's window.
 
-    The slot's ads are swept from its inner end outwards, and a probe reads the running summary
-    at the point where its window ends.
+    The slot's points are swept from its inner end outwards, and a probe reads the running summary
+    where its window ends.
     """
     edge = F.col("edge")
-    lane = [*_JOB, "board", "slot", "edge"]
-    window_ends = probes.withColumns(
-        {
-            "slot": F.col("slot") + edge * _SLOTS_PER_WINDOW,
-            "moment": F.col("published") + F.lit(TWIN_WINDOW) * edge,
-        }
-    ).select(*lane, "moment", "id", "published")
-    members = ads.withColumnRenamed("web_source", "board").select(
-        *lane[:-1],
-        F.explode(F.lit([-1, 1])).alias("edge"),
-        F.col("published").alias("moment"),
-        F.struct("published", "id").alias("twin"),
+    window_ends = probes.select(
+        *_JOB,
+        "board",
+        "edge",
+        (F.col("slot") + edge * _SLOTS_PER_WINDOW).alias("slot"),
+        (F.col("published") + F.lit(TWIN_WINDOW) * edge).alias("moment"),
+        F.struct("web_source", "slot", "published").alias("probe"),
     )
-    outwards = (F.col("moment") - F.expr("TIMESTAMP_NTZ '1970-01-01'")) * edge
+    members = points.withColumnsRenamed({"web_source": "board", "published": "moment"})
+    outwards = (F.col("moment") - instant(datetime.min)) * edge
     swept = (
-        Window.partitionBy(*lane)
-        .orderBy(outwards, F.isnull("twin"))
+        Window.partitionBy(*_JOB, "board", "slot", "edge")
+        .orderBy(outwards, F.isnotnull("probe"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        window_ends.unionByName(members, allowMissingColumns=True)
+        members.withColumn("edge", F.explode(F.lit([-1, 1])))
+        .unionByName(window_ends, allowMissingColumns=True)
         .select(
-            "id",
-            "published",
+            *_JOB,
+            "probe.*",
             "board",
-            F.count("twin").over(swept).alias("twins"),
-            F.min("twin.id").over(swept).alias("first_twin_id"),
-            F.min("twin").over(swept).alias("earliest"),
+            F.sum("ads").over(swept).alias("ads"),
+            F.min("lowest_id").over(swept).alias("lowest_id"),
+            F.min("earliest").over(swept).alias("earliest"),
         )
-        .where(F.isnotnull("id") & (F.col("twins") > 0))
+        .dropna(subset=["published", "ads"])
     )
 
 

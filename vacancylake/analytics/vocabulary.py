@@ -136,6 +136,7 @@ def emerging_terms(
         dated.select("is_recent", F.explode(F.array_distinct(F.split(cleaned_text(), " "))))
         .groupBy(F.col("col").alias("term"))
         .agg(*ads)
+        # As one condition, the pattern runs once per term and is not pushed down to every word.
         .where(F.when(F.col("recent_ads") >= min_ads, looks_like_a_term(F.col("term"))))
     )
     top = (

@@ -96,19 +96,21 @@ def _per_ad(batch: DataFrame) -> DataFrame:
     )
 
 
-def _decide(draft: Draft, ads: DataFrame) -> DataFrame:
+def _decide(draft: Draft, news: DataFrame) -> DataFrame:
     """Each ad that changes the store, with its newest posting and the ``action`` to take."""
     posting = F.when(F.isnotnull("seq"), F.struct(*FETCH_ORDER, *CONTENT))
-    held = draft.read(UNLISTED_POSTINGS).select(*BOARD_KEY, posting.alias("held"))
-    stored = draft.read(VACANCIES).select(*STORE_KEY, "id", "last_checked", "content_seq")
-    queued = draft.read(QUEUE).select(*STORE_KEY, F.col("id").alias("queue_id"))
+    ads = news.join(boards(draft.read(SOURCES)), "website", "left")
+    ads = ads.withColumn("vacancy_web_id", F.col("web_id"))
+    held = draft.rows_for(UNLISTED_POSTINGS, news, BOARD_KEY)
+    # Narrowing by the web id alone keeps the batch a plain scan, whose size Spark knows.
+    web_ids = news.withColumnRenamed("web_id", "vacancy_web_id")
+    stored, queued = (draft.rows_for(t, web_ids, ["vacancy_web_id"]) for t in (VACANCIES, QUEUE))
     return (
-        ads.join(held, BOARD_KEY, "left")
-        .select(*BOARD_KEY, "is_listed", F.greatest(posting, "held").alias("posting"))
-        .select(*BOARD_KEY, "is_listed", "posting.*", F.col("web_id").alias("vacancy_web_id"))
-        .join(boards(draft.read(SOURCES)), "website", "left")
-        .join(stored, STORE_KEY, "left")
-        .join(queued, STORE_KEY, "left")
+        ads.join(held.select(*BOARD_KEY, posting.alias("held")), BOARD_KEY, "left")
+        .withColumn("posting", F.greatest(posting, "held"))
+        .select(*BOARD_KEY, *STORE_KEY, "is_listed", "posting.*")
+        .join(stored.select(*STORE_KEY, "id", "last_checked", "content_seq"), STORE_KEY, "left")
+        .join(queued.select(*STORE_KEY, F.col("id").alias("queue_id")), STORE_KEY, "left")
         .withColumns({"action": _action(), "last_checked": F.col("fetched_at")})
         .where(F.isnotnull("action"))
         .drop("is_listed", "content_seq", "queue_id")

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.ads import is_live
-from vacancylake.operators.dimensions import DIMENSIONS, Reader, with_names
+from vacancylake.operators.dimensions import DIMENSIONS, with_names
 from vacancylake.operators.ranking import number_by_id
 from vacancylake.operators.search import Search, matching
 from vacancylake.schemas import FACTS, SOURCES, SUMMARY_TYPE, VACANCIES
 from vacancylake.sources.editions import new_edition
+from vacancylake.sources.tables import Reader
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 

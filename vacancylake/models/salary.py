@@ -18,7 +18,9 @@ from vacancylake.runtime import join_summary, stage
 PLAUSIBLE_PAY = (200, 20_000)
 
 _FEATURES = 512
-_RIDGE = 0.01
+
+# Each weight is pulled towards zero about as hard as this many ads pull it away.
+_RIDGE_ADS = 1.0
 
 # An employer's own pay level counts half once it has this many ads.
 _EMPLOYER_PRIOR_ADS = 4
@@ -76,12 +78,16 @@ def _with_market_rate(ads: DataFrame) -> DataFrame:
     train = training_rows(ads)
     counts = train.select(F.explode("tokens").alias("token")).groupBy("token").count()
     vocabulary = [row.token for row in counts.orderBy(F.desc("count"), "token").take(_FEATURES)]
-    lowest, highest = train.agg(F.min("log_pay"), F.max("log_pay")).first()
+    size, lowest, highest = train.agg(F.count("*"), F.min("log_pay"), F.max("log_pay")).first()
     if lowest == highest:
         middle = sum(map(math.log, PLAUSIBLE_PAY)) / 2
         return ads.withColumn("market_rate", F.lit(middle if lowest is None else lowest))
     regression = LinearRegression(
-        labelCol="log_pay", predictionCol="market_rate", regParam=_RIDGE, solver="normal"
+        labelCol="log_pay",
+        predictionCol="market_rate",
+        regParam=_RIDGE_ADS / size,
+        standardization=False,
+        solver="normal",
     )
     model = regression.fit(with_features(train, vocabulary))
     return model.transform(with_features(ads, vocabulary))

@@ -6,7 +6,7 @@ while its files are small, and beyond that shuffles it and splits the partitions
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from vacancylake.operators.keys import with_new_ids
 from vacancylake.schemas import CITIES, COUNTRIES, EMPLOYERS, Table
-
-# Anything that gives the rows of a table, such as ``Store.read``.
-Reader = Callable[[Table], DataFrame]
+from vacancylake.sources.tables import Reader
 
 
 @dataclass(frozen=True)

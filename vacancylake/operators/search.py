@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.time import instant, plus_seconds
-from vacancylake.operators.dimensions import Dimension, Reader
+from vacancylake.operators.dimensions import Dimension
 from vacancylake.policy import NEVER
 from vacancylake.schemas import CORE_TABLES
+from vacancylake.sources.tables import Reader
 
 # An id that no row has. It stands for a name that is not in its dimension.
 UNKNOWN_ID = -(2**63)

@@ -95,7 +95,7 @@ def _join_pieces(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     return merged.select(*keys, run_no.alias("run_no"), "value", "first", "last", "next", "length")
 
 
-def as_of_join(
+def as_of(
     probes: DataFrame,
     facts: DataFrame,
     keys: Sequence[str],
@@ -103,44 +103,38 @@ def as_of_join(
     fact_order: Sequence[str],
     slot: timedelta = SLOT,
 ) -> DataFrame:
-    """Give each probe ``match``, its key's last fact at or before ``probe_time``, or null.
+    """Each distinct key and ``probe_time`` with ``match``: the last fact until then, or null.
 
     ``fact_order`` starts with the facts' timestamp and breaks ties with its other columns.
-    ``match`` is a struct of all fact columns but the keys. Timestamps must not be null.
+    ``match`` is a struct of all fact columns but the keys. Timestamps must not be null. Rows of
+    one instant are merged before the first shuffle, so any number of them may tie.
     """
     carried = [name for name in facts.columns if name not in (*keys, *fact_order)]
-    fact_rows = facts.select(
-        *keys, F.col(fact_order[0]).alias("moment"), F.struct(*fact_order, *carried).alias("match")
-    )
-    probe_rows = probes.select(
-        *keys,
-        F.col(probe_time).alias("moment"),
-        F.struct(*(name for name in probes.columns if name not in keys)).alias("probe"),
-    )
-    timeline = fact_rows.unionByName(probe_rows, allowMissingColumns=True).withColumns(
-        {"slot": slot_number(F.col("moment"), slot), "is_probe": F.isnotnull("probe")}
+    fact = F.struct(*fact_order, *carried).alias("match")
+    instants = (
+        facts.select(*keys, F.col(fact_order[0]).alias(probe_time), fact)
+        .unionByName(probes.select(*keys, probe_time), allowMissingColumns=True)
+        .groupBy(*keys, probe_time)
+        .agg(F.bool_or(F.isnull("match")).alias("is_probe"), F.max("match").alias("match"))
+        .withColumn("slot", slot_number(F.col(probe_time), slot))
     )
 
     in_slot = Window.partitionBy(*keys, "slot")
-    by_moment = in_slot.orderBy("moment", "is_probe")
-    # Each slot sends the spine one extra row, without a probe, that holds the slot's last fact.
-    is_probe, ends_slot = F.col("is_probe"), F.col("ends_slot")
-    roles = F.when(is_probe & ends_slot, F.lit([True, False])).otherwise(F.array(is_probe))
-    matched_in_slot = (
-        timeline.withColumns(
-            {
-                "match": F.max("match").over(by_moment.rowsBetween(*_SO_FAR)),
-                "ends_slot": F.lead("moment").over(by_moment).isNull(),
-            }
-        )
-        .where(is_probe | ends_slot)
-        .withColumn("is_probe", F.explode(roles))
+    by_time = in_slot.orderBy(probe_time)
+    ends_slot = F.col("ends_slot")
+    matched_in_slot = instants.withColumns(
+        {
+            "match": F.max("match").over(by_time.rowsBetween(*_SO_FAR)),
+            "ends_slot": F.lead(probe_time).over(by_time).isNull(),
+        }
     )
-    lane = Window.partitionBy(*keys, F.when(is_probe, F.col("slot"))).orderBy("slot")
-    inherited = F.when(~is_probe, F.max("match").over(lane.rowsBetween(*_EARLIER)))
+    # A slot's last row learns on the spine what earlier slots knew, and takes it back to the slot.
+    lane = Window.partitionBy(*keys, F.when(~ends_slot, F.col("slot"))).orderBy("slot")
+    inherited = F.when(ends_slot, F.max("match").over(lane.rowsBetween(*_EARLIER)))
     return (
-        matched_in_slot.withColumn("inherited", inherited)
+        matched_in_slot.where(F.col("is_probe") | ends_slot)
+        .withColumn("inherited", inherited)
         .withColumn("match", F.coalesce("match", F.max("inherited").over(in_slot)))
-        .where(is_probe)
-        .select(*keys, "probe.*", "match")
+        .where("is_probe")
+        .select(*keys, probe_time, "match")
     )

@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylake.operators.dimensions import Reader, with_names
+from vacancylake.operators.dimensions import with_names
 from vacancylake.runtime import scratch_path, spread
 from vacancylake.schemas import DETAIL_PAYLOADS, LISTING_PAYLOADS, TAXONOMY_FILES, VACANCIES, Table
 from vacancylake.sources.store import Store, Version
-from vacancylake.sources.tables import read_table
+from vacancylake.sources.tables import Reader, read_table
 from vacancylake.sources.taxonomy import Taxonomy
 
 # The moment as of which the ready-made queries run. The jobs behind them take any other.

@@ -12,13 +12,17 @@ from vacancylake.runtime import scratch_path
 
 
 class Folder:
-    """A folder on a Hadoop-compatible file system. It need not exist yet."""
+    """A folder on a Hadoop-compatible file system, by its full URI. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._hadoop_path(self.path)
+        self._root = self._hadoop_path(path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._system.makeQualified(self._root).toString()
+
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a single file."""
+        return self._system.exists(self._root) and self._system.getFileStatus(self._root).isFile()
 
     def names(self) -> list[str]:
         """The names of the folder's entries, in order."""

@@ -53,6 +53,14 @@ class Version:
         """The rows of ``table``; none if it was never written."""
         return read_files(self.spark, table, *self.paths.get(table.name, []))
 
+    def rows_for(self, table: Table, batch: DataFrame, key: list[str]) -> DataFrame:
+        """The rows of ``table`` whose ``key`` a batch mentions.
+
+        An outer or anti join from a small batch would shuffle the whole table, because the batch
+        is on the side that cannot be broadcast. In this join it can.
+        """
+        return self.read(table).join(batch.select(*key), key, "left_semi")
+
     def last_id(self, table: Table) -> int:
         """The highest id that ``table`` has ever held, so that no id is given twice."""
         top = self.read(table).select("id").orderBy(F.desc("id")).first()
@@ -152,14 +160,14 @@ class Store:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = Folder(spark, folder).path
         self._versions = Folder(spark, f"{self.folder}/versions")
 
     @classmethod
     def adopt(cls, spark: SparkSession, folder: str, tables_folder: str) -> Store:
         """Start a store from six existing tables, which it reads in place and never changes."""
-        store = cls(spark, folder)
-        paths = {table.name: [table_path(tables_folder, table)] for table in CORE_TABLES}
+        store, origin = cls(spark, folder), Folder(spark, tables_folder).path
+        paths = {table.name: [table_path(origin, table)] for table in CORE_TABLES}
         store._publish(Version(spark, 1, {"paths": paths}))
         return store
 

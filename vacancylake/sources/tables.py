@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylake.schemas import ATTACHMENT_TEXT, DETAIL_PAYLOADS, LISTING_PAYLOADS, Table
+from vacancylake.sources.files import Folder
+
+# Anything that gives the rows of a table, such as ``Store.read``.
+Reader = Callable[[Table], DataFrame]
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -34,9 +39,10 @@ def read_stream(
     reader = spark.readStream.schema(table.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source insists on a folder unless the path is a pattern.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    if Folder(spark, path).is_file():
+        # The file source insists on a folder unless the path is a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)
 
 
 @dataclass(frozen=True)

@@ -79,7 +79,7 @@ def stream_discover(store: Store, listings: str, pace: Pace = CATCH_UP) -> Strea
 def _discover(draft: Draft, batch: DataFrame) -> None:
     decoded = decode_pages(spread(batch, "seq")).withColumn("web_ids", F.array_distinct("web_ids"))
     pages = first_deliveries(draft, decoded, _COUNTED_PAGES)
-    seen = (
+    seen = draft.stage(
         with_store_key(sightings(pages), draft.read(SOURCES))
         .groupBy(*STORE_KEY)
         .agg(
@@ -88,11 +88,11 @@ def _discover(draft: Draft, batch: DataFrame) -> None:
             F.count("*").alias("pages"),
         )
     )
-    discovered = draft.read(DISCOVERED_ADS)
-    unknown = seen
-    for known in (discovered, draft.read(VACANCIES), draft.read(QUEUE)):
-        unknown = unknown.join(known, STORE_KEY, "left_anti")
-    unknown = draft.stage(unknown)
+    discovered, stored, queued = (
+        draft.rows_for(table, seen, STORE_KEY).select(*STORE_KEY)
+        for table in (DISCOVERED_ADS, VACANCIES, QUEUE)
+    )
+    unknown = draft.stage(seen.join(discovered.union(stored).union(queued), STORE_KEY, "left_anti"))
     counted = unknown.unionByName(seen.join(discovered, STORE_KEY, "left_semi"))
     merges = {"first_seen": F.min, "last_seen": F.max, "pages": F.sum}
     concurrently(

@@ -46,9 +46,8 @@ def stream_search_alerts(
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        new_ads = with_store_key(draft.stage(batch), draft.read(SOURCES)).join(
-            draft.read(VACANCIES), STORE_KEY, "left_anti"
-        )
+        ads = draft.stage(with_store_key(batch, draft.read(SOURCES)))
+        new_ads = ads.join(draft.rows_for(VACANCIES, ads, STORE_KEY), STORE_KEY, "left_anti")
         ids = {
             each.id_column: F.coalesce(
                 each.id_column, F.when(F.isnotnull(each.name_column), UNKNOWN_ID)

@@ -26,9 +26,6 @@ SESSION_GAP = timedelta(hours=3)
 # A fetch answers a listing scan if it follows within this time.
 LAG_HORIZON = timedelta(hours=72)
 
-# Fetches meet the scans of their own slot, which divides a much-fetched ad among tasks.
-_LAG_SLOT = timedelta(hours=24)
-
 _COUNTS = ("fetches", "no_response", "client_errors", "server_errors")
 HOURLY_FETCHES = Table(
     "hourly_fetches",
@@ -221,12 +218,16 @@ def _history_around(draft: Draft, events: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def _answers(listed: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Each sighting with every fetch of its ad within the horizon."""
+    """Each sighting with every fetch of its ad within the horizon.
+
+    A fetch meets only the scans that reach into its time slot, which also divides a much-fetched
+    ad among tasks.
+    """
     start, fetched_at = F.col("scan_started"), F.col("fetched_at")
     end = start + LAG_HORIZON
-    slots = F.sequence(slot_number(start, _LAG_SLOT), slot_number(end, _LAG_SLOT))
+    slots = F.sequence(slot_number(start, LAG_HORIZON), slot_number(end, LAG_HORIZON))
     return (
-        fetches.withColumn("slot", slot_number(fetched_at, _LAG_SLOT))
+        fetches.withColumn("slot", slot_number(fetched_at, LAG_HORIZON))
         .join(listed.withColumn("slot", F.explode(slots)), [*BOARD_KEY, "slot"])
         .where((fetched_at >= start) & (fetched_at < end))
         .select(*_SIGHTING, "fetched_at", "http_status")
