@@ -1,6 +1,7 @@
 """Decoding listing pages and ads. The broken bodies here are made up for the tests."""
 
 import json
+import random
 from datetime import datetime
 
 import pytest
@@ -97,9 +98,39 @@ def test_unreadable_pages_give_nothing(spark):
         ),
     ],
 )
-def test_each_reject_gets_its_first_reason(spark, feed, cases):
-    reasons = [row.reason for row in decode_details(payloads(spark, cases, feed)).collect()]
-    assert dict(zip(cases, reasons)) == cases
+@pytest.mark.parametrize("with_texts", [False, True])
+def test_each_reject_gets_its_first_reason(spark, feed, cases, with_texts):
+    decoded = decode_details(payloads(spark, cases, feed), with_texts).collect()
+    assert {body: row.reason for body, row in zip(cases, decoded)} == cases
+
+
+def test_bad_json_is_exactly_what_a_strict_parser_refuses(spark):
+    rng = random.Random(1)
+    whole = nested_body(skills=[{"value": "a\\b"}], extra=[1.5, {"k": [None, True]}])
+
+    def damaged():
+        start = rng.randrange(len(whole) + 1)
+        filler = "".join(rng.choices('{}[],:" 0x\\\n', k=rng.randrange(3)))
+        return whole[:start] + filler + whole[start + rng.choice([0, 1, 2, 9, 999]) :]
+
+    def is_object(body):
+        try:
+            return isinstance(json.loads(body), dict)
+        except ValueError:
+            return False
+
+    bodies = [damaged() for _ in range(3_000)]
+    decoded = decode_details(payloads(spark, bodies), with_texts=True).collect()
+    for body, row in zip(bodies, decoded):
+        assert (row.reason == "bad_json") != is_object(body), body
+
+
+def test_a_retyped_field_does_not_disturb_the_others(spark):
+    highlights = {"salaryFrom": 12_000_000.5, "salaryTo": 0.0, "remoteWork": 0.0}
+    bodies = [nested_body(highlights=highlights, skills=skills) for skills in (None, "x", [7], {})]
+    ads = usable_ads(payloads(spark, bodies), with_texts=True).drop("seq").collect()
+    assert ads == ads[:1] * 4
+    assert (ads[0].salary_max, ads[0].remote) == (12_000_000.5, False)
 
 
 def test_both_feeds_give_the_same_record(spark):
@@ -131,7 +162,7 @@ def test_descriptions_and_summaries(spark):
         fetch(4, feed="flat", body=flat_body(papildus_prasibas="<jira> 2 gad.")),
     ]
     readings = [(1, "poster", "old"), (2, "poster", "SQL"), (3, "blur", "x"), (4, "blur", None)]
-    ads = usable_ads(frame(spark, DETAIL_PAYLOADS, rows))
+    ads = usable_ads(frame(spark, DETAIL_PAYLOADS, rows), with_texts=True)
     found = by(to_postings(ads, frame(spark, ATTACHMENT_TEXT, readings), taxonomy_of(spark)), "seq")
 
     descriptions = [found[seq].description for seq in (1, 2, 3, 4)]

@@ -8,7 +8,8 @@ from vacancylake.analytics.vocabulary import tag_keywords
 from vacancylake.operators.freshness import claim
 from vacancylake.plans import inputs
 from vacancylake.plans.search.queries import search_vacancies
-from vacancylake.schemas import DETAIL_PAYLOADS, FACTS, LISTING_PAYLOADS
+from vacancylake.schemas import DETAIL_PAYLOADS, LISTING_PAYLOADS
+from vacancylake.sources.bodies import FLAT, NESTED
 from vacancylake.sources.details import usable_ads
 from vacancylake.sources.listings import decode_pages, sightings
 from vacancylake.sources.tables import read_table
@@ -32,12 +33,16 @@ def test_every_search_filter_reaches_the_scan(spark, sample_dir, plan):
 
 
 def test_a_body_is_parsed_once_without_a_shuffle_or_python(spark, sample_dir, plan):
-    facts = usable_ads(read_table(spark, sample_dir, DETAIL_PAYLOADS)).select(*FACTS)
-    listed = sightings(decode_pages(read_table(spark, sample_dir, LISTING_PAYLOADS)))
-    for text in (plan(facts), plan(listed)):
-        assert text.count("parseJson") == 1
-        assert "Exchange" not in text and "Python" not in text
-    assert "darba_apraksts" not in plan(facts)
+    ads = plan(usable_ads(read_table(spark, sample_dir, DETAIL_PAYLOADS)))
+    pages = plan(sightings(decode_pages(read_table(spark, sample_dir, LISTING_PAYLOADS))))
+    assert ads.count("from_json") == 1 and "darba_apraksts" not in ads
+    assert pages.count("from_json") == len([NESTED, FLAT])
+    assert "Exchange" not in ads + pages and "Python" not in ads + pages
+
+
+def test_the_decoder_stays_short_enough_for_the_jvm_to_compile(spark, sample_dir, capsys):
+    usable_ads(read_table(spark, sample_dir, DETAIL_PAYLOADS), with_texts=True).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
 
 
 def test_tagging_cleans_each_text_once_without_a_shuffle(spark, sample_dir, plan):

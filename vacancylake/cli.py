@@ -9,20 +9,33 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacancylake.jobs import arrivals, boards, calls, claims, cycle, integrity, upkeep
+from vacancylake.jobs import arrivals, boards, calls, claims, cycle, integrity, loading, upkeep
 from vacancylake.jobs.exports import publish
 from vacancylake.operators.search import Search, search_vacancies
 from vacancylake.plans.catalog import all_queries
 from vacancylake.policy import CLAIM_SIZE
 from vacancylake.runtime import build_session
-from vacancylake.schemas import CORE_TABLES, SOURCES, STORE_CALLS, VACANCIES
+from vacancylake.schemas import CORE_TABLES, QUARANTINE, SOURCES, STORE_CALLS, VACANCIES
 from vacancylake.sources.bodies import FLAT, NESTED
 from vacancylake.sources.store import Store
 from vacancylake.sources.tables import Landing, read_files
 from vacancylake.sources.taxonomy import Taxonomy
-from vacancylake.streaming.ingest import stream_ingest
+from vacancylake.streaming import ingest, market, monitoring
 from vacancylake.streaming.runner import Pace
 
+STORE_TABLES = (
+    *CORE_TABLES,
+    QUARANTINE,
+    arrivals.UNLISTED_POSTINGS,
+    boards.UNREADABLE_PAGES,
+    calls.REJECTED_CALLS,
+    claims.CLAIMS,
+    loading.FETCH_OUTCOMES,
+    *ingest.TABLES,
+    *monitoring.TABLES,
+    *market.TABLES,
+)
+
 
 @dataclass(frozen=True)
 class _Run:
@@ -75,7 +88,7 @@ def _cycle(run: _Run) -> None:
 def _stream(run: _Run) -> None:
     """Keep the store current as payloads land."""
     pace = Pace(run.options.every, run.options.files_per_batch)
-    stream_ingest(run.store, run.landing, run.taxonomy, pace).awaitTermination()
+    ingest.stream_ingest(run.store, run.landing, run.taxonomy, pace).awaitTermination()
 
 
 def _claim(run: _Run) -> None:
@@ -103,7 +116,7 @@ def _purge(run: _Run) -> None:
 
 def _compact(run: _Run) -> None:
     """Rewrite the store's tables into few, well-ordered files."""
-    upkeep.compact_tables(run.store, *CORE_TABLES)
+    upkeep.compact_tables(run.store, *STORE_TABLES)
 
 
 def _check(run: _Run) -> None:

@@ -15,7 +15,7 @@ from vacancylake.functions.text import trim
 MONTHLY = "MONTHLY"
 
 # How boards spell an unset flag.
-FALSE_WORDS = ("", "false", "0")
+FALSE_WORDS = ("", "false", "0", "0.0")
 
 # What marks a piece of an address as a postal code.
 POSTAL_CODE_MARK = "LV-"

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from vacancylake.functions.text import trim
 
 _COMMENT = r"!--.*?-->"
-_HIDDEN_ELEMENT = r"(script|style)(?=[\s/>])[^>]*+>.*?</\1\s*>"
-_TAG = r"[/!?]?[a-z][^>]*+>"
+_HIDDEN_ELEMENT = r"(script|style)(?=[\s/>])[^>]*>.*?</\1\s*>"
+_TAG = r"[/!?]?[a-z][^>]*>"
 _MARKUP = rf"(?is)<(?:{_COMMENT}|{_HIDDEN_ELEMENT}|{_TAG})"
 
 

@@ -32,7 +32,7 @@ from vacancylake.schemas import (
     VACANCIES,
     Table,
 )
-from vacancylake.sources.details import TEXT_FIELDS, decode_details, rejected
+from vacancylake.sources.details import TEXTS, decode_details, rejected
 from vacancylake.sources.listings import decode_pages, sightings
 from vacancylake.sources.store import Draft, Store
 from vacancylake.sources.tables import Landing, read_files
@@ -53,8 +53,8 @@ UNLISTED_POSTINGS = Table(
 
 def arrivals(listings: DataFrame, details: DataFrame) -> DataFrame:
     """Both kinds of payload as one table or stream: an ad and its ``fetch``, null if listed."""
-    fetch = F.struct(*FETCH_ORDER, "http_status", "reason", "body", *FACTS, *TEXT_FIELDS)
-    fetched = decode_details(details).select(*BOARD_KEY, fetch.alias("fetch"))
+    fetch = F.struct(*FETCH_ORDER, "http_status", "reason", "body", *FACTS, *TEXTS)
+    fetched = decode_details(details, with_texts=True).select(*BOARD_KEY, fetch.alias("fetch"))
     listed = sightings(decode_pages(listings)).select(*BOARD_KEY)
     return fetched.unionByName(listed, allowMissingColumns=True)
 
@@ -145,7 +145,7 @@ def bootstrap_store(store: Store, archive: Landing, taxonomy: Taxonomy) -> None:
     details = read_files(spark, DETAIL_PAYLOADS, archive.details)
     attachments = read_files(spark, ATTACHMENT_TEXT, archive.attachments)
     with store.change() as draft:
-        register(draft, listings)
+        concurrently(spark, taxonomy.check, lambda: register(draft, listings))
         everything = arrivals(spread(listings, "seq"), spread(details, "seq"))
         absorb(draft, everything, attachments, taxonomy)
         check_integrity(draft)

@@ -47,7 +47,7 @@ def run_cycle(
             of_feed = landed_boards(store, landing).where(F.col("feed") == feed)
             sources = stage(sources.join(of_feed, "website", "left_semi"), "boards")
         covered = boards(sources)
-        discover(draft, sources, landing, now)
+        concurrently(store.spark, taxonomy.check, lambda: discover(draft, sources, landing, now))
 
         queue = draft.read(QUEUE).join(covered, "web_source", "left_semi")
         vacancies = draft.read(VACANCIES).join(covered, "web_source", "left_semi")

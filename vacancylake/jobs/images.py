@@ -29,7 +29,7 @@ def ocr_languages(spoken: Column) -> Column:
 
 def attachment_worklist(payloads: DataFrame, attachments: DataFrame) -> DataFrame:
     """The ads whose newest good payload names an image, and whether its text is known."""
-    fetches = usable_ads(payloads.where(F.col("feed") == NESTED))
+    fetches = usable_ads(payloads.where(F.col("feed") == NESTED), with_texts=True)
     newest = latest_fetches(fetches.select(*BOARD_KEY, *FETCH_ORDER, "file_id", "languages"))
     return with_image_text(newest.dropna(subset="file_id"), attachments).select(
         *BOARD_KEY,

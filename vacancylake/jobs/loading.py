@@ -112,7 +112,8 @@ def _attempts(claims: DataFrame, landing: Landing, taxonomy: Taxonomy) -> DataFr
         & (F.col("web_id") == F.col("ad"))
         & (from_queue | (F.col("fetched_at") > F.col("previous_checked")))
     )
-    decoded = decode_details(claims.join(newest, answers_claim, "left").drop("board", "ad"))
+    answered = claims.join(newest, answers_claim, "left").drop("board", "ad")
+    decoded = decode_details(answered, with_texts=True)
     attachments = read_files(spark, ATTACHMENT_TEXT, landing.attachments)
     success = F.when(from_queue, "inserted").otherwise("refreshed")
     already_stored = F.when(from_queue & F.col("is_stored"), "already_stored")

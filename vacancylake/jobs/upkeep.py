@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+from functools import partial
 
 from vacancylake.functions.ads import cleaned_text, relevance_verdict, summary
 from vacancylake.operators.tagging import with_summary
-from vacancylake.runtime import spread
+from vacancylake.runtime import concurrently, spread
 from vacancylake.schemas import VACANCIES, Table
 from vacancylake.sources.store import Store
 from vacancylake.sources.taxonomy import Taxonomy
@@ -30,16 +30,16 @@ def purge_irrelevant(store: Store) -> None:
 
 
 def compact_tables(store: Store, *tables: Table) -> None:
-    """Rewrite tables that many small changes have scattered, clustered by their sort columns.
+    """Rewrite tables that many small changes have scattered. Unwritten ones are skipped.
 
-    Afterwards an adopted table no longer depends on the files that it was adopted from.
+    Rows are clustered by a table's sort columns and then by its first columns, which are its key,
+    so that later lookups skip files and later changes hit few. An adopted table no longer depends
+    on the files that it was adopted from.
     """
+
+    def compact(table: Table) -> None:
+        order = [*table.sort_by, *table.columns[:3]]
+        draft.replace(table, draft.read(table).repartitionByRange(*order))
+
     with store.change() as draft:
-        for table in tables:
-            rows = draft.read(table)
-            if table.sort_by:
-                # A hash breaks ties, so that no single value makes one huge file.
-                rows = rows.repartitionByRange(*table.sort_by, F.xxhash64(*table.columns[:3]))
-            else:
-                rows = rows.hint("rebalance")
-            draft.replace(table, rows)
+        concurrently(store.spark, *(partial(compact, each) for each in tables if draft.has(each)))

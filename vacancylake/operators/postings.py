@@ -12,7 +12,7 @@ from vacancylake.functions.text import clean_text
 from vacancylake.operators.ranking import last_rows
 from vacancylake.operators.tagging import with_summary
 from vacancylake.schemas import BOARD_KEY
-from vacancylake.sources.details import TEXT_FIELDS
+from vacancylake.sources.details import TEXTS
 from vacancylake.sources.nested_feed import PIECE_GAP
 from vacancylake.sources.taxonomy import Taxonomy
 
@@ -51,4 +51,4 @@ def to_postings(
     texts = with_description(ads, attachments).withColumn(
         "cleaned", clean_text("title", "keywords", "description")
     )
-    return with_summary(texts, taxonomy, key, F.col("languages")).drop(*TEXT_FIELDS)
+    return with_summary(texts, taxonomy, key, F.col("languages")).drop(*TEXTS)

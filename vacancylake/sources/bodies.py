@@ -1,12 +1,8 @@
-"""Parsing response bodies strictly and exactly once.
-
-A body becomes a VARIANT, from which fields are then read leniently: a field of an unexpected
-type is null, while a body that is not one complete JSON value has no fields at all.
-"""
+"""Parsing response bodies: strict about syntax, lenient about types."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.fields import fetch_succeeded
@@ -15,23 +11,41 @@ from vacancylake.runtime import barrier
 NESTED = "nested"
 FLAT = "flat"
 
-# Spark stops reading after the first JSON value. Parsing '[body, marker]' and finding the marker
-# in second place proves that nothing else followed it.
-_END_MARKER = "end of the response body"
-
-
-def with_document(payloads: DataFrame) -> DataFrame:
-    """Add ``document``, the parsed body of each successful fetch, for ``document_part`` to read."""
-    # JSON allows repeated keys, of which the last counts; by default Spark refuses the document.
+# Spark stops reading after the first JSON value. So a body is parsed as the only item of a list,
+# and finding the marker behind that list proves that nothing else followed it.
+_OPENING = '{"items":['
+_CLOSING = '],"end_of_response_body":true}'
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
+
+
+def with_document(
+    payloads: DataFrame, kind: str, name: str = "document", feed: str | None = None
+) -> DataFrame:
+    """Add the column ``name``: the body of each successful fetch, read as the type ``kind``.
+
+    It is null for a body that is not one complete JSON value, and for other feeds than ``feed``.
+    Within it, a field of an unexpected type is null.
+
+    ``from_json`` reads nearly all bodies but cannot tell those two faults apart. The few that it
+    finds fault with are parsed again as a VARIANT, which can but is slower.
+    """
+    # JSON allows repeated keys, of which the last counts; by default a VARIANT refuses them.
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END_MARKER}"]'))
-    parsed = F.try_parse_json(F.when(fetch_succeeded(F.col("http_status")), wrapped))
-    return payloads.withColumn("document", barrier(parsed))
-
-
-def document_part(feed: str, kind: str, path: str = "") -> Column:
-    """The value at ``path`` in the documents of ``feed``, read as the type ``kind``, or null."""
-    document = F.col("document")
-    is_complete = F.try_variant_get(document, "$[1]", "string") == _END_MARKER
-    value = F.try_variant_get(document, f"$[0]{path}", kind)
-    return F.when((F.col("feed") == feed) & is_complete, value)
+    is_wanted = fetch_succeeded(F.col("http_status"))
+    if feed is not None:
+        is_wanted &= F.col("feed") == feed
+    text = F.when(is_wanted, F.concat(F.lit(_OPENING), "body", F.lit(_CLOSING)))
+    envelope = f"struct<items: array<{kind}>, end_of_response_body: boolean, misfit: string>"
+
+    parsed = F.col(name)
+    second_try = F.try_variant_get(F.try_parse_json(text), "$", envelope)
+    is_one_value = parsed["end_of_response_body"] & (F.size(parsed["items"]) == 1)
+    return (
+        payloads.withColumn(name, F.from_json(text, envelope, _STRICT_JSON))
+        .withColumn(name, F.when(parsed["misfit"].isNull(), parsed).otherwise(second_try))
+        .withColumn(name, barrier(F.when(is_one_value, F.get(parsed["items"], 0))))
+    )

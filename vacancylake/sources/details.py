@@ -9,34 +9,32 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.fields import fetch_succeeded, parse_flag, parse_moment
 from vacancylake.runtime import barrier
-from vacancylake.schemas import BOARD_KEY, FACTS
+from vacancylake.schemas import FACTS
 from vacancylake.sources import flat_feed, nested_feed
 from vacancylake.sources.bodies import FLAT, with_document
 
 # The raw material of an ad's description and summary.
-TEXT_FIELDS = {
-    "keywords": "string",
-    "languages": "array<string>",
-    "markup": "string",
-    "file_id": "string",
-}
+TEXTS = ["keywords", "languages", "markup", "file_id"]
 
 
 @cache
-def _steps() -> tuple[dict[str, Column], ...]:
+def _steps(with_texts: bool) -> tuple[dict[str, Column], ...]:
     """The columns to add, step by step, from a parsed document to a judged ad.
 
     The barrier between the feeds also starts a new method in the generated code. A single method
-    for both would be too long for the JVM to compile, and would run a third slower.
+    for both would be too long for the JVM to compile, and would run much slower.
     """
-    nested, flat = nested_feed.fields(), flat_feed.fields()
+    document, nested_ad = F.col("document"), F.col("nested_ad")
+    nested, flat = nested_feed.facts(document, nested_ad), flat_feed.facts(document)
+    if with_texts:
+        nested |= nested_feed.texts(nested_ad)
+        flat |= flat_feed.texts(document)
     is_flat = F.col("feed") == FLAT
     return (
-        nested_feed.parts(),
+        {"nested_ad": nested_feed.fetched_ad(document)},
         nested,
         {"defect": barrier(F.col("defect"))},
-        flat_feed.parts(),
-        {name: F.when(is_flat, value).otherwise(F.col(name)) for name, value in flat.items()},
+        {name: F.when(is_flat, flat.get(name)).otherwise(F.col(name)) for name in nested},
         {
             "remote": parse_flag(F.col("remote")),
             "published": parse_moment(F.col("published")),
@@ -49,28 +47,30 @@ def _steps() -> tuple[dict[str, Column], ...]:
 def _reject_reason() -> Column:
     return (
         F.when(~fetch_succeeded(F.col("http_status")) | F.isnull("body"), "fetch_failed")
+        .when(F.isnull("document"), "bad_json")
         .when(F.isnotnull("defect"), F.col("defect"))
         .when(F.isnull("salary_min") | F.isnull("salary_max"), "bad_salary")
         .when(F.isnull("published") | F.isnull("expires"), "bad_date")
     )
 
 
-def decode_details(payloads: DataFrame) -> DataFrame:
-    """Add each payload's facts, its texts and a reject ``reason``. No payload fails the job.
+def decode_details(payloads: DataFrame, with_texts: bool = False) -> DataFrame:
+    """Add each payload's facts, optionally its texts, and a reject ``reason``. None fails the job.
 
     ``reason`` is null for a usable ad. Otherwise it is the first that applies of fetch_failed,
     bad_json, id_not_in_payload, unknown_country, bad_salary and bad_date, and the other added
     columns hold whatever could still be read. Only rejects keep their ``body``.
     """
-    rows = with_document(payloads)
-    for columns in _steps():
+    fields = ", ".join(feed.document_fields(with_texts) for feed in (nested_feed, flat_feed))
+    rows = with_document(payloads, f"struct<{fields}>")
+    for columns in _steps(with_texts):
         rows = rows.withColumns(columns)
     return rows.select(
         *(name for name in payloads.columns if name != "body"),
         F.when(F.isnotnull("reason"), F.col("body")).alias("body"),
         "reason",
         *FACTS,
-        *TEXT_FIELDS,
+        *(TEXTS if with_texts else []),
     )
 
 
@@ -84,7 +84,6 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnotnull("reason"))
 
 
-def usable_ads(payloads: DataFrame) -> DataFrame:
-    """The facts and texts of every accepted fetch. A row delivered twice appears twice."""
-    columns = ["seq", *BOARD_KEY, "fetched_at", *FACTS, *TEXT_FIELDS]
-    return accepted(decode_details(payloads)).select(*columns)
+def usable_ads(payloads: DataFrame, with_texts: bool = False) -> DataFrame:
+    """Every accepted fetch, decoded. A row delivered twice appears twice."""
+    return accepted(decode_details(payloads, with_texts)).drop("feed", "http_status")

@@ -6,59 +6,51 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vacancylake.functions.fields import address_places, salary_range
-from vacancylake.sources.bodies import FLAT, document_part
 
-# Facts and texts are read separately, so that a job which needs no text converts none.
-_FACTS = """struct<
+# Pay is read as VARIANT, because as a string a large unquoted fraction would gain an exponent.
+_FACTS = """
     profesija: string,
     uznemums: string,
     adrese: string,
-    alga_no_lidz: string,
+    alga_no_lidz: variant,
     ir_attalinati_veicams_darbs: string,
     publicesanas_datums: string,
-    aktuala_lidz: string>"""
-_TEXTS = """struct<
+    aktuala_lidz: string"""
+_TEXTS = """
     datorprasmes: array<struct<nosaukums: string>>,
     esco_prasmes: array<struct<nosaukums: string>>,
     papildus_prasibas: string,
     darba_apraksts: string,
-    valodu_zinasanas: array<struct<valoda: string>>>"""
+    valodu_zinasanas: array<struct<valoda: string>>"""
 
 
-def raw_ad() -> Column:
-    """The fetched ad as a VARIANT, with every field that the board sent."""
-    return document_part(FLAT, "variant")
+def document_fields(with_texts: bool) -> str:
+    """The fields of a body that ``facts``, and optionally ``texts``, read."""
+    return f"{_FACTS}, {_TEXTS}" if with_texts else _FACTS
 
 
-def parts() -> dict[str, Column]:
-    """The typed parts of the document that ``fields`` reads."""
-    return {"flat_ad": document_part(FLAT, _FACTS), "flat_texts": document_part(FLAT, _TEXTS)}
-
-
-def fields() -> dict[str, Column]:
-    """The ad in the terms that both feeds share. This feed has no pay period and no images."""
-    ad, texts = F.col("flat_ad"), F.col("flat_texts")
-    salary_min, salary_max = salary_range(ad["alga_no_lidz"])
+def facts(ad: Column) -> dict[str, Column]:
+    """The ad's facts, with its flag and dates still as text. This feed has no pay period."""
+    salary_min, salary_max = salary_range(ad["alga_no_lidz"].cast("string"))
     country, city = address_places(ad["adrese"])
     return {
-        "defect": F.when(ad.isNull(), "bad_json"),
         "title": ad["profesija"],
         "employer_name": ad["uznemums"],
         "salary_min": salary_min,
         "salary_max": salary_max,
-        "is_hourly_rate": F.lit(None),
         "remote": ad["ir_attalinati_veicams_darbs"],
         "published": ad["publicesanas_datums"],
         "expires": ad["aktuala_lidz"],
         "country_code": country,
         "city_name": city,
-        "keywords": F.concat_ws(
-            " ",
-            texts["datorprasmes"]["nosaukums"],
-            texts["esco_prasmes"]["nosaukums"],
-            texts["papildus_prasibas"],
-        ),
-        "languages": texts["valodu_zinasanas"]["valoda"],
-        "markup": texts["darba_apraksts"],
-        "file_id": F.lit(None),
+    }
+
+
+def texts(ad: Column) -> dict[str, Column]:
+    """The ad's raw texts. This feed has no images."""
+    skills = ad["datorprasmes"]["nosaukums"], ad["esco_prasmes"]["nosaukums"]
+    return {
+        "keywords": F.concat_ws(" ", *skills, ad["papildus_prasibas"]),
+        "languages": ad["valodu_zinasanas"]["valoda"],
+        "markup": ad["darba_apraksts"],
     }

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from vacancylake.policy import IT_CATEGORY
 from vacancylake.runtime import barrier
-from vacancylake.sources.bodies import FLAT, NESTED, document_part, with_document
+from vacancylake.sources.bodies import FLAT, NESTED, with_document
 
-_NESTED_ENTRIES = "array<struct<id: variant, categories: array<variant>>>"
-_FLAT_ENTRIES = "array<struct<id: variant>>"
+_NESTED_PAGE = "struct<vacancies: array<struct<id: variant, categories: array<variant>>>>"
+_FLAT_PAGE = "array<struct<id: variant>>"
 _HUGE_INTEGER = r"^DECIMAL\((19|[23][0-9]),0\)"
 
 
@@ -33,10 +33,11 @@ def decode_pages(listings: DataFrame, category: int = IT_CATEGORY) -> DataFrame:
         return F.when(listed, _web_id(entry))
 
     web_ids = F.coalesce(
-        F.transform(document_part(NESTED, _NESTED_ENTRIES, ".vacancies"), id_in_category),
-        F.transform(document_part(FLAT, _FLAT_ENTRIES), _web_id),
+        F.transform("nested.vacancies", id_in_category), F.transform("flat", _web_id)
     )
-    return with_document(listings).withColumn("web_ids", barrier(web_ids)).drop("document", "body")
+    pages = with_document(listings, _NESTED_PAGE, "nested", NESTED)
+    pages = with_document(pages, _FLAT_PAGE, "flat", FLAT)
+    return pages.withColumn("web_ids", barrier(web_ids)).drop("nested", "flat", "body")
 
 
 def distinct_pages(listings: DataFrame, category: int = IT_CATEGORY) -> DataFrame:

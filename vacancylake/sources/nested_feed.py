@@ -6,61 +6,53 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vacancylake.functions.fields import is_hourly, salary_bounds
-from vacancylake.sources.bodies import NESTED, document_part
 
-# Facts and texts are read separately, so that a job which needs no text converts none.
-_PAGE = """struct<pageProps: struct<
-    vacancy: map<string, struct<
-        position: string,
-        employerName: string,
-        settings: struct<dateStart: string, dateTo: string>,
-        highlights: struct<
-            location: struct<countryId: string, townId: string>,
-            salaryFrom: string, salaryTo: string, ratePer: string, remoteWork: string>>>,
-    locations: struct<
-        countries: map<string, struct<iso: string>>,
-        towns: array<struct<id: string, name: string>>>>>"""
-_TEXTS = """map<string, struct<
-    settings: struct<keywords: array<struct<value: string>>>,
+# Each piece of a description has a space on both sides.
+PIECE_GAP = "  "
+
+# Pay is read as VARIANT, because as a string a large unquoted fraction would gain an exponent.
+_AD_FACTS = """
+    position: string,
+    employerName: string,
+    settings: struct<dateStart: string, dateTo: string, keywords: array<struct<value: string>>>,
+    highlights: struct<
+        location: struct<countryId: string, townId: string>,
+        salaryFrom: variant, salaryTo: variant, ratePer: string, remoteWork: string>"""
+_AD_TEXTS = """
     skills: array<struct<value: string>>,
     languages: array<struct<iso: string>>,
     nativeTranslation: struct<content: string>,
     details: struct<
         standardDetails: array<struct<content: string>>,
-        fileDetails: struct<fileId: string>>>>"""
-_ADS_PATH = ".pageProps.vacancy"
-
-# Each piece of a description has a space on both sides.
-PIECE_GAP = "  "
+        fileDetails: struct<fileId: string>>"""
+_LOCATIONS = """struct<
+    countries: map<string, struct<iso: string>>,
+    towns: array<struct<id: string, name: string>>>"""
 
 
-def raw_ad() -> Column:
-    """The fetched ad as a VARIANT, with every field that the board sent."""
-    return F.try_element_at(document_part(NESTED, "map<string, variant>", _ADS_PATH), "web_id")
+def document_fields(with_texts: bool) -> str:
+    """The fields of a body that ``facts``, and optionally ``texts``, read."""
+    ad = f"{_AD_FACTS}, {_AD_TEXTS}" if with_texts else _AD_FACTS
+    return f"pageProps: struct<vacancy: map<string, struct<{ad}>>, locations: {_LOCATIONS}>"
 
 
-def parts() -> dict[str, Column]:
-    """The typed parts of the document that ``fields`` reads. Each may use those before it."""
-    return {
-        "nested_page": document_part(NESTED, _PAGE),
-        "nested_ad": F.try_element_at("nested_page.pageProps.vacancy", "web_id"),
-        "nested_texts": F.try_element_at(document_part(NESTED, _TEXTS, _ADS_PATH), "web_id"),
-    }
+def fetched_ad(document: Column) -> Column:
+    """The ad that was asked for. Others on the page are ignored."""
+    return F.try_element_at(document["pageProps"]["vacancy"], "web_id")
 
 
-def fields() -> dict[str, Column]:
-    """The ad in the terms that both feeds share. Other ads on the page are ignored."""
-    page, ad, texts = F.col("nested_page"), F.col("nested_ad"), F.col("nested_texts")
-    highlights, locations = ad["highlights"], page["pageProps"]["locations"]
+def facts(document: Column, ad: Column) -> dict[str, Column]:
+    """The ad's facts, with its flag and dates still as text, and any ``defect`` of this feed."""
+    highlights, locations = ad["highlights"], document["pageProps"]["locations"]
     countries, country_id = locations["countries"], highlights["location"]["countryId"]
     towns, town_id = locations["towns"], highlights["location"]["townId"]
-    salary_min, salary_max = salary_bounds(highlights["salaryFrom"], highlights["salaryTo"])
-    sections = F.array_remove(texts["details"]["standardDetails"]["content"], "")
+    salary_min, salary_max = salary_bounds(
+        highlights["salaryFrom"].cast("string"), highlights["salaryTo"].cast("string")
+    )
+    is_known_country = F.map_contains_key(countries, country_id).eqNullSafe(True)
     return {
         "defect": (
-            F.when(page.isNull(), "bad_json")
-            .when(ad.isNull(), "id_not_in_payload")
-            .when(~F.map_contains_key(countries, country_id).eqNullSafe(True), "unknown_country")
+            F.when(ad.isNull(), "id_not_in_payload").when(~is_known_country, "unknown_country")
         ),
         "title": ad["position"],
         "employer_name": ad["employerName"],
@@ -72,12 +64,15 @@ def fields() -> dict[str, Column]:
         "expires": ad["settings"]["dateTo"],
         "country_code": F.try_element_at(countries, country_id)["iso"],
         "city_name": F.get(towns["name"], (F.array_position(towns["id"], town_id) - 1).cast("int")),
-        "keywords": F.concat_ws(
-            " ", texts["settings"]["keywords"]["value"], texts["skills"]["value"]
-        ),
-        "languages": texts["languages"]["iso"],
-        "markup": F.coalesce(
-            texts["nativeTranslation"]["content"], F.concat_ws(PIECE_GAP, sections)
-        ),
-        "file_id": texts["details"]["fileDetails"]["fileId"],
+    }
+
+
+def texts(ad: Column) -> dict[str, Column]:
+    """The ad's raw texts. A translation takes the place of the original sections."""
+    sections = F.array_remove(ad["details"]["standardDetails"]["content"], "")
+    return {
+        "keywords": F.concat_ws(" ", ad["settings"]["keywords"]["value"], ad["skills"]["value"]),
+        "languages": ad["languages"]["iso"],
+        "markup": F.coalesce(ad["nativeTranslation"]["content"], F.concat_ws(PIECE_GAP, sections)),
+        "file_id": ad["details"]["fileDetails"]["fileId"],
     }

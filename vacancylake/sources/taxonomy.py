@@ -91,6 +91,10 @@ class Taxonomy:
         text = spark.read.text(path, wholetext=True)
         return cls(text.select(F.lit(1).alias("revision"), F.col("value").alias("body")))
 
+    def check(self) -> None:
+        """Load the file now, so that a broken one fails a job before it has done much."""
+        _ = self.inline_aliases
+
     @cached_property
     def inline_aliases(self) -> list[Row] | None:
         """All aliases if there are few enough to build into a plan, else None."""

@@ -31,7 +31,7 @@ from vacancylake.sources.listings import decode_pages, sightings
 from vacancylake.sources.store import Draft, Store
 from vacancylake.sources.tables import Landing, read_files, read_stream
 from vacancylake.sources.taxonomy import Taxonomy
-from vacancylake.streaming.runner import CATCH_UP, Pace, first_deliveries, follow
+from vacancylake.streaming.runner import CATCH_UP, Pace, arrival_log, first_deliveries, follow
 
 POSTINGS = Table(
     "postings",
@@ -53,13 +53,15 @@ DISCOVERED_ADS = Table(
         "pages": "bigint",
     },
 )
-_COUNTED_PAGES = Table("discovered_ads_pages", {"seq": "bigint"})
+_COUNTED_PAGES = arrival_log("discovered_ads_pages")
+TABLES = (POSTINGS, DISCOVERED_ADS, _COUNTED_PAGES)
 
 
 def stream_ingest(
     store: Store, landing: Landing, taxonomy: Taxonomy, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep vacancies, dimensions and the queue current from listing and detail payloads."""
+    taxonomy.check()
     spark = store.spark
     listings = read_stream(spark, LISTING_PAYLOADS, landing.listings, pace.files_per_batch)
     details = read_stream(spark, DETAIL_PAYLOADS, landing.details, pace.files_per_batch)

@@ -35,6 +35,7 @@ SKILL_TRENDS = Table(
         "remote_ads": "bigint",
     },
 )
+TABLES = (SEARCH_ALERTS, SKILL_TRENDS)
 
 
 def stream_search_alerts(

@@ -15,7 +15,7 @@ from vacancylake.schemas import BOARD_KEY, DETAIL_PAYLOADS, LISTING_PAYLOADS, Ta
 from vacancylake.sources.listings import decode_pages, sightings
 from vacancylake.sources.store import Draft, Store
 from vacancylake.sources.tables import read_stream
-from vacancylake.streaming.runner import CATCH_UP, Pace, first_deliveries, follow
+from vacancylake.streaming.runner import CATCH_UP, Pace, arrival_log, first_deliveries, follow
 
 # An hour raises an alarm when it has at least this many fetches and most of them failed.
 ALARM_MIN_FETCHES = 2
@@ -31,7 +31,7 @@ HOURLY_FETCHES = Table(
     "hourly_fetches",
     {"website": "string", "hour_start": "timestamp_ntz", **dict.fromkeys(_COUNTS, "bigint")},
 )
-_HOURLY_COUNTED = Table("hourly_fetches_counted", {"seq": "bigint"})
+_HOURLY_COUNTED = arrival_log("hourly_fetches_counted")
 
 FETCH_SESSIONS = Table(
     "fetch_sessions",
@@ -44,7 +44,7 @@ FETCH_SESSIONS = Table(
         "http_failures": "bigint",
     },
 )
-_SESSIONS_COUNTED = Table("fetch_sessions_counted", {"seq": "bigint"})
+_SESSIONS_COUNTED = arrival_log("fetch_sessions_counted")
 
 SCAN_FETCHES = Table(
     "scan_fetches",
@@ -68,6 +68,15 @@ _FETCH_LOG = Table(
     },
     sort_by=("fetched_at",),
 )
+TABLES = (
+    HOURLY_FETCHES,
+    _HOURLY_COUNTED,
+    FETCH_SESSIONS,
+    _SESSIONS_COUNTED,
+    SCAN_FETCHES,
+    _FETCH_LOG,
+)
+
 _SIGHTING = [*BOARD_KEY, "scan_started"]
 
 

@@ -68,6 +68,11 @@ def follow(
     )
 
 
+def arrival_log(name: str) -> Table:
+    """A table of the arrival numbers that a stream has counted, for ``first_deliveries``."""
+    return Table(name, {"seq": "bigint"})
+
+
 def first_deliveries(draft: Draft, batch: DataFrame, *logs: Table) -> DataFrame:
     """Each row of ``batch`` once, unless one of ``logs`` already holds its ``seq``.
 
