@@ -61,6 +61,23 @@ def test_a_change_rewrites_only_the_files_that_it_hits(spark, tmp_path):
     assert store.current().last_id(CITIES) == 99
 
 
+def test_only_folders_that_no_kept_version_needs_are_unused(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    cities = spark.range(0, 100, 1, FEW_FILES + 2).selectExpr("id", "id AS city_name")
+
+    def versions_of_unused(kept_versions):
+        return [int(path.rpartition("/")[2][:8]) for path in store.unused_folders(kept_versions)]
+
+    for _ in range(2):
+        with store.change() as draft:
+            draft.replace(CITIES, cities)
+    with store.change() as draft:
+        draft.delete(CITIES, spark.range(1))
+        assert versions_of_unused(1) == [1]
+    assert versions_of_unused(1) == [1]
+    assert versions_of_unused(3) == []
+
+
 def test_compacting_keeps_the_rows_and_lets_go_of_adopted_files(spark, tmp_path):
     rows = {"vacancies": [vacancy(1), vacancy(2)], "unscanned_vacancies": [queued(1, "9")]}
     store = store_of(spark, tmp_path, **rows)

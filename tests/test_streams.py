@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -178,3 +179,15 @@ def test_a_late_fetch_joins_two_sessions(spark, tmp_path):
     first, last = fetch(1, fetched_at=NOW), fetch(2, fetched_at=NOW + 6 * HOUR, http_status=None)
     assert arrive(first, last, fetch(3, fetched_at=NOW + 9 * HOUR + SECOND)) == []
     assert arrive(fetch(4, fetched_at=NOW + 3 * HOUR), first) == [(NOW, NOW + 6 * HOUR, 3, 1, None)]
+
+
+def test_a_stream_that_lost_its_checkpoint_neither_skips_nor_repeats(spark, tmp_path):
+    store, details = Store(spark, str(tmp_path / "store")), str(tmp_path / "details")
+    frame(spark, DETAIL_PAYLOADS, [fetch(1)]).write.parquet(details)
+    monitoring.stream_fetch_health(store, details).awaitTermination()
+
+    shutil.copytree(tmp_path / "store" / "versions", tmp_path / "restored" / "versions")
+    restored = Store(spark, str(tmp_path / "restored"))
+    frame(spark, DETAIL_PAYLOADS, [fetch(2)]).write.mode("append").parquet(details)
+    monitoring.stream_fetch_health(restored, details).awaitTermination()
+    assert contents(monitoring.fetch_health(restored).select("fetches")) == [(2,)]

@@ -11,6 +11,8 @@ from vacancylake.schemas import BOARD_KEY, FACTS
 from vacancylake.sources.details import usable_ads
 from vacancylake.sources.listings import decode_pages, sightings
 
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def vacancy_history(payloads: DataFrame) -> DataFrame:
     """One row per version of each ad: a stretch of good fetches that agree in all ten facts.
@@ -51,6 +53,27 @@ def salary_revisions(payloads: DataFrame) -> DataFrame:
     )
 
 
+def refresh_yield(payloads: DataFrame) -> DataFrame:
+    """How often fetching an ad again found changed facts, per board and days waited.
+
+    It shows which boards could be refreshed less often, and which go stale too soon. Only a
+    digest of each fetch's facts is put in order.
+    """
+    facts = F.unhex(F.md5(F.to_json(F.struct(*FACTS), _EXACT_TIMES))).alias("facts")
+    fetches = usable_ads(payloads).select(*BOARD_KEY, *FETCH_ORDER, facts).distinct()
+    # As a run of its own, each fetch learns which one follows it.
+    steps = runs(fetches, BOARD_KEY, [*FETCH_ORDER, "facts"], F.col("seq")).dropna(subset="next")
+    waited = F.extract(F.lit("DAY"), F.col("next.fetched_at") - F.col("first.fetched_at"))
+    return (
+        steps.groupBy("website", waited.alias("days_waited"))
+        .agg(
+            F.count("*").alias("refetches"),
+            F.count_if(F.col("next.facts") != F.col("first.facts")).alias("changed"),
+        )
+        .withColumn("change_share", F.col("changed") / F.col("refetches"))
+    )
+
+
 def sightings_as_of(listings: DataFrame, payloads: DataFrame) -> DataFrame:
     """Every ad of every scan, with the title, pay and expiry that were known when it started."""
     listed = sightings(decode_pages(listings))

@@ -119,6 +119,12 @@ def _compact(run: _Run) -> None:
     upkeep.compact_tables(run.store, *STORE_TABLES)
 
 
+def _unused(run: _Run) -> None:
+    """List the folders that only older versions of the store need."""
+    for folder in run.store.unused_folders(run.options.keep):
+        print(folder)
+
+
 def _check(run: _Run) -> None:
     """Fail unless all keys are unique and all ids resolve."""
     integrity.check_integrity(run.store.current())
@@ -179,6 +185,7 @@ def _parser() -> ArgumentParser:
         _retag: store | taxonomy,
         _purge: store,
         _compact: store,
+        _unused: store | {"--keep": {"type": int, "default": 10, "metavar": "VERSIONS"}},
         _check: store,
         _search: store | search | now | output,
         _query: {"name": {"choices": sorted(all_queries()), "metavar": "NAME"}} | tables | output,

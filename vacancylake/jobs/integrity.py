@@ -18,6 +18,7 @@ from vacancylake.schemas import (
     Table,
 )
 from vacancylake.sources.store import Version
+from vacancylake.sources.tables import Reader
 
 _NATURAL_KEYS = {
     SOURCES: ["website"],
@@ -37,21 +38,37 @@ class IntegrityError(RuntimeError):
     """A store holds a key twice, or uses an id that does not exist."""
 
 
-def violations(version: Version) -> dict[str, int]:
-    """How many values break each rule, as in ``{'employers.id missing': 2}``; empty if sound."""
-    mentions = reduce(DataFrame.union, (_key_mentions(version, table) for table in _NATURAL_KEYS))
+def key_report(read: Reader) -> DataFrame:
+    """Per key: its distinct ``key_values``, and how many are ``repeated`` or ``missing``.
+
+    A value is missing if rows point to it but none owns it. One shuffle checks all keys.
+    """
+    mentions = reduce(DataFrame.union, (_key_mentions(read, table) for table in _NATURAL_KEYS))
     owners = F.col("owners")
-    problem = F.concat("key", F.when(owners == 0, " missing").otherwise(" repeated"))
-    broken = (
+    return (
         mentions.where(F.isnotnull("value"))
-        .groupBy("key", "value")
+        .groupBy("key_name", "value")
         .agg(F.sum("owns").alias("owners"))
-        .where(owners != 1)
+        .groupBy("key_name")
+        .agg(
+            F.count("*").alias("key_values"),
+            F.count_if(owners > 1).alias("repeated"),
+            F.count_if(owners == 0).alias("missing"),
+        )
     )
-    return dict(broken.groupBy(problem).count().collect())
 
 
-def _key_mentions(version: Version, table: Table) -> DataFrame:
+def violations(version: Version) -> dict[str, int]:
+    """How many values break each rule, as in ``{'employers.id missing': 2}``; empty if sound."""
+    return {
+        f"{key.key_name} {problem}": key[problem]
+        for key in key_report(version.read).collect()
+        for problem in ("repeated", "missing")
+        if key[problem]
+    }
+
+
+def _key_mentions(read: Reader, table: Table) -> DataFrame:
     """Each key value that a row of ``table`` owns or points to. Each must have one owner."""
     natural = ", ".join(_NATURAL_KEYS[table])
     mentions = [
@@ -62,8 +79,8 @@ def _key_mentions(version: Version, table: Table) -> DataFrame:
             for column, target in _FOREIGN_KEYS.get(table, {}).items()
         ),
     ]
-    stacked = f"stack({len(mentions)}, {', '.join(mentions)}) AS (key, value, owns)"
-    return version.read(table).selectExpr(stacked)
+    stacked = f"stack({len(mentions)}, {', '.join(mentions)}) AS (key_name, value, owns)"
+    return read(table).selectExpr(stacked)
 
 
 def check_integrity(version: Version, inherited_from: Version | None = None) -> None:

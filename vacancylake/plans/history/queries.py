@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacancylake.analytics import health, history, scans
 from vacancylake.jobs.exports import publish
+from vacancylake.jobs.integrity import key_report
 from vacancylake.plans import inputs
 from vacancylake.plans.inputs import NOW
 from vacancylake.runtime import scratch_path
@@ -23,6 +24,11 @@ def salary_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.salary_revisions(inputs.details(spark, data_dir))
 
 
+def refresh_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often fetching an ad again found a change, per board and days waited."""
+    return history.refresh_yield(inputs.details(spark, data_dir))
+
+
 def sightings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and pay known for every listed ad at the time of each scan."""
     listings, details = inputs.listings(spark, data_dir), inputs.details(spark, data_dir)
@@ -64,3 +70,8 @@ def freshness_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suspicious stored ads of each board, by rule."""
     return health.store_quality_audit(inputs.reader(spark, data_dir))
+
+
+def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each key of the store, how many values are held twice or pointed to but absent."""
+    return key_report(inputs.reader(spark, data_dir))

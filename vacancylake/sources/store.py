@@ -171,12 +171,15 @@ class Store:
         store._publish(Version(spark, 1, {"paths": paths}))
         return store
 
-    def current(self) -> Version:
-        """The newest published version. It stays the same while later ones are published."""
-        number = self._newest_number()
+    def version(self, number: int) -> Version:
+        """A published version, which stays the same while later ones follow. 0 is the empty one."""
         manifest = json.loads(self._versions.read_text(_file_name(number))) if number else {}
         return Version(self.spark, number, manifest)
 
+    def current(self) -> Version:
+        """The newest published version."""
+        return self.version(self._newest_number())
+
     def read(self, table: Table) -> DataFrame:
         """The rows of ``table`` in the newest version."""
         return self.current().read(table)
@@ -189,6 +192,23 @@ class Store:
             yield draft
             self._publish(draft)
 
+    def unused_folders(self, kept_versions: int = 10) -> list[str]:
+        """The written folders that none of the newest versions needs, for an operator to delete.
+
+        The folders of a draft in progress are not among them.
+        """
+        newest = self._newest_number()
+        kept = map(self.version, range(newest, max(newest - max(kept_versions, 1), 0), -1))
+        paths = {path for version in kept for table in version.paths.values() for path in table}
+        used = paths | {path.rpartition("/")[0] for path in paths}
+        written = (
+            f"{self.folder}/{table}/{part}"
+            for table in self.version(newest).paths
+            for part in Folder(self.spark, f"{self.folder}/{table}").names()
+            if int(part.partition("-")[0]) <= newest
+        )
+        return [folder for folder in written if folder not in used]
+
     def _publish(self, version: Version) -> None:
         self._versions.create_text(_file_name(version.number), json.dumps(version.manifest))
 

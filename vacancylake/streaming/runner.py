@@ -50,13 +50,15 @@ def follow(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.current().batches.get(name, -1):
+        # Batch numbers start again with a new checkpoint, which also brings a new query id.
+        run = f"{name}/{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        if batch_id <= store.current().batches.get(run, -1):
             # An aggregating stream saves its own state only when the batch is read.
             batch.write.format("noop").mode("append").save()
             return
         with store.change() as draft:
             apply(draft, batch)
-            draft.batches[name] = batch_id
+            draft.batches[run] = batch_id
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (
