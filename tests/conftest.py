@@ -42,9 +42,15 @@ def large_sample_dir() -> str:
 
 
 @pytest.fixture
-def unmerged_partitions(spark: SparkSession) -> Iterator[None]:
-    """Keep small shuffles in several tasks, as large ones would be."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
+def small_pieces(spark: SparkSession) -> Iterator[None]:
+    """Keep small data in several tasks and Arrow batches, as large data would be."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "40",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "700",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(setting)
+    for name in settings:
+        spark.conf.unset(name)

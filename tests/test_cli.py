@@ -31,3 +31,8 @@ def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "--tables", "anywhere"])
     assert "search_vacancies" in capsys.readouterr().err
+
+
+def test_a_folder_without_a_store_is_refused(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no store"):
+        main(["check", f"--store={tmp_path}"])

@@ -104,11 +104,13 @@ def test_new_ids_are_distinct_and_do_not_depend_on_partitioning(spark):
     assert min(one.values()) > 2**40
 
 
-def test_components_of_long_paths_and_hubs_across_tasks(spark, unmerged_partitions):
+@pytest.mark.parametrize("chunk", [graphs.LINKS_PER_CHUNK, 100])
+def test_components_of_long_paths_and_hubs_across_tasks(spark, small_pieces, chunk):
     nodes = random.Random(5).sample(range(-500, 5_000), 1_500)
     path, star, pair = nodes[:1_000], sorted(nodes[1_000:1_498]), nodes[1_498:]
     links = [*zip(path, path[1:]), *((star[-1], node) for node in star), pair, pair[::-1]]
-    found = graphs.connected_components(frame(spark, "node long, parent long", map(tuple, links)))
+    table = frame(spark, "node long, parent long", map(tuple, links))
+    found = graphs.connected_components(table, chunk)
     expected = {node: min(group) for group in (path, star, pair) for node in sorted(group)[1:]}
     assert dict(found.collect()) == expected
 

@@ -19,7 +19,7 @@ def vacancy_history(payloads: DataFrame) -> DataFrame:
 
     A version is valid until the next one starts. Edits of the description alone start none.
     """
-    fetches = usable_ads(payloads).dropDuplicates(["seq"])
+    fetches = usable_ads(payloads).distinct()
     return runs(fetches, BOARD_KEY, FETCH_ORDER, F.struct(*FACTS)).select(
         *BOARD_KEY,
         F.col("run_no").cast("int").alias("version_no"),
@@ -35,9 +35,10 @@ def salary_revisions(payloads: DataFrame) -> DataFrame:
 
     Stating pay for the first time, withdrawing it or changing its period is no revision.
     """
-    fetches = usable_ads(payloads).dropDuplicates(["seq"])
     pay = ["salary_max", "is_hourly_rate"]
-    stretches = runs(fetches, BOARD_KEY, [*FETCH_ORDER, *pay, "employer_name"], F.struct(*pay))
+    step = [*FETCH_ORDER, *pay, "employer_name"]
+    fetches = usable_ads(payloads).select(*BOARD_KEY, *step).distinct()
+    stretches = runs(fetches, BOARD_KEY, step, F.struct(*pay))
     old, new = F.col("value.salary_max"), F.col("next.salary_max")
     same_period = F.col("value.is_hourly_rate").eqNullSafe(F.col("next.is_hourly_rate"))
     return (

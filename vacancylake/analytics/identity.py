@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.analytics.twins import twin_links
@@ -110,12 +110,18 @@ def _typo_links(keys: DataFrame) -> DataFrame:
 
     Keys differ in one place when dropping that place makes them equal. All such keys are linked
     to the lowest of them, never to each other, and that one to the key that is left, if it exists.
+    A very long key travels as digests, since it has as many variants as characters.
     """
+
+    def digest_if_long(key: Column) -> Column:
+        return F.when(F.length(key) < 64, key).otherwise(F.sha2(key, 256)).alias("rest")
+
     long_keys = keys.where(F.length("name_key") >= TYPO_MIN_LENGTH)
-    shortened = long_keys.select(
-        "*", F.explode(F.sequence(F.lit(1), F.length("name_key"))).alias("place")
-    ).withColumn("name_key", F.overlay("name_key", F.lit(""), "place", 1))
-    lowest = shortened.groupBy("name_key", "place").agg(F.min("node").alias("parent"))
-    replaced = shortened.join(lowest, ["name_key", "place"]).select("node", "parent")
-    dropped = long_keys.join(lowest, "name_key").select("node", "parent")
+    places = long_keys.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("name_key"))))
+    rest = digest_if_long(F.overlay("name_key", F.lit(""), "place", 1))
+    rests = places.select("node", "place", rest)
+    lowest = rests.groupBy("rest", "place").agg(F.min("node").alias("parent"))
+    replaced = rests.join(lowest, ["rest", "place"]).select("node", "parent")
+    whole_keys = long_keys.select("node", digest_if_long(F.col("name_key")))
+    dropped = whole_keys.join(lowest, "rest").select("node", "parent")
     return replaced.union(dropped).where(F.col("node") != F.col("parent"))

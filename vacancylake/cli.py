@@ -45,9 +45,17 @@ class _Run:
     options: Namespace
 
     @property
-    def store(self) -> Store:
+    def new_or_existing_store(self) -> Store:
         return Store(self.spark, self.options.store)
 
+    @property
+    def store(self) -> Store:
+        """The store, which must exist: a mistyped folder would otherwise pass for an empty one."""
+        store = self.new_or_existing_store
+        if not store.current().number:
+            raise SystemExit(f"There is no store in {self.options.store}")
+        return store
+
     @property
     def landing(self) -> Landing:
         return Landing(self.options.listings, self.options.details, self.options.attachments)
@@ -70,12 +78,12 @@ def _adopt(run: _Run) -> None:
 
 def _bootstrap(run: _Run) -> None:
     """Build a store from an archive of landed payloads."""
-    arrivals.bootstrap_store(run.store, run.landing, run.taxonomy)
+    arrivals.bootstrap_store(run.new_or_existing_store, run.landing, run.taxonomy)
 
 
 def _register(run: _Run) -> None:
     """Register every board seen in the landed payloads."""
-    boards.register_sources(run.store, run.landing).show(truncate=False)
+    boards.register_sources(run.new_or_existing_store, run.landing).show(truncate=False)
 
 
 def _cycle(run: _Run) -> None:

@@ -72,7 +72,9 @@ def _simplify(links: DataFrame, chunk: int) -> DataFrame:
         if held:
             yield stars(held)
 
-    return links.mapInArrow(simplify, "node bigint, parent bigint")
+    # Sorting makes a retried task cut the same chunks. Readers may mix the output of two attempts.
+    in_order = links.sortWithinPartitions("node", "parent")
+    return in_order.mapInArrow(simplify, "node bigint, parent bigint")
 
 
 def chain_roots(links: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Ids are numbered in blocks of 2**14, and blocks in spans of 2**25, which leaves at most 2**25
@@ -64,25 +64,24 @@ def weight_before(
     taken inside each block and across the blocks' totals, never over a whole key.
     """
     *blocks, finest = order
-    block_key = [*keys, *blocks]
-    block = Window.partitionBy(*block_key)
-    so_far = block.orderBy(finest).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = F.sum(weight).over(so_far) - F.col(weight)
+
+    def earlier_in(group: WindowSpec) -> Column:
+        so_far = group.orderBy(finest).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(weight).over(so_far) - F.col(weight)
+
     if not blocks:
-        return rows.withColumns({"before": before, "total": F.sum(weight).over(block)})
+        key = Window.partitionBy(*keys)
+        return rows.withColumns({"before": earlier_in(key), "total": F.sum(weight).over(key)})
 
-    totals = rows.groupBy(*block_key).agg(F.sum(weight).alias(weight))
     # Joining on a struct lets null keys match each other.
-    offsets = weight_before(totals, keys, blocks, weight).select(
-        F.struct(*block_key).alias("block_key"), F.col("before").alias("offset"), "total"
-    )
-    in_block = Window.partitionBy("block_key").orderBy(finest)
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    block = F.struct(*keys, *blocks).alias("block")
+    totals = rows.groupBy(*keys, *blocks).agg(F.sum(weight).alias(weight))
+    offsets = weight_before(totals, keys, blocks, weight)
     return (
-        rows.withColumn("block_key", F.struct(*block_key))
-        .join(offsets, "block_key")
-        .withColumn("before", F.col("offset") + F.sum(weight).over(so_far) - F.col(weight))
-        .drop("block_key", "offset")
+        rows.select("*", block)
+        .join(offsets.select(block, F.col("before").alias("offset"), "total"), "block")
+        .withColumn("before", F.col("offset") + earlier_in(Window.partitionBy("block")))
+        .drop("block", "offset")
     )
 
 

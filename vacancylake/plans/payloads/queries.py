@@ -47,17 +47,17 @@ def _normalize(payloads: DataFrame, feed: str) -> DataFrame:
 
 def extract_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain-text description of every accepted fetch, image text included."""
-    ads = usable_ads(inputs.details(spark, data_dir), with_texts=True).dropDuplicates(["seq"])
+    ads = usable_ads(inputs.details(spark, data_dir), with_texts=True)
     described = with_description(ads, read_table(spark, data_dir, ATTACHMENT_TEXT))
-    return described.select("seq", *BOARD_KEY, "description")
+    return described.select("seq", *BOARD_KEY, "description").distinct()
 
 
 def summarize_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels, spoken languages and years of experience of every accepted fetch."""
-    ads = usable_ads(inputs.details(spark, data_dir), with_texts=True).dropDuplicates(["seq"])
+    ads = usable_ads(inputs.details(spark, data_dir), with_texts=True)
     attachments = read_table(spark, data_dir, ATTACHMENT_TEXT)
     postings = to_postings(ads, attachments, inputs.taxonomy(spark, data_dir))
-    return postings.select("seq", *BOARD_KEY, *flat_summary())
+    return postings.select("seq", *BOARD_KEY, *flat_summary()).distinct()
 
 
 def attachment_worklist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +18,12 @@ from vacancylake.sources.bodies import FLAT, with_document
 TEXTS = ["keywords", "languages", "markup", "file_id"]
 
 
-@cache
-def _steps(with_texts: bool) -> tuple[dict[str, Column], ...]:
+@lru_cache(maxsize=2)
+def _steps(context: SparkContext, with_texts: bool) -> tuple[dict[str, Column], ...]:
     """The columns to add, step by step, from a parsed document to a judged ad.
 
+    They take hundreds of calls into the JVM to build, so they are kept for each ``context``.
+
     The barrier between the feeds also starts a new method in the generated code. A single method
     for both would be too long for the JVM to compile, and would run much slower.
     """
@@ -63,7 +66,7 @@ def decode_details(payloads: DataFrame, with_texts: bool = False) -> DataFrame:
     """
     fields = ", ".join(feed.document_fields(with_texts) for feed in (nested_feed, flat_feed))
     rows = with_document(payloads, f"struct<{fields}>")
-    for columns in _steps(with_texts):
+    for columns in _steps(payloads.sparkSession.sparkContext, with_texts):
         rows = rows.withColumns(columns)
     return rows.select(
         *(name for name in payloads.columns if name != "body"),
