@@ -1,20 +1,23 @@
 """The command line, from landed payloads to a search."""
 
 import json
+from datetime import datetime
 
 import pytest
 
-from tests.builders import KEYWORDS, NESTED_BOARD, contents, fetch, page, write_tables
+from tests.builders import KEYWORDS, NESTED_BOARD, contents, fetch, page
 from vacancylake.cli import main
 from vacancylake.sources.editions import current_edition
-from vacancylake.sources.tables import Landing
 
 
-def test_register_cycle_and_search(spark, tmp_path, capsys):
-    tables = write_tables(tmp_path, listing_payloads=[page(1, [1, 2])], detail_payloads=[fetch(1)])
+def test_from_json_lines_to_a_search(spark, tmp_path, capsys):
+    landed = {"listings": [page(1, [1, 2])], "details": [fetch(1)], "attachments": []}
+    for name, rows in landed.items():
+        lines = (json.dumps(row, default=datetime.isoformat) for row in rows)
+        (tmp_path / name).write_text("\n".join(lines))
     (tmp_path / "keywords").write_text(json.dumps(KEYWORDS))
     store, now, output = f"--store={tmp_path}/store", "--now=2024-02-01", str(tmp_path / "found")
-    landing = [f"--{name}={path}" for name, path in vars(Landing.under(tables)).items()]
+    landing = ["--file-format=json", *(f"--{name}={tmp_path / name}" for name in landed)]
 
     main(["register", store, *landing])
     main(["cycle", store, now, *landing, f"--taxonomy={tmp_path}/keywords"])

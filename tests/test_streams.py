@@ -4,6 +4,7 @@ import os
 import random
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -40,17 +41,18 @@ from vacancylake.sources.tables import Landing, read_table, table_path
 from vacancylake.streaming import ingest, market, monitoring
 from vacancylake.streaming.runner import Pace
 
-STREAMS = (
-    "stream_ingest",
-    "stream_apply_updates",
-    "stream_discover",
-    "stream_normalize",
-    "stream_fetch_health",
-    "stream_fetch_lag",
-    "stream_retry_sessions",
-    "stream_search_alerts",
-    "stream_skill_trends",
-)
+# How each stream is started, and how its result is read from the store.
+STREAMS = {
+    "stream_ingest": (ingest.stream_ingest, lambda store: known_ads(store.version(1), store)),
+    "stream_apply_updates": (ingest.stream_apply_updates, inputs.named_vacancies),
+    "stream_discover": (ingest.stream_discover, lambda store: store.read(ingest.DISCOVERED_ADS)),
+    "stream_normalize": (ingest.stream_normalize, ingest.normalized_fetches),
+    "stream_fetch_health": (monitoring.stream_fetch_health, monitoring.fetch_health),
+    "stream_fetch_lag": (monitoring.stream_fetch_lag, monitoring.fetch_lag),
+    "stream_retry_sessions": (monitoring.stream_retry_sessions, monitoring.retry_sessions),
+    "stream_search_alerts": (market.stream_search_alerts, market.search_alerts),
+    "stream_skill_trends": (market.stream_skill_trends, lambda it: it.read(market.SKILL_TRENDS)),
+}
 
 
 class StopsAfterPublishing(Store):
@@ -75,45 +77,16 @@ def land_shuffled(table, sample_dir, folder):
 def run_with_a_stop(spark, name, sample_dir, landed, folder):
     """Run a stream one file at a time, with a stop after its first batch, and check its result."""
     pace, calls = Pace(files_per_batch=1), table_path(landed, STORE_CALLS)
-    listings, details = table_path(landed, LISTING_PAYLOADS), table_path(landed, DETAIL_PAYLOADS)
-    landing = Landing(listings, details, Landing.under(sample_dir).attachments)
+    landing = replace(Landing.under(landed), attachments=Landing.under(sample_dir).attachments)
     store = Store.adopt(spark, folder, sample_dir)
     before = store.current()
-    start, arguments, result = {
-        "stream_ingest": (
-            ingest.stream_ingest,
-            [landing, inputs.taxonomy(spark, sample_dir)],
-            lambda _: known_ads(before, store),
-        ),
-        "stream_apply_updates": (ingest.stream_apply_updates, [calls], inputs.named_vacancies),
-        "stream_discover": (
-            ingest.stream_discover,
-            [listings],
-            lambda _: store.read(ingest.DISCOVERED_ADS),
-        ),
-        "stream_normalize": (ingest.stream_normalize, [details], ingest.normalized_fetches),
-        "stream_fetch_health": (monitoring.stream_fetch_health, [details], monitoring.fetch_health),
-        "stream_fetch_lag": (
-            monitoring.stream_fetch_lag,
-            [listings, details],
-            monitoring.fetch_lag,
-        ),
-        "stream_retry_sessions": (
-            monitoring.stream_retry_sessions,
-            [details],
-            monitoring.retry_sessions,
-        ),
-        "stream_search_alerts": (
-            market.stream_search_alerts,
-            [calls, read_table(spark, sample_dir, SAVED_SEARCHES)],
-            market.search_alerts,
-        ),
-        "stream_skill_trends": (
-            market.stream_skill_trends,
-            [table_path(landed, VACANCIES)],
-            lambda _: store.read(market.SKILL_TRENDS),
-        ),
-    }[name]
+    start, result = STREAMS[name]
+    arguments = {
+        "stream_ingest": [landing, inputs.taxonomy(spark, sample_dir)],
+        "stream_apply_updates": [calls],
+        "stream_search_alerts": [calls, read_table(spark, sample_dir, SAVED_SEARCHES)],
+        "stream_skill_trends": [table_path(landed, VACANCIES)],
+    }.get(name, [landing])
 
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         start(StopsAfterPublishing(spark, folder), *arguments, pace).awaitTermination()
@@ -145,7 +118,7 @@ def test_a_stopped_stream_reaches_the_batch_result(runs, name):
     store = runs[name].result()
     if store.current().has(QUARANTINE):
         assert by(store.read(QUARANTINE), "seq")
-    if name in STREAMS[:3]:
+    if name in ("stream_ingest", "stream_apply_updates", "stream_discover"):
         check_integrity(store.current())
 
 
@@ -169,11 +142,11 @@ def test_a_payload_waits_for_its_listing_and_the_ad_keeps_its_id(spark, tmp_path
 
 
 def test_a_late_fetch_joins_two_sessions(spark, tmp_path):
-    store, details = Store(spark, str(tmp_path / "store")), str(tmp_path / "details")
+    store, landing = Store(spark, str(tmp_path / "store")), Landing.under(str(tmp_path))
 
     def arrive(*fetches):
-        frame(spark, DETAIL_PAYLOADS, fetches).write.mode("append").parquet(details)
-        monitoring.stream_retry_sessions(store, details).awaitTermination()
+        frame(spark, DETAIL_PAYLOADS, fetches).write.mode("append").parquet(landing.details)
+        monitoring.stream_retry_sessions(store, landing).awaitTermination()
         return contents(monitoring.retry_sessions(store).drop("website", "web_id"))
 
     first, last = fetch(1, fetched_at=NOW), fetch(2, fetched_at=NOW + 6 * HOUR, http_status=None)
@@ -182,12 +155,12 @@ def test_a_late_fetch_joins_two_sessions(spark, tmp_path):
 
 
 def test_a_stream_that_lost_its_checkpoint_neither_skips_nor_repeats(spark, tmp_path):
-    store, details = Store(spark, str(tmp_path / "store")), str(tmp_path / "details")
-    frame(spark, DETAIL_PAYLOADS, [fetch(1)]).write.parquet(details)
-    monitoring.stream_fetch_health(store, details).awaitTermination()
+    store, landing = Store(spark, str(tmp_path / "store")), Landing.under(str(tmp_path))
+    frame(spark, DETAIL_PAYLOADS, [fetch(1)]).write.parquet(landing.details)
+    monitoring.stream_fetch_health(store, landing).awaitTermination()
 
     shutil.copytree(tmp_path / "store" / "versions", tmp_path / "restored" / "versions")
     restored = Store(spark, str(tmp_path / "restored"))
-    frame(spark, DETAIL_PAYLOADS, [fetch(2)]).write.mode("append").parquet(details)
-    monitoring.stream_fetch_health(restored, details).awaitTermination()
+    frame(spark, DETAIL_PAYLOADS, [fetch(2)]).write.mode("append").parquet(landing.details)
+    monitoring.stream_fetch_health(restored, landing).awaitTermination()
     assert contents(monitoring.fetch_health(restored).select("fetches")) == [(2,)]

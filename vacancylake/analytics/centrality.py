@@ -45,9 +45,10 @@ def skill_centrality(vacancies: DataFrame, direct_skills: int = DIRECT_SKILLS) -
     # What a skill scores from fresh starts at itself and at its employers.
     per_skill = per_skill.withColumn("start", base * (1 + DAMPING * F.col("employers")))
 
-    solve = _solve_directly if 0 < skill_count <= direct_skills else _solve_by_iteration
-    skill_scores = solve(edges, per_skill)
-    employer_scores = _flow_to_employers(edges, skill_scores).select(
+    is_small = 0 < skill_count <= direct_skills
+    skill_scores = (_solve_directly if is_small else _solve_by_iteration)(edges, per_skill)
+    inflows = _flow_to_employers(edges, F.broadcast(skill_scores) if is_small else skill_scores)
+    employer_scores = inflows.select(
         F.lit("employer").alias("node_kind"),
         F.col("employer").cast("string").alias("node"),
         (base + DAMPING * F.col("inflow")).alias("score"),
@@ -76,7 +77,7 @@ def _solve_directly(edges: DataFrame, per_skill: DataFrame) -> DataFrame:
     moves = weights.loc[order, order].to_numpy() / table["skill_weight"].to_numpy()
     table["score"] = np.linalg.solve(np.eye(len(table)) - DAMPING**2 * moves, table["start"])
     scores = pa.Table.from_pandas(table[["skill", "skill_weight", "score"]])
-    return F.broadcast(edges.sparkSession.createDataFrame(scores))
+    return edges.sparkSession.createDataFrame(scores)
 
 
 def _solve_by_iteration(edges: DataFrame, per_skill: DataFrame) -> DataFrame:

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from vacancylake.functions.ads import cleaned_text
 from vacancylake.functions.text import YEAR_UNITS, mentioned_years, most_years
 from vacancylake.functions.time import instant
-from vacancylake.operators.tagging import alias_hits, first_alias_per_label, with_tags
+from vacancylake.operators.tagging import (
+    alias_hits,
+    alias_pattern,
+    first_alias_per_label,
+    with_tags,
+)
 from vacancylake.runtime import stage
 from vacancylake.sources.taxonomy import Taxonomy
 
@@ -84,7 +89,7 @@ def alias_prefix_audit(vacancies: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     word_count = F.size(F.split(alias, " ")) - alias.endswith(" ").cast("int")
     hit = F.array_join(F.slice(F.split("phrase", " "), 1, word_count), " ")
     aliases = taxonomy.aliases.select("alias").distinct()
-    hits = alias_hits(_texts(vacancies), aliases, ["vacancy_id"])
+    hits = alias_hits(_texts(vacancies), aliases, ["vacancy_id"], alias_pattern(taxonomy))
     # The null hit counts the ads that an alias matches at all.
     counts = stage(
         hits.select("vacancy_id", "alias", F.explode(F.array(hit, F.lit(None))).alias("hit"))

@@ -39,11 +39,14 @@ STORE_TABLES = (
 
 @dataclass(frozen=True)
 class _Run:
-    """A session and the parsed options, with the objects that several commands make of them."""
+    """The parsed options, with the objects that several commands make of them."""
 
-    spark: SparkSession
     options: Namespace
 
+    @property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session()
+
     @property
     def new_or_existing_store(self) -> Store:
         return Store(self.spark, self.options.store)
@@ -58,7 +61,7 @@ class _Run:
 
     @property
     def landing(self) -> Landing:
-        return Landing(self.options.listings, self.options.details, self.options.attachments)
+        return Landing(*(getattr(self.options, field.name) for field in fields(Landing)))
 
     @property
     def taxonomy(self) -> Taxonomy:
@@ -145,6 +148,12 @@ def _search(run: _Run) -> None:
     run.deliver(search_vacancies(read(VACANCIES), read(SOURCES), search, run.options.now))
 
 
+def _queries(_: _Run) -> None:
+    """Say what each ready-made query does."""
+    lines = (f"{name}: {query.__doc__.splitlines()[0]}\n" for name, query in all_queries().items())
+    print("".join(lines), end="")
+
+
 def _query(run: _Run) -> None:
     """Run a ready-made query on a folder of tables."""
     run.deliver(all_queries()[run.options.name](run.spark, run.options.tables))
@@ -163,6 +172,7 @@ def _parser() -> ArgumentParser:
         f"--{name}": {"required": True, "help": f"the landing folder of {name}"}
         for name in ("listings", "details", "attachments")
     }
+    landing["--file-format"] = {"choices": ("parquet", "json"), "default": Landing.file_format}
     now = {"--now": {"type": datetime.fromisoformat, "default": datetime.now(timezone.utc)}}
     ids = {"type": int, "nargs": "*", "default": ()}
     search = {
@@ -179,7 +189,7 @@ def _parser() -> ArgumentParser:
     }
     pace = {
         "--every": {"help": "such as '1 minute'; without it the stream catches up and stops"},
-        "--files-per-batch": {"type": int},
+        "--files-per-batch": {"type": int, "default": Pace.files_per_batch},
     }
     claim = {"--stale": {"action": "store_true"}, "--size": {"type": int, "default": CLAIM_SIZE}}
     commands: dict[Callable[[_Run], None], dict[str, dict]] = {
@@ -196,6 +206,7 @@ def _parser() -> ArgumentParser:
         _unused: store | {"--keep": {"type": int, "default": 10, "metavar": "VERSIONS"}},
         _check: store,
         _search: store | search | now | output,
+        _queries: {},
         _query: {"name": {"choices": sorted(all_queries()), "metavar": "NAME"}} | tables | output,
     }
 
@@ -213,4 +224,4 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand, on the active session if there is one."""
     options = _parser().parse_args(arguments)
-    options.command(_Run(SparkSession.getActiveSession() or build_session(), options))
+    options.command(_Run(options))

@@ -18,13 +18,10 @@ from vacancylake.operators.keys import boards
 from vacancylake.operators.postings import FETCH_ORDER, to_postings
 from vacancylake.runtime import concurrently, spread
 from vacancylake.schemas import (
-    ATTACHMENT_TEXT,
     BOARD_KEY,
     CONTENT,
     CONTENT_FIELDS,
-    DETAIL_PAYLOADS,
     FACTS,
-    LISTING_PAYLOADS,
     QUARANTINE,
     QUEUE,
     SOURCES,
@@ -35,7 +32,7 @@ from vacancylake.schemas import (
 from vacancylake.sources.details import TEXTS, decode_details, rejected
 from vacancylake.sources.listings import decode_pages, sightings
 from vacancylake.sources.store import Draft, Store
-from vacancylake.sources.tables import Landing, read_files
+from vacancylake.sources.tables import Landing
 from vacancylake.sources.taxonomy import Taxonomy
 
 # The newest good posting of each ad that was fetched before any listing showed it.
@@ -141,9 +138,9 @@ def bootstrap_store(store: Store, archive: Landing, taxonomy: Taxonomy) -> None:
     if store.current().number:
         raise ValueError(f"{store.folder} already holds a store")
     spark = store.spark
-    listings = read_files(spark, LISTING_PAYLOADS, archive.listings)
-    details = read_files(spark, DETAIL_PAYLOADS, archive.details)
-    attachments = read_files(spark, ATTACHMENT_TEXT, archive.attachments)
+    listings = archive.read_listings(spark)
+    details = archive.read_details(spark)
+    attachments = archive.read_attachments(spark)
     with store.change() as draft:
         concurrently(spark, taxonomy.check, lambda: register(draft, listings))
         everything = arrivals(spread(listings, "seq"), spread(details, "seq"))

@@ -13,10 +13,10 @@ from vacancylake.operators.freshness import new_sources, scan_is_due, with_scan_
 from vacancylake.operators.keys import with_store_key
 from vacancylake.policy import DEFAULT_POLICY, IT_CATEGORY, Policy
 from vacancylake.runtime import concurrently, spread
-from vacancylake.schemas import DETAIL_PAYLOADS, LISTING_PAYLOADS, SOURCES, Table
+from vacancylake.schemas import SOURCES, Table
 from vacancylake.sources.listings import decode_pages, sightings
 from vacancylake.sources.store import Draft, Store
-from vacancylake.sources.tables import Landing, read_files
+from vacancylake.sources.tables import Landing
 
 UNREADABLE_PAGES = Table(
     "unreadable_pages",
@@ -32,8 +32,8 @@ UNREADABLE_PAGES = Table(
 
 def landed_boards(store: Store, landing: Landing) -> DataFrame:
     """``(website, feed)`` of every board that has any landed payload, even a failed one."""
-    listings = read_files(store.spark, LISTING_PAYLOADS, landing.listings)
-    details = read_files(store.spark, DETAIL_PAYLOADS, landing.details)
+    listings = landing.read_listings(store.spark)
+    details = landing.read_details(store.spark)
     return listings.select("website", "feed").union(details.select("website", "feed")).distinct()
 
 
@@ -58,7 +58,7 @@ def discover(
     a broken board waits for its next turn. Such pages are reported in ``unreadable_pages``.
     """
     due = sources.where(scan_is_due(now))
-    listings = spread(read_files(draft.spark, LISTING_PAYLOADS, landing.listings), "seq")
+    listings = spread(landing.read_listings(draft.spark), "seq")
     pages = draft.stage(decode_pages(listings.join(due, "website", "left_semi"), category))
     unreadable = pages.where(F.isnull("web_ids")).select(*UNREADABLE_PAGES.columns).distinct()
     idle = due.withColumns({"scanning": F.lit(False), "status_updated": instant(now)})

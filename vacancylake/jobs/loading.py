@@ -15,20 +15,10 @@ from vacancylake.operators.keys import with_board_key
 from vacancylake.operators.postings import latest_fetches, to_postings
 from vacancylake.policy import DEFAULT_POLICY, Policy
 from vacancylake.runtime import concurrently
-from vacancylake.schemas import (
-    ATTACHMENT_TEXT,
-    BOARD_KEY,
-    DETAIL_PAYLOADS,
-    QUARANTINE,
-    QUEUE,
-    SOURCES,
-    STORE_KEY,
-    VACANCIES,
-    Table,
-)
+from vacancylake.schemas import BOARD_KEY, QUARANTINE, QUEUE, SOURCES, STORE_KEY, VACANCIES, Table
 from vacancylake.sources.details import decode_details
 from vacancylake.sources.store import Draft, Store
-from vacancylake.sources.tables import Landing, read_files
+from vacancylake.sources.tables import Landing
 from vacancylake.sources.taxonomy import Taxonomy
 
 # One row per claimed ad. ``id`` is a queue id if ``from_queue`` and a vacancy id otherwise.
@@ -104,7 +94,7 @@ def _as_one_list(draft: Draft, queued: DataFrame | None, stale: DataFrame | None
 def _attempts(claims: DataFrame, landing: Landing, taxonomy: Taxonomy) -> DataFrame:
     """Each claim with its payload as a posting, any reject ``reason``, and its ``outcome``."""
     spark = claims.sparkSession
-    payloads = _worth_reading(read_files(spark, DETAIL_PAYLOADS, landing.details), claims)
+    payloads = _worth_reading(landing.read_details(spark), claims)
     newest = latest_fetches(payloads).withColumnsRenamed({"website": "board", "web_id": "ad"})
     from_queue = F.col("from_queue")
     answers_claim = (
@@ -114,7 +104,7 @@ def _attempts(claims: DataFrame, landing: Landing, taxonomy: Taxonomy) -> DataFr
     )
     answered = claims.join(newest, answers_claim, "left").drop("board", "ad")
     decoded = decode_details(answered, with_texts=True)
-    attachments = read_files(spark, ATTACHMENT_TEXT, landing.attachments)
+    attachments = landing.read_attachments(spark)
     success = F.when(from_queue, "inserted").otherwise("refreshed")
     already_stored = F.when(from_queue & F.col("is_stored"), "already_stored")
     return (
@@ -125,8 +115,13 @@ def _attempts(claims: DataFrame, landing: Landing, taxonomy: Taxonomy) -> DataFr
 
 
 def _worth_reading(payloads: DataFrame, claims: DataFrame) -> DataFrame:
-    """``payloads``, less those of unclaimed ads where that can be done without a shuffle."""
-    if claims.count() > BROADCAST_CLAIMS:
+    """``payloads``, less those that answer no claim, as far as that needs no shuffle."""
+    size, is_any_new, oldest_check = claims.agg(
+        F.count("*"), F.bool_or("from_queue"), F.min("previous_checked")
+    ).first()
+    if size and not is_any_new:
+        payloads = payloads.where(F.col("fetched_at") > instant(oldest_check))
+    if size > BROADCAST_CLAIMS:
         return payloads
     ad_hash = F.xxhash64(*BOARD_KEY)
     claimed = F.broadcast(claims.select(ad_hash.alias("claimed_hash")))

@@ -77,18 +77,26 @@ def _longest_of(literals: list[str]) -> str:
     return f"{re.escape(stem)}(?:{'|'.join(reversed(branches))})"
 
 
-def alias_hits(texts: DataFrame, aliases: DataFrame, key: Sequence[str]) -> DataFrame:
+def alias_pattern(taxonomy: Taxonomy) -> str:
+    """A pattern that matches where any alias does; for a large taxonomy it matches everywhere."""
+    aliases = taxonomy.inline_aliases
+    return _longest_of(sorted({row.alias for row in aliases})) if aliases else ""
+
+
+def alias_hits(
+    texts: DataFrame, aliases: DataFrame, key: Sequence[str], only_at: str = ""
+) -> DataFrame:
     """Join each ``phrase`` of the column ``cleaned`` to the rows of ``aliases`` that start it.
 
     A phrase begins at a word and is as many words long as the longest alias. The same hit may
-    be returned more than once.
+    be returned more than once. Words where the pattern ``only_at`` fails are left out of the join.
     """
     alias = F.col("alias")
     shape = aliases.agg(
         F.max(F.size(F.split(alias, " "))).alias("words"),
         F.collect_set(F.least(F.length(alias), F.lit(_JOIN_PREFIX))).alias("prefix_lengths"),
     ).first()
-    phrase_pattern = f" (?=((?:[^ ]++ ){{0,{max(shape.words or 1, 1)}}}))"
+    phrase_pattern = f" (?={only_at})(?=((?:[^ ]++ ){{0,{max(shape.words or 1, 1)}}}))"
     phrases = F.array_distinct(F.regexp_extract_all("cleaned", F.lit(phrase_pattern), 1))
     prefixes = F.array(*(F.substring("phrase", 1, size) for size in shape.prefix_lengths or [0]))
     return (

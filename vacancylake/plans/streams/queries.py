@@ -49,14 +49,14 @@ def known_ads(before: Version, store: Store) -> DataFrame:
 def stream_discover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue newly listed ads as pages arrive, and show when and how often each was seen."""
     store = inputs.adopted_store(spark, data_dir)
-    ingest.stream_discover(store, Landing.under(data_dir).listings).awaitTermination()
+    ingest.stream_discover(store, Landing.under(data_dir)).awaitTermination()
     return store.read(ingest.DISCOVERED_ADS)
 
 
 def stream_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode arriving fetches into postings and a quarantine, and show both together."""
     store = inputs.empty_store(spark)
-    ingest.stream_normalize(store, Landing.under(data_dir).details).awaitTermination()
+    ingest.stream_normalize(store, Landing.under(data_dir)).awaitTermination()
     return ingest.normalized_fetches(store)
 
 
@@ -70,21 +70,21 @@ def stream_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each board's hourly fetch failures, with an alarm on outages."""
     store = inputs.empty_store(spark)
-    monitoring.stream_fetch_health(store, Landing.under(data_dir).details).awaitTermination()
+    monitoring.stream_fetch_health(store, Landing.under(data_dir)).awaitTermination()
     return monitoring.fetch_health(store)
 
 
 def stream_fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon each listed ad was fetched after each scan, or that it was not."""
-    store, landing = inputs.empty_store(spark), Landing.under(data_dir)
-    monitoring.stream_fetch_lag(store, landing.listings, landing.details).awaitTermination()
+    store = inputs.empty_store(spark)
+    monitoring.stream_fetch_lag(store, Landing.under(data_dir)).awaitTermination()
     return monitoring.fetch_lag(store)
 
 
 def stream_retry_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's bursts of retries."""
     store = inputs.empty_store(spark)
-    monitoring.stream_retry_sessions(store, Landing.under(data_dir).details).awaitTermination()
+    monitoring.stream_retry_sessions(store, Landing.under(data_dir)).awaitTermination()
     return monitoring.retry_sessions(store)
 
 

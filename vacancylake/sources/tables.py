@@ -1,4 +1,4 @@
-"""Reading Parquet tables and landing folders under their declared schemas."""
+"""Reading tables and landing folders under their declared schemas."""
 
 from __future__ import annotations
 
@@ -13,6 +13,9 @@ from vacancylake.sources.files import Folder
 # Anything that gives the rows of a table, such as ``Store.read``.
 Reader = Callable[[Table], DataFrame]
 
+# A broken body is a board's fault and is quarantined. A broken landed row is a worker's, and fails.
+_STRICT = {"mode": "FAILFAST"}
+
 
 def table_path(folder: str, table: Table) -> str:
     """Where a folder of tables keeps ``table``, as one file or as a folder of files."""
@@ -33,28 +36,45 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def read_stream(
-    spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None
+    spark: SparkSession, table: Table, path: str, files_per_batch: int, file_format: str = "parquet"
 ) -> DataFrame:
     """Stream the rows of ``table`` as files land at ``path``, a folder or a single file."""
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_STRICT)
     if Folder(spark, path).is_file():
         # The file source insists on a folder unless the path is a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    return reader.load(path, file_format, table.ddl)
 
 
 @dataclass(frozen=True)
 class Landing:
-    """The folders where fetch workers leave listing pages, ads and recognised image text."""
+    """The folders where fetch workers leave listing pages, ads and recognised image text.
+
+    ``file_format`` is 'parquet' or 'json' (one row per line).
+    """
 
     listings: str
     details: str
     attachments: str
+    file_format: str = "parquet"
 
     @classmethod
     def under(cls, folder: str) -> Landing:
         """The three landing tables of a folder of tables."""
         tables = (LISTING_PAYLOADS, DETAIL_PAYLOADS, ATTACHMENT_TEXT)
         return cls(*(table_path(folder, table) for table in tables))
+
+    def read_listings(self, spark: SparkSession) -> DataFrame:
+        return spark.read.load(self.listings, self.file_format, LISTING_PAYLOADS.ddl, **_STRICT)
+
+    def read_details(self, spark: SparkSession) -> DataFrame:
+        return spark.read.load(self.details, self.file_format, DETAIL_PAYLOADS.ddl, **_STRICT)
+
+    def read_attachments(self, spark: SparkSession) -> DataFrame:
+        return spark.read.load(self.attachments, self.file_format, ATTACHMENT_TEXT.ddl, **_STRICT)
+
+    def stream_listings(self, spark: SparkSession, batch_files: int) -> DataFrame:
+        return read_stream(spark, LISTING_PAYLOADS, self.listings, batch_files, self.file_format)
+
+    def stream_details(self, spark: SparkSession, batch_files: int) -> DataFrame:
+        return read_stream(spark, DETAIL_PAYLOADS, self.details, batch_files, self.file_format)

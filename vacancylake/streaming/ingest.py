@@ -13,11 +13,8 @@ from vacancylake.operators.freshness import as_queue_rows
 from vacancylake.operators.keys import with_store_key
 from vacancylake.runtime import concurrently, spread
 from vacancylake.schemas import (
-    ATTACHMENT_TEXT,
     BOARD_KEY,
-    DETAIL_PAYLOADS,
     FACT_FIELDS,
-    LISTING_PAYLOADS,
     QUARANTINE,
     QUEUE,
     SOURCES,
@@ -29,7 +26,7 @@ from vacancylake.schemas import (
 from vacancylake.sources.details import accepted, decode_details, rejected
 from vacancylake.sources.listings import decode_pages, sightings
 from vacancylake.sources.store import Draft, Store
-from vacancylake.sources.tables import Landing, read_files, read_stream
+from vacancylake.sources.tables import Landing, read_stream
 from vacancylake.sources.taxonomy import Taxonomy
 from vacancylake.streaming.runner import CATCH_UP, Pace, arrival_log, first_deliveries, follow
 
@@ -63,18 +60,18 @@ def stream_ingest(
     """Keep vacancies, dimensions and the queue current from listing and detail payloads."""
     taxonomy.check()
     spark = store.spark
-    listings = read_stream(spark, LISTING_PAYLOADS, landing.listings, pace.files_per_batch)
-    details = read_stream(spark, DETAIL_PAYLOADS, landing.details, pace.files_per_batch)
+    listings = landing.stream_listings(spark, pace.files_per_batch)
+    details = landing.stream_details(spark, pace.files_per_batch)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        absorb(draft, batch, read_files(spark, ATTACHMENT_TEXT, landing.attachments), taxonomy)
+        absorb(draft, batch, landing.read_attachments(spark), taxonomy)
 
     return follow(arrivals(listings, details), store, "ingest", apply, pace)
 
 
-def stream_discover(store: Store, listings: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def stream_discover(store: Store, landing: Landing, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Queue each newly listed ad once, and keep count of its sightings in ``discovered_ads``."""
-    stream = read_stream(store.spark, LISTING_PAYLOADS, listings, pace.files_per_batch)
+    stream = landing.stream_listings(store.spark, pace.files_per_batch)
     return follow(stream, store, "discover", _discover, pace)
 
 
@@ -105,9 +102,9 @@ def _discover(draft: Draft, batch: DataFrame) -> None:
     )
 
 
-def stream_normalize(store: Store, details: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def stream_normalize(store: Store, landing: Landing, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append every fetch, once, to ``postings`` or with its raw body to ``quarantine``."""
-    stream = read_stream(store.spark, DETAIL_PAYLOADS, details, pace.files_per_batch)
+    stream = landing.stream_details(store.spark, pace.files_per_batch)
     return follow(stream, store, "normalize", _normalize, pace)
 
 

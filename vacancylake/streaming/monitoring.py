@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from vacancylake.functions.fields import fetch_succeeded
 from vacancylake.functions.time import hour_start, instant, slot_number, whole_seconds
 from vacancylake.runtime import concurrently
-from vacancylake.schemas import BOARD_KEY, DETAIL_PAYLOADS, LISTING_PAYLOADS, Table
+from vacancylake.schemas import BOARD_KEY, Table
 from vacancylake.sources.listings import decode_pages, sightings
 from vacancylake.sources.store import Draft, Store
-from vacancylake.sources.tables import read_stream
+from vacancylake.sources.tables import Landing
 from vacancylake.streaming.runner import CATCH_UP, Pace, arrival_log, first_deliveries, follow
 
 # An hour raises an alarm when it has at least this many fetches and most of them failed.
@@ -80,15 +80,15 @@ TABLES = (
 _SIGHTING = [*BOARD_KEY, "scan_started"]
 
 
-def _fetch_stream(store: Store, details: str, pace: Pace) -> DataFrame:
+def _fetch_stream(store: Store, landing: Landing, pace: Pace) -> DataFrame:
     """The landed fetches without their bodies, which are then never read."""
-    stream = read_stream(store.spark, DETAIL_PAYLOADS, details, pace.files_per_batch)
+    stream = landing.stream_details(store.spark, pace.files_per_batch)
     return stream.select(*_FETCH_LOG.columns)
 
 
-def stream_fetch_health(store: Store, details: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def stream_fetch_health(store: Store, landing: Landing, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Count each board's fetches and failures per clock hour, for ``fetch_health``."""
-    return follow(_fetch_stream(store, details, pace), store, "fetch_health", _count_hours, pace)
+    return follow(_fetch_stream(store, landing, pace), store, "fetch_health", _count_hours, pace)
 
 
 def _count_hours(draft: Draft, batch: DataFrame) -> None:
@@ -117,9 +117,9 @@ def fetch_health(store: Store) -> DataFrame:
     )
 
 
-def stream_retry_sessions(store: Store, details: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def stream_retry_sessions(store: Store, landing: Landing, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Group each ad's fetches into sessions, for ``retry_sessions``. A late fetch may join two."""
-    return follow(_fetch_stream(store, details, pace), store, "sessions", _extend_sessions, pace)
+    return follow(_fetch_stream(store, landing, pace), store, "sessions", _extend_sessions, pace)
 
 
 def _extend_sessions(draft: Draft, batch: DataFrame) -> None:
@@ -175,12 +175,10 @@ def retry_sessions(store: Store) -> DataFrame:
     )
 
 
-def stream_fetch_lag(
-    store: Store, listings: str, details: str, pace: Pace = CATCH_UP
-) -> StreamingQuery:
+def stream_fetch_lag(store: Store, landing: Landing, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Match every listed ad with the fetches that followed its scan, for ``fetch_lag``."""
-    pages = decode_pages(read_stream(store.spark, LISTING_PAYLOADS, listings, pace.files_per_batch))
-    events = _fetch_stream(store, details, pace).unionByName(
+    pages = decode_pages(landing.stream_listings(store.spark, pace.files_per_batch))
+    events = _fetch_stream(store, landing, pace).unionByName(
         sightings(pages).select(*_SIGHTING), allowMissingColumns=True
     )
     return follow(events, store, "fetch_lag", _match_fetches, pace)

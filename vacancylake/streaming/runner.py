@@ -26,11 +26,12 @@ class Pace:
     Attributes:
         every: A trigger interval such as '1 minute'. Without one, the stream works off the files
             that have landed and stops.
-        files_per_batch: The most files of each landing folder that one micro-batch takes.
+        files_per_batch: The most files of each landing folder that one micro-batch takes, so that
+            a long backlog is worked off in steps that each survive a stop.
     """
 
     every: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
 
 
 CATCH_UP = Pace()
