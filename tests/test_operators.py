@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NOW, SECOND, by, contents, frame
+from tests.builders import HOUR, NOW, SECOND, by, contents, frame
+from vacancylake.functions.time import slot_number
 from vacancylake.operators import graphs, ranking, timelines
 from vacancylake.operators.keys import with_new_ids
 
@@ -29,7 +30,23 @@ def grouped(rows):
     return groups
 
 
-def test_runs(spark):
+def hourly(positions):
+    return slot_number(F.col(positions.columns[0]), HOUR)
+
+
+any_slots = pytest.mark.parametrize("slots", [hourly, timelines.even_slots])
+
+
+def test_even_slots_split_rows_that_share_an_instant(spark):
+    moment = "TIMESTAMP_NTZ '2024-03-10 02:30:00' + greatest(id, 30000) * INTERVAL 1 MICROSECOND"
+    rows = spark.range(60_000).selectExpr(f"{moment} AS moment", "id * 1234567890123 AS seq")
+    slots = [row[0] for row in rows.select(timelines.even_slots(rows)).collect()]
+    assert slots == sorted(slots)
+    assert max(Counter(slots).values()) < len(slots) / 8
+
+
+@any_slots
+def test_runs(spark, slots):
     rng = random.Random(1)
     rows = [
         (skewed_key(rng), crowded_moment(rng), seq, rng.choice(["a", "a", "a", "b", None]))
@@ -44,12 +61,14 @@ def test_runs(spark):
             expected.append((key, number, run[0][2], len(run), *ends))
 
     table = frame(spark, "key int, moment timestamp_ntz, seq int, state string", rows)
-    found = timelines.runs(table, ["key"], ["moment", "seq"], F.col("state"))
+    slot = slots(table.select("moment", "seq"))
+    found = timelines.runs(table, ["key"], ["moment", "seq"], F.col("state"), slot)
     columns = "key", "run_no", "value", "length", "first.seq", "last.seq", "next.seq"
     assert contents(found.select(*columns)) == sorted(expected, key=repr)
 
 
-def test_as_of(spark):
+@any_slots
+def test_as_of(spark, slots):
     rng = random.Random(2)
     facts = [(skewed_key(rng), crowded_moment(rng), seq) for seq in range(120)]
     probes = [(skewed_key(rng), crowded_moment(rng)) for _ in range(400)]
@@ -58,13 +77,10 @@ def test_as_of(spark):
         (key, moment, max((fact for fact in history[key] if fact[0] <= moment), default=None))
         for key, moment in probes
     }
-    found = timelines.as_of(
-        frame(spark, "key int, asked timestamp_ntz", probes),
-        frame(spark, "key int, known timestamp_ntz, seq int", facts + facts[:10]),
-        ["key"],
-        "asked",
-        ["known", "seq"],
-    )
+    asked = frame(spark, "key int, asked timestamp_ntz", probes)
+    known = frame(spark, "key int, known timestamp_ntz, seq int", facts + facts[:10])
+    slot = slots(asked.select("asked"))
+    found = timelines.as_of(asked, known, ["key"], "asked", ["known", "seq"], slot)
     assert Counter(found.collect()) == Counter(expected)
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.operators.postings import FETCH_ORDER
-from vacancylake.operators.timelines import as_of, runs
+from vacancylake.operators.postings import FETCH_ORDER, fetch_runs
+from vacancylake.operators.timelines import as_of, even_slots
 from vacancylake.schemas import BOARD_KEY, FACTS
 from vacancylake.sources.details import usable_ads
 from vacancylake.sources.listings import decode_pages, sightings
@@ -19,8 +19,7 @@ def vacancy_history(payloads: DataFrame) -> DataFrame:
 
     A version is valid until the next one starts. Edits of the description alone start none.
     """
-    fetches = usable_ads(payloads).distinct()
-    return runs(fetches, BOARD_KEY, FETCH_ORDER, F.struct(*FACTS)).select(
+    return fetch_runs(payloads, usable_ads(payloads), F.struct(*FACTS)).select(
         *BOARD_KEY,
         F.col("run_no").cast("int").alias("version_no"),
         F.col("first.fetched_at").alias("valid_from"),
@@ -36,9 +35,7 @@ def salary_revisions(payloads: DataFrame) -> DataFrame:
     Stating pay for the first time, withdrawing it or changing its period is no revision.
     """
     pay = ["salary_max", "is_hourly_rate"]
-    step = [*FETCH_ORDER, *pay, "employer_name"]
-    fetches = usable_ads(payloads).select(*BOARD_KEY, *step).distinct()
-    stretches = runs(fetches, BOARD_KEY, step, F.struct(*pay))
+    stretches = fetch_runs(payloads, usable_ads(payloads), F.struct(*pay), [*pay, "employer_name"])
     old, new = F.col("value.salary_max"), F.col("next.salary_max")
     same_period = F.col("value.is_hourly_rate").eqNullSafe(F.col("next.is_hourly_rate"))
     return (
@@ -60,10 +57,10 @@ def refresh_yield(payloads: DataFrame) -> DataFrame:
     It shows which boards could be refreshed less often, and which go stale too soon. Only a
     digest of each fetch's facts is put in order.
     """
-    facts = F.unhex(F.md5(F.to_json(F.struct(*FACTS), _EXACT_TIMES))).alias("facts")
-    fetches = usable_ads(payloads).select(*BOARD_KEY, *FETCH_ORDER, facts).distinct()
+    facts = F.unhex(F.md5(F.to_json(F.struct(*FACTS), _EXACT_TIMES)))
+    fetches = usable_ads(payloads).withColumn("facts", facts)
     # As a run of its own, each fetch learns which one follows it.
-    steps = runs(fetches, BOARD_KEY, [*FETCH_ORDER, "facts"], F.col("seq")).dropna(subset="next")
+    steps = fetch_runs(payloads, fetches, F.col("seq"), ["facts"]).dropna(subset="next")
     waited = F.extract(F.lit("DAY"), F.col("next.fetched_at") - F.col("first.fetched_at"))
     return (
         steps.groupBy("website", waited.alias("days_waited"))
@@ -79,7 +76,8 @@ def sightings_as_of(listings: DataFrame, payloads: DataFrame) -> DataFrame:
     """Every ad of every scan, with the title, pay and expiry that were known when it started."""
     listed = sightings(decode_pages(listings))
     known = usable_ads(payloads).select(*BOARD_KEY, *FETCH_ORDER, "title", "salary_max", "expires")
-    return as_of(listed, known, BOARD_KEY, "scan_started", FETCH_ORDER).select(
+    slot = even_slots(payloads.select(F.col("fetched_at").alias("scan_started")))
+    return as_of(listed, known, BOARD_KEY, "scan_started", FETCH_ORDER, slot).select(
         *BOARD_KEY,
         "scan_started",
         F.col("match.seq").alias("payload_seq"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vacancylake.analytics.twins import twin_links
 from vacancylake.functions.text import employer_key, title_key
 from vacancylake.operators.graphs import chain_roots, connected_components
-from vacancylake.operators.timelines import as_of
+from vacancylake.operators.timelines import as_of, even_slots
 from vacancylake.runtime import barrier, join_summary, spread, stage
 
 # An ad counts as posted again if it appears at most this long after a like one expired.
@@ -33,7 +33,8 @@ def predecessors(vacancies: DataFrame) -> DataFrame:
         .where(F.col("published") < F.col("expires"))
     )
     ads = stage(ads.select(*job, "id", "published", "expires"), "titled-ads")
-    last_expired = as_of(ads, ads.drop("published"), job, "published", ["expires", "id"])
+    slot = even_slots(ads.select("published").union(ads.select("expires")))
+    last_expired = as_of(ads, ads.drop("published"), job, "published", ["expires", "id"], slot)
     is_recent = F.col("published") - F.col("match.expires") <= REPOST_GAP
     return ads.join(last_expired.where(is_recent), [*job, "published"], "left").select(
         F.col("id").alias("node"), "published", F.col("match.id").alias("parent")
@@ -120,7 +121,8 @@ def _typo_links(keys: DataFrame) -> DataFrame:
     places = long_keys.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("name_key"))))
     rest = digest_if_long(F.overlay("name_key", F.lit(""), "place", 1))
     rests = places.select("node", "place", rest)
-    lowest = rests.groupBy("rest", "place").agg(F.min("node").alias("parent"))
+    # Spark would size these joins by the keys before they multiplied, and might broadcast them.
+    lowest = rests.groupBy("rest", "place").agg(F.min("node").alias("parent")).hint("merge")
     replaced = rests.join(lowest, ["rest", "place"]).select("node", "parent")
     whole_keys = long_keys.select("node", digest_if_long(F.col("name_key")))
     dropped = whole_keys.join(lowest, "rest").select("node", "parent")

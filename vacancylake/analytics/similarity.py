@@ -17,7 +17,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancylake.functions.ads import is_live, skills
+from vacancylake.analytics.skills import skilled_ads
+from vacancylake.functions.ads import is_live
 from vacancylake.operators.ranking import top_rows
 from vacancylake.runtime import join_summary, spread, stage
 
@@ -29,13 +30,16 @@ def similar_vacancies(
     vacancies: DataFrame, now: datetime, count: int = 5, min_skills: int = 3
 ) -> DataFrame:
     """Up to ``count`` other live ads for each live ad, by the Jaccard similarity of skills."""
-    ads = vacancies.where(is_live(now)).select("id", skills().alias("skills"))
-    ads = ads.where(F.size("skills") >= min_skills)
+    ads = skilled_ads(vacancies.where(is_live(now))).where(F.size("skills") >= min_skills)
     # One more than asked for is kept throughout, because an ad finds itself.
     kept = count + 1
-    examples = top_rows(ads, ["skills"], ["id"], kept)
-    sets = stage(examples.groupBy("skills").agg(F.collect_list("id").alias("ids")), "skill-sets")
-    best = _best_ads_per_set(spread(sets, "skills"), kept)
+    sets = stage(
+        top_rows(ads.select("id", "skills"), ["skills"], ["id"], kept)
+        .groupBy("skills")
+        .agg(F.min("id").alias("set_id"), F.collect_list("id").alias("ids")),
+        "skill-sets",
+    )
+    best = _best_ads(sets, _nearest_sets(spread(sets, "set_id"), kept), kept)
     others = F.slice(F.filter("best", lambda other: other["similar_id"] != F.col("id")), 1, count)
     return (
         join_summary(ads, best, "skills")
@@ -45,44 +49,93 @@ def similar_vacancies(
     )
 
 
-def _best_ads_per_set(sets: DataFrame, kept: int) -> DataFrame:
-    """For each ``(skills, ids)``, the list ``best`` of the ads most similar to it."""
-    subsets = sets.withColumn("subset", F.explode(_subset_keys(F.col("skills"))))
-    smallest = top_rows(subsets, ["subset"], [F.size("skills"), F.array_min("ids")], kept).select(
-        "subset", F.col("skills").alias("other"), "ids"
+def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
+    return shared / (size + other_size - shared)
+
+
+def _nearest_sets(sets: DataFrame, kept: int) -> DataFrame:
+    """``(set_id, other_id)`` for the sets that may be among a set's ``kept`` most similar.
+
+    Two sets are as similar as the largest subset that they meet under makes them, so they can be
+    ranked while only numbers are shuffled. With a wide set that is just a lower bound, and all
+    such pairs are kept.
+    """
+    subsets = sets.select(
+        "set_id", F.size("skills").alias("size"), F.inline(_subsets(F.col("skills")))
     )
-    shared = F.size(F.array_intersect("skills", "other"))
-    candidates = (
-        join_summary(subsets.select("skills", "subset"), smallest, "subset")
-        .withColumn("similarity", shared / (F.size("skills") + F.size("other") - shared))
-        .where(F.col("similarity") > 0)
+    index = (
+        top_rows(subsets, ["subset"], ["size", "set_id"], kept)
+        .groupBy("subset")
+        .agg(F.sort_array(F.collect_list(F.struct("size", "set_id"))).alias("smallest"))
+        .where(F.size("smallest") > 1)
+    )
+
+    def similarity_to(other: Column) -> Column:
+        return _jaccard(F.col("shared"), F.col("size"), other["size"])
+
+    # Any subset with a full list proves that a set has enough neighbours as good as the last.
+    assured = F.max(similarity_to(F.get("smallest", kept - 1))).over(Window.partitionBy("set_id"))
+    # Spark would size this join by the sets before they multiplied, and might broadcast them.
+    pairs = (
+        join_summary(subsets.hint("merge"), index, "subset")
+        .withColumn("assured", F.zeroifnull(assured))
+        .withColumn("other", F.explode("smallest"))
+        .withColumn("similarity", similarity_to(F.col("other")))
+        .withColumn("is_wide", F.greatest("size", "other.size") > EXACT_SKILLS)
+        .where(F.col("is_wide") | (F.col("similarity") >= F.col("assured")))
+        .where(F.col("set_id") != F.col("other.set_id"))
+        .groupBy("set_id", "is_wide", F.col("other.set_id").alias("other_id"))
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    by_similarity = Window.partitionBy("set_id").orderBy(F.desc("similarity"), "other_id")
+    nearest = pairs.withColumn("place", F.row_number().over(by_similarity)).where(
+        F.col("is_wide") | (F.col("place") < kept)
     )
-    by_set = Window.partitionBy("skills").orderBy(F.desc("similarity"), F.array_min("ids"))
+    return nearest.select("set_id", "other_id").union(sets.select("set_id", "set_id"))
+
+
+def _best_ads(sets: DataFrame, nearest: DataFrame, kept: int) -> DataFrame:
+    """For each set's ``skills``, the list ``best`` of the most similar ads in its nearest sets."""
+    others = sets.select(F.col("set_id").alias("other_id"), F.col("skills").alias("other"), "ids")
+    shared = F.size(F.array_intersect("skills", "other"))
     neighbours = (
-        candidates.withColumn("place", F.dense_rank().over(by_set))
-        .where(F.col("place") <= kept)
-        .select("skills", "similarity", F.explode("ids").alias("similar_id"))
-        .distinct()
+        nearest.hint("merge")
+        .join(others, "other_id")
+        .join(sets.drop("ids"), "set_id")
+        .withColumn("similarity", _jaccard(shared, F.size("skills"), F.size("other")))
+        .select("set_id", "skills", "similarity", F.explode("ids").alias("similar_id"))
     )
-    top = top_rows(neighbours, ["skills"], [F.desc("similarity"), "similar_id"], kept)
+    top = top_rows(neighbours, ["set_id"], [F.desc("similarity"), "similar_id"], kept)
     in_order = F.sort_array(F.collect_list(F.struct("rank_no", "similar_id", "similarity")))
-    return top.groupBy("skills").agg(in_order.alias("best"))
+    related = top.where(F.col("similarity") > 0)
+    return related.groupBy("set_id", "skills").agg(in_order.alias("best"))
+
 
+def _subsets(items: Column) -> Column:
+    """The subsets under which a set is indexed and looked up, as their hash and size."""
 
-def _subset_keys(items: Column) -> Column:
-    """A hash of each subset under which a sorted set is indexed and looked up."""
+    def subset(key: Column, size: Column) -> Column:
+        return F.struct(key.alias("subset"), size.alias("shared"))
 
-    def chosen_by(mask: Column) -> Column:
-        return F.xxhash64(F.filter(items, lambda _, index: F.getbit(mask, index) == 1))
+    def extended(smaller: Column, item: Column) -> Column:
+        return subset(smaller["subset"].bitwiseXOR(item), smaller["shared"] + 1)
+
+    def with_and_without(found: Column, item: Column) -> Column:
+        return F.concat(found, F.transform(found, lambda smaller: extended(smaller, item)))
+
+    def one_longer(found: Column, item: Column) -> Column:
+        return F.concat(found, F.array(extended(F.element_at(found, -1), item)))
+
+    hashes = F.transform(items, lambda item: F.xxhash64(item))
+    only_empty = F.array(subset(F.lit(0).cast("long"), F.lit(0)))
 
     def leading_parts(order: Column) -> Column:
-        hashed = F.transform(items, lambda it: F.struct(F.xxhash64(order, it), it.alias("it")))
-        shuffled = F.sort_array(hashed)["it"]
-        sizes = F.sequence(F.lit(1), F.size(items))
-        return F.transform(sizes, lambda size: F.xxhash64(F.sort_array(F.slice(shuffled, 1, size))))
+        keyed = F.transform(hashes, lambda item: F.array(F.xxhash64(order, item), item))
+        shuffled = F.transform(F.sort_array(keyed), lambda pair: pair[1])
+        return F.aggregate(shuffled, only_empty, one_longer)
 
-    masks = F.sequence(F.lit(1), F.pow(2, F.size(items)).cast("int") - 1)
     orders = F.sequence(F.lit(1), F.lit(_HASH_ORDERS))
-    return F.when(F.size(items) <= EXACT_SKILLS, F.transform(masks, chosen_by)).otherwise(
-        F.array_distinct(F.flatten(F.transform(orders, leading_parts)))
-    )
+    every = F.aggregate(hashes, only_empty, with_and_without)
+    some = F.array_distinct(F.flatten(F.transform(orders, leading_parts)))
+    chosen = F.when(F.size(items) <= EXACT_SKILLS, every).otherwise(some)
+    return F.filter(chosen, lambda found: found["shared"] > 0)

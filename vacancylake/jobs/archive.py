@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylake.operators.postings import FETCH_ORDER
-from vacancylake.operators.timelines import runs
-from vacancylake.schemas import BOARD_KEY, DETAIL_PAYLOADS
+from vacancylake.operators.postings import fetch_runs
+from vacancylake.schemas import DETAIL_PAYLOADS
 from vacancylake.sources.details import decode_details
 from vacancylake.sources.editions import current_edition, new_edition
 
@@ -43,8 +42,7 @@ def compact_archive(payloads: DataFrame, folder: str) -> None:
     SHA-256 digests, so that bodies are not dragged through the ordering.
     """
     response = F.struct("http_status", F.unhex(F.sha2("body", 256)).alias("digest"))
-    digests = payloads.select(*BOARD_KEY, *FETCH_ORDER, response.alias("response")).distinct()
-    stretches = runs(digests, BOARD_KEY, FETCH_ORDER, F.col("response")).select(
+    stretches = fetch_runs(payloads, payloads, response).select(
         "first.seq",
         F.col("last.fetched_at").alias("last_fetched_at"),
         F.col("length").alias("fetches"),

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.markup import strip_html
 from vacancylake.functions.text import clean_text
 from vacancylake.operators.ranking import last_rows
 from vacancylake.operators.tagging import with_summary
+from vacancylake.operators.timelines import even_slots, runs
 from vacancylake.schemas import BOARD_KEY
 from vacancylake.sources.details import TEXTS
 from vacancylake.sources.nested_feed import PIECE_GAP
@@ -25,6 +26,19 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
     return last_rows(fetches, BOARD_KEY, FETCH_ORDER)
 
 
+def fetch_runs(
+    payloads: DataFrame, fetches: DataFrame, value: Column, carried: Sequence[str] = ()
+) -> DataFrame:
+    """The ``runs`` of an equal ``value`` in each ad's ``fetches``, which stem from ``payloads``.
+
+    A fetch delivered twice counts once. The ends of a run also show the ``carried`` columns.
+    """
+    order = [*FETCH_ORDER, *carried]
+    distinct = fetches.select(*BOARD_KEY, *order, value.alias("value")).distinct()
+    slot = even_slots(payloads.select(*FETCH_ORDER))
+    return runs(distinct, BOARD_KEY, order, F.col("value"), slot)
+
+
 def with_image_text(ads: DataFrame, attachments: DataFrame) -> DataFrame:
     """Add ``ocr_text``, the newest reading of the ad's image, or null."""
     readings = last_rows(attachments, ["file_id"], ["seq"])

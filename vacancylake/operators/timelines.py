@@ -1,44 +1,62 @@
 """Ordered work on timelines, one of which may hold a large share of all rows.
 
 A window over a whole key would hand such a timeline to a single task. Here each timeline is cut
-into time slots, which are processed independently. Only the rows at the ends of each slot then
-meet in one place, the timeline's *spine*, whose size is bounded by the calendar.
+into slots, which are processed independently. Only the rows at the ends of each slot then meet in
+one place, the timeline's *spine*. A ``slot`` is any number that never falls along a timeline; it
+decides how work is divided and never what comes out.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancylake.functions.time import slot_number
-
-SLOT = timedelta(hours=1)
+_ROWS_PER_SLOT = 100_000
+_FEWEST_SLOTS, _MOST_SLOTS = 64, 16_000
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _EARLIER = (Window.unboundedPreceding, -1)
 
 
+def even_slots(positions: DataFrame) -> Column:
+    """A slot over the columns of ``positions`` that puts about as many distinct rows in each.
+
+    As in range partitioning, a sample gives the borders, so the split holds even if most rows
+    fall in one hour or on one instant. Pass raw columns: they are scanned twice.
+    """
+    size = positions.count()
+    slots = min(max(size // _ROWS_PER_SLOT, _FEWEST_SLOTS), _MOST_SLOTS)
+    position = F.struct(*positions.columns)
+    sample = positions.where(F.xxhash64(position) % max(size // slots, 1) == 0)
+    rows = [row.asDict() for row in sorted(sample.distinct().take(2 * slots))]
+    borders = F.from_json(
+        F.lit(json.dumps(rows, default=lambda moment: moment.isoformat())),
+        f"array<{positions.schema.simpleString()}>",
+    )
+
+    def advance(passed: Column, step: Column) -> Column:
+        is_past = F.get(borders, passed + step - 1) <= position
+        return F.when(is_past, passed + step).otherwise(passed)
+
+    # A binary search for the number of borders at or before the row.
+    steps = [2**bit for bit in range(len(rows).bit_length(), -1, -1)]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: Column,
-    slot: timedelta = SLOT,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, slot: Column
 ) -> DataFrame:
     """One row per longest stretch of a key's consecutive rows with an equal ``value``.
 
-    ``order`` starts with a timestamp and tells a key's rows apart. Besides the keys, a run has
-    its ``value``, ``length`` and ``run_no`` from 1, and three structs of the ``order`` columns:
-    its ``first`` and ``last`` rows and the ``next`` row after it, which is null at the end.
+    ``order`` must tell a key's rows apart. Besides the keys, a run has its ``value``, ``length``
+    and ``run_no`` from 1, and three structs of the ``order`` columns: its ``first`` and ``last``
+    rows and the ``next`` row after it, which is null at the end.
     """
     timeline = rows.select(
-        *keys,
-        slot_number(F.col(order[0]), slot).alias("slot"),
-        F.struct(*order).alias("position"),
-        value.alias("value"),
+        *keys, slot.alias("slot"), F.struct(*order).alias("position"), value.alias("value")
     )
     return _join_pieces(_pieces(timeline, keys), keys)
 
@@ -101,7 +119,7 @@ def as_of(
     keys: Sequence[str],
     probe_time: str,
     fact_order: Sequence[str],
-    slot: timedelta = SLOT,
+    slot: Column,
 ) -> DataFrame:
     """Each distinct key and ``probe_time`` with ``match``: the last fact until then, or null.
 
@@ -116,7 +134,7 @@ def as_of(
         .unionByName(probes.select(*keys, probe_time), allowMissingColumns=True)
         .groupBy(*keys, probe_time)
         .agg(F.bool_or(F.isnull("match")).alias("is_probe"), F.max("match").alias("match"))
-        .withColumn("slot", slot_number(F.col(probe_time), slot))
+        .withColumn("slot", slot)
     )
 
     in_slot = Window.partitionBy(*keys, "slot")
