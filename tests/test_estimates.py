@@ -8,14 +8,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.builders import NOW, by, frame, vacancy
+from tests.builders import DAY, NOW, by, contents, frame, page, store_of, vacancy
 from tests.comparing import run_sql
 from vacancylake.analytics import sketches
 from vacancylake.analytics.centrality import DIRECT_SKILLS, skill_centrality
 from vacancylake.analytics.similarity import EXACT_SKILLS, similar_vacancies
 from vacancylake.plans.estimates import queries
 from vacancylake.plans.statements import statement
-from vacancylake.schemas import VACANCIES
+from vacancylake.schemas import LISTING_PAYLOADS, VACANCIES
 
 
 def test_listed_ads_are_within_five_percent(spark, sample_dir):
@@ -32,6 +32,27 @@ def test_listed_ads_are_within_five_percent(spark, sample_dir):
         assert estimates[key].distinct_ads == pytest.approx(len(set(ads)), rel=0.05, abs=2)
 
 
+def test_sketches_count_an_ad_once_per_board(spark):
+    twice = page(1, [1, 1, None])
+    pages = [twice, twice, page(2, [1], scan_started=NOW + 4 * DAY), page(3, [1], "flat")]
+    listings = frame(spark, LISTING_PAYLOADS, [*pages, page(4, [9], http_status=None)])
+    totals = sketches.listed_ad_totals(sketches.weekly_listing_sketches(listings))
+    assert contents(totals.where("website = '(all)'").drop("website")) == [
+        ("(all)", 4, 2),
+        ("2024-01-29", 3, 2),
+        ("2024-02-05", 1, 1),
+    ]
+
+
+def test_salary_quantiles_use_only_stated_monthly_pay(spark, tmp_path):
+    pays = [1500.0, 0.0, -1.0, None, float("nan"), float("inf")]
+    ads = [vacancy(n, salary_max=it, is_hourly_rate=False, country=7) for n, it in enumerate(pays)]
+    store = store_of(spark, tmp_path, vacancies=[*ads, vacancy(9, salary_max=9.0)])
+    assert contents(sketches.approx_salary_quantiles(store.read).drop("month_start")) == [
+        (place, 1, 1500, 1500, 1500, 1500) for place in ("(all)", "(unknown)")
+    ]
+
+
 def test_salary_quantiles_are_within_one_percent_of_their_rank(spark, large_sample_dir):
     pays = defaultdict(list)
     offers = f"""

@@ -149,3 +149,19 @@ def test_aliases_taken_out_of_the_taxonomy_are_suggested_again(spark, ads, large
     suggestions = suggest_aliases(ads.repartition(8), taxonomy_of(spark, keywords), count=3)
     assert len(wanted) == len(held_out)
     assert wanted <= set(contents(suggestions.select("label", "term")))
+
+
+def test_fewer_skill_sets_than_clusters_each_get_their_own(spark):
+    held = [["a", "b"], ["b", "a", "a", None], ["c"], [None], []]
+    rows = [vacancy(n, skills) for n, skills in enumerate(held)]
+    found = by(role_clusters(frame(spark, VACANCIES, rows)), "vacancy_id")
+    described = {n: (row.skill_count, row.top_skills) for n, row in found.items()}
+    assert described == {0: (2, "a|b"), 1: (2, "a|b"), 2: (1, "c")}
+    assert all(row.squared_distance == 0 for row in found.values())
+
+
+def test_a_word_used_just_like_an_alias_is_suggested_first(spark):
+    texts = ["We ship with Docker daily", "We ship with Podman daily", "Lunch is free", "", None]
+    rows = [vacancy(n, title=text) for n, text in enumerate(texts * 5)]
+    suggestions = suggest_aliases(frame(spark, VACANCIES, rows), taxonomy_of(spark), count=1)
+    assert contents(suggestions) == [("technologies", "Containers", 1, "podman", 1.0, 5)]

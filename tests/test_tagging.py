@@ -1,4 +1,4 @@
-"""Loading keyword files and tagging texts with them."""
+"""Loading keyword files and tagging texts. The broken files here are made up for the tests."""
 
 import json
 import random

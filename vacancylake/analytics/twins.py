@@ -33,14 +33,14 @@ def _keyed(vacancies: DataFrame, employers: DataFrame, slot: timedelta) -> DataF
     names = employers.select(
         F.col("id").alias("employer"), barrier(employer_key(F.col("title"))).alias("employer_key")
     )
-    return (
+    keyed = (
         vacancies.dropna(subset="published")
         .join(names, "employer")
         .withColumn("title_key", barrier(title_key(F.col("title"))))
         .withColumn("slot", slot_number(F.col("published"), slot))
         .where((F.col("employer_key") != "") & (F.col("title_key") != ""))
-        .select("id", "published", *_CELL)
     )
+    return stage(keyed.select("id", *_POINT), "job-keys")
 
 
 def _with_nearby(cells: DataFrame, reach: int) -> DataFrame:
@@ -70,12 +70,12 @@ def _summarised(rows: DataFrame, *keys: str) -> DataFrame:
 
 def cross_board_postings(vacancies: DataFrame, employers: DataFrame) -> DataFrame:
     """For each ad with twins: how many, on how many boards, and whether it came first."""
-    ads = stage(_keyed(vacancies, employers, TWIN_WINDOW / _SLOTS_PER_WINDOW), "job-keys")
+    ads = _keyed(vacancies, employers, TWIN_WINDOW / _SLOTS_PER_WINDOW)
     singles = ads.withColumns(
         {"ads": F.lit(1), "lowest_id": F.col("id"), "earliest": F.struct("published", "id")}
     )
     # A board's ads for one job at one instant have the same twins, so they are handled as one.
-    points = _summarised(singles, *_POINT)
+    points = _summarised(singles, *_POINT).select(*_POINT, F.struct(*_SUMMARY).alias("own"))
     # ``edge`` is -1 or 1 for the two slots that a window covers in part, and 0 for those between.
     nearby = _with_nearby(_summarised(singles, *_CELL), _SLOTS_PER_WINDOW).select(
         *_CELL,
@@ -84,8 +84,8 @@ def cross_board_postings(vacancies: DataFrame, employers: DataFrame) -> DataFram
         *(f"other.{name}" for name in _SUMMARY),
     )
     in_reach = _summarised(nearby, *_CELL, "board", "edge")
-    candidates = join_summary(points.select(*_POINT), in_reach, _CELL)
-    found = _edge_twins(candidates.where(F.col("edge") != 0), points)
+    candidates = stage(join_summary(points, in_reach, _CELL), "twin-candidates")
+    found = _edge_twins(candidates.where(F.col("edge") != 0))
     found = found.union(candidates.where(F.col("edge") == 0).select(*found.columns))
     twins = found.groupBy(*_POINT).agg(
         F.sum("ads").alias("twins"),
@@ -102,7 +102,7 @@ def cross_board_postings(vacancies: DataFrame, employers: DataFrame) -> DataFram
     )
 
 
-def _edge_twins(probes: DataFrame, points: DataFrame) -> DataFrame:
+def _edge_twins(probes: DataFrame) -> DataFrame:
     """Summarise the part of an edge slot that lies inside each probing point's window.
 
     The slot's points are swept from its inner end outwards, and a probe reads the running summary
@@ -117,7 +117,12 @@ def _edge_twins(probes: DataFrame, points: DataFrame) -> DataFrame:
         (F.col("published") + F.lit(TWIN_WINDOW) * edge).alias("moment"),
         F.struct("web_source", "slot", "published").alias("probe"),
     )
-    members = points.withColumnsRenamed({"web_source": "board", "published": "moment"})
+    # A point lies on one edge of others' windows just if they lie on the opposite edge of its own.
+    members = (
+        probes.select(*_POINT, "own.*", (-edge).alias("edge"))
+        .distinct()
+        .withColumnsRenamed({"web_source": "board", "published": "moment"})
+    )
     outwards = (F.col("moment") - instant(datetime.min)) * edge
     swept = (
         Window.partitionBy(*_JOB, "board", "slot", "edge")
@@ -125,8 +130,7 @@ def _edge_twins(probes: DataFrame, points: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        members.withColumn("edge", F.explode(F.lit([-1, 1])))
-        .unionByName(window_ends, allowMissingColumns=True)
+        members.unionByName(window_ends, allowMissingColumns=True)
         .select(
             *_JOB,
             "probe.*",

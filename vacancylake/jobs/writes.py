@@ -18,7 +18,7 @@ from vacancylake.sources.store import Draft
 
 @dataclass(frozen=True)
 class VacancyChanges:
-    """Changes to the vacancies table, at most one per ad.
+    """Changes to the vacancies table, at most one per ad, with ``inserts`` or ``overwrites``.
 
     A posting is a row with the store's key, all content columns, ``last_checked`` and ``seq``.
 

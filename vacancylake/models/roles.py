@@ -40,18 +40,18 @@ def role_clusters(vacancies: DataFrame, clusters: int = 12) -> DataFrame:
 
 def _assign(sets: DataFrame, clusters: int) -> DataFrame:
     """Add ``cluster_id`` to each distinct skill set."""
-    size = sets.count()
+    hashing = HashingTF(inputCol="skills", outputCol="present", numFeatures=_HASHED_SKILLS)
+    scaling = Normalizer(inputCol="present", outputCol="features")
+    size = scaling.transform(hashing.transform(sets)).select("features").distinct().count()
     if size < 2:
         return sets.withColumn("cluster_id", F.lit(0))
     # Seeding samples each partition, so their layout must depend on nothing but the data.
-    points = sets.repartition(size // _SETS_PER_TASK + 2, "skills").sortWithinPartitions("skills")
-    hashing = HashingTF(inputCol="skills", outputCol="present", numFeatures=_HASHED_SKILLS)
-    scaling = Normalizer(inputCol="present", outputCol="features")
-    points = scaling.transform(hashing.transform(points))
-    kmeans = KMeans(
-        k=clusters, weightCol="ads", predictionCol="cluster_id", maxIter=_ITERATIONS, seed=0
-    )
-    return kmeans.fit(points).transform(points).select("skills", "ads", "cluster_id")
+    laid_out = sets.repartition(size // _SETS_PER_TASK + 2, "skills").sortWithinPartitions("skills")
+    points = scaling.transform(hashing.transform(laid_out))
+    # Spark's k-means fails if it is asked for more clusters than there are distinct points.
+    kmeans = KMeans(k=min(clusters, size), weightCol="ads", maxIter=_ITERATIONS, seed=0)
+    assigned = kmeans.fit(points).transform(points)
+    return assigned.select("skills", "ads", F.col("prediction").alias("cluster_id"))
 
 
 def _profiles(assigned: DataFrame) -> DataFrame:

@@ -24,14 +24,15 @@ _EARLIER = (Window.unboundedPreceding, -1)
 def even_slots(positions: DataFrame) -> Column:
     """A slot over the columns of ``positions`` that puts about as many distinct rows in each.
 
-    As in range partitioning, a sample gives the borders, so the split holds even if most rows
-    fall in one hour or on one instant. Pass raw columns: they are scanned twice.
+    As in range partitioning, the borders are drawn from the data, so the split holds even if most
+    rows fall in one hour or on one instant. Every row gets a slot, whichever borders are drawn.
+    Pass raw columns: they are scanned twice.
     """
     size = positions.count()
     slots = min(max(size // _ROWS_PER_SLOT, _FEWEST_SLOTS), _MOST_SLOTS)
     position = F.struct(*positions.columns)
-    sample = positions.where(F.xxhash64(position) % max(size // slots, 1) == 0)
-    rows = [row.asDict() for row in sorted(sample.distinct().take(2 * slots))]
+    drawn = positions.where(F.xxhash64(position) % max(size // slots, 1) == 0)
+    rows = [row.asDict() for row in sorted(drawn.distinct().take(2 * slots))]
     borders = F.from_json(
         F.lit(json.dumps(rows, default=lambda moment: moment.isoformat())),
         f"array<{positions.schema.simpleString()}>",

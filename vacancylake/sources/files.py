@@ -30,6 +30,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._root))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, without fetching all the others."""
+        matches = self._system.globStatus(self._hadoop_path(self._root, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def has(self, name: str) -> bool:
         """Whether the folder holds ``name``."""
         return self._system.exists(self._hadoop_path(self._root, name))

@@ -198,7 +198,8 @@ class Store:
         The folders of a draft in progress are not among them.
         """
         newest = self._newest_number()
-        kept = map(self.version, range(newest, max(newest - max(kept_versions, 1), 0), -1))
+        numbers = {newest, *range(newest - kept_versions + 1, newest)}
+        kept = (self.version(n) for n in numbers if self._versions.has(_file_name(n)))
         paths = {path for version in kept for table in version.paths.values() for path in table}
         used = paths | {path.rpartition("/")[0] for path in paths}
         written = (
@@ -213,14 +214,8 @@ class Store:
         self._versions.create_text(_file_name(version.number), json.dumps(version.manifest))
 
     def _newest_number(self) -> int:
-        """Versions are numbered without gaps, so a few probes replace listing all of them."""
-        number, step = 0, 1
-        while step:
-            if self._versions.has(_file_name(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        return number
+        newest = self._versions.last_name("[0-9]*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
 
 def _file_name(number: int) -> str:
