@@ -45,10 +45,14 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file, as ``create`` does."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all. It must not exist yet."""
         pending = self._hadoop_path(self._root, f"_pending-{uuid.uuid4().hex}")
         with closing(self._system.create(pending, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.has(name) or not self._system.rename(pending, self._hadoop_path(self._root, name)):
             raise FileExistsError(f"{self.path}/{name}")
 
