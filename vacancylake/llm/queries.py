@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancylake.llm.embedding_dedup import embedding_classes
+from vacancylake.llm.jaccard import jaccard_classes
+from vacancylake.llm.language import fit_language_filters, with_language
+from vacancylake.llm.learning import in_fold
+from vacancylake.llm.neighbours import NeighbourIndex
 from vacancylake.llm.packing import cut_pieces, pack_pieces
+from vacancylake.llm.quality import fit_quality, with_quality
 from vacancylake.llm.repeated_lines import remove_repeated_runs
+from vacancylake.llm.sentence_pieces import with_piece_ids
 from vacancylake.llm.token_files import read_token_files, write_token_files
 from vacancylake.llm.tokenizing import tokenizer_path, with_token_ids
+from vacancylake.llm.toxicity import fit_toxicity, with_toxicity
 from vacancylake.runtime import scratch_path, spread
 
 SEQUENCE_LENGTH = 1024
@@ -19,10 +27,6 @@ def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
-def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(read_corpus_table(spark, sf_dir, "documents"), "doc_id")
-
-
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 byte-level BPE ids."""
     tokenized = with_token_ids(docs, tokenizer_path("byte_bpe_50k.json"), end_id=2)
@@ -30,11 +34,55 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings of each one whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, sf_dir, "embeddings")
+    return NeighbourIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"), count=10)
+
+
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learnt without the third of them that is held out."""
+    docs, held_out = _documents(spark, sf_dir), in_fold(3, 1)
+    identified = with_language(docs, fit_language_filters(docs.where(~held_out)))
+    return identified.select("doc_id", _flag(held_out), "lang_pred", "score")
+
+
+def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, decoded again and checked for parity."""
+    encoded = with_piece_ids(_documents(spark, sf_dir), tokenizer_path("piece_bpe_32k.model"))
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), "parity", "round_trip")
+
+
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class and links, at a similarity of 0.8 over five-word shingles."""
+    return jaccard_classes(_documents(spark, sf_dir))
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of every document, learnt without the fifth of them that is held out."""
+    docs, held_out = _documents(spark, sf_dir), in_fold(5, 0)
+    known, labels = docs.where(~held_out), read_corpus_table(spark, sf_dir, "labels")
+    scored = with_toxicity(docs, fit_toxicity(known, labels, fit_language_filters(known)))
+    return scored.select("doc_id", _flag(held_out), "score", "predicted")
+
+
 def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into as few training sequences as possible."""
     return packed_pieces(_documents(spark, sf_dir))
 
 
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's group and links, at a cosine of 0.95."""
+    return embedding_classes(read_corpus_table(spark, sf_dir, "embeddings"))
+
+
+def quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality of every document, learnt without the fifth of them that is held out."""
+    docs, held_out = _documents(spark, sf_dir), in_fold(5, 0)
+    model = fit_quality(docs.where(~held_out), read_corpus_table(spark, sf_dir, "labels"))
+    return with_quality(docs, model).select("doc_id", _flag(held_out), "score", "predicted")
+
+
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the runs of lines that occurred before, and which lines went."""
     cleaned = remove_repeated_runs(read_corpus_table(spark, sf_dir, "documents")["doc_id", "text"])
@@ -48,3 +96,11 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_token_files(docs, folder, tokenizer_path("word_bpe_49k.json"), end_id=1)
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spread(read_corpus_table(spark, sf_dir, "documents"), "doc_id")
+
+
+def _flag(held_out: Column) -> Column:
+    return F.coalesce(held_out, F.lit(False)).alias("held_out")

@@ -11,10 +11,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vacancylake.runtime import scratch_path
+from vacancylake.runtime import scratch_path, stage
 from vacancylake.sources.files import Folder
 
 # A task works on about this much text at a time, or on one text that is longer.
@@ -51,6 +51,24 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """``(document, row)`` with one whole row per ``document_key``. Each task sends on only one."""
+    rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+    others = F.xxhash64(F.col("row").dropFields("text").cast("string"))
+    turn = F.row_number().over(Window.partitionBy("document").orderBy(others))
+    return rows.withColumn("turn", turn).where("turn = 1").drop("turn")
+
+
+def join_growing(
+    rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join a summary that grows with the corpus and is therefore never broadcast.
+
+    It is staged first, which lets Spark split a hot ``key`` of ``rows``.
+    """
+    return rows.join(stage(summary, "summary").hint("merge"), key, how)
+
+
 def with_text_columns(
     docs: DataFrame,
     compute: Callable[[pa.Array], Mapping[str, pa.Array]],

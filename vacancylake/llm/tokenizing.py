@@ -98,7 +98,8 @@ class WordEncoder:
     """Encodes texts with a tokenizer that is asked about each distinct word only once.
 
     Most tokenizers never merge across words, and most words of a corpus are repeats. A tokenizer
-    that treats a probe text differently word by word, or ``by_word=False``, gets whole texts.
+    gets whole texts if it has added words, treats a probe text differently word by word, or comes
+    with ``by_word=False``.
     """
 
     def __init__(self, tokenizer: Tokenizer, threads: int = 1, by_word: bool = True) -> None:
@@ -109,8 +110,11 @@ class WordEncoder:
         self._words, self._ids = _NO_WORDS, _NO_IDS
         self._spelling = self._find_spelling()
         self._plain = frozenset(map(chr, self._spelling)) - {" "}
-        whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._by_word = by_word and self._encode_words(pa.array([_PROBE]))[0].tolist() == whole
+        self._by_word = (
+            by_word
+            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+            and [self._encode_words(pa.array([_PROBE]))[0].tolist()] == self._encode_whole([_PROBE])
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and their offsets."""
