@@ -87,7 +87,8 @@ def with_text_columns(
 
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     computed = F.arrow_udf(by_slice, schema)(valid_text())
-    return docs.withColumns({name: computed[name] for name in fields})
+    # Behind a generator, a later filter on the new columns cannot compute them a second time.
+    return docs.drop(*fields).select("*", F.inline(F.array(computed)))
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
