@@ -17,8 +17,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.llm.tasks import document_key
-from vacancylake.runtime import barrier, join_summary, stage
+from vacancylake.llm.tasks import document_key, join_growing
+from vacancylake.runtime import barrier, stage
 
 MIN_LINES = 3
 MIN_WORDS = 50
@@ -41,7 +41,7 @@ def remove_repeated_runs(
     are one document, and all get its result.
     """
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
-    marked = join_summary(rows, repeated_lines(docs, min_lines, min_words), "document", "left")
+    marked = join_growing(rows, repeated_lines(docs, min_lines, min_words), "document", "left")
     text, removed, lines = F.col("row.text"), F.col("removed_lines"), F.col("lines")
     split = marked.withColumn("lines", barrier(F.when(removed.isNotNull(), F.split(text, "\n"))))
     numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
@@ -61,7 +61,7 @@ def repeated_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame
     windows = _Windows(min_lines, min_words)
     positions = stage(_fingerprints(docs, windows), "fingerprints")
     repeated = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    shared = join_summary(positions, repeated, "fingerprint", "left_semi")
+    shared = join_growing(positions, repeated, "fingerprint", "left_semi")
 
     extensions = shared.select("document", F.inline(windows.extensions(F.col("around"))))
     matches = stage(
@@ -72,7 +72,7 @@ def repeated_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame
         .agg(F.min("place").alias("earliest"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    later = join_summary(matches, earliest, "content").where("place != earliest")
+    later = join_growing(matches, earliest, "content").where("place != earliest")
     lines = later.select(
         "place.document", F.explode(F.sequence("place.first", "place.last")).alias("line")
     )
