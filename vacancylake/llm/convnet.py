@@ -1,15 +1,16 @@
 """A convolutional text classifier after Kim (2014), trained and run in NumPy.
 
 A word's embedding is the sum of hashed embeddings of the word and of its first letters, so that
-inflections of a stem share what was learnt. Filters of several widths slide over the words, each
+inflected forms share what was learnt. Filters of several widths slide over the words, each
 filter's highest response is kept, and a linear layer turns those into one logit. One passage thus
 decides, however long the text is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
@@ -23,27 +24,27 @@ DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 
+# The row of the embeddings that stays zero: for unknown features and the gaps between texts.
+_BLANK = BUCKETS
 _SPAN = max(WIDTHS)
 _WORDS_AT_ONCE = 1 << 13
+
 _TEXTS_PER_STEP = 32
 _DROPOUT = 0.15
+_DENSE_RATE = 0.01
 _EMBEDDING_RATE = 1.0
 _WEIGHT_DECAY = 0.001
 
 # Evidence is smoothed as if every feature had been seen in this many texts of the smaller class.
-_PRIOR_TEXTS = 5.0
+_PRIOR_TEXTS = 1.0
+
+# The embedding of a feature that is in fewer texts than this hardly moves.
+_TRUSTED_TEXTS = 10.0
 
 # Which weights of the widest window each filter uses.
 _TAPS = np.arange(_SPAN).repeat(DIMENSIONS) < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]
 
 
-def word_features(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For some words at a time, in order: their texts' rows and one hash per prefix length."""
-    for passage in passages(texts, "alphanumeric"):
-        rows = np.repeat(passage.rows, np.diff(passage.word_bounds))
-        yield rows, np.stack([passage.word_hashes(prefix) for prefix in PREFIXES])
-
-
 @dataclass
 class ConvNet:
     """``owners`` holds the hash that each bucket was trained for. Other hashes embed as zero."""
@@ -55,63 +56,109 @@ class ConvNet:
     output: np.ndarray
     intercept: np.ndarray
 
-    @classmethod
-    def fit(cls, texts: Sequence[str], labels: np.ndarray, steps: int, seed: int = 0) -> ConvNet:
+    @staticmethod
+    def fit(texts: Sequence[str], labels: np.ndarray, steps: int, seed: int = 0) -> ConvNet:
         """Train on texts of both classes, drawing equally from either."""
-        random = np.random.default_rng(seed)
-        net = cls._initial(texts, labels, random)
-        buckets, bounds = net._read(texts)
-        dense = Adam([net.kernels, net.biases, net.output, net.intercept], rate=0.01)
-        classes = [np.flatnonzero(labels == value) for value in (0, 1)]
-        for _ in range(steps):
-            rows = np.concatenate([random.choice(some, _TEXTS_PER_STEP // 2) for some in classes])
-            drawn = np.hstack([buckets[:, bounds[row] : bounds[row + 1]] for row in rows])
-            drawn[random.random(drawn.shape, np.float32) < _DROPOUT] = BUCKETS
-            net._learn(drawn, offsets(bounds[rows + 1] - bounds[rows]), labels[rows], dense)
-        return net
+        trainer = _Trainer(texts, labels, np.random.default_rng(seed))
+        for step in range(steps):
+            trainer.step(pace=min(2 - 2 * step / steps, 1))
+        return trainer.net
 
     def logits(self, texts: Sequence[str | None]) -> np.ndarray:
         """One logit per whole text. All texts without a known word get the same."""
-        buckets, bounds = self._read(texts)
+        buckets, bounds = self.read(texts)
         pooled = np.zeros((len(self.biases), len(texts)), np.float32)
-        for start, responses in self._responses(buckets):
+        for start, responses in self.responses(partial(self.embed, buckets), bounds[-1]):
             first, last = np.searchsorted(bounds, [start, start + responses.shape[1] - 1], "right")
             edges = np.maximum(bounds[first - 1 : last] - start, 0)
             known = pooled[:, first - 1 : last]
             np.maximum(known, np.maximum.reduceat(responses, edges, axis=1), out=known)
         return (self.output.astype(float) @ pooled) + self.intercept
 
-    def _read(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets of all words in a row, each text's followed by blanks, and their offsets."""
+    def read(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets of all words in a row, and where each text's start.
+
+        A text starts with enough blanks that no window of the text before reaches its words, and
+        ends with one.
+        """
         found, counts = [], np.zeros(len(texts), np.int64)
-        for rows, hashes in word_features(texts):
+        for rows, hashes in _word_features(texts):
             buckets = hashes.view(np.int64) & (BUCKETS - 1)
-            known = np.where(self.owners.take(buckets) == hashes, buckets, BUCKETS)
+            known = np.where(self.owners.take(buckets) == hashes, buckets, _BLANK)
             found.append((rows, known.astype(np.int32)))
             np.add.at(counts, rows, 1)
-        bounds, done = offsets(counts + _SPAN), 0
-        buckets = np.full((len(PREFIXES), bounds[-1]), BUCKETS, np.int32)
+        bounds, done = offsets(counts + _SPAN), _SPAN - 1
+        buckets = np.full((len(PREFIXES), bounds[-1]), _BLANK, np.int32)
         for rows, known in found:
             buckets[:, done + np.arange(len(rows)) + rows * _SPAN] = known
             done += len(rows)
         return buckets, bounds
 
-    def _responses(self, buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Every filter's response at every word, for some words at a time."""
-        for start in range(0, buckets.shape[1], _WORDS_AT_ONCE):
-            count = min(_WORDS_AT_ONCE, buckets.shape[1] - start)
-            seen = buckets.take(np.arange(start, start + count + _SPAN - 1), axis=1, mode="clip")
-            words = self.embeddings.take(seen, axis=0).sum(axis=0)
+    def embed(self, buckets: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The embeddings of the words at some places. Those beyond the end are blank."""
+        return self.embeddings.take(buckets.take(places, axis=1, mode="clip"), axis=0).sum(axis=0)
+
+    def responses(
+        self, embed: Callable[[np.ndarray], np.ndarray], length: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Every filter's response at each of ``length`` places, for some places at a time."""
+        for start in range(0, length, _WORDS_AT_ONCE):
+            count = min(_WORDS_AT_ONCE, length - start)
+            words = embed(np.arange(start, start + count + _SPAN - 1))
             windows = np.hstack([words[step : step + count] for step in range(_SPAN)])
             yield start, self.kernels @ windows.T + self.biases[:, None]
 
-    def _learn(
-        self, buckets: np.ndarray, bounds: np.ndarray, labels: np.ndarray, dense: Adam
-    ) -> None:
-        """One gradient step. Only the window where a filter peaks passes gradient back."""
-        pooled = np.zeros((len(labels), len(self.biases)), np.float32)
+
+class _Trainer:
+    """Gradient descent that also works with a few hundred texts.
+
+    From a purely random start those would be learnt by heart before the telling words were found.
+    So the first dimension of an embedding starts at the feature's log odds ratio, as in Li et al.
+    (2017). While training, a text sees those odds without its own share in them.
+    """
+
+    def __init__(self, texts: Sequence[str], labels: np.ndarray, random: np.random.Generator) -> None:
+        features, counts = _count_texts(texts, labels)
+        shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+
+        def evidence(seen: np.ndarray) -> np.ndarray:
+            negative, positive = np.log(seen.clip(0) / shares + _PRIOR_TEXTS / shares.min())
+            return positive - negative
+
+        # Of the features of two or more texts, the most telling one gets each bucket.
+        order = np.argsort(-np.abs(evidence(counts)), kind="stable")
+        order = order[counts.sum(axis=0)[order] >= 2]
+        buckets, first = np.unique(features[order] % np.uint64(BUCKETS), return_index=True)
+        owners, owned = np.zeros(BUCKETS, np.uint64), np.zeros((2, BUCKETS + 1))
+        owners[buckets], owned[:, buckets] = features[order[first]], counts[:, order[first]]
+
+        total = owned.sum(axis=0)
+        self._trust = ((total / (total + _TRUSTED_TEXTS)) ** 2).astype(np.float32)[:, None]
+        self._own_share = np.stack([evidence(owned) - evidence(owned - one[:, None]) for one in np.eye(2)])
+        embeddings = random.normal(0, 0.1, (BUCKETS + 1, DIMENSIONS)) * self._trust
+        embeddings[:, 0] = evidence(owned)
+        kernels, filters = random.normal(0, 0.1, _TAPS.shape) * _TAPS, len(_TAPS)
+        kernels[:, 0] += 0.5
+        weights = (embeddings, kernels, np.zeros(filters), np.full(filters, 1 / filters), -np.ones(1))
+        self.net = net = ConvNet(owners, *(array.astype(np.float32) for array in weights))
+
+        self._random, self._labels = random, labels
+        self._buckets, self._bounds = net.read(texts)
+        self._dense = Adam([net.kernels, net.biases, net.output, net.intercept])
+
+    def step(self, pace: float) -> None:
+        """Learn from one draw of texts. Only the window where a filter peaks passes gradient back."""
+        net, (buckets, bounds, labels) = self.net, self._draw()
+        own_share = self._own_share[labels.repeat(np.diff(bounds)), buckets].sum(axis=0)
+
+        def embed(places: np.ndarray) -> np.ndarray:
+            words = net.embed(buckets, places)
+            words[..., 0] -= own_share.take(places, mode="clip")
+            return words
+
+        pooled = np.zeros((len(labels), len(net.biases)), np.float32)
         peaks = np.zeros(pooled.shape, np.int64)
-        for start, responses in self._responses(buckets):
+        for start, responses in net.responses(embed, bounds[-1]):
             edges = (bounds - start).clip(0, responses.shape[1])
             for row in np.flatnonzero(np.diff(edges)):
                 own = responses[:, edges[row] : edges[row + 1]]
@@ -119,54 +166,44 @@ class ConvNet:
                 peaks[row, higher] = start + edges[row] + own[higher].argmax(axis=1)
                 pooled[row, higher] = own[higher].max(axis=1)
 
-        errors = (sigmoid(pooled @ self.output + self.intercept) - labels) / len(labels)
-        at_filters = (errors[:, None] * self.output * (pooled > 0)).astype(np.float32)
-        used = buckets.take(peaks[..., None] + np.arange(_SPAN), axis=1, mode="clip")
-        windows = self.embeddings[used].sum(axis=0).reshape(*pooled.shape, -1)
-        at_words = (at_filters[..., None] * self.kernels).reshape(*pooled.shape, _SPAN, DIMENSIONS)
-        np.subtract.at(self.embeddings, used, _EMBEDDING_RATE * at_words)
-        self.embeddings[BUCKETS] = 0
-        at_kernels = np.einsum("tf,tfw->fw", at_filters, windows) + _WEIGHT_DECAY * self.kernels
-        dense.step([at_kernels * _TAPS, at_filters.sum(axis=0), errors @ pooled, errors.sum()])
-
-    @classmethod
-    def _initial(
-        cls, texts: Sequence[str], labels: np.ndarray, random: np.random.Generator
-    ) -> ConvNet:
-        """Start the first embedding dimension at each feature's evidence, as in Li et al. (2017).
-
-        From a purely random start, a few hundred texts are learnt by heart before the telling words
-        are found.
-        """
-        hashes, evidence = _evidence(texts, labels)
-        order = np.argsort(-np.abs(evidence), kind="stable")
-        buckets, strongest = np.unique(hashes[order] % np.uint64(BUCKETS), return_index=True)
-        owners = np.zeros(BUCKETS, np.uint64)
-        owners[buckets] = hashes[order[strongest]]
-        embeddings = np.zeros((BUCKETS + 1, DIMENSIONS), np.float32)
-        embeddings[buckets] = random.normal(0, 0.01, (len(buckets), DIMENSIONS))
-        embeddings[buckets, 0] = evidence[order[strongest]]
-
-        filters = len(_TAPS)
-        kernels = random.normal(0, 0.1, _TAPS.shape) * _TAPS
-        kernels[:, 0] += 0.5
-        dense = (kernels, np.zeros(filters), np.full(filters, 1 / filters), np.full(1, -1))
-        return cls(owners, embeddings, *(array.astype(np.float32) for array in dense))
+        errors = (sigmoid(pooled @ net.output + net.intercept) - labels) / len(labels)
+        at_filters = (errors[:, None] * net.output * (pooled > 0)).astype(np.float32)
+        places = peaks[..., None] + np.arange(_SPAN)
+        windows = embed(places).reshape(*pooled.shape, -1)
+        at_kernels = np.einsum("tf,tfw->fw", at_filters, windows) + _WEIGHT_DECAY * net.kernels
+        at_words = (at_filters[..., None] * net.kernels).reshape(*places.shape, DIMENSIONS)
+
+        used = buckets.take(places, axis=1, mode="clip")
+        np.subtract.at(net.embeddings, used, pace * _EMBEDDING_RATE * self._trust[used] * at_words)
+        gradients = [at_kernels * _TAPS, at_filters.sum(axis=0), errors @ pooled, errors.sum()]
+        self._dense.step(gradients, pace * _DENSE_RATE)
+
+    def _draw(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The buckets, offsets and labels of some texts, with some features dropped out."""
+        classes, bounds = (np.flatnonzero(self._labels == value) for value in (0, 1)), self._bounds
+        rows = np.concatenate([self._random.choice(some, _TEXTS_PER_STEP // 2) for some in classes])
+        buckets = np.hstack([self._buckets[:, bounds[row] : bounds[row + 1]] for row in rows])
+        buckets[self._random.random(buckets.shape, np.float32) < _DROPOUT] = _BLANK
+        return buckets, offsets(bounds[rows + 1] - bounds[rows]), self._labels[rows]
+
+
+def _word_features(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some words at a time, in order: their texts' rows and one hash per prefix length."""
+    for passage in passages(texts, "alphanumeric"):
+        rows = np.repeat(passage.rows, np.diff(passage.word_bounds))
+        yield rows, np.stack([passage.word_hashes(prefix) for prefix in PREFIXES])
 
 
-def _evidence(texts: Sequence[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features of two or more texts, each with the smoothed log odds ratio of its texts."""
+def _count_texts(texts: Sequence[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All features, and in how many texts of either class each is. A passage counts as a text."""
     seen = ([np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)])
-    for rows, hashes in word_features(texts):
+    for rows, hashes in _word_features(texts):
         present, starts = np.unique(rows, return_index=True)
         for row, own in zip(present, np.split(hashes, starts[1:], axis=1)):
-            seen[labels[row]].append(np.unique(own, return_counts=True)[0])
+            seen[labels[row]].append(np.unique(own))
     counted = [np.unique(np.concatenate(some), return_counts=True) for some in seen]
     features = np.union1d(counted[0][0], counted[1][0])
     counts = np.zeros((2, len(features)))
     for value, (hashes, uses) in enumerate(counted):
         counts[value, np.searchsorted(features, hashes)] = uses
-    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    negative, positive = np.log(counts / shares + _PRIOR_TEXTS / shares.min())
-    common = counts.sum(axis=0) >= 2
-    return features[common], (positive - negative)[common]
+    return features, counts

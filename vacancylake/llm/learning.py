@@ -121,14 +121,14 @@ def fit_logistic(
 class Adam:
     """The optimizer of Kingma and Ba (2015). It changes the given arrays in place."""
 
-    def __init__(self, parameters: Sequence[np.ndarray], rate: float) -> None:
-        self._parameters, self._rate, self._steps = parameters, rate, 0
+    def __init__(self, parameters: Sequence[np.ndarray]) -> None:
+        self._parameters, self._steps = parameters, 0
         self._means = [np.zeros_like(parameter) for parameter in parameters]
         self._squares = [np.zeros_like(parameter) for parameter in parameters]
 
-    def step(self, gradients: Sequence[np.ndarray]) -> None:
+    def step(self, gradients: Sequence[np.ndarray], rate: float) -> None:
         self._steps += 1
-        rate = self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        rate *= (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         states = zip(self._parameters, self._means, self._squares, gradients, strict=True)
         for parameter, mean, square, gradient in states:
             mean += 0.1 * (gradient - mean)

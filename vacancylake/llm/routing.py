@@ -22,6 +22,7 @@ IMBALANCE = 1.1
 _MIN_PART_ROWS = 24
 _REFINEMENTS = 20
 _STEPS = 600
+_RATE = 0.003
 _ROWS_PER_STEP = 256
 _ROWS_AT_ONCE = 256
 _MAX_INPUT = 1e4
@@ -89,7 +90,7 @@ class Router:
 
     def _train(self, points: np.ndarray, targets: np.ndarray, random: np.random.Generator) -> None:
         """Fit a softmax to ``targets``, the parts of each point and its neighbours."""
-        optimizer = Adam(self.weights, rate=0.003)
+        optimizer = Adam(self.weights)
         for _ in range(_STEPS):
             rows = random.integers(len(points), size=_ROWS_PER_STEP)
             hidden, logits = self._layers(points[rows])
@@ -97,7 +98,8 @@ class Router:
             wanted = _tally(targets[rows], logits.shape[1]) / targets.shape[1]
             errors = (odds / odds.sum(axis=1, keepdims=True) - wanted).astype("f4") / len(rows)
             inner = errors @ self.weights[2].T * (hidden > 0)
-            optimizer.step([points[rows].T @ inner, inner.sum(0), hidden.T @ errors, errors.sum(0)])
+            gradients = [points[rows].T @ inner, inner.sum(0), hidden.T @ errors, errors.sum(0)]
+            optimizer.step(gradients, _RATE)
 
 
 def nearest_rows(queries: np.ndarray, points: np.ndarray, count: int) -> np.ndarray:
