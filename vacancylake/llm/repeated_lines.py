@@ -32,8 +32,8 @@ def remove_repeated_runs(
     A run counts from ``min_lines`` lines or ``min_words`` words. It is deleted wherever it occurred
     before, in a document with a lower id or earlier in the same one, so the first occurrence of a
     line always stays. Lines end at line feeds, are numbered from 0, and are compared by a 64-bit
-    hash without their outer white space. Blank lines neither count nor interrupt a run; they go
-    only from inside one.
+    hash without their outer white space. Blank lines neither count nor interrupt a run, and go
+    with the line before them.
 
     Every row comes back with all its columns, and a column ``removed_lines`` is replaced. Null,
     empty and unaffected texts are unchanged, and a text that loses every line is empty. Null ids
@@ -88,20 +88,23 @@ def _fingerprints(docs: DataFrame, windows: _Windows) -> DataFrame:
             F.size(F.split(content, r"\s+", windows.min_words))
         )
         return F.struct(
-            F.xxhash64(content).alias("hash"), words.alias("words"), number.alias("number")
+            F.xxhash64(content).alias("hash"), words.alias("words"), number.alias("first")
         )
 
-    lines = F.filter(F.transform(F.split("text", "\n"), described), lambda line: line["words"] > 0)
-    margin = F.array_repeat(F.lit(None), windows.reach)
-    padded = docs.select(
-        document_key().alias("document"), F.concat(margin, lines, margin).alias("lines")
-    ).select("document", barrier(F.col("lines")).alias("lines"))
-    width = 2 * windows.reach + 1
-    around = padded.select(
-        "document",
-        F.explode(F.transform("lines", lambda _, at: F.slice("lines", at + 1, width))).alias(
-            "around"
-        ),
+    def up_to(line: Column, following: Column) -> Column:
+        return line.withField("last", following["first"] - 1)
+
+    # One more line at the end gives the last real one a follower.
+    described_lines = F.transform(F.split(F.concat("text", F.lit("\n.")), "\n"), described)
+    filled = F.filter(described_lines, lambda line: line["words"] > 0)
+    count, margin = F.size("lines") - 1, F.array_repeat(F.lit(None), windows.reach)
+    extended = F.zip_with(F.slice("lines", 1, count), F.slice("lines", 2, count), up_to)
+    contexts = F.transform("lines", lambda _, at: F.slice("lines", at + 1, 2 * windows.reach + 1))
+    around = (
+        docs.where(F.isnotnull("text"))
+        .select(document_key().alias("document"), barrier(filled).alias("lines"))
+        .select("document", barrier(F.concat(margin, extended, margin)).alias("lines"))
+        .select("document", F.explode(contexts).alias("around"))
     )
     selected = around.where(F.size(windows.extensions(F.col("around"))) > 0)
     return selected.withColumn("fingerprint", F.get("around", windows.reach)["hash"])
@@ -134,7 +137,7 @@ class _Windows:
             counts &= hashes[left] <= other
         window = F.struct(
             F.xxhash64(*hashes).alias("content"),
-            lines[0]["number"].alias("first"),
-            lines[-1]["number"].alias("last"),
+            lines[0]["first"].alias("first"),
+            lines[-1]["last"].alias("last"),
         )
         return F.when(counts, window)
