@@ -11,6 +11,7 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -81,6 +82,11 @@ class Piece(NamedTuple):
     score: float
     kind: int
 
+    @property
+    def is_continuation(self) -> bool:
+        """Whether it stands for a byte that can only continue a UTF-8 character."""
+        return self.kind == _BYTE and self.text[3] in "89AB"
+
 
 class PieceCodec:
     """A unigram or BPE model that marks the starts of words. Others raise ``ValueError``."""
@@ -92,6 +98,8 @@ class PieceCodec:
         self._trainer = dict(read_fields(dict(fields).get(_TRAINER, b"")))
         self._rules = dict(read_fields(dict(fields).get(_NORMALIZER, b"")))
         self._unknown = [piece.kind for piece in self._pieces].index(_UNKNOWN)
+        self._is_control = np.array([piece.kind == _CONTROL for piece in self._pieces])
+        self._is_continuation = np.array([piece.is_continuation for piece in self._pieces])
         if (
             self._trainer.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE)
             or self._trainer.get(_SPACE_AS_SUFFIX)
@@ -114,8 +122,12 @@ class PieceCodec:
         flat = ids.flatten().fill_null(self._unknown).to_numpy()
         flat = np.where((flat >= 0) & (flat < len(self._pieces)), flat, self._unknown)
         bounds = offsets(pc.list_value_length(ids).fill_null(0).to_numpy())
-        for start, end in zip(bounds, bounds[1:]):
-            self._mark_opening(flat[start:end])
+        # A control piece ends a character, so a continuation byte behind it opens a broken one.
+        behind = np.flatnonzero(self._is_control[flat[:-1]]) + 1
+        openers = [behind[self._is_continuation[flat[behind]]]]
+        for start, end in pairwise(bounds):
+            openers.append(start + np.arange(self._count_openers(flat[start:end])))
+        flat[np.concatenate(openers)] += len(self._pieces)
         content, piece_bounds = to_bytes(self._surfaces.take(flat))
         texts = from_bytes(content, piece_bounds[bounds])
         try:
@@ -129,16 +141,16 @@ class PieceCodec:
         pairs = zip(texts.to_pylist(), np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1]))
         return pa.array([self._library.encode(text) == own.tolist() for text, own in pairs])
 
-    def _mark_opening(self, ids: np.ndarray) -> None:
-        """Point the pieces that open a text at their spellings without the leading space."""
+    def _count_openers(self, ids: np.ndarray) -> int:
+        """How many of a text's first pieces lose their leading space."""
         squeezes = self._rules.get(_SQUEEZE_SPACES, True)
         if not (squeezes or self._rules.get(_DUMMY_PREFIX, True)):
-            return
-        for place, number in enumerate(ids):
-            ids[place] += len(self._pieces)
+            return 0
+        for count, number in enumerate(ids, 1):
             piece = self._pieces[number]
             if piece.kind != _CONTROL and not (squeezes and piece.text == MARKER):
-                break
+                return count
+        return len(ids)
 
     @cached_property
     def _surfaces(self) -> pa.Array:
@@ -146,7 +158,7 @@ class PieceCodec:
 
         def surface(piece: Piece, dropped: str) -> bytes:
             if piece.kind == _BYTE:
-                return bytes.fromhex(piece.text[3:5])
+                return b"\xff" if dropped and piece.is_continuation else bytes.fromhex(piece.text[3:5])
             if piece.kind == _UNKNOWN:
                 return self._trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
             text = "" if piece.kind == _CONTROL else piece.text.removeprefix(dropped)
