@@ -11,8 +11,8 @@ import pytest
 from tests.builders import DAY, NOW, by, contents, frame, page, store_of, vacancy
 from tests.comparing import run_sql
 from vacancylake.analytics import sketches
-from vacancylake.analytics.centrality import DIRECT_SKILLS, skill_centrality
-from vacancylake.analytics.similarity import EXACT_SKILLS, similar_vacancies
+from vacancylake.analytics.centrality import skill_centrality
+from vacancylake.analytics.similarity import similar_vacancies
 from vacancylake.plans.estimates import queries
 from vacancylake.plans.statements import statement
 from vacancylake.schemas import LISTING_PAYLOADS, VACANCIES
@@ -99,8 +99,8 @@ def test_board_overlap_is_within_five_percent(spark):
 
 @pytest.mark.parametrize(
     ("sizes", "required"),
-    [((1, EXACT_SKILLS), 1.0), ((3, 25), 0.9), ((EXACT_SKILLS + 1, 25), 0.9)],
-    ids=["ordinary sets are exact", "mixed sets", "only wide sets"],
+    [((1, 10), 0.95), ((3, 25), 0.9), ((11, 25), 0.9)],
+    ids=["ordinary sets", "mixed sets", "only wide sets"],
 )
 def test_similar_vacancies_against_all_pairs(spark, sizes, required):
     rng = random.Random(1)
@@ -124,8 +124,7 @@ def test_similar_vacancies_against_all_pairs(spark, sizes, required):
     assert sum(row.similarity for rows in found.values() for row in rows) >= required * best - 1e-9
 
 
-@pytest.mark.parametrize("direct_skills", [DIRECT_SKILLS, 0], ids=["solved", "iterated"])
-def test_centrality_solves_the_pagerank_equations(spark, direct_skills):
+def test_centrality_solves_the_pagerank_equations(spark):
     rng = random.Random(2)
     ads = [(rng.choice([0, 0, rng.randrange(25)]), rng.sample("abcdefgh", 2)) for _ in range(150)]
     ads += [(77, ["island"]), (78, []), (None, ["nobody's"])]
@@ -136,5 +135,5 @@ def test_centrality_solves_the_pagerank_equations(spark, direct_skills):
     expected = np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))
 
     rows = [vacancy(n, skills, employer=who) for n, (who, skills) in enumerate(ads)]
-    scores = skill_centrality(frame(spark, VACANCIES, rows), direct_skills).select("node", "score")
+    scores = skill_centrality(frame(spark, VACANCIES, rows)).select("node", "score")
     assert dict(scores.collect()) == pytest.approx(dict(zip(nodes, expected)), rel=1e-3)

@@ -16,6 +16,7 @@ from vacancylake.models.pay_period import classify_pay_period
 from vacancylake.models.remote import classify_remote
 from vacancylake.models.roles import role_clusters
 from vacancylake.models.salary import estimate_pay
+from vacancylake.models.training import ConvergenceWarning
 from vacancylake.plans import inputs
 from vacancylake.plans.estimates.queries import TEST_FROM
 from vacancylake.plans.statements import statement
@@ -165,3 +166,25 @@ def test_a_word_used_just_like_an_alias_is_suggested_first(spark):
     rows = [vacancy(n, title=text) for n, text in enumerate(texts * 5)]
     suggestions = suggest_aliases(frame(spark, VACANCIES, rows), taxonomy_of(spark), count=1)
     assert contents(suggestions) == [("technologies", "Containers", 1, "podman", 1.0, 5)]
+
+
+def test_a_rare_word_moves_a_prediction(spark):
+    def ad(number, title, pay, published=TEST_FROM - DAY):
+        known = {"salary_max": pay, "is_hourly_rate": False, "remote": pay > 1000}
+        return vacancy(number, title=title, published=published, **known)
+
+    # Every one of these 700 words is commoner, and more closely tied to the labels, than 'rare'.
+    common = [" ".join(f"w{n}" for n in range(start, 700, 2)) for start in (0, 1)]
+    rows = [ad(n, common[n % 2], 1000.0 + 500 * (n % 2)) for n in range(40)]
+    rows += [ad(n, "plain", 1000.0) for n in range(40, 60)]
+    rows += [ad(n, "plain rare", 4000.0) for n in range(60, 70)]
+    rows += [ad(70, "plain", 1000.0, NOW), ad(71, "plain rare", 1000.0, NOW)]
+    pay = by(estimate_pay(frame(spark, VACANCIES, rows), TEST_FROM), "vacancy_id")
+    assert pay[71].predicted_pay > 2 * pay[70].predicted_pay
+    remote = by(classify_remote(frame(spark, VACANCIES, rows), TEST_FROM), "vacancy_id")
+    assert remote[71].remote_probability > remote[70].remote_probability + 0.1
+
+
+def test_a_solver_that_is_cut_short_says_so(ads):
+    with pytest.warns(ConvergenceWarning):
+        role_clusters(ads, max_iterations=1)

@@ -2,99 +2,64 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylake.functions.ads import skills
 from vacancylake.runtime import stage
+from vacancylake.sources.files import Passes
 
 DAMPING = 0.85
 
-# Up to this many skills, their scores are solved for directly from a skill-by-skill summary.
-DIRECT_SKILLS = 500
+# Walks from skill to employer to skill between two tests for convergence.
+_WALKS_PER_PASS = 3
 
-# Beyond that, iterating stops when no score moves by more than this share.
-_TOLERANCE = 1e-4
 
-
-def skill_centrality(vacancies: DataFrame, direct_skills: int = DIRECT_SKILLS) -> DataFrame:
+def skill_centrality(vacancies: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """The score of every employer and skill. An edge weighs as many ads as it has.
 
-    Every walk alternates between the many employers and the few skills. One pass over the edges
-    therefore reduces the problem to a small linear system over skills alone, and a second pass
-    gives the employers' scores, where iterating would take dozens of passes.
+    Every walk alternates between employers and skills, so only the skills' scores are iterated,
+    until a walk moves none of them by more than the share ``tolerance``.
     """
+    # An employer has at most one edge per skill of the taxonomy.
+    of_employer = Window.partitionBy("employer")
     edges = stage(
         vacancies.dropna(subset="employer")
         .select("employer", F.explode(skills()).alias("skill"))
         .groupBy("employer", "skill")
         .agg(F.count("*").alias("weight"))
-        .withColumn(
-            "to_skill", F.col("weight") / F.sum("weight").over(Window.partitionBy("employer"))
-        ),
+        .withColumn("to_skill", F.col("weight") / F.sum("weight").over(of_employer)),
         "skill-edges",
     )
-    per_skill = edges.groupBy("skill").agg(
-        F.sum("weight").alias("skill_weight"), F.sum("to_skill").alias("employers")
-    )
-    # Each employer's shares add up to one, so all shares add up to the number of employers.
-    skill_count, employer_count = per_skill.agg(F.count("*"), F.sum("employers")).first()
-    base = (1 - DAMPING) / max(skill_count + round(employer_count or 0), 1)
-    # What a skill scores from fresh starts at itself and at its employers.
-    per_skill = per_skill.withColumn("start", base * (1 + DAMPING * F.col("employers")))
-
-    is_small = 0 < skill_count <= direct_skills
-    skill_scores = (_solve_directly if is_small else _solve_by_iteration)(edges, per_skill)
-    inflows = _flow_to_employers(edges, F.broadcast(skill_scores) if is_small else skill_scores)
-    employer_scores = inflows.select(
-        F.lit("employer").alias("node_kind"),
-        F.col("employer").cast("string").alias("node"),
-        (base + DAMPING * F.col("inflow")).alias("score"),
-    )
-    return employer_scores.union(skill_scores.select(F.lit("skill"), "skill", "score"))
-
-
-def _flow_to_employers(edges: DataFrame, skill_scores: DataFrame) -> DataFrame:
-    flow = F.col("score") * F.col("weight") / F.col("skill_weight")
-    return edges.join(skill_scores, "skill").groupBy("employer").agg(F.sum(flow).alias("inflow"))
-
-
-def _solve_directly(edges: DataFrame, per_skill: DataFrame) -> DataFrame:
-    """Skill scores from the walks skill, employer, skill. The caller has checked their number."""
-    onward = edges.select("employer", F.col("skill").alias("target"), "to_skill")
-    two_steps = (
-        edges.select("employer", "skill", "weight")
-        .join(onward, "employer")
-        .groupBy("target", "skill")
-        .agg(F.sum(F.col("weight") * F.col("to_skill")).alias("weight"))
-        .toPandas()
-    )
-    table = per_skill.toPandas()
-    weights = two_steps.pivot(index="target", columns="skill", values="weight").fillna(0)
-    order = table["skill"]
-    moves = weights.loc[order, order].to_numpy() / table["skill_weight"].to_numpy()
-    table["score"] = np.linalg.solve(np.eye(len(table)) - DAMPING**2 * moves, table["start"])
-    scores = pa.Table.from_pandas(table[["skill", "skill_weight", "score"]])
-    return edges.sparkSession.createDataFrame(scores)
-
+    nodes = sum(edges.agg(F.count_distinct("skill"), F.count_distinct("employer")).first())
+    base = (1 - DAMPING) / max(nodes, 1)
+    inflow = F.sum(F.col("score") * F.col("weight") / F.col("skill_weight"))
+
+    def skill_scores(scored_edges: DataFrame) -> DataFrame:
+        return scored_edges.groupBy("skill").agg(
+            (base + DAMPING * F.sum(F.col("employer_score") * F.col("to_skill"))).alias("score"),
+            F.sum("weight").alias("skill_weight"),
+            F.max("score").alias("previous"),
+        )
 
-def _solve_by_iteration(edges: DataFrame, per_skill: DataFrame) -> DataFrame:
     # Starting with the right total leaves only the distribution to converge.
-    scores = per_skill.withColumn("score", F.col("start") / (1 - DAMPING**2))
+    start = base * (1 + DAMPING * F.sum("to_skill")) / (1 - DAMPING**2)
+    passes = Passes("skill-scores")
+    scores = passes.finish(
+        edges.groupBy("skill").agg(start.alias("score"), F.sum("weight").alias("skill_weight"))
+    )
     while True:
-        returned = (
-            edges.join(_flow_to_employers(edges, scores), "employer")
-            .groupBy("skill")
-            .agg(F.sum(F.col("inflow") * F.col("to_skill")).alias("returned"))
-        )
-        new_score = F.col("start") + DAMPING**2 * F.col("returned")
-        scores = stage(
-            scores.join(returned, "skill")
-            .withColumns({"score": new_score, "change": F.abs(new_score / F.col("score") - 1)})
-            .drop("returned"),
-            "skill-scores",
-        )
-        if scores.where(F.col("change") > _TOLERANCE).isEmpty():
-            return scores
+        for _ in range(_WALKS_PER_PASS):
+            employer_score = base + DAMPING * inflow.over(of_employer)
+            walked = edges.join(scores, "skill").withColumn("employer_score", employer_score)
+            scores = passes.finish(skill_scores(walked))
+        if scores.where(F.abs(F.col("score") / F.col("previous") - 1) > tolerance).isEmpty():
+            break
+
+    employer_scores = (
+        edges.join(scores, "skill")
+        .groupBy(F.col("employer").cast("string").alias("node"))
+        .agg((base + DAMPING * inflow).alias("score"))
+        .select(F.lit("employer").alias("node_kind"), "node", "score")
+    )
+    return employer_scores.union(scores.select(F.lit("skill"), "skill", "score"))

@@ -1,29 +1,28 @@
 """The most similar ads by shared skills, without comparing every ad with every other.
 
-If a skill set A has exactly the skills S in common with B, then any set that contains S and is
-no larger than B is at least as similar to A. So A's best neighbours are always among the few
-smallest sets that contain one of A's subsets. The job indexes those and looks each subset up,
-which is exact and grows linearly with the number of distinct sets.
-
-A set of more than ``EXACT_SKILLS`` skills has too many subsets. It takes part with the leading
-parts of several hash orders of its skills, which similar sets tend to share (as in MinHash).
-Neighbours involving such a set may be missed, but every reported similarity is exact.
+Each distinct skill set is filed under the same number of MinHash bands. Narrow bands bring distant
+sets together and wide bands only close ones, so a set finds neighbours however crowded its
+surroundings are. A bucket is represented by its few smallest sets, which are the likeliest to be
+similar, and every member is compared exactly with those. Neighbours may be missed, but every
+reported similarity is exact, and the work grows linearly with the number of distinct sets.
 """
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.analytics.skills import skilled_ads
 from vacancylake.functions.ads import is_live
 from vacancylake.operators.ranking import top_rows
-from vacancylake.runtime import join_summary, spread, stage
+from vacancylake.runtime import barrier, join_summary, spread, stage
 
-EXACT_SKILLS = 10
-_HASH_ORDERS = 64
+_MIN_HASHES = 48
+_BAND_WIDTHS = (1, 2, 2, 3, 4, 6)
+_BANDS_PER_WIDTH = 8
 
 
 def similar_vacancies(
@@ -39,7 +38,7 @@ def similar_vacancies(
         .agg(F.min("id").alias("set_id"), F.collect_list("id").alias("ids")),
         "skill-sets",
     )
-    best = _best_ads(sets, _nearest_sets(spread(sets, "set_id"), kept), kept)
+    best = _best_ads(sets, _candidates(spread(sets, "set_id"), kept), kept)
     others = F.slice(F.filter("best", lambda other: other["similar_id"] != F.col("id")), 1, count)
     return (
         join_summary(ads, best, "skills")
@@ -49,60 +48,32 @@ def similar_vacancies(
     )
 
 
-def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
-    return shared / (size + other_size - shared)
-
-
-def _nearest_sets(sets: DataFrame, kept: int) -> DataFrame:
-    """``(set_id, other_id)`` for the sets that may be among a set's ``kept`` most similar.
-
-    Two sets are as similar as the largest subset that they meet under makes them, so they can be
-    ranked while only numbers are shuffled. With a wide set that is just a lower bound, and all
-    such pairs are kept.
-    """
-    subsets = sets.select(
-        "set_id", F.size("skills").alias("size"), F.inline(_subsets(F.col("skills")))
+def _candidates(sets: DataFrame, kept: int) -> DataFrame:
+    """``(set_id, other_id)`` for each set with itself and the representatives of its buckets."""
+    members = sets.withColumn("minima", barrier(_min_hashes(F.col("skills")))).select(
+        "set_id", F.size("skills").alias("size"), F.explode(_buckets("minima")).alias("bucket")
     )
     index = (
-        top_rows(subsets, ["subset"], ["size", "set_id"], kept)
-        .groupBy("subset")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "set_id"))).alias("smallest"))
-        .where(F.size("smallest") > 1)
+        top_rows(members, ["bucket"], ["size", F.xxhash64("bucket", "set_id")], kept)
+        .groupBy("bucket")
+        .agg(F.collect_list("set_id").alias("representatives"))
+        .where(F.size("representatives") > 1)
     )
-
-    def similarity_to(other: Column) -> Column:
-        return _jaccard(F.col("shared"), F.col("size"), other["size"])
-
-    # Any subset with a full list proves that a set has enough neighbours as good as the last.
-    assured = F.max(similarity_to(F.get("smallest", kept - 1))).over(Window.partitionBy("set_id"))
     # Spark would size this join by the sets before they multiplied, and might broadcast them.
-    pairs = (
-        join_summary(subsets.hint("merge"), index, "subset")
-        .withColumn("assured", F.zeroifnull(assured))
-        .withColumn("other", F.explode("smallest"))
-        .withColumn("similarity", similarity_to(F.col("other")))
-        .withColumn("is_wide", F.greatest("size", "other.size") > EXACT_SKILLS)
-        .where(F.col("is_wide") | (F.col("similarity") >= F.col("assured")))
-        .where(F.col("set_id") != F.col("other.set_id"))
-        .groupBy("set_id", "is_wide", F.col("other.set_id").alias("other_id"))
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    by_similarity = Window.partitionBy("set_id").orderBy(F.desc("similarity"), "other_id")
-    nearest = pairs.withColumn("place", F.row_number().over(by_similarity)).where(
-        F.col("is_wide") | (F.col("place") < kept)
-    )
-    return nearest.select("set_id", "other_id").union(sets.select("set_id", "set_id"))
+    met = join_summary(members.hint("merge"), index, "bucket")
+    pairs = met.select("set_id", F.explode("representatives").alias("other_id"))
+    return pairs.union(sets.select("set_id", "set_id")).distinct()
 
 
-def _best_ads(sets: DataFrame, nearest: DataFrame, kept: int) -> DataFrame:
-    """For each set's ``skills``, the list ``best`` of the most similar ads in its nearest sets."""
+def _best_ads(sets: DataFrame, candidates: DataFrame, kept: int) -> DataFrame:
+    """For each set's ``skills``, the list ``best`` of the most similar ads in its candidates."""
     others = sets.select(F.col("set_id").alias("other_id"), F.col("skills").alias("other"), "ids")
     shared = F.size(F.array_intersect("skills", "other"))
     neighbours = (
-        nearest.hint("merge")
+        candidates.hint("merge")
         .join(others, "other_id")
         .join(sets.drop("ids"), "set_id")
-        .withColumn("similarity", _jaccard(shared, F.size("skills"), F.size("other")))
+        .withColumn("similarity", shared / (F.size("skills") + F.size("other") - shared))
         .select("set_id", "skills", "similarity", F.explode("ids").alias("similar_id"))
     )
     top = top_rows(neighbours, ["set_id"], [F.desc("similarity"), "similar_id"], kept)
@@ -111,31 +82,17 @@ def _best_ads(sets: DataFrame, nearest: DataFrame, kept: int) -> DataFrame:
     return related.groupBy("set_id", "skills").agg(in_order.alias("best"))
 
 
-def _subsets(items: Column) -> Column:
-    """The subsets under which a set is indexed and looked up, as their hash and size."""
-
-    def subset(key: Column, size: Column) -> Column:
-        return F.struct(key.alias("subset"), size.alias("shared"))
-
-    def extended(smaller: Column, item: Column) -> Column:
-        return subset(smaller["subset"].bitwiseXOR(item), smaller["shared"] + 1)
-
-    def with_and_without(found: Column, item: Column) -> Column:
-        return F.concat(found, F.transform(found, lambda smaller: extended(smaller, item)))
-
-    def one_longer(found: Column, item: Column) -> Column:
-        return F.concat(found, F.array(extended(F.element_at(found, -1), item)))
+def _min_hashes(items: Column) -> Column:
+    def least(seed: Column) -> Column:
+        return F.array_min(F.transform(items, lambda item: F.xxhash64(seed, item)))
 
-    hashes = F.transform(items, lambda item: F.xxhash64(item))
-    only_empty = F.array(subset(F.lit(0).cast("long"), F.lit(0)))
+    return F.transform(F.sequence(F.lit(1), F.lit(_MIN_HASHES)), least)
 
-    def leading_parts(order: Column) -> Column:
-        keyed = F.transform(hashes, lambda item: F.array(F.xxhash64(order, item), item))
-        shuffled = F.transform(F.sort_array(keyed), lambda pair: pair[1])
-        return F.aggregate(shuffled, only_empty, one_longer)
 
-    orders = F.sequence(F.lit(1), F.lit(_HASH_ORDERS))
-    every = F.aggregate(hashes, only_empty, with_and_without)
-    some = F.array_distinct(F.flatten(F.transform(orders, leading_parts)))
-    chosen = F.when(F.size(items) <= EXACT_SKILLS, every).otherwise(some)
-    return F.filter(chosen, lambda found: found["shared"] > 0)
+def _buckets(minima: str) -> Column:
+    """One bucket per band. A band is a fixed choice of some of the minima."""
+    choice = random.Random(0)
+    widths = _BAND_WIDTHS * _BANDS_PER_WIDTH
+    bands = sorted({tuple(sorted(choice.sample(range(_MIN_HASHES), width))) for width in widths})
+    parts = (", ".join(f"{minima}[{place}]" for place in band) for band in bands)
+    return F.expr(f"array({', '.join(f'xxhash64({part})' for part in parts)})")

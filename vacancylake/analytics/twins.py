@@ -158,8 +158,9 @@ def twin_links(vacancies: DataFrame, employers: DataFrame) -> DataFrame:
         F.min(F.when(distance == 0, F.col("other.first"))),
         F.min(F.when(distance > 0, F.col("other.first"))),
     )
+    neighbours = _with_nearby(cells, 1).groupBy(*_CELL).agg(nearest.alias("nearest"))
     return (
-        ads.join(_with_nearby(cells, 1).groupBy(*_CELL).agg(nearest.alias("nearest")), _CELL)
+        join_summary(ads, neighbours, _CELL)
         .withColumn("twin", F.explode("nearest"))
         .where(F.abs(F.col("twin.published") - F.col("published")) <= TWIN_WINDOW)
         .select(F.col("id").alias("node"), F.col("twin.id").alias("parent"))

@@ -14,7 +14,7 @@ from vacancylake.analytics.vocabulary import looks_like_a_term
 from vacancylake.functions.ads import cleaned_text
 from vacancylake.operators.ranking import top_rows
 from vacancylake.operators.tagging import alias_hits, with_tags
-from vacancylake.runtime import spread, stage
+from vacancylake.runtime import join_summary, spread, stage
 from vacancylake.sources.taxonomy import Taxonomy
 
 _LABEL = ["category", "label"]
@@ -45,11 +45,13 @@ def suggest_aliases(
         .agg(F.sum("count").alias("count"))
     )
     candidates = vocabulary.where((F.col("ads") >= min_ads) & looks_like_a_term(F.col("term")))
-    word_usage = usage.join(candidates.join(covered, "term", "left_anti"), "term")
+    candidates = candidates.join(covered, "term", "left_anti")
+    word_totals = _totals(usage, ["term"]).join(candidates, "term")
+    word_shares = _as_shares(usage, word_totals, ["term"], "word_share")
+    label_shares = _as_shares(label_usage, _totals(label_usage, _LABEL), _LABEL, "label_share")
     similarity = F.sum(F.sqrt(F.col("word_share") * F.col("label_share")))
     scored = (
-        _as_shares(word_usage, ["term"], "word_share")
-        .join(stage(_as_shares(label_usage, _LABEL, "label_share"), "label-contexts"), _CONTEXT)
+        join_summary(word_shares, label_shares, _CONTEXT)
         .groupBy(*_LABEL, "term", "ads")
         .agg(F.round(similarity, 6).alias("similarity"))
     )
@@ -99,8 +101,11 @@ def _covered_words(vocabulary: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     return alias_hits(texts, first_words, ["term"]).select("term", *_LABEL).distinct()
 
 
-def _as_shares(usage: DataFrame, owner: list[str], name: str) -> DataFrame:
-    """Replace ``count`` by its share of the owner's total."""
-    totals = usage.groupBy(*owner).agg(F.sum("count").alias("total"))
-    shares = usage.join(totals, owner).withColumn(name, F.col("count") / F.col("total"))
+def _totals(usage: DataFrame, owner: list[str]) -> DataFrame:
+    return usage.groupBy(*owner).agg(F.sum("count").alias("total"))
+
+
+def _as_shares(usage: DataFrame, totals: DataFrame, owner: list[str], name: str) -> DataFrame:
+    """Replace ``count`` by its share of the owner's total. Owners without a total drop out."""
+    shares = join_summary(usage, totals, owner).withColumn(name, F.col("count") / F.col("total"))
     return shares.drop("count", "total")

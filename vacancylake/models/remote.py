@@ -11,18 +11,27 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.ads import cleaned_text
 from vacancylake.functions.text import words
-from vacancylake.models.training import split_by_time, training_rows, with_features
+from vacancylake.models.training import (
+    laid_out,
+    report_convergence,
+    split_by_time,
+    training_rows,
+    with_features,
+)
 from vacancylake.runtime import stage
 
-_TELLING_WORDS = 64
-_RIDGE = 0.05
-_ITERATIONS = 12
+# Chance ties between a word and the flag shrink with the root of the number of ads. So does the
+# penalty, which keeps most such words at a weight of zero.
+_PENALTY = 1.5
+_LASSO_SHARE = 0.7
 
 
-def classify_remote(vacancies: DataFrame, test_from: datetime) -> DataFrame:
+def classify_remote(
+    vacancies: DataFrame, test_from: datetime, max_iterations: int = 100
+) -> DataFrame:
     """Every ad's ``remote_probability``, learnt from the texts published before ``test_from``.
 
-    The words most tied to the flag by a chi-squared test feed a logistic regression.
+    All words, hashed, feed a logistic regression with an elastic-net penalty.
     """
     ads = stage(
         vacancies.select(
@@ -35,7 +44,7 @@ def classify_remote(vacancies: DataFrame, test_from: datetime) -> DataFrame:
     )
     # Six decimals hide the order in which tasks added up their gradients.
     probability = F.round("remote_probability", 6)
-    return _with_probability(ads).select(
+    return _with_probability(ads, max_iterations).select(
         "vacancy_id",
         "split",
         "remote",
@@ -44,27 +53,18 @@ def classify_remote(vacancies: DataFrame, test_from: datetime) -> DataFrame:
     )
 
 
-def _with_probability(ads: DataFrame) -> DataFrame:
-    train = training_rows(ads)
-    remote, on_site = train.agg(F.count_if("remote"), F.count_if(~F.col("remote"))).first()
-    vocabulary = _telling_words(train, remote, on_site) if remote and on_site else []
-    if not vocabulary:
-        return ads.withColumn("remote_probability", F.lit((remote + 1) / (remote + on_site + 2)))
-    examples = with_features(train, vocabulary).withColumn("label", F.col("remote").cast("double"))
-    model = LogisticRegression(regParam=_RIDGE, maxIter=_ITERATIONS).fit(examples)
-    scored = model.transform(with_features(ads, vocabulary))
-    return scored.withColumn("remote_probability", vector_to_array(F.col("probability"))[1])
-
-
-def _telling_words(train: DataFrame, remote: int, on_site: int) -> list[str]:
-    in_remote, in_all = F.count_if("remote").cast("double"), F.count("*").cast("double")
-    imbalance = in_remote * on_site - (in_all - in_remote) * remote
-    # The chi-squared statistic, less a factor that is the same for all words.
-    strength = F.try_divide(imbalance**2, in_all * (remote + on_site - in_all))
-    scored = (
-        train.select("remote", F.explode("tokens").alias("word"))
-        .groupBy("word")
-        .agg(strength.alias("strength"))
-        .where(F.col("strength") > 0)
+def _with_probability(ads: DataFrame, max_iterations: int) -> DataFrame:
+    train = training_rows(ads).withColumn("label", F.col("remote").cast("double"))
+    remote, size = train.agg(F.count_if("remote"), F.count("*")).first()
+    if remote in (0, size):
+        return ads.withColumn("remote_probability", F.lit((remote + 1) / (size + 2)))
+    regression = LogisticRegression(
+        regParam=_PENALTY / size**0.5,
+        elasticNetParam=_LASSO_SHARE,
+        maxIter=max_iterations,
+        tol=1e-4,
     )
-    return [row.word for row in scored.orderBy(F.desc("strength"), "word").take(_TELLING_WORDS)]
+    model = regression.fit(with_features(laid_out(train, size, "vacancy_id")))
+    report_convergence("The remote classifier", model.summary.totalIterations, max_iterations)
+    scored = model.transform(with_features(ads))
+    return scored.withColumn("remote_probability", vector_to_array(F.col("probability"))[1])

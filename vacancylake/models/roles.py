@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.analytics.skills import skilled_ads
-from vacancylake.runtime import stage
+from vacancylake.models.training import laid_out, report_convergence
+from vacancylake.runtime import join_summary, stage
 
 _HASHED_SKILLS = 2_048
-_SETS_PER_TASK = 100_000
-_ITERATIONS = 10
 
+# The clusters have settled when no centre moves further than this.
+_SETTLED = 0.01
 
-def role_clusters(vacancies: DataFrame, clusters: int = 12) -> DataFrame:
+
+def role_clusters(vacancies: DataFrame, clusters: int = 12, max_iterations: int = 50) -> DataFrame:
     """Each ad with skills, its k-means cluster, and its squared distance from the cluster's mean.
 
     An ad is the unit vector over its skills. Ads with equal skills are clustered once, as one
@@ -23,12 +25,12 @@ def role_clusters(vacancies: DataFrame, clusters: int = 12) -> DataFrame:
     """
     ads = skilled_ads(vacancies).select(F.col("id").alias("vacancy_id"), "skills")
     sets = stage(ads.groupBy("skills").agg(F.count("*").alias("ads")), "skill-sets")
-    assigned = stage(_assign(sets, clusters), "skill-clusters")
+    assigned = stage(_assign(sets, clusters, max_iterations), "skill-clusters")
 
     centre = F.col("centre")
     overlap = F.aggregate("skills", F.lit(0.0), lambda total, skill: total + centre[skill])
     distance = 1 - 2 * overlap / F.sqrt(F.size("skills")) + F.col("squared_norm")
-    described = assigned.join(_profiles(assigned), "cluster_id").select(
+    described = join_summary(assigned, _profiles(assigned), "cluster_id").select(
         "skills",
         F.size("skills").alias("skill_count"),
         "cluster_id",
@@ -38,19 +40,19 @@ def role_clusters(vacancies: DataFrame, clusters: int = 12) -> DataFrame:
     return ads.join(described, "skills").drop("skills")
 
 
-def _assign(sets: DataFrame, clusters: int) -> DataFrame:
+def _assign(sets: DataFrame, clusters: int, max_iterations: int) -> DataFrame:
     """Add ``cluster_id`` to each distinct skill set."""
     hashing = HashingTF(inputCol="skills", outputCol="present", numFeatures=_HASHED_SKILLS)
     scaling = Normalizer(inputCol="present", outputCol="features")
     size = scaling.transform(hashing.transform(sets)).select("features").distinct().count()
     if size < 2:
         return sets.withColumn("cluster_id", F.lit(0))
-    # Seeding samples each partition, so their layout must depend on nothing but the data.
-    laid_out = sets.repartition(size // _SETS_PER_TASK + 2, "skills").sortWithinPartitions("skills")
-    points = scaling.transform(hashing.transform(laid_out))
+    points = scaling.transform(hashing.transform(laid_out(sets, size, "skills")))
     # Spark's k-means fails if it is asked for more clusters than there are distinct points.
-    kmeans = KMeans(k=min(clusters, size), weightCol="ads", maxIter=_ITERATIONS, seed=0)
-    assigned = kmeans.fit(points).transform(points)
+    kmeans = KMeans(k=min(clusters, size), weightCol="ads", maxIter=max_iterations, seed=0)
+    model = kmeans.setTol(_SETTLED).fit(points)
+    report_convergence("The clustering of roles", model.summary.numIter, max_iterations)
+    assigned = model.transform(points)
     return assigned.select("skills", "ads", F.col("prediction").alias("cluster_id"))
 
 

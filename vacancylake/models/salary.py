@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.ads import monthly_pay, skills, summary
 from vacancylake.functions.text import clean_text, words
-from vacancylake.models.training import split_by_time, training_rows, with_features
+from vacancylake.models.training import (
+    laid_out,
+    report_convergence,
+    split_by_time,
+    training_rows,
+    with_features,
+)
 from vacancylake.runtime import join_summary, stage
 
 # Monthly pay outside this range is taken to be a typing mistake.
 PLAUSIBLE_PAY = (200, 20_000)
 
-_FEATURES = 512
-
 # Each weight is pulled towards zero about as hard as this many ads pull it away.
 _RIDGE_ADS = 1.0
 
@@ -26,11 +30,11 @@ _RIDGE_ADS = 1.0
 _EMPLOYER_PRIOR_ADS = 4
 
 
-def estimate_pay(vacancies: DataFrame, test_from: datetime) -> DataFrame:
+def estimate_pay(vacancies: DataFrame, test_from: datetime, max_iterations: int = 200) -> DataFrame:
     """Every ad's ``predicted_pay``, learnt from the ads published before ``test_from``.
 
-    A ridge regression of log pay on title words, skills, experience and place is fitted in one
-    pass. Employers are too many to be features, so each adds its mean residual instead.
+    Log pay is fitted by a ridge regression on all title words, skills, experience and places,
+    hashed. Each employer then adds its mean residual.
     """
     pay = monthly_pay()
     ads = stage(
@@ -44,7 +48,7 @@ def estimate_pay(vacancies: DataFrame, test_from: datetime) -> DataFrame:
         ),
         "pay-features",
     )
-    scored = _with_market_rate(ads)
+    scored = _with_market_rate(ads, max_iterations)
     residual = F.col("log_pay") - F.col("market_rate")
     premiums = (
         training_rows(scored)
@@ -73,11 +77,9 @@ def _tokens() -> Column:
     )
 
 
-def _with_market_rate(ads: DataFrame) -> DataFrame:
+def _with_market_rate(ads: DataFrame, max_iterations: int) -> DataFrame:
     """Add ``market_rate``, the log pay expected of any employer for such an ad."""
     train = training_rows(ads)
-    counts = train.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    vocabulary = [row.token for row in counts.orderBy(F.desc("count"), "token").take(_FEATURES)]
     size, lowest, highest = train.agg(F.count("*"), F.min("log_pay"), F.max("log_pay")).first()
     if lowest == highest:
         middle = sum(map(math.log, PLAUSIBLE_PAY)) / 2
@@ -87,7 +89,10 @@ def _with_market_rate(ads: DataFrame) -> DataFrame:
         predictionCol="market_rate",
         regParam=_RIDGE_ADS / size,
         standardization=False,
-        solver="normal",
+        solver="l-bfgs",
+        maxIter=max_iterations,
+        tol=1e-4,
     )
-    model = regression.fit(with_features(train, vocabulary))
-    return model.transform(with_features(ads, vocabulary))
+    model = regression.fit(with_features(laid_out(train, size, "vacancy_id")))
+    report_convergence("The pay model", model.summary.totalIterations, max_iterations)
+    return model.transform(with_features(ads))

@@ -1,16 +1,24 @@
-"""What the supervised models share: the split by time, and words as features."""
+"""What the learnt models share: the split by time, words as features, and repeatable training."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import warnings
 from datetime import datetime
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.time import instant
 
+HASHED_FEATURES = 1 << 16
+
+_ROWS_PER_TASK = 100_000
+
+
+class ConvergenceWarning(UserWarning):
+    """A solver used all the iterations that it was given."""
+
 
 def split_by_time(is_labelled: Column, test_from: datetime) -> Column:
     """'train' or 'test' for a labelled ad, by when it was published, and else 'unlabelled'."""
@@ -27,9 +35,19 @@ def training_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "train")
 
 
-def with_features(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Add ``features``: which items of ``vocabulary`` the list ``tokens`` holds."""
-    encoder = CountVectorizerModel.from_vocabulary(
-        list(vocabulary), inputCol="tokens", outputCol="features", binary=True
-    )
-    return encoder.transform(rows)
+def with_features(rows: DataFrame, features: int = HASHED_FEATURES) -> DataFrame:
+    """Add ``features``, in which every item of the list ``tokens`` sets a place by its hash."""
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)
+    return hashing.transform(rows)
+
+
+def laid_out(rows: DataFrame, size: int, key: str) -> DataFrame:
+    """``size`` rows in partitions that depend only on the data, as sums and seeds then do."""
+    return rows.repartition(size // _ROWS_PER_TASK + 2, key).sortWithinPartitions(key)
+
+
+def report_convergence(model: str, iterations: int, max_iterations: int) -> None:
+    """Warn if a solver was stopped by its limit rather than by its tolerance."""
+    if iterations >= max_iterations:
+        message = f"{model} had not converged after {max_iterations} iterations."
+        warnings.warn(message, ConvergenceWarning, stacklevel=3)

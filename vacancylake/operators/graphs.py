@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.runtime import join_summary, stage
+from vacancylake.sources.files import Passes
 
 # A task simplifies at most about this many links at a time, which bounds its memory.
 LINKS_PER_CHUNK = 2_000_000
@@ -25,13 +25,13 @@ def connected_components(links: DataFrame, chunk: int = LINKS_PER_CHUNK) -> Data
     task's. The number of links never grows, and they are partitioned by child, so the root of a
     huge group is no hot key.
     """
-    links = _simplify(links.select("node", "parent"), chunk)
+    links, passes = _simplify(links.select("node", "parent"), chunk), Passes("components")
     while True:
-        links = stage(_simplify(links.repartition("node"), chunk), "components")
+        links = passes.finish(_simplify(links.repartition("node"), chunk))
         if _is_flat(links):
             return links.withColumnRenamed("parent", "component")
         lowest = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        links = join_summary(links, lowest, "parent", "left").select(
+        links = links.join(passes.stage(lowest), "parent", "left").select(
             "node", F.coalesce("grandparent", "parent").alias("parent")
         )
 
@@ -82,7 +82,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
 
     Every node has one row, a root has a null parent, and there must be no cycle.
     """
-    is_root = F.isnull("parent")
+    is_root, passes = F.isnull("parent"), Passes("chains")
     paths = links.withColumns(
         {"root": F.coalesce("parent", "node"), "depth": (~is_root).cast("int"), "arrived": is_root}
     )
@@ -102,6 +102,6 @@ def chain_roots(links: DataFrame) -> DataFrame:
                     "ahead.arrived",
                 )
             )
-        paths = stage(paths.where("arrived").unionByName(moving), "chains")
+        paths = passes.finish(paths.where("arrived").unionByName(moving))
         if paths.where(~F.col("arrived")).isEmpty():
             return paths.drop("arrived")

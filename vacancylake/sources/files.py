@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from vacancylake.runtime import scratch_path
 
@@ -35,6 +35,16 @@ class Folder:
         matches = self._system.globStatus(self._hadoop_path(self._root, pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern such as 'year=*/month=*', in order."""
+        found = self._system.globStatus(self._hadoop_path(self._root, pattern)) or ()
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._system.getContentSummary(self._root).getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds ``name``."""
         return self._system.exists(self._hadoop_path(self._root, name))
@@ -56,12 +66,46 @@ class Folder:
         if self.has(name) or not self._system.rename(pending, self._hadoop_path(self._root, name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    @classmethod
+    @staticmethod
     @contextmanager
-    def temporary(cls, spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    def temporary(spark: SparkSession, purpose: str) -> Iterator[Folder]:
         """A new folder in shared scratch space, removed again when the block ends."""
-        folder = cls(spark, scratch_path(spark, purpose))
+        folder = OwnFolder(spark, scratch_path(spark, purpose))
         try:
             yield folder
         finally:
-            folder._system.delete(folder._root, True)
+            folder.remove()
+
+
+class OwnFolder(Folder):
+    """A folder that did not exist before this run. It is the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self._system.exists(self._root):
+            raise FileExistsError(self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._root, True)
+
+
+class Passes:
+    """Scratch space for a loop, which keeps only what the next pass reads."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._folders: list[OwnFolder] = []
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back. They are readable until the pass is finished."""
+        spark = rows.sparkSession
+        self._folders.append(OwnFolder(spark, scratch_path(spark, self._purpose)))
+        rows.write.parquet(self._folders[-1].path)
+        return spark.read.schema(rows.schema).parquet(self._folders[-1].path)
+
+    def finish(self, rows: DataFrame) -> DataFrame:
+        """Stage the result of a pass, and remove everything that was staged before it."""
+        result = self.stage(rows)
+        while len(self._folders) > 1:
+            self._folders.pop(0).remove()
+        return result
