@@ -1,7 +1,12 @@
 """Column functions on text, markup, loosely typed fields and time."""
 
+import html
+import random
+import re
+import time
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import HOUR, evaluate, frame
@@ -69,7 +74,7 @@ def test_html_becomes_text(spark):
         "pay < 5 and > 2, a <b": "pay < 5 and > 2, a <b",
         "&amp;lt; &lt;b&gt; &#257;&#x12B;&scaron;": "&lt; <b> āīš",
         "&nbsp; in\xa0 side \n&nbsp;": "in\xa0 side",
-        endless_number: endless_number,
+        endless_number: "\ufffd",
         "": "",
         None: None,
     }
@@ -164,3 +169,28 @@ def test_skills_and_relevance(spark):
         ([], "no_skill"),
         ([], "relevant"),
     ]
+
+
+def test_a_huge_character_number_spoils_no_other_reference(spark):
+    cases = {f"&#{'9' * 5000};&amp;": "\ufffd&", f"&#{'0' * 5000}65;&amp;lt;&#0;": "A&lt;\ufffd"}
+    check(spark, strip_html, cases)
+
+
+def test_unclosed_markup_is_read_as_by_a_plain_search(spark):
+    plain = re.compile(
+        r"<(?:!--.*?-->|(script|style)(?=[\s/>])[^>]*>.*?</\1\s*>|[/!?]?[a-z][^>]*>)", re.I | re.S
+    )
+    # Made-up, badly nested markup.
+    pieces = ["<!--", "-->", "<script>", "<SCRIPT ", "</script >", "<style>", "</style>", "<a"]
+    pieces += [">", "<", "-", "x", "\n", "&lt;", "😀"]
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(14))) for _ in range(4000)]
+    check(spark, strip_html, {text: html.unescape(plain.sub("", text)).strip() for text in texts})
+
+
+@pytest.mark.parametrize("opener", ["a<b", "<!--", "<!-- >", "<script>", "<style>x", "<script "])
+def test_a_megabyte_of_unclosed_markup_takes_no_quadratic_time(spark, opener):
+    count, started = 2**20 // len(opener), time.monotonic()
+    kept = {"<script>": "", "<style>x": "x"}.get(opener, opener)
+    assert evaluate(spark, strip_html, [opener * count]) == [(kept * count).strip()]
+    assert time.monotonic() - started < 20

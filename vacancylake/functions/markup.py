@@ -1,6 +1,7 @@
 """Turning the HTML of an ad into plain text."""
 
 import html
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -9,34 +10,56 @@ from pyspark.sql import functions as F
 from vacancylake.functions.text import trim
 
 _COMMENT = r"!--.*?-->"
-_HIDDEN_ELEMENT = r"(script|style)(?=[\s/>])[^>]*>.*?</\1\s*>"
-_TAG = r"[/!?]?[a-z][^>]*>"
+_HIDDEN_ELEMENT = r"(script|style)(?=[\s/>])[^>]*+>.*?</\1\s*+>"
+_TAG = r"[/!?]?[a-z][^>]*+>"
 _MARKUP = rf"(?is)<(?:{_COMMENT}|{_HIDDEN_ELEMENT}|{_TAG})"
 
+# The blocks that run to a closer, as the two halves of their opener and that closer.
+_BLOCKS = (("<", "!--", "-->"), ("<s", "cript", r"</script\s*+>"), ("<s", "tyle", r"</style\s*+>"))
+
+# Code points that Unicode reserves for a program's internal use.
+_WEDGE = "\ufdd0\ufdef\ufdd1\ufdee"
+
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 def strip_html(markup: Column, separator: str = "") -> Column:
-    """The text of an HTML fragment, trimmed, with character entities decoded once.
+    """The text of an HTML fragment, trimmed, with character entities decoded once."""
+    return trim(decode_entities(remove_markup(markup, separator)))
+
 
-    Comments, scripts, styles and tags are each replaced by ``separator``. A '<' that opens none
-    of them, as in 'pay < 5', is text.
+def remove_markup(markup: Column, separator: str = "") -> Column:
+    """Replace comments, scripts, styles and tags by ``separator``, in time linear in the length.
+
+    A '<' that opens none of them, as in 'pay < 5', is text. Each opener without a closer would make
+    the pattern search to the end. So the text after the last '>' is left out of the search, and a
+    wedge is driven into the openers that follow the last closer of their kind.
     """
     replacement = separator.replace("\\", r"\\").replace("$", r"\$")
-    return trim(decode_entities(F.regexp_replace(markup, _MARKUP, replacement)))
+    tail = F.substring_index(markup, ">", -1)
+    head = wedged = F.left(markup, F.length(markup) - F.length(tail))
+    for start, rest, closer in _BLOCKS:
+        unclosed = rf"(?is)\G((?:\A.*{closer})?+.*?{start})(?={rest})"
+        wedged = F.regexp_replace(wedged, unclosed, f"$1{_WEDGE}")
+    has_block = markup.rlike("(?i)" + "|".join(start + rest for start, rest, _ in _BLOCKS))
+    without_blocks = F.replace(F.regexp_replace(wedged, _MARKUP, replacement), F.lit(_WEDGE))
+    without_tags = F.regexp_replace(head, _MARKUP, replacement)
+    return F.concat(F.when(has_block, without_blocks).otherwise(without_tags), tail)
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode the named and numeric character entities of HTML5, which Spark has no function for."""
+    """Decode the named and numeric character entities of HTML5, which Spark has no function for.
+
+    Only the texts with an '&' are sent to Python.
+    """
 
     # Defined here so that it travels with the task and executors need not install this package.
     @F.arrow_udf("string")
     def unescape(texts: pa.Array) -> pa.Array:
         def decoded(value: str | None) -> str | None:
-            try:
-                return value and html.unescape(value)
-            except ValueError:
-                # A numeric entity of thousands of digits is more than Python converts.
-                return value
+            # Eight digits are beyond Unicode already, and thousands are more than Python converts.
+            return value and html.unescape(_LONG_NUMBER.sub(r"&#\1", value))
 
         return pa.array(map(decoded, texts.to_pylist()), texts.type)
 
-    return unescape(text)
+    return F.coalesce(unescape(F.when(text.contains("&"), text)), text)

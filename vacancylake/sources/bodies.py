@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,12 @@ from vacancylake.runtime import barrier
 NESTED = "nested"
 FLAT = "flat"
 
-# Spark stops reading after the first JSON value. So a body is parsed as the only item of a list,
-# and finding the marker behind that list proves that nothing else followed it.
-_OPENING = '{"items":['
-_CLOSING = '],"end_of_response_body":true}'
+# Spark stops reading after the first JSON value. So a body is parsed as the only item of a list in
+# an object with two keys that no body can guess. Finding exactly those keys proves that the body
+# neither closed the list nor was followed by anything.
+_FIRST_KEY, _LAST_KEY = sorted(secrets.token_hex(8) for _ in range(2))
+_OPENING = f'{{"parts":{{"{_FIRST_KEY}":['
+_CLOSING = f'],"{_LAST_KEY}":[]}}}}'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -39,13 +43,14 @@ def with_document(
     if feed is not None:
         is_wanted &= F.col("feed") == feed
     text = F.when(is_wanted, F.concat(F.lit(_OPENING), "body", F.lit(_CLOSING)))
-    envelope = f"struct<items: array<{kind}>, end_of_response_body: boolean, misfit: string>"
+    envelope = f"struct<parts: map<string, array<{kind}>>, misfit: string>"
 
     parsed = F.col(name)
     second_try = F.try_variant_get(F.try_parse_json(text), "$", envelope)
-    is_one_value = parsed["end_of_response_body"] & (F.size(parsed["items"]) == 1)
+    keys, items = F.map_keys(parsed["parts"]), parsed["parts"][_FIRST_KEY]
+    is_one_value = (keys == F.lit([_FIRST_KEY, _LAST_KEY])) & (F.size(items) == 1)
     return (
         payloads.withColumn(name, F.from_json(text, envelope, _STRICT_JSON))
         .withColumn(name, F.when(parsed["misfit"].isNull(), parsed).otherwise(second_try))
-        .withColumn(name, barrier(F.when(is_one_value, F.get(parsed["items"], 0))))
+        .withColumn(name, barrier(F.when(is_one_value, F.get(items, 0))))
     )
