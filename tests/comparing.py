@@ -23,12 +23,15 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
-def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_statement(
+    result: DataFrame, name: str, data_dir: str, may_be_empty: bool = False
+) -> None:
     """Check ``result`` on every column that the statement ``name`` has.
 
     A null id in the statement stands for a new one: any id above those that were there before.
     """
     expected = run_sql(statement(name), data_dir)
+    assert expected or may_be_empty, f"{name} has no rows to compare"
     actual = [row.asDict() for row in result.collect()]
     if any(row.get("id", 0) is None for row in expected):
         for dimension in {row.get("dimension") for row in expected}:

@@ -23,6 +23,7 @@ from tests.builders import (
     store_of,
     taxonomy_of,
     vacancy,
+    write_tables,
 )
 from vacancylake.jobs import claims, loading, upkeep
 from vacancylake.jobs.arrivals import bootstrap_store
@@ -30,6 +31,8 @@ from vacancylake.jobs.boards import UNREADABLE_PAGES, register_sources
 from vacancylake.jobs.cycle import run_cycle
 from vacancylake.jobs.integrity import check_integrity
 from vacancylake.operators import freshness
+from vacancylake.plans.collection.queries import SERVED_BOARD, single_board_worker
+from vacancylake.policy import NEVER
 from vacancylake.schemas import CORE_TABLES, EMPLOYERS, QUARANTINE, QUEUE, SOURCES, VACANCIES
 from vacancylake.sources.tables import Landing
 
@@ -148,13 +151,72 @@ def test_a_stopped_cycle_restarts_to_the_same_store(spark, cycled, tmp_path, mon
         run_cycle(store, replace(landing, details=str(tmp_path / "gone")), taxonomy_of(spark), NOW)
     assert store.current().number == 1
 
-    # The restart also takes the ways meant for many claims and for a huge taxonomy.
-    monkeypatch.setattr(loading, "BROADCAST_CLAIMS", 0)
+    # The restart also fetches bodies in several passes, and tags as for a huge taxonomy.
+    monkeypatch.setattr(loading, "CLAIMS_PER_PASS", 2)
     run_cycle(store, landing, taxonomy_of(spark, inline_limit=0), NOW)
     for table in CORE_TABLES:
         assert contents(store.read(table)) == contents(cycled[0].read(table))
 
 
+def test_an_ad_without_a_payload_is_quarantined_once(spark, tmp_path):
+    store = store_of(spark, tmp_path, vacancies=[vacancy(1, last_checked=STALE)])
+    for now in (NOW, NOW + 2 * HOUR):
+        landing = Landing.under(str(tmp_path))
+        outcomes = loading.refresh_stale(store, landing, taxonomy_of(spark), now)
+        assert contents(outcomes.select("outcome")) == [("no_payload",)]
+    assert contents(store.read(QUARANTINE).select("web_id", "reason")) == [("1", "no_payload")]
+
+
+@pytest.mark.parametrize("website", [FLAT_BOARD, "unknown.example"])
+def test_work_for_one_board_leaves_the_others_alone(spark, tmp_path, website):
+    ads = [vacancy(n, web_source=1 + n % 2, last_checked=STALE) for n in range(4)]
+    queue = [queued(n, f"new{n}", web_source=1 + n % 2) for n in range(4)]
+    store = store_of(spark, tmp_path, vacancies=ads, unscanned_vacancies=queue)
+    before, landing, taxonomy = store.current(), Landing.under(str(tmp_path)), taxonomy_of(spark)
+    worked_on = [
+        claims.claim_pending(store, NOW, 1, website=website),
+        claims.claim_stale(store, NOW, 1, website=website),
+        loading.ingest_pending(store, landing, taxonomy, NOW, website=website),
+        loading.refresh_stale(store, landing, taxonomy, NOW, website=website),
+    ]
+    ids = [list(by(rows, "id")) for rows in worked_on]
+    assert ids == ([[1], [1], [3], [3]] if website == FLAT_BOARD else [[]] * 4)
+    for table in (VACANCIES, QUEUE):
+        others = "web_source = 1" if website == FLAT_BOARD else "true"
+        now, then = (contents(each.read(table).where(others)) for each in (store, before))
+        assert now == then
+
+
+def test_a_worker_respects_another_workers_claims(spark, tmp_path):
+    tables = write_tables(
+        tmp_path,
+        sources=[source(1, SERVED_BOARD), source(2, FLAT_BOARD)],
+        vacancies=[vacancy(n, web_source=1 + (n == 0), last_checked=STALE) for n in range(23)],
+        unscanned_vacancies=[queued(n, f"q{n}", web_source=1 + (n == 0)) for n in range(23)],
+        listing_payloads=[page(1, ["new"], website=SERVED_BOARD), page(2, ["other"], feed="flat")],
+        detail_payloads=[
+            fetch(seq, web_id, website=SERVED_BOARD)
+            for seq, web_id in enumerate(["20", "21", "q20", "q21", "new"])
+        ],
+    )
+    rows = by(single_board_worker(spark, tables), "vacancy_web_id")
+    assert {web_id: (row.outcome, row.last_checked) for web_id, row in rows.items()} == {
+        "0": ("untouched", STALE),
+        "q0": ("untouched", NEVER),
+        **{str(n): ("reserved", STALE + 2 * HOUR) for n in range(1, 21)},
+        **{f"q{n}": ("reserved", NOW) for n in range(1, 21)},
+        "21": ("refreshed", NOW),
+        "22": ("deferred", STALE + 2 * HOUR),
+        "q21": ("inserted", NOW),
+        "new": ("inserted", NOW),
+    }
+    assert [rows[web_id].title for web_id in ("20", "21", "q20")] == [
+        "Stored title",
+        "Python developer",
+        None,
+    ]
+
+
 def test_registering_again_adds_nothing(spark, tmp_path):
     details = [fetch(1, website=NESTED_BOARD.upper(), http_status=None), fetch(2)]
     store = store_of(spark, tmp_path, detail_payloads=details)

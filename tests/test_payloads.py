@@ -185,6 +185,16 @@ def test_schema_drift_shows_retyped_and_deep_fields(spark):
     ]
 
 
+def test_a_body_cannot_close_the_list_that_it_is_parsed_in(spark):
+    escapes = ['],"x":[1', '],"x":[', "]}", "]}}", ']},"x":{"y":[', ']},"parts":{"y":[', ",null"]
+    ads = decode_details(payloads(spark, [nested_body() + tail for tail in ["", *escapes]]))
+    assert [row.reason for row in ads.orderBy("seq").collect()] == [None] + ["bad_json"] * 7
+
+    bodies = enumerate('[{"id":1}]' + tail for tail in ["", *escapes])
+    pages = frame(spark, LISTING_PAYLOADS, [page(n, feed="flat", body=body) for n, body in bodies])
+    assert contents(sightings(distinct_pages(pages)).select("seq", "web_id")) == [(0, "1")]
+
+
 def test_split_folders_hold_every_payload_once(spark, tmp_path):
     rows = [fetch(1), fetch(1), fetch(2, body="{cut"), fetch(3, http_status=503)]
     archive.split_rejects(frame(spark, DETAIL_PAYLOADS, rows), str(tmp_path))
@@ -205,9 +215,13 @@ def test_compacting_twice_replaces_the_archive(spark, tmp_path):
         archive.compact_archive(frame(spark, DETAIL_PAYLOADS, rows * 2), str(tmp_path))
     kept = archive.read_compacted(spark, str(tmp_path)).select("seq", "website", "body", "fetches")
     assert contents(kept) == [(0, "", "a", 2), (2, "", None, 2), (4, "", "", 1), (5, "", "a", 1)]
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 4
 
+    archive.compact_archive(frame(spark, DETAIL_PAYLOADS, rows[:1]), str(tmp_path))
+    assert archive.read_compacted(spark, str(tmp_path)).count() == 1
 
-def test_unread_images_are_recognised_once_in_their_ads_languages(spark, tmp_path):
+
+def test_images_are_listed_with_their_ads_languages(spark):
     def pictured(seq, file_id, *codes):
         details, spoken = {"fileDetails": {"fileId": file_id}}, [{"iso": code} for code in codes]
         return fetch(seq, str(seq), body=nested_body(str(seq), details=details, languages=spoken))
@@ -227,13 +241,3 @@ def test_unread_images_are_recognised_once_in_their_ads_languages(spark, tmp_pat
         ("3", "lav", False),
         ("4", "eng+lav", True),
     ]
-
-    # The files are made up, and the recognizer only reports what it was given.
-    for name in ("shared.png", "single", "read.png", "unasked.png"):
-        (tmp_path / name).write_text(name)
-    texts = images.recognize_images(
-        worklist,
-        images.read_images(spark, str(tmp_path)),
-        lambda content, languages: f"{content.decode()} {languages}",
-    )
-    assert contents(texts) == [("shared", "shared.png eng+lav"), ("single", "single lav")]

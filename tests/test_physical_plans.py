@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from tests.builders import contents
 from vacancylake.analytics.vocabulary import tag_keywords
 from vacancylake.operators.freshness import claim
 from vacancylake.plans import inputs
+from vacancylake.plans.payloads.queries import extract_descriptions, summarize_payloads
 from vacancylake.plans.search.queries import search_vacancies
 from vacancylake.schemas import DETAIL_PAYLOADS, LISTING_PAYLOADS
 from vacancylake.sources.bodies import FLAT, NESTED
@@ -56,3 +58,24 @@ def test_tagging_cleans_each_text_once_without_a_shuffle(spark, sample_dir, plan
 @pytest.mark.parametrize("size", [20, 50_000])
 def test_a_claim_is_limited_before_the_shuffle(spark, sample_dir, plan, size):
     assert f"{size}, Partial" in plan(claim(inputs.vacancies(spark, sample_dir), size))
+
+
+def test_a_large_claim_changes_no_setting(spark, sample_dir):
+    session, setting = spark.newSession(), "spark.sql.optimizer.windowGroupLimitThreshold"
+    session.conf.set(setting, "2")
+    in_shares, at_once = (claim(inputs.vacancies(each, sample_dir), 3) for each in (session, spark))
+    assert contents(in_shares) == contents(at_once)
+    assert session.conf.get(setting) == "2"
+
+
+def test_only_ads_with_an_image_are_joined_and_bodies_are_decoded_once(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for query in (extract_descriptions, summarize_payloads):
+        rows = query(session, sample_dir)
+        rows.collect()
+        final = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        keys = set(re.findall(r"hashpartitioning\(([^)]*)\)", re.sub(r"#\d+L?|, \d+", "", final)))
+        assert keys == {"seq", "seq, web_id", "file_id"}
+        assert re.search(r"Filter isnotnull\(file_id", final)
+        assert final.count("from_json") == 1

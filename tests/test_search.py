@@ -3,12 +3,26 @@
 import json
 
 import pytest
-
-from tests.builders import DAY, NESTED_BOARD, NOW, SECOND, by, contents, frame, store_of, vacancy
+from pyspark.sql import functions as F
+
+from tests.builders import (
+    DAY,
+    HOUR,
+    NESTED_BOARD,
+    NOW,
+    SECOND,
+    by,
+    contents,
+    frame,
+    source,
+    store_of,
+    vacancy,
+)
 from vacancylake.analytics.seekers import run_saved_searches
+from vacancylake.clients import open_to_sql
 from vacancylake.jobs.exports import export_summaries, summary_json
 from vacancylake.operators.dimensions import CITY
-from vacancylake.operators.search import Search, ids_named, open_to_sql, search_vacancies
+from vacancylake.operators.search import Search, ids_named, search_vacancies
 from vacancylake.schemas import SAVED_SEARCHES, SOURCES, SUMMARY_FIELDS, VACANCIES
 
 ADS = [
@@ -59,7 +73,7 @@ def test_an_unknown_name_does_not_lift_the_filter(read):
 
 
 def test_sql_clients_get_the_same_rows(spark, read):
-    open_to_sql(read)
+    open_to_sql(lambda table: read(table).repartition(1).sortWithinPartitions(F.desc("id")))
     from_sql = spark.sql(
         """
         SELECT * FROM search_vacancies(
@@ -71,7 +85,36 @@ def test_sql_clients_get_the_same_rows(spark, read):
     search = Search(NESTED_BOARD, False, [], 1000, 2000, False, True, 30 * DAY, [], [1])
     from_python = search_vacancies(read(VACANCIES), read(SOURCES), search, NOW)
     assert from_sql.columns == from_python.columns
-    assert contents(from_sql) == contents(from_python) != []
+    assert from_sql.collect() == from_python.collect()
+    assert from_sql.count() > 1
+
+
+def test_sql_clients_get_ordered_lists_and_board_lookups(spark, tmp_path):
+    sources = [
+        source(1, "due", status_updated=NOW - 3 * DAY),
+        source(2, "resting", status_updated=NOW - 3 * DAY + SECOND / 10**6),
+        source(3, "crashed", scanning=True, status_updated=NOW - 2 * HOUR),
+        source(4, "stateless", scanning=None),
+        source(5, "never", rescan_seconds=2**62),
+    ]
+    store = store_of(spark, tmp_path, sources=sources, cities=[(9, ""), (2, "Rīga"), (5, "Ogre")])
+    open_to_sql(store.current().read)
+    cities = spark.sql("SELECT db_id, city_name FROM city_list").collect()
+    assert list(map(tuple, cities)) == [(2, "Rīga"), (5, "Ogre"), (9, "")]
+    answers = spark.sql(
+        """
+        SELECT site, board_id(site), scan_is_due(site, TIMESTAMP_NTZ '2024-02-01')
+        FROM (SELECT website AS site FROM sources UNION ALL SELECT 'DUE')
+        """
+    )
+    assert contents(answers) == [
+        ("DUE", None, False),
+        ("crashed", 3, True),
+        ("due", 1, True),
+        ("never", 5, False),
+        ("resting", 2, False),
+        ("stateless", 4, False),
+    ]
 
 
 def test_a_null_saved_argument_passes_only_unstated_values(spark, read):

@@ -1,16 +1,40 @@
 """Publishing versions and editions, and where scratch data goes."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from tests.builders import by, contents, frame, queued, store_of, vacancy
+from tests.builders import (
+    DAY,
+    NOW,
+    by,
+    contents,
+    fetch,
+    frame,
+    page,
+    queued,
+    store_of,
+    taxonomy_of,
+    vacancy,
+)
+from vacancylake.jobs.arrivals import absorb, arrivals
 from vacancylake.jobs.integrity import IntegrityError, check_integrity, violations
 from vacancylake.jobs.upkeep import compact_tables
 from vacancylake.runtime import scratch_path
-from vacancylake.schemas import CITIES, EMPLOYERS, QUEUE, VACANCIES
-from vacancylake.sources.editions import current_edition, new_edition
-from vacancylake.sources.store import FEW_FILES, Store
+from vacancylake.schemas import (
+    ATTACHMENT_TEXT,
+    CITIES,
+    DETAIL_PAYLOADS,
+    EMPLOYERS,
+    LISTING_PAYLOADS,
+    QUEUE,
+    VACANCIES,
+)
+from vacancylake.sources.editions import current_edition, publish_edition
+from vacancylake.sources.files import OwnFolder, Passes
+from vacancylake.sources.store import Store
 
 
 def test_tables_are_published_together_or_not_at_all(spark, tmp_path):
@@ -47,35 +71,55 @@ def test_the_newest_of_many_versions_is_current(spark, tmp_path):
         assert store.current().number == number
 
 
-def test_a_change_rewrites_only_the_files_that_it_hits(spark, tmp_path):
-    store = Store(spark, str(tmp_path / "a store+50%"))
-    files = FEW_FILES + 2
+def test_a_change_rewrites_only_the_partitions_that_it_hits(spark, tmp_path):
+    store, far = Store(spark, str(tmp_path / "a store+50%")), 2**24
+    ads = [vacancy(n, web_source=1 + n % 2) for n in (1, 2, 3, far, far + 1, far + 3)]
     with store.change() as draft:
-        draft.append(CITIES, spark.range(0, 100, 1, files).selectExpr("id", "id AS city_name"))
-    old_files = set(store.read(CITIES).inputFiles())
-    with store.change() as draft:
-        draft.delete(CITIES, frame(spark, "id bigint", [(99,), (99,), (500,), (None,)]))
+        draft.append(VACANCIES, frame(spark, VACANCIES, ads))
 
-    assert sorted(by(store.read(CITIES), "id")) == list(range(99))
-    assert len(old_files & set(store.read(CITIES).inputFiles())) == files - 1
-    assert store.current().last_id(CITIES) == 99
+    def folders_kept_by(schema, keys):
+        old_files = set(store.read(VACANCIES).inputFiles())
+        with store.change() as draft:
+            draft.delete(VACANCIES, frame(spark, schema, keys))
+        kept = old_files & set(store.read(VACANCIES).inputFiles())
+        return {tuple(folder[-1] for folder in file.split("/")[-3:-1]) for file in kept}
+
+    by_board = folders_kept_by("id bigint, web_source bigint", [(3, 2)])
+    assert by_board == {("1", "0"), ("1", "1"), ("2", "1")}
+    assert folders_kept_by("id bigint", [(far + 3,), (far + 3,)]) == {("1", "0"), ("2", "0")}
+    assert sorted(by(store.read(VACANCIES), "id")) == [1, 2, far, far + 1]
+    assert store.current().last_id(VACANCIES) == far + 3
 
 
-def test_only_folders_that_no_kept_version_needs_are_unused(spark, tmp_path):
+def test_unknown_and_null_keys_delete_nothing(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    cities = spark.range(0, 100, 1, FEW_FILES + 2).selectExpr("id", "id AS city_name")
+    with store.change() as draft:
+        draft.append(CITIES, spark.range(0, 100, 1, 10).selectExpr("id", "id AS city_name"))
+        draft.delete(CITIES, frame(spark, "id bigint", [(99,), (99,), (500,), (None,)]))
+    assert sorted(by(store.read(CITIES), "id")) == list(range(99))
+    assert store.current().last_id(CITIES) == 99
 
-    def versions_of_unused(kept_versions):
-        return [int(path.rpartition("/")[2][:8]) for path in store.unused_folders(kept_versions)]
 
-    for _ in range(2):
-        with store.change() as draft:
-            draft.replace(CITIES, cities)
+def test_a_small_batch_reads_no_page_of_the_ads_that_it_cannot_concern(spark, tmp_path):
+    old = [vacancy(run * 2**24, vacancy_web_id=f"{run}00") for run in range(1, 9)]
+    store = store_of(spark, tmp_path, vacancies=[*old, vacancy(9 * 2**24, vacancy_web_id="900")])
+    compact_tables(store, VACANCIES)
     with store.change() as draft:
-        draft.delete(CITIES, spark.range(1))
-        assert versions_of_unused(1) == [1]
-    assert versions_of_unused(1) == [1]
-    assert versions_of_unused(3) == []
+        draft.last_id(VACANCIES)
+    # Deliberate damage: only the footers of the older buckets stay readable.
+    for file in (tmp_path / "store" / "vacancies").glob("*/*/bucket=[1-8]/*.parquet"):
+        content = file.read_bytes()
+        pages = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(content[:4] + bytes(pages - 4) + content[pages:])
+        file.with_name(f".{file.name}.crc").write_bytes(b"")
+
+    fetches = [fetch(number, str(number), fetched_at=NOW + DAY) for number in (900, 901)]
+    listings = frame(spark, LISTING_PAYLOADS, [page(1, [901])])
+    batch = arrivals(listings, frame(spark, DETAIL_PAYLOADS, fetches))
+    with store.change() as draft:
+        absorb(draft, batch, frame(spark, ATTACHMENT_TEXT, []), taxonomy_of(spark))
+    recent = store.read(VACANCIES).where("vacancy_web_id >= '900'")["vacancy_web_id", "title"]
+    assert contents(recent) == [("900", "Python developer"), ("901", "Python developer")]
 
 
 def test_compacting_keeps_the_rows_and_lets_go_of_adopted_files(spark, tmp_path):
@@ -100,19 +144,43 @@ def test_broken_keys_are_found(spark, tmp_path):
         check_integrity(version)
 
 
+def test_null_keys_are_found(spark, tmp_path):
+    ads = [vacancy(1, web_source=None), vacancy(2, web_source=None), vacancy(None)]
+    version = store_of(spark, tmp_path, vacancies=ads, cities=[(1, None), (2, "")]).current()
+    assert violations(version) == {
+        "cities(city_name) nulls": 1,
+        "vacancies.id nulls": 1,
+        "vacancies(web_source, vacancy_web_id) nulls": 2,
+    }
+
+
 def test_readers_skip_an_unfinished_edition(spark, tmp_path):
     folder = str(tmp_path)
     with pytest.raises(FileNotFoundError):
         current_edition(spark, folder)
-    with new_edition(spark, folder) as first:
-        pass
-    with pytest.raises(InterruptedError), new_edition(spark, folder) as unfinished:
-        spark.range(1).write.parquet(unfinished)
+
+    def publish(write):
+        return publish_edition(spark, folder, write, spark.read.parquet)
+
+    def interrupted(edition):
+        spark.range(2).write.parquet(edition)
         raise InterruptedError
-    assert current_edition(spark, folder) == first
-    with new_edition(spark, folder) as third:
-        pass
-    assert current_edition(spark, folder) == third != unfinished
+
+    publish(spark.range(1).write.parquet)
+    with pytest.raises(InterruptedError):
+        publish(interrupted)
+    assert current_edition(spark, folder).endswith("1")
+    assert publish(spark.range(3).write.parquet).count() == 3
+    assert current_edition(spark, folder).endswith("3")
+
+
+def test_only_folders_made_in_the_same_run_can_be_removed(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        OwnFolder(spark, str(tmp_path))
+    passes = Passes("loop")
+    first = passes.finish(spark.range(3))
+    (file, *_), second = first.inputFiles(), passes.finish(first)
+    assert second.count() == 3 and not Path(urlparse(file).path).exists()
 
 
 def test_a_cluster_must_name_shared_scratch_space():

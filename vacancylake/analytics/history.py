@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.operators.postings import FETCH_ORDER, fetch_runs
+from vacancylake.operators.checksums import digest
+from vacancylake.operators.postings import FETCH_ORDER, fetch_runs, with_description
 from vacancylake.operators.timelines import as_of, even_slots
 from vacancylake.schemas import BOARD_KEY, FACTS
-from vacancylake.sources.details import usable_ads
+from vacancylake.sources.details import distinct_ads, usable_ads
 from vacancylake.sources.listings import decode_pages, sightings
 
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
 
 def vacancy_history(payloads: DataFrame) -> DataFrame:
     """One row per version of each ad: a stretch of good fetches that agree in all ten facts.
@@ -51,22 +50,22 @@ def salary_revisions(payloads: DataFrame) -> DataFrame:
     )
 
 
-def refresh_yield(payloads: DataFrame) -> DataFrame:
-    """How often fetching an ad again found changed facts, per board and days waited.
+def refresh_yield(payloads: DataFrame, attachments: DataFrame) -> DataFrame:
+    """How often fetching an ad again changed its facts or description, per board and days waited.
 
     It shows which boards could be refreshed less often, and which go stale too soon. Only a
-    digest of each fetch's facts is put in order.
+    digest of each fetch's content is put in order.
     """
-    facts = F.unhex(F.md5(F.to_json(F.struct(*FACTS), _EXACT_TIMES)))
-    fetches = usable_ads(payloads).withColumn("facts", facts)
+    described = with_description(distinct_ads(payloads), attachments)
+    fetches = described.withColumn("content", digest(*FACTS, "description"))
     # As a run of its own, each fetch learns which one follows it.
-    steps = fetch_runs(payloads, fetches, F.col("seq"), ["facts"]).dropna(subset="next")
+    steps = fetch_runs(payloads, fetches, F.col("seq"), ["content"]).dropna(subset="next")
     waited = F.extract(F.lit("DAY"), F.col("next.fetched_at") - F.col("first.fetched_at"))
     return (
         steps.groupBy("website", waited.alias("days_waited"))
         .agg(
             F.count("*").alias("refetches"),
-            F.count_if(F.col("next.facts") != F.col("first.facts")).alias("changed"),
+            F.count_if(F.col("next.content") != F.col("first.content")).alias("changed"),
         )
         .withColumn("change_share", F.col("changed") / F.col("refetches"))
     )

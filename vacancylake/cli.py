@@ -9,7 +9,18 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacancylake.jobs import arrivals, boards, calls, claims, cycle, integrity, loading, upkeep
+from vacancylake.jobs import (
+    arrivals,
+    boards,
+    calls,
+    claims,
+    cycle,
+    dumps,
+    integrity,
+    loading,
+    upkeep,
+)
+from vacancylake.jobs.changes import vacancy_changes
 from vacancylake.jobs.exports import publish
 from vacancylake.operators.search import Search, search_vacancies
 from vacancylake.plans.catalog import all_queries
@@ -92,8 +103,21 @@ def _register(run: _Run) -> None:
 def _cycle(run: _Run) -> None:
     """Discover new ads, ingest the queue and refresh stale ads."""
     options = run.options
-    report = cycle.run_cycle(run.store, run.landing, run.taxonomy, options.now, options.feed)
-    report.outcomes.groupBy("outcome").count().orderBy("outcome").show(truncate=False)
+    report = cycle.run_cycle(
+        run.store, run.landing, run.taxonomy, options.now, options.feed, website=options.website
+    )
+    _show_outcomes(report.outcomes)
+
+
+def _load(run: _Run) -> None:
+    """Ingest the queue, or refresh stale ads."""
+    options = run.options
+    job = loading.refresh_stale if options.stale else loading.ingest_pending
+    _show_outcomes(job(run.store, run.landing, run.taxonomy, options.now, website=options.website))
+
+
+def _show_outcomes(outcomes: DataFrame) -> None:
+    outcomes.groupBy("outcome").count().orderBy("outcome").show(truncate=False)
 
 
 def _stream(run: _Run) -> None:
@@ -105,7 +129,7 @@ def _stream(run: _Run) -> None:
 def _claim(run: _Run) -> None:
     """Reserve queued or stale ads for a fetch worker."""
     reserve = claims.claim_stale if run.options.stale else claims.claim_pending
-    run.deliver(reserve(run.store, run.options.now, run.options.size))
+    run.deliver(reserve(run.store, run.options.now, run.options.size, website=run.options.website))
 
 
 def _apply_calls(run: _Run) -> None:
@@ -127,17 +151,27 @@ def _purge(run: _Run) -> None:
 
 def _compact(run: _Run) -> None:
     """Rewrite the store's tables into few, well-ordered files."""
-    upkeep.compact_tables(run.store, *STORE_TABLES)
+    upkeep.compact_tables(run.store, *STORE_TABLES, file_bytes=run.options.file_mib << 20)
+
+
+def _dump(run: _Run) -> None:
+    """Write the store as CSV files for a relational database."""
+    dumps.dump_store(run.store.current(), run.options.dump)
+
+
+def _restore(run: _Run) -> None:
+    """Load a new store from a CSV dump, and list the keys that it breaks."""
+    for rule, count in dumps.restore_store(run.new_or_existing_store, run.options.dump).items():
+        print(f"{rule}: {count}")
 
 
-def _unused(run: _Run) -> None:
-    """List the folders that only older versions of the store need."""
-    for folder in run.store.unused_folders(run.options.keep):
-        print(folder)
+def _changes(run: _Run) -> None:
+    """List the ads that changed since an earlier version of the store."""
+    run.deliver(vacancy_changes(run.store.version(run.options.since), run.store.current()))
 
 
 def _check(run: _Run) -> None:
-    """Fail unless all keys are unique and all ids resolve."""
+    """Fail unless all keys are present and unique and all ids resolve."""
     integrity.check_integrity(run.store.current())
 
 
@@ -191,19 +225,26 @@ def _parser() -> ArgumentParser:
         "--every": {"help": "such as '1 minute'; without it the stream catches up and stops"},
         "--files-per-batch": {"type": int, "default": Pace.files_per_batch},
     }
-    claim = {"--stale": {"action": "store_true"}, "--size": {"type": int, "default": CLAIM_SIZE}}
+    size = {"--size": {"type": int, "default": CLAIM_SIZE}}
+    dump = {"--dump": {"required": True, "help": "the dump's folder"}}
+    since = {"--since": {"type": int, "required": True, "metavar": "VERSION"}}
+    board = {"--website": {"help": "the only board to work for"}}
+    stale = {"--stale": {"action": "store_true", "help": "stored ads instead of queued ones"}}
     commands: dict[Callable[[_Run], None], dict[str, dict]] = {
         _adopt: store | tables,
         _bootstrap: store | landing | taxonomy,
         _register: store | landing,
-        _cycle: store | landing | taxonomy | now | {"--feed": {"choices": (NESTED, FLAT)}},
+        _cycle: store | landing | taxonomy | now | board | {"--feed": {"choices": (NESTED, FLAT)}},
+        _load: store | landing | taxonomy | now | board | stale,
         _stream: store | landing | taxonomy | pace,
-        _claim: store | now | claim | output,
+        _claim: store | now | board | stale | output | size,
         _apply_calls: store | {"--calls": {"required": True, "help": "the log's folder"}},
         _retag: store | taxonomy,
         _purge: store,
-        _compact: store,
-        _unused: store | {"--keep": {"type": int, "default": 10, "metavar": "VERSIONS"}},
+        _compact: store | {"--file-mib": {"type": int, "default": upkeep.FILE_BYTES >> 20}},
+        _dump: store | dump,
+        _restore: store | dump,
+        _changes: store | since | output,
         _check: store,
         _search: store | search | now | output,
         _queries: {},

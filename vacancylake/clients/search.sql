@@ -1,5 +1,5 @@
 -- The vacancy search as a Spark SQL table function. An empty list passes every ad. As elsewhere
--- in SQL, comparing with a null argument fails. Callers add ORDER BY db_id if they need an order.
+-- in SQL, comparing with a null argument fails.
 CREATE OR REPLACE TEMPORARY FUNCTION search_vacancies(
     board STRING,
     include_expired BOOLEAN,
@@ -31,3 +31,4 @@ WHERE sources.website = board
     AND (isnull(ad.remote) OR ad.remote = remote_job)
     AND (isnull(ad.salary_min) OR isnull(ad.salary_max)
         OR ad.salary_max BETWEEN min_salary AND max_salary)
+ORDER BY db_id

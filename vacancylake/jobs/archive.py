@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vacancylake.operators.postings import fetch_runs
 from vacancylake.schemas import DETAIL_PAYLOADS
 from vacancylake.sources.details import decode_details
-from vacancylake.sources.editions import current_edition, new_edition
+from vacancylake.sources.editions import current_edition, publish_edition
 
 _SPLIT_SCHEMA = f"{DETAIL_PAYLOADS.ddl}, reason string, verdict string"
 _COMPACT_SCHEMA = (
@@ -26,8 +26,8 @@ def split_rejects(payloads: DataFrame, folder: str) -> None:
         }
     )
     distinct = judged.select(*DETAIL_PAYLOADS.columns, "reason", "verdict").dropDuplicates(["seq"])
-    with new_edition(payloads.sparkSession, folder) as edition:
-        distinct.write.partitionBy("verdict").parquet(edition)
+    spark, write = payloads.sparkSession, distinct.write.partitionBy("verdict").parquet
+    publish_edition(spark, folder, write, spark.read.schema(_SPLIT_SCHEMA).parquet)
 
 
 def read_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +53,8 @@ def compact_archive(payloads: DataFrame, folder: str) -> None:
         .withColumns({"board": F.url_encode("website"), "fetch_date": F.to_date("fetched_at")})
         .hint("rebalance", "board", "fetch_date")
     )
-    with new_edition(payloads.sparkSession, folder) as edition:
-        kept.write.partitionBy("board", "fetch_date").parquet(edition)
+    spark, write = payloads.sparkSession, kept.write.partitionBy("board", "fetch_date").parquet
+    publish_edition(spark, folder, write, spark.read.schema(_COMPACT_SCHEMA).parquet)
 
 
 def read_compacted(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from vacancylake.jobs.integrity import check_integrity
 from vacancylake.jobs.writes import VacancyChanges, change_vacancies, report_once
 from vacancylake.operators.freshness import as_queue_rows
 from vacancylake.operators.keys import boards
-from vacancylake.operators.postings import FETCH_ORDER, to_postings
+from vacancylake.operators.postings import FETCH_ORDER, readings_for, to_postings
 from vacancylake.runtime import concurrently, spread
 from vacancylake.schemas import (
     BOARD_KEY,
@@ -28,6 +28,7 @@ from vacancylake.schemas import (
     STORE_KEY,
     VACANCIES,
     Table,
+    by_web_id,
 )
 from vacancylake.sources.details import TEXTS, decode_details, rejected
 from vacancylake.sources.listings import decode_pages, sightings
@@ -45,6 +46,7 @@ UNLISTED_POSTINGS = Table(
         "seq": "bigint",
         **CONTENT_FIELDS,
     },
+    partitions=(by_web_id("web_id"),),
 )
 
 
@@ -62,14 +64,16 @@ def absorb(draft: Draft, batch: DataFrame, attachments: DataFrame, taxonomy: Tax
     A known ad (stored, queued or listed by a registered board) takes its newest good payload, or
     waits in the queue for one. The payload of an unknown ad is held until a listing shows it.
     """
-    news = draft.stage(to_postings(_per_ad(batch), attachments, taxonomy, [*BOARD_KEY, "seq"]))
+    ads = draft.stage(_per_ad(batch))
+    readings = readings_for(ads, attachments)
+    news = draft.stage(to_postings(ads, readings, taxonomy, [*BOARD_KEY, "seq"]))
     decisions = draft.stage(_decide(draft, news.where(F.isnull("reason"))))
 
     def to(*actions: str) -> DataFrame:
         return decisions.where(F.col("action").isin(*actions))
 
     def update_queue() -> None:
-        waiting = as_queue_rows(to("queue"), draft.retire_ids(QUEUE))
+        waiting = as_queue_rows(to("queue"), draft.last_id(QUEUE))
         done = to("insert", "refresh").select(*STORE_KEY)
         draft.exchange(QUEUE, done, waiting)
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.time import instant
 from vacancylake.operators.freshness import claim, fetch_is_due, refresh_is_due, stamped
+from vacancylake.operators.keys import of_board
 from vacancylake.policy import CLAIM_SIZE, DEFAULT_POLICY, Policy
-from vacancylake.schemas import QUEUE, VACANCIES, Table
+from vacancylake.schemas import QUEUE, SOURCES, VACANCIES, Table
 from vacancylake.sources.store import Store
 
 # ``id`` is that of the claimed row in ``claimed_table``.
@@ -29,27 +30,48 @@ CLAIMS = Table(
 
 
 def claim_pending(
-    store: Store, now: datetime, size: int | None = CLAIM_SIZE, policy: Policy = DEFAULT_POLICY
+    store: Store,
+    now: datetime,
+    size: int | None = CLAIM_SIZE,
+    policy: Policy = DEFAULT_POLICY,
+    website: str | None = None,
 ) -> DataFrame:
-    """Reserve each board's ``size`` longest-waiting queued ads, or all due ones, and list them."""
-    return _reserve(store, QUEUE, fetch_is_due(now, policy), size, now, stamp=now)
+    """Reserve each board's ``size`` longest-waiting queued ads, or all due ones, and list them.
+
+    With a ``website``, no other board is touched.
+    """
+    return _reserve(store, QUEUE, website, fetch_is_due(now, policy), size, now, stamp=now)
 
 
 def claim_stale(
-    store: Store, now: datetime, size: int | None = CLAIM_SIZE, policy: Policy = DEFAULT_POLICY
+    store: Store,
+    now: datetime,
+    size: int | None = CLAIM_SIZE,
+    policy: Policy = DEFAULT_POLICY,
+    website: str | None = None,
 ) -> DataFrame:
-    """Reserve each board's ``size`` longest-unchecked ads, or all due ones, and list them."""
+    """Reserve each board's ``size`` longest-unchecked ads, or all due ones, and list them.
+
+    With a ``website``, no other board is touched.
+    """
     is_due = refresh_is_due(now, policy)
-    return _reserve(store, VACANCIES, is_due, size, now, stamp=policy.retry_stamp(now))
+    return _reserve(store, VACANCIES, website, is_due, size, now, stamp=policy.retry_stamp(now))
 
 
 def _reserve(
-    store: Store, table: Table, is_due: Column, size: int | None, now: datetime, stamp: datetime
+    store: Store,
+    table: Table,
+    website: str | None,
+    is_due: Column,
+    size: int | None,
+    now: datetime,
+    stamp: datetime,
 ) -> DataFrame:
     with store.change() as draft:
-        chosen = claim(draft.read(table).where(is_due), size).withColumns(
+        due = of_board(draft.read(table), draft.read(SOURCES), website).where(is_due)
+        chosen = claim(due, size).withColumns(
             {"claimed_table": F.lit(table.name), "claimed_at": instant(now)}
         )
         claims = draft.append(CLAIMS, chosen)
-        draft.revise(table, claims.select("id"), lambda rows: stamped(rows, claims, stamp))
+        draft.revise(table, claims, lambda rows: stamped(rows, claims, stamp))
         return claims

@@ -35,27 +35,31 @@ def run_cycle(
     now: datetime,
     feed: str | None = None,
     policy: Policy = DEFAULT_POLICY,
+    website: str | None = None,
 ) -> CycleReport:
-    """Bring all boards, or those of one ``feed``, up to date with their landed payloads.
+    """Bring all boards, those of one ``feed`` or one ``website`` up to date with their payloads.
 
     Newly listed ads are stored in the same run. Every table is published in one step at the end,
     so a stop leaves the previous store, and a restart writes the same rows under the same ids.
     """
     with store.change() as draft:
         sources = draft.read(SOURCES)
+        if website is not None:
+            sources = sources.where(F.col("website") == website)
         if feed is not None:
             of_feed = landed_boards(store, landing).where(F.col("feed") == feed)
             sources = stage(sources.join(of_feed, "website", "left_semi"), "boards")
         covered = boards(sources)
         concurrently(store.spark, taxonomy.check, lambda: discover(draft, sources, landing, now))
 
-        queue = draft.read(QUEUE).join(covered, "web_source", "left_semi")
-        vacancies = draft.read(VACANCIES).join(covered, "web_source", "left_semi")
+        # There is one id per board. As constants they keep the scans to those boards' folders.
+        is_covered = F.col("web_source").isin([board.web_source for board in covered.collect()])
+        queue, vacancies = (draft.read(table).where(is_covered) for table in (QUEUE, VACANCIES))
         queued = claim(queue.where(fetch_is_due(now, policy)))
         stale = claim(vacancies.where(refresh_is_due(now, policy)))
         outcomes, _ = concurrently(
             store.spark,
             lambda: load(draft, landing, taxonomy, now, policy, queued=queued, stale=stale),
-            lambda: draft.delete(QUEUE, queued.select("id")),
+            lambda: draft.delete(QUEUE, queued.select("web_source", "id")),
         )
         return CycleReport(covered, outcomes)

@@ -13,18 +13,17 @@ from vacancylake.operators.dimensions import DIMENSIONS, with_names
 from vacancylake.operators.ranking import number_by_id
 from vacancylake.operators.search import Search, matching
 from vacancylake.schemas import FACTS, SOURCES, SUMMARY_TYPE, VACANCIES
-from vacancylake.sources.editions import new_edition
+from vacancylake.sources.editions import publish_edition
 from vacancylake.sources.tables import Reader
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
 def publish(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as the next edition of a Parquet folder and return them as read back."""
-    spark = rows.sparkSession
-    with new_edition(spark, folder) as edition:
-        rows.write.partitionBy(*partition_by).parquet(edition)
-    return spark.read.schema(rows.schema).parquet(edition).select(*rows.columns)
+    """Write ``rows`` as the current edition of a Parquet folder and return them as read back."""
+    spark, write = rows.sparkSession, rows.write.partitionBy(*partition_by).parquet
+    published = publish_edition(spark, folder, write, spark.read.schema(rows.schema).parquet)
+    return published.select(*rows.columns)
 
 
 def export_search(read: Reader, search: Search, now: datetime, folder: str) -> DataFrame:
@@ -78,7 +77,6 @@ def export_summaries(vacancies: DataFrame, folder: str) -> DataFrame:
     """Publish one JSON line ``{vacancy_id, summarized_description}`` per ad, and read them back."""
     spark = vacancies.sparkSession
     documents = vacancies.select(F.col("id").alias("vacancy_id"), "summarized_description")
-    with new_edition(spark, folder) as edition:
-        documents.write.options(encoding="UTF-8", **_KEEP_NULLS).json(edition)
-    schema = f"vacancy_id bigint, summarized_description {SUMMARY_TYPE}"
-    return spark.read.schema(schema).json(edition, mode="FAILFAST")
+    write = documents.write.options(encoding="UTF-8", **_KEEP_NULLS).json
+    reader = spark.read.schema(f"vacancy_id bigint, summarized_description {SUMMARY_TYPE}")
+    return publish_edition(spark, folder, write, reader.option("mode", "FAILFAST").json)

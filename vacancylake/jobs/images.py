@@ -1,13 +1,11 @@
-"""Ads that are described by an image: which to read, and reading them."""
+"""The ads that are described by an image, as work for a text recogniser."""
 
-import io
-from collections.abc import Callable, Iterator
+from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.operators.postings import FETCH_ORDER, latest_fetches, with_image_text
+from vacancylake.operators.postings import FETCH_ORDER, latest_fetches, newest_readings
 from vacancylake.schemas import BOARD_KEY
 from vacancylake.sources.bodies import NESTED
 from vacancylake.sources.details import usable_ads
@@ -17,9 +15,6 @@ ENGLISH = "eng"
 LATVIAN = "lav"
 BOTH = f"{ENGLISH}+{LATVIAN}"
 
-# Gives the text of an image in some languages, or None for a file that is no image.
-Recognizer = Callable[[bytes, str], str | None]
-
 
 def ocr_languages(spoken: Column) -> Column:
     """The one of English and Latvian that an ad lists, or both if it lists both or neither."""
@@ -31,52 +26,10 @@ def attachment_worklist(payloads: DataFrame, attachments: DataFrame) -> DataFram
     """The ads whose newest good payload names an image, and whether its text is known."""
     fetches = usable_ads(payloads.where(F.col("feed") == NESTED), with_texts=True)
     newest = latest_fetches(fetches.select(*BOARD_KEY, *FETCH_ORDER, "file_id", "languages"))
-    return with_image_text(newest.dropna(subset="file_id"), attachments).select(
+    pictured = newest.dropna(subset="file_id")
+    return pictured.join(newest_readings(attachments), "file_id", "left").select(
         *BOARD_KEY,
         "file_id",
         ocr_languages(F.col("languages")).alias("ocr_languages"),
         F.isnotnull("ocr_text").alias("has_text"),
     )
-
-
-def read_images(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_id, content)`` of the files in ``folder``, each named by its id and an extension."""
-    files = spark.read.format("binaryFile").load(folder)
-    file_id = F.regexp_extract("path", r"([^/]+?)(?:\.[^./]*)?$", 1)
-    return files.select(file_id.alias("file_id"), "content")
-
-
-def recognize_images(worklist: DataFrame, images: DataFrame, recognize: Recognizer) -> DataFrame:
-    """``(file_id, ocr_text)`` for each image of a worklist that has no text yet.
-
-    An image that several ads share is read once, in every language that they ask for.
-    """
-    first, last = F.min("ocr_languages"), F.max("ocr_languages")
-    wanted = (
-        worklist.where(~F.col("has_text"))
-        .groupBy("file_id")
-        .agg(F.when(first == last, first).otherwise(BOTH).alias("languages"))
-    )
-
-    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = map(recognize, batch["content"].to_pylist(), batch["languages"].to_pylist())
-            yield batch.select(["file_id"]).append_column("ocr_text", pa.array(texts, pa.string()))
-
-    unread = images.join(wanted, "file_id")
-    return unread.mapInArrow(read_batches, "file_id string, ocr_text string")
-
-
-def tesseract() -> Recognizer:
-    """A recognizer for executors that have Tesseract, pytesseract and Pillow installed."""
-
-    def recognize(content: bytes, languages: str) -> str | None:
-        import pytesseract
-        from PIL import Image, UnidentifiedImageError
-
-        try:
-            return pytesseract.image_to_string(Image.open(io.BytesIO(content)), lang=languages)
-        except UnidentifiedImageError:
-            return None
-
-    return recognize

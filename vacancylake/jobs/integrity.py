@@ -1,4 +1,4 @@
-"""Checking the unique and foreign keys of a store, which Parquet does not enforce."""
+"""Checking the unique, foreign and not-null keys of a store, which Parquet does not enforce."""
 
 from __future__ import annotations
 
@@ -35,25 +35,27 @@ _FOREIGN_KEYS = {
 
 
 class IntegrityError(RuntimeError):
-    """A store holds a key twice, or uses an id that does not exist."""
+    """A store holds a key twice, lacks one, or uses an id that does not exist."""
 
 
 def key_report(read: Reader) -> DataFrame:
     """Per key: its distinct ``key_values``, and how many are ``repeated`` or ``missing``.
 
-    A value is missing if rows point to it but none owns it. One shuffle checks all keys.
+    A value is missing if rows point to it but none owns it. ``nulls`` counts the rows in which any
+    part of their own key is null. One shuffle checks all keys.
     """
     mentions = reduce(DataFrame.union, (_key_mentions(read, table) for table in _NATURAL_KEYS))
-    owners = F.col("owners")
+    owners, is_value = F.col("owners"), F.isnotnull("value")
     return (
-        mentions.where(F.isnotnull("value"))
+        mentions.where(is_value | (F.col("owns") == 1))
         .groupBy("key_name", "value")
         .agg(F.sum("owns").alias("owners"))
         .groupBy("key_name")
         .agg(
-            F.count("*").alias("key_values"),
-            F.count_if(owners > 1).alias("repeated"),
+            F.count("value").alias("key_values"),
+            F.count_if(is_value & (owners > 1)).alias("repeated"),
             F.count_if(owners == 0).alias("missing"),
+            F.sum(F.when(is_value, 0).otherwise(owners)).alias("nulls"),
         )
     )
 
@@ -63,17 +65,17 @@ def violations(version: Version) -> dict[str, int]:
     return {
         f"{key.key_name} {problem}": key[problem]
         for key in key_report(version.read).collect()
-        for problem in ("repeated", "missing")
+        for problem in ("repeated", "missing", "nulls")
         if key[problem]
     }
 
 
 def _key_mentions(read: Reader, table: Table) -> DataFrame:
     """Each key value that a row of ``table`` owns or points to. Each must have one owner."""
-    natural = ", ".join(_NATURAL_KEYS[table])
+    natural, joined = (glue.join(_NATURAL_KEYS[table]) for glue in (", ", " || ' ' || "))
     mentions = [
         f"'{table.name}.id', string(id), 1",
-        f"'{table.name}({natural})', concat_ws(' ', {natural}), 1",
+        f"'{table.name}({natural})', {joined}, 1",
         *(
             f"'{target.name}.id', string({column}), 0"
             for column, target in _FOREIGN_KEYS.get(table, {}).items()

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.time import instant
 from vacancylake.jobs.writes import VacancyChanges, change_vacancies, report_once
 from vacancylake.operators.freshness import claim, fetch_is_due, refresh_is_due
-from vacancylake.operators.keys import with_board_key
-from vacancylake.operators.postings import latest_fetches, to_postings
+from vacancylake.operators.keys import of_board, with_board_key
+from vacancylake.operators.postings import latest_fetches, readings_for, to_postings
 from vacancylake.policy import DEFAULT_POLICY, Policy
 from vacancylake.runtime import concurrently
 from vacancylake.schemas import BOARD_KEY, QUARANTINE, QUEUE, SOURCES, STORE_KEY, VACANCIES, Table
@@ -36,8 +38,10 @@ FETCH_OUTCOMES = Table(
     },
 )
 
-# Up to this many claims are broadcast, as 8-byte hashes, to drop other ads' payloads at the scan.
-BROADCAST_CLAIMS = 2_000_000
+# Bodies are fetched for about this many claims at a time, which are broadcast to the scan.
+CLAIMS_PER_PASS = 500_000
+
+_CLAIM_KEY = ["from_queue", "id"]
 
 
 def load(
@@ -57,7 +61,7 @@ def load(
     lapses. The queue is left as it is. Returns the new ``fetch_outcomes``.
     """
     claims = with_board_key(_as_one_list(draft, queued, stale), draft.read(SOURCES))
-    attempts = draft.stage(_attempts(claims, landing, taxonomy))
+    attempts = draft.stage(_attempts(draft, claims, landing, taxonomy))
     postings = attempts.where(F.isnull("reason")).withColumn("last_checked", instant(now))
     failures = attempts.where(F.col("outcome") == F.col("reason"))
 
@@ -91,41 +95,52 @@ def _as_one_list(draft: Draft, queued: DataFrame | None, stale: DataFrame | None
     return reduce(DataFrame.union, (claims.select(*columns) for claims in lists))
 
 
-def _attempts(claims: DataFrame, landing: Landing, taxonomy: Taxonomy) -> DataFrame:
+def _attempts(draft: Draft, claims: DataFrame, landing: Landing, taxonomy: Taxonomy) -> DataFrame:
     """Each claim with its payload as a posting, any reject ``reason``, and its ``outcome``."""
-    spark = claims.sparkSession
-    payloads = _worth_reading(landing.read_details(spark), claims)
-    newest = latest_fetches(payloads).withColumnsRenamed({"website": "board", "web_id": "ad"})
-    from_queue = F.col("from_queue")
+    payloads, from_queue = landing.read_details(draft.spark), F.col("from_queue")
+    newest = latest_fetches(payloads.drop("body"))
+    newest = newest.withColumnsRenamed({"website": "board", "web_id": "ad"})
     answers_claim = (
         (F.col("website") == F.col("board"))
         & (F.col("web_id") == F.col("ad"))
         & (from_queue | (F.col("fetched_at") > F.col("previous_checked")))
     )
-    answered = claims.join(newest, answers_claim, "left").drop("board", "ad")
-    decoded = decode_details(answered, with_texts=True)
-    attachments = landing.read_attachments(spark)
+    answered = draft.stage(claims.join(newest, answers_claim, "left").drop("board", "ad"))
+    passes = (decode_details(rows, with_texts=True) for rows in _with_bodies(answered, payloads))
+    decoded = reduce(DataFrame.union, map(draft.stage, passes))
+
+    attachments = readings_for(decoded, landing.read_attachments(draft.spark))
     success = F.when(from_queue, "inserted").otherwise("refreshed")
     already_stored = F.when(from_queue & F.col("is_stored"), "already_stored")
     return (
-        to_postings(decoded, attachments, taxonomy, key=["from_queue", "id"])
+        to_postings(decoded, attachments, taxonomy, _CLAIM_KEY)
         .withColumn("reason", F.when(F.isnull("seq"), "no_payload").otherwise(F.col("reason")))
         .withColumn("outcome", F.coalesce(already_stored, "reason", success))
     )
 
 
-def _worth_reading(payloads: DataFrame, claims: DataFrame) -> DataFrame:
-    """``payloads``, less those that answer no claim, as far as that needs no shuffle."""
-    size, is_any_new, oldest_check = claims.agg(
-        F.count("*"), F.bool_or("from_queue"), F.min("previous_checked")
-    ).first()
-    if size and not is_any_new:
-        payloads = payloads.where(F.col("fetched_at") > instant(oldest_check))
-    if size > BROADCAST_CLAIMS:
-        return payloads
-    ad_hash = F.xxhash64(*BOARD_KEY)
-    claimed = F.broadcast(claims.select(ad_hash.alias("claimed_hash")))
-    return payloads.join(claimed, ad_hash == F.col("claimed_hash"), "left_semi")
+def _with_bodies(claims: DataFrame, payloads: DataFrame) -> Iterator[DataFrame]:
+    """The claims with the ``body`` of their ``seq``, in passes. No other body is shuffled.
+
+    Each pass covers one range of arrival numbers, so it reads only that stretch of the archive.
+    """
+    unanswered = claims.where(F.isnull("seq"))
+    for number, in_range in enumerate(_seq_ranges(claims)):
+        bodies = payloads.where(in_range).select("seq", "body")
+        found = bodies.join(F.broadcast(claims.where(in_range)), "seq").dropDuplicates(_CLAIM_KEY)
+        yield found if number else found.unionByName(unanswered, allowMissingColumns=True)
+
+
+def _seq_ranges(claims: DataFrame) -> list[Column]:
+    """At least one range of ``seq``, each with about ``CLAIMS_PER_PASS`` claims at most."""
+    size, least, greatest = claims.agg(F.count("seq"), F.min("seq"), F.max("seq")).first()
+    if not size:
+        return [F.lit(False)]
+    passes = -(-size // CLAIMS_PER_PASS)
+    fractions = [number / passes for number in range(1, passes)]
+    quantiles = claims.approxQuantile("seq", fractions, 0.1 / passes) if fractions else []
+    starts = sorted({least, *(min(int(quantile), greatest) for quantile in quantiles)})
+    return [F.col("seq").between(low, high - 1) for low, high in pairwise([*starts, greatest + 1])]
 
 
 def ingest_pending(
@@ -135,17 +150,20 @@ def ingest_pending(
     now: datetime,
     size: int | None = None,
     policy: Policy = DEFAULT_POLICY,
+    website: str | None = None,
 ) -> DataFrame:
     """Drain the due queue, or ``size`` ads per board, and return the outcomes.
 
-    Failures leave the queue too. They come back with the next listing scan that shows them.
+    Failures leave the queue too. They come back with the next listing scan that shows them. With a
+    ``website``, no other board is touched.
     """
     with store.change() as draft:
-        queued = claim(draft.read(QUEUE).where(fetch_is_due(now, policy)), size)
+        queue = of_board(draft.read(QUEUE), draft.read(SOURCES), website)
+        queued = claim(queue.where(fetch_is_due(now, policy)), size)
         outcomes, _ = concurrently(
             store.spark,
             lambda: load(draft, landing, taxonomy, now, policy, queued=queued),
-            lambda: draft.delete(QUEUE, queued.select("id")),
+            lambda: draft.delete(QUEUE, queued.select("web_source", "id")),
         )
         return outcomes
 
@@ -157,10 +175,15 @@ def refresh_stale(
     now: datetime,
     size: int | None = None,
     policy: Policy = DEFAULT_POLICY,
+    website: str | None = None,
 ) -> DataFrame:
-    """Refresh all stale ads, or ``size`` per board, and return the outcomes."""
+    """Refresh all stale ads, or ``size`` per board, and return the outcomes.
+
+    With a ``website``, no other board is touched.
+    """
     with store.change() as draft:
-        stale = claim(draft.read(VACANCIES).where(refresh_is_due(now, policy)), size)
+        vacancies = of_board(draft.read(VACANCIES), draft.read(SOURCES), website)
+        stale = claim(vacancies.where(refresh_is_due(now, policy)), size)
         return load(draft, landing, taxonomy, now, policy, stale=stale)
 
 

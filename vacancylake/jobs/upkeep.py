@@ -4,13 +4,24 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from vacancylake.functions.ads import cleaned_text, relevance_verdict, summary
+from vacancylake.jobs.integrity import IntegrityError
+from vacancylake.operators.checksums import checksum
 from vacancylake.operators.tagging import with_summary
 from vacancylake.runtime import concurrently, spread
 from vacancylake.schemas import VACANCIES, Table
+from vacancylake.sources.files import Folder
 from vacancylake.sources.store import Store
 from vacancylake.sources.taxonomy import Taxonomy
 
+FILE_BYTES = 128 << 20
+
+# This many rows are written on trial, to learn how many make a file.
+_TRIAL_ROWS = 20_000
+
 
 def retag_vacancies(store: Store, taxonomy: Taxonomy) -> None:
     """Work out every ad's labels and years of experience again, as after a taxonomy edit.
@@ -25,21 +36,36 @@ def retag_vacancies(store: Store, taxonomy: Taxonomy) -> None:
 def purge_irrelevant(store: Store) -> None:
     """Remove the ads whose summary shows that they are no IT jobs. Dimensions keep their rows."""
     with store.change() as draft:
-        draft.retire_ids(VACANCIES)
+        draft.last_id(VACANCIES)
         draft.replace(VACANCIES, draft.read(VACANCIES).where(relevance_verdict() == "relevant"))
 
 
-def compact_tables(store: Store, *tables: Table) -> None:
+def compact_tables(store: Store, *tables: Table, file_bytes: int = FILE_BYTES) -> None:
     """Rewrite tables that many small changes have scattered. Unwritten ones are skipped.
 
-    Rows are clustered by a table's sort columns and then by its first columns, which are its key,
-    so that later lookups skip files and later changes hit few. An adopted table no longer depends
-    on the files that it was adopted from.
+    Each of a table's usual folders gets one sorted file, or one per ``file_bytes`` that it holds.
+    An adopted table no longer depends on the files that it was adopted from. Nothing is published
+    unless every table's checksum is unchanged.
     """
 
     def compact(table: Table) -> None:
-        order = [*table.sort_by, *table.columns[:3]]
-        draft.replace(table, draft.read(table).repartitionByRange(*order))
+        rows = draft.read(table)
+        if checksum(draft.replace(table, _in_files(rows, table, file_bytes))) != checksum(rows):
+            raise IntegrityError(f"Compacting {table.name} would have changed its rows.")
 
     with store.change() as draft:
         concurrently(store.spark, *(partial(compact, each) for each in tables if draft.has(each)))
+
+
+def _in_files(rows: DataFrame, table: Table, file_bytes: int) -> DataFrame:
+    """``rows`` dealt to tasks so that each folder is written as few files of about that size."""
+    with Folder.temporary(rows.sparkSession, "row-size") as trial:
+        rows.limit(_TRIAL_ROWS).write.parquet(trial.path)
+        rows_per_file = max(file_bytes * min(rows.count(), _TRIAL_ROWS) / trial.size(), 1)
+    folder = F.array(*(F.expr(level.value).cast("long") for level in table.partitions), F.lit(0))
+    placed = rows.withColumn("folder", folder)
+    files = F.greatest(F.floor(F.count("*") / rows_per_file), F.lit(1))
+    # One row per folder, and a table has a fixed number of folders per board.
+    counts = F.broadcast(placed.groupBy("folder").agg(files.alias("files")))
+    file = F.pmod(F.xxhash64(*table.columns[:3]), F.col("files"))
+    return placed.join(counts, "folder").repartition("folder", file)

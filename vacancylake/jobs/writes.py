@@ -7,13 +7,14 @@ from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vacancylake.operators.dimensions import DIMENSIONS, Dimension, with_ids
 from vacancylake.operators.freshness import new_queue_rows, stamped
 from vacancylake.operators.keys import with_new_ids
 from vacancylake.runtime import concurrently
 from vacancylake.schemas import QUEUE, STORE_KEY, VACANCIES, Table
-from vacancylake.sources.store import Draft
+from vacancylake.sources.store import Draft, within_range
 
 
 @dataclass(frozen=True)
@@ -41,19 +42,19 @@ def change_vacancies(draft: Draft, changes: VacancyChanges) -> None:
     """Grow the dimensions, then apply all changes in one write. Inserts alone only add files."""
     preparations = [partial(grow_dimension, draft, each, changes.names) for each in DIMENSIONS]
     if changes.inserts is not None or changes.deletes is not None:
-        preparations.append(partial(draft.retire_ids, VACANCIES))
+        preparations.append(partial(draft.last_id, VACANCIES))
     concurrently(draft.spark, *preparations)
 
     postings = [] if changes.overwrites is None else [changes.overwrites]
     if changes.inserts is not None:
-        postings.append(with_new_ids(changes.inserts, STORE_KEY, draft.retired_ids[VACANCIES.name]))
+        postings.append(with_new_ids(changes.inserts, STORE_KEY, draft.last_id(VACANCIES)))
     new_rows = (
         with_ids(_union(postings), draft.read)
         .withColumnRenamed("seq", "content_seq")
         .select(*VACANCIES.columns)
     )
-    leaving = [ids.select("id") for ids in (changes.overwrites, changes.deletes) if ids is not None]
-    touched = [*leaving, changes.deferrals[0].select("id")] if changes.deferrals else leaving
+    leaving = [ads for ads in (changes.overwrites, changes.deletes) if ads is not None]
+    touched = [*leaving, changes.deferrals[0]] if changes.deferrals else leaving
     if not touched:
         draft.append(VACANCIES, new_rows)
         return
@@ -61,12 +62,13 @@ def change_vacancies(draft: Draft, changes: VacancyChanges) -> None:
     def edit(rows: DataFrame) -> DataFrame:
         # Only ids are joined to the stored ads, so wide rows stay put while the ids can broadcast.
         if leaving:
-            rows = rows.join(_union(leaving), "id", "left_anti")
+            rows = rows.join(_union([ads.select("id") for ads in leaving]), "id", "left_anti")
         if changes.deferrals:
             rows = stamped(rows, *changes.deferrals)
         return rows.unionByName(new_rows)
 
-    draft.revise(VACANCIES, _union(touched), edit)
+    keys = [ads.select(*{"id", "web_source"}.intersection(ads.columns)) for ads in touched]
+    draft.revise(VACANCIES, _union(keys), edit)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -86,5 +88,14 @@ def enqueue(draft: Draft, seen: DataFrame) -> DataFrame:
 
 
 def report_once(draft: Draft, log: Table, rows: DataFrame) -> None:
-    """Append the ``rows`` whose ``seq`` a log of problems does not hold yet."""
-    draft.append(log, rows.join(draft.read(log), "seq", "left_anti"))
+    """Append the ``rows`` that a log of problems does not hold yet.
+
+    A row is known by its ``seq``, and only their range of the log is read. A row without one, such
+    as an ad that has no payload, is known by all its values.
+    """
+    rows = rows.select(*log.columns)
+    if draft.has(log):
+        known, has_seq = draft.read(log), F.isnotnull("seq")
+        numbered = rows.where(has_seq).join(within_range(known, rows, ["seq"]), "seq", "left_anti")
+        rows = numbered.unionByName(rows.where(~has_seq).subtract(known.where(~has_seq)))
+    draft.append(log, rows)

@@ -30,6 +30,17 @@ def boards(sources: DataFrame) -> DataFrame:
     return sources.select(F.col("id").alias("web_source"), "website")
 
 
+def of_board(rows: DataFrame, sources: DataFrame, website: str | None) -> DataFrame:
+    """The rows with the ``web_source`` of one website: none if it is unknown, all if it is None.
+
+    The board's id is looked up first, so that the filter is a constant that reaches the scan.
+    """
+    if website is None:
+        return rows
+    source = sources.where(F.col("website") == website).select("id").first()
+    return rows.where(F.col("web_source") == (source.id if source else None))
+
+
 def with_store_key(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Add the store's key to rows with ``website`` and ``web_id``; unknown websites drop out."""
     return rows.join(boards(sources), "website").withColumn("vacancy_web_id", F.col("web_id"))

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.functions.markup import strip_html
-from vacancylake.functions.text import clean_text
+from vacancylake.functions.markup import decode_entities, remove_markup
+from vacancylake.functions.text import clean_text, trim
 from vacancylake.operators.ranking import last_rows
 from vacancylake.operators.tagging import with_summary
 from vacancylake.operators.timelines import even_slots, runs
+from vacancylake.runtime import barrier
 from vacancylake.schemas import BOARD_KEY
 from vacancylake.sources.details import TEXTS
 from vacancylake.sources.nested_feed import PIECE_GAP
@@ -39,23 +40,33 @@ def fetch_runs(
     return runs(distinct, BOARD_KEY, order, F.col("value"), slot)
 
 
-def with_image_text(ads: DataFrame, attachments: DataFrame) -> DataFrame:
-    """Add ``ocr_text``, the newest reading of the ad's image, or null."""
-    readings = last_rows(attachments, ["file_id"], ["seq"])
-    file_key = F.concat(F.lit("file "), "file_id")
-    # Most ads have no image. A key of their own keeps them out of one partition for null.
-    return (
-        ads.withColumn("file_key", F.coalesce(file_key, F.concat_ws(" ", "seq", "web_id")))
-        .join(readings.select(file_key.alias("file_key"), "ocr_text"), "file_key", "left")
-        .drop("file_key")
-    )
+def readings_for(ads: DataFrame, attachments: DataFrame) -> DataFrame:
+    """The rows of ``attachments`` about the images of some ads."""
+    return attachments.join(ads.select("file_id"), "file_id", "left_semi")
+
+
+def newest_readings(attachments: DataFrame) -> DataFrame:
+    """``(file_id, ocr_text)`` of the last time that each image was read."""
+    newest = last_rows(attachments, ["file_id"], ["seq"])
+    # As a new column the id is shuffled afresh for a join, so a much-used image can be split.
+    return newest.select(barrier(F.col("file_id")).alias("file_id"), "ocr_text")
 
 
 def with_description(ads: DataFrame, attachments: DataFrame) -> DataFrame:
-    """Add ``description``: the ad's markup, followed by any image text, as plain text."""
+    """Add ``description``: the ad's markup, followed by any image text, as plain text.
+
+    Only the few ads with an image are joined. That reads ``ads`` twice, so they should come from
+    files or from a shuffle, as those of ``distinct_ads`` do.
+    """
+    has_image = F.isnotnull("file_id")
+    pictured = ads.where(has_image).join(newest_readings(attachments), "file_id", "left")
     markup = F.coalesce(F.concat("markup", F.lit(PIECE_GAP), "ocr_text"), "markup")
-    described = with_image_text(ads, attachments).withColumn("description", strip_html(markup))
-    return described.drop("ocr_text")
+    return (
+        ads.where(~has_image)
+        .unionByName(pictured.withColumn("markup", markup).drop("ocr_text"))
+        .withColumn("description", barrier(remove_markup(F.col("markup"))))
+        .withColumn("description", trim(decode_entities(F.col("description"))))
+    )
 
 
 def to_postings(

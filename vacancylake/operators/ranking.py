@@ -14,6 +14,8 @@ _ID_BLOCK_SHIFTS = (39, 14)
 # Values within about 0.4% of each other share a block when quantiles are looked for.
 _BLOCKS_PER_LOG_UNIT = 256
 
+_TOP_SHARES = 64
+
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key in ``order``. Each task sends on at most one row per key."""
@@ -45,14 +47,18 @@ def top_rows(
 ) -> DataFrame:
     """The first ``count`` rows of each key, with their place from 1 in the column ``name``.
 
-    Each task sends on at most ``count`` rows per key. Spark plans that only up to a threshold,
-    which is raised here when ``count`` lies above it.
+    No task gets all rows of a key. Up to a threshold Spark sees to that by itself. Above it, the
+    first rows are picked from shares of each key beforehand.
     """
-    conf, threshold = rows.sparkSession.conf, "spark.sql.optimizer.windowGroupLimitThreshold"
-    if count > int(conf.get(threshold)):
-        conf.set(threshold, count)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(name, place).where(F.col(name) <= count)
+
+    def first_of(candidates: DataFrame, *groups: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return candidates.withColumn(name, place).where(F.col(name) <= count)
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        shared = rows.withColumn("top_share", F.pmod(F.xxhash64(*rows.columns), F.lit(_TOP_SHARES)))
+        rows = first_of(shared, *keys, "top_share").drop("top_share", name)
+    return first_of(rows, *keys)
 
 
 def weight_before(

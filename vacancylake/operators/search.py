@@ -9,15 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.time import instant, plus_seconds
 from vacancylake.operators.dimensions import Dimension
+from vacancylake.operators.keys import of_board
 from vacancylake.policy import NEVER
-from vacancylake.schemas import CORE_TABLES
 from vacancylake.sources.tables import Reader
 
 # An id that no row has. It stands for a name that is not in its dimension.
@@ -111,11 +110,9 @@ def filter_salary(vacancies: DataFrame, search: Search) -> DataFrame:
 def matching(vacancies: DataFrame, sources: DataFrame, search: Search, now: datetime) -> DataFrame:
     """The rows of ``vacancies`` that a search finds; none for an unknown website.
 
-    The board's id is looked up first, so that every filter is a constant that reaches the scan.
+    Every filter is a constant that reaches the scan.
     """
-    source = sources.where(F.col("website") == search.website).select("id").first()
-    found = vacancies.where(F.col("web_source") == (source.id if source else None))
-    found = filter_dates(found, search, now)
+    found = filter_dates(of_board(vacancies, sources, search.website), search, now)
     return filter_salary(filter_flags(filter_dimensions(found, search), search), search)
 
 
@@ -158,12 +155,3 @@ def match_saved_searches(ads: DataFrame, searches: DataFrame, now: Column) -> Da
         .where(finds)
         .drop("share")
     )
-
-
-def open_to_sql(read: Reader) -> None:
-    """Give the session's SQL clients the six tables as views, and ``search_vacancies(...)``."""
-    for table in CORE_TABLES:
-        rows = read(table)
-        rows.createOrReplaceTempView(table.name)
-    definition = resources.files(__package__).joinpath("search_function.sql")
-    rows.sparkSession.sql(definition.read_text(encoding="utf-8"))

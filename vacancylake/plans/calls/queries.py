@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.ads import summary
 from vacancylake.jobs import calls
+from vacancylake.jobs.changes import publish_changes
 from vacancylake.jobs.exports import dimension_names
 from vacancylake.operators.dimensions import DIMENSIONS
 from vacancylake.operators.freshness import scan_due_at, scan_is_due
 from vacancylake.plans import inputs
+from vacancylake.runtime import scratch_path
 from vacancylake.schemas import FACTS, QUEUE, SOURCES, STORE_CALLS, STORE_KEY, VACANCIES
 from vacancylake.sources.store import Store, Version
 from vacancylake.sources.tables import read_table
@@ -103,3 +105,10 @@ def merge_store_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     merged = inputs.named_vacancies(store).join(old_ids, STORE_KEY, "left")
     return merged.select(*STORE_KEY, "id", origin.alias("origin"), "last_checked", *FACTS)
+
+
+def store_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish what the adds, updates and deletes changed, for copies outside the store."""
+    store, before = _apply(calls.merge_calls, spark, data_dir)
+    feed = publish_changes(before, store.current(), scratch_path(spark, "changes"))
+    return feed.drop("summarized_description")

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylake.functions.ads import flat_summary, summary
 from vacancylake.functions.time import instant
 from vacancylake.jobs import arrivals, claims, loading
 from vacancylake.jobs import boards as board_jobs
-from vacancylake.jobs.cycle import run_cycle
+from vacancylake.jobs.cycle import CycleReport, run_cycle
 from vacancylake.jobs.integrity import check_integrity
 from vacancylake.operators.keys import boards
 from vacancylake.plans import inputs
@@ -21,6 +21,8 @@ from vacancylake.sources.bodies import FLAT, NESTED
 from vacancylake.sources.store import Store
 from vacancylake.sources.tables import Landing
 
+SERVED_BOARD = "alder-jobs.example"
+
 
 def nested_board_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole cycle for the nested-feed boards, and show what it did to each of their ads."""
@@ -35,29 +37,48 @@ def flat_board_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def _board_cycle(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     store = inputs.adopted_store(spark, data_dir)
     report = run_cycle(store, Landing.under(data_dir), inputs.taxonomy(spark, data_dir), NOW, feed)
-    outcome = F.col("outcome")
-    changes = report.outcomes.where(~F.col("from_queue") | (outcome == "inserted"))
-    effect = (
-        F.when(outcome.isNull(), "untouched")
-        .when(outcome.isin("inserted", "refreshed"), outcome)
-        .otherwise("deferred")
-    )
     return (
         inputs.named_vacancies(store)
         .join(report.boards, "web_source")
-        .join(changes.select(*STORE_KEY, "outcome"), STORE_KEY, "left")
-        .select(
-            "website",
-            F.col("vacancy_web_id").alias("web_id"),
-            "id",
-            effect.alias("outcome"),
-            "last_checked",
-            *FACTS,
-            *flat_summary("programming_languages"),
-        )
+        .join(_effects(report), STORE_KEY, "left")
+        .select("website", F.col("vacancy_web_id").alias("web_id"), *_state_after_cycle())
+    )
+
+
+def single_board_worker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve one board while another worker holds claims on it, and show all ads and queue rows."""
+    store, taxonomy = inputs.adopted_store(spark, data_dir), inputs.taxonomy(spark, data_dir)
+    claims.claim_pending(store, NOW, website=SERVED_BOARD)
+    claims.claim_stale(store, NOW, website=SERVED_BOARD)
+    report = run_cycle(store, Landing.under(data_dir), taxonomy, NOW, website=SERVED_BOARD)
+
+    reserved = store.read(claims.CLAIMS).select(
+        F.col("claimed_table").alias("table_name"), *STORE_KEY, F.lit("reserved").alias("outcome")
+    )
+    changed = _effects(report).withColumn("table_name", F.lit(VACANCIES.name))
+    queue = store.read(QUEUE).withColumn("table_name", F.lit(QUEUE.name))
+    return (
+        inputs.named_vacancies(store)
+        .withColumn("table_name", F.lit(VACANCIES.name))
+        .unionByName(queue, allowMissingColumns=True)
+        .join(reserved.unionByName(changed), ["table_name", *STORE_KEY], "left")
+        .select("table_name", *STORE_KEY, *_state_after_cycle())
     )
 
 
+def _effects(report: CycleReport) -> DataFrame:
+    """The ``outcome`` of each ad that a cycle changed: inserted, refreshed or deferred."""
+    outcome = F.col("outcome")
+    changes = report.outcomes.where(~F.col("from_queue") | (outcome == "inserted"))
+    effect = F.when(outcome.isin("inserted", "refreshed"), outcome).otherwise("deferred")
+    return changes.select(*STORE_KEY, effect.alias("outcome"))
+
+
+def _state_after_cycle() -> list[Column | str]:
+    outcome = F.coalesce("outcome", F.lit("untouched")).alias("outcome")
+    return ["id", outcome, "last_checked", *FACTS, *flat_summary("programming_languages")]
+
+
 def discover_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue the unknown ads that due boards list, and show the whole queue."""
     store = inputs.adopted_store(spark, data_dir)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacancylake.analytics import health, history, scans
+from vacancylake.analytics import funnel, health, history, scans
 from vacancylake.jobs.exports import publish
 from vacancylake.jobs.integrity import key_report
 from vacancylake.plans import inputs
 from vacancylake.plans.inputs import NOW
 from vacancylake.runtime import scratch_path
-from vacancylake.schemas import SOURCES, VACANCIES
+from vacancylake.schemas import ATTACHMENT_TEXT, SOURCES, VACANCIES
 
 
 def vacancy_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,14 @@ def salary_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often fetching an ad again found a change, per board and days waited."""
-    return history.refresh_yield(inputs.details(spark, data_dir))
+    attachments = inputs.reader(spark, data_dir)(ATTACHMENT_TEXT)
+    return history.refresh_yield(inputs.details(spark, data_dir), attachments)
+
+
+def collection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per board, how many listed ads reached the store, still wait or were lost, and why."""
+    listings, details = inputs.listings(spark, data_dir), inputs.details(spark, data_dir)
+    return funnel.collection_funnel(inputs.reader(spark, data_dir), listings, details)
 
 
 def sightings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +80,5 @@ def store_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each key of the store, how many values are held twice or pointed to but absent."""
+    """For each key of the store, how many values are null, held twice or pointed to but absent."""
     return key_report(inputs.reader(spark, data_dir))

@@ -1,9 +1,10 @@
 WITH fetches AS (
     SELECT website, web_id, fetched_at, seq, struct_pack(
         title, employer_name, salary_min, salary_max, is_hourly_rate, remote, published, expires,
-        country_code, city_name
+        country_code, city_name, description
     ) AS facts
     FROM good_fetches
+    JOIN (SELECT seq, description FROM extract_descriptions) USING (seq)
 ), steps AS (
     SELECT website, facts IS DISTINCT FROM lag(facts) OVER timeline AS is_change,
         date_sub('day', lag(fetched_at) OVER timeline, fetched_at)::INTEGER AS days_waited

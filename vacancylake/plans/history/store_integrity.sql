@@ -22,9 +22,10 @@ WITH owned AS (
     UNION SELECT 'countries.id', country FROM vacancies
     UNION SELECT 'cities.id', city FROM vacancies
 )
-SELECT key_name, count(*) AS key_values, count(*) FILTER (owners > 1) AS repeated,
-    count(*) FILTER (owners IS NULL) AS missing
+SELECT key_name, count(held) AS key_values, count(held) FILTER (owners > 1) AS repeated,
+    count(*) FILTER (owners IS NULL) AS missing,
+    coalesce(max(owners) FILTER (held IS NULL), 0) AS nulls
 FROM (SELECT *, count(*) AS owners FROM owned GROUP BY ALL)
 FULL JOIN pointed_to USING (key_name, held)
-WHERE held IS NOT NULL
+WHERE held IS NOT NULL OR owners IS NOT NULL
 GROUP BY key_name

@@ -13,7 +13,7 @@ from vacancylake.plans import inputs
 from vacancylake.runtime import scratch_path
 from vacancylake.schemas import ATTACHMENT_TEXT, BOARD_KEY, FACTS
 from vacancylake.sources.bodies import FLAT, NESTED
-from vacancylake.sources.details import usable_ads
+from vacancylake.sources.details import distinct_ads, usable_ads
 from vacancylake.sources.listings import distinct_pages, sightings
 from vacancylake.sources.tables import read_table
 
@@ -47,17 +47,17 @@ def _normalize(payloads: DataFrame, feed: str) -> DataFrame:
 
 def extract_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain-text description of every accepted fetch, image text included."""
-    ads = usable_ads(inputs.details(spark, data_dir), with_texts=True)
+    ads = distinct_ads(inputs.details(spark, data_dir))
     described = with_description(ads, read_table(spark, data_dir, ATTACHMENT_TEXT))
-    return described.select("seq", *BOARD_KEY, "description").distinct()
+    return described.select("seq", *BOARD_KEY, "description")
 
 
 def summarize_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels, spoken languages and years of experience of every accepted fetch."""
-    ads = usable_ads(inputs.details(spark, data_dir), with_texts=True)
+    ads = distinct_ads(inputs.details(spark, data_dir))
     attachments = read_table(spark, data_dir, ATTACHMENT_TEXT)
     postings = to_postings(ads, attachments, inputs.taxonomy(spark, data_dir))
-    return postings.select("seq", *BOARD_KEY, *flat_summary()).distinct()
+    return postings.select("seq", *BOARD_KEY, *flat_summary())
 
 
 def attachment_worklist(spark: SparkSession, data_dir: str) -> DataFrame:

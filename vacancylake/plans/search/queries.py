@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylake.analytics import seekers, similarity
+from vacancylake.clients import open_to_sql
 from vacancylake.functions.ads import flat_summary
 from vacancylake.jobs import exports
 from vacancylake.operators import search
-from vacancylake.operators.dimensions import CITY, COUNTRY
+from vacancylake.operators.dimensions import CITY, COUNTRY, DIMENSIONS
+from vacancylake.operators.ranking import number_by_id
 from vacancylake.plans import inputs
 from vacancylake.plans.inputs import NOW
-from vacancylake.runtime import scratch_path
+from vacancylake.runtime import scratch_path, stage
 from vacancylake.schemas import SAVED_SEARCHES, SOURCES, VACANCIES
 
 QUERY_WORDS = ("senior", "data", "engineer", "pelith", "rqx")
@@ -88,3 +91,29 @@ def export_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
         exports.summary_json("summarized_description").alias("summary_json"),
         *flat_summary(),
     )
+
+
+def sql_client_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL clients get: the three name lists, and each website's id and need of a scan."""
+    read = inputs.reader(spark, data_dir)
+    open_to_sql(read)
+    answers = {
+        each.table.name: spark.sql(f"SELECT *, boolean(NULL) FROM {each.id_column}_list")
+        for each in DIMENSIONS
+    }
+    websites = read(SOURCES).select("website").union(read(SAVED_SEARCHES).select("website"))
+    answers["websites"] = (
+        websites.dropna()
+        .distinct()
+        .selectExpr("board_id(website)", "website", f"scan_is_due(website, TIMESTAMP_NTZ '{NOW}')")
+        .orderBy("website")
+    )
+    delivered = (
+        rows.toDF("db_id", "name", "is_stale").withColumns(
+            {"lookup": F.lit(lookup), "arrival": F.monotonically_increasing_id()}
+        )
+        for lookup, rows in answers.items()
+    )
+    received = stage(reduce(DataFrame.union, delivered), "lookups")
+    numbered = number_by_id(received, ["lookup"], "arrival", "row_no")
+    return numbered.select("lookup", "row_no", "db_id", "name", "is_stale")

@@ -19,6 +19,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # One micro-batch of a stream uses more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A class loader of its own would make every stream compile those classes again.

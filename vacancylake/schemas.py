@@ -9,16 +9,50 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 
+@dataclass(frozen=True)
+class Partition:
+    """One level of a table's folders: an integer that a SQL ``rule`` makes of one column."""
+
+    name: str
+    column: str
+    rule: str = "{}"
+
+    @property
+    def value(self) -> str:
+        return self.rule.format(self.column)
+
+    @property
+    def selection(self) -> str:
+        return f"{self.value} AS {self.name}"
+
+
+BY_BOARD = Partition("web_source", "web_source")
+# Runs of 16 million ids share a bucket. Ids grow with time, so ads that still change lie in few.
+BY_ID_RUN = Partition("bucket", "id", "pmod(shiftright({}, 24), 64)")
+
+
+def by_web_id(column: str) -> Partition:
+    """Fixed buckets of ads for a table without ids. Web ids that are close share one."""
+    return Partition("bucket", column, "pmod(crc32(left({0}, length({0}) - 5)), 64)")
+
+
+def by_week(column: str) -> Partition:
+    """Fixed buckets of whole weeks."""
+    return Partition("bucket", column, "pmod(unix_date(date({})) div 7, 64)")
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name and column types.
 
+    A store writes it in folders by ``partitions``, and rewrites only those that a change hits.
     ``sort_by`` orders the rows of each written file, so that Parquet statistics can skip data.
     """
 
     name: str
     fields: Mapping[str, str]
     sort_by: tuple[str, ...] = ()
+    partitions: tuple[Partition, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -71,10 +105,11 @@ SOURCES = Table(
         "rescan_seconds": "bigint",
         "scanning_seconds": "bigint",
     },
+    sort_by=("id",),
 )
-EMPLOYERS = Table("employers", {"id": "bigint", "title": "string"})
-COUNTRIES = Table("countries", {"id": "bigint", "country_code": "string"})
-CITIES = Table("cities", {"id": "bigint", "city_name": "string"})
+EMPLOYERS = Table("employers", {"id": "bigint", "title": "string"}, sort_by=("id",))
+COUNTRIES = Table("countries", {"id": "bigint", "country_code": "string"}, sort_by=("id",))
+CITIES = Table("cities", {"id": "bigint", "city_name": "string"}, sort_by=("id",))
 VACANCIES = Table(
     "vacancies",
     {
@@ -97,7 +132,8 @@ VACANCIES = Table(
         # The arrival number of the payload or call behind the content; null for adopted ads.
         "content_seq": "bigint",
     },
-    sort_by=("web_source", "expires"),
+    sort_by=("expires",),
+    partitions=(BY_BOARD, BY_ID_RUN),
 )
 QUEUE = Table(
     "unscanned_vacancies",
@@ -107,6 +143,8 @@ QUEUE = Table(
         "web_source": "bigint",
         "last_checked": "timestamp_ntz",
     },
+    sort_by=("last_checked",),
+    partitions=(BY_BOARD,),
 )
 CORE_TABLES = (SOURCES, EMPLOYERS, COUNTRIES, CITIES, VACANCIES, QUEUE)
 

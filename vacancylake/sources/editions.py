@@ -1,40 +1,56 @@
 """Replacing a published folder without ever showing readers half of it.
 
 Each run writes ``edition-000001``, ``edition-000002`` and so on, and marks its edition complete
-as the last step. Readers take the newest complete one. Nothing is overwritten or deleted.
+as the last step. Readers take the newest complete one. A run never removes another run's files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from vacancylake.sources.files import Folder
+from vacancylake.operators.checksums import checksum
+from vacancylake.sources.files import Folder, OwnFolder
 
 _PREFIX = "edition-"
 _COMPLETE = "_COMPLETE"
 
 
+def publish_edition(
+    spark: SparkSession, path: str, write: Callable[[str], None], read: Callable[[str], DataFrame]
+) -> DataFrame:
+    """Make what ``write`` puts into a folder the current edition, and return it as ``read`` does.
+
+    A run that finds the same rows published already withdraws its own copy, so running a job again
+    doubles nothing.
+    """
+    previous, edition = _newest_complete(Folder(spark, path)), _next_edition(spark, path)
+    write(edition.path)
+    if previous and checksum(read(previous)) == checksum(read(edition.path)):
+        edition.remove()
+        return read(previous)
+    edition.create_text(_COMPLETE, "")
+    return read(edition.path)
+
+
+def current_edition(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete edition."""
+    if edition := _newest_complete(Folder(spark, path)):
+        return edition
+    raise FileNotFoundError(f"No complete edition in {path}")
+
+
 def _editions(folder: Folder) -> list[str]:
     return [name for name in folder.names() if name.startswith(_PREFIX)]
 
 
-@contextmanager
-def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield the folder of the next edition, and mark it complete if the block succeeds."""
-    folder = Folder(spark, path)
-    last = max((int(name.removeprefix(_PREFIX)) for name in _editions(folder)), default=0)
-    edition = f"{folder.path}/{_PREFIX}{last + 1:06d}"
-    yield edition
-    Folder(spark, edition).create_text(_COMPLETE, "")
+def _newest_complete(folder: Folder) -> str | None:
+    complete = (name for name in reversed(_editions(folder)) if folder.has(f"{name}/{_COMPLETE}"))
+    return next((f"{folder.path}/{name}" for name in complete), None)
 
 
-def current_edition(spark: SparkSession, path: str) -> str:
-    """The folder of the newest complete edition."""
+def _next_edition(spark: SparkSession, path: str) -> OwnFolder:
     folder = Folder(spark, path)
-    for name in reversed(_editions(folder)):
-        if folder.has(f"{name}/{_COMPLETE}"):
-            return f"{folder.path}/{name}"
-    raise FileNotFoundError(f"No complete edition in {path}")
+    last = max((int(name.removeprefix(_PREFIX)) for name in _editions(folder)), default=0)
+    return OwnFolder(spark, f"{folder.path}/{_PREFIX}{last + 1:06d}")

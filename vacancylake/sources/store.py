@@ -1,7 +1,7 @@
 """A set of Parquet tables that change together.
 
-A job writes new files beside the old ones and then publishes one small JSON file,
-``versions/<number>.json``, that lists the files of every table. Until that moment readers see
+A job writes new folders beside the old ones and then publishes one small JSON file,
+``versions/<number>.json``, that names the folders of every table. Until that moment readers see
 the previous version, so a job that stops half-way leaves nothing to repair. A store has one
 writer at a time.
 """
@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from urllib.parse import unquote
+from functools import reduce
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,50 +23,88 @@ from vacancylake.schemas import CORE_TABLES, Table
 from vacancylake.sources.files import Folder
 from vacancylake.sources.tables import read_files, table_path
 
-# Up to this many files, rewriting a table is cheaper than finding out which files a change hits.
-FEW_FILES = 8
+
+class Part(NamedTuple):
+    """A folder that holds rows of a table.
+
+    Attributes:
+        partitions: Its sub-folders that are still current, such as 'web_source=3/bucket=0', or
+            None if it counts as a whole.
+        is_adopted: Whether someone else wrote it, in whatever layout.
+        is_counted: Whether the version's ``last_ids`` already cover its ids.
+    """
+
+    path: str
+    partitions: list[str] | None = None
+    is_adopted: bool = False
+    is_counted: bool = False
 
 
 class Version:
     """The tables of a store as one job published them.
 
     Attributes:
-        paths: The files and folders of each table.
-        retired_ids: The highest id that each table had before rows were deleted from it.
+        parts: The folders of each table.
+        last_ids: The highest id that each table has had, apart from folders not counted yet.
         batches: The last micro-batch that each stream has applied.
     """
 
     def __init__(self, spark: SparkSession, number: int, manifest: dict) -> None:
         self.spark = spark
         self.number = number
-        self.paths: dict[str, list[str]] = dict(manifest.get("paths", {}))
-        self.retired_ids: dict[str, int] = dict(manifest.get("retired_ids", {}))
+        self.parts: dict[str, list[Part]] = {
+            name: [Part(**part) for part in parts] for name, parts in manifest["parts"].items()
+        }
+        self.last_ids: dict[str, int] = dict(manifest.get("last_ids", {}))
         self.batches: dict[str, int] = dict(manifest.get("batches", {}))
 
     @property
     def manifest(self) -> dict:
-        return {"paths": self.paths, "retired_ids": self.retired_ids, "batches": self.batches}
+        parts = {name: [part._asdict() for part in parts] for name, parts in self.parts.items()}
+        return {"parts": parts, "last_ids": self.last_ids, "batches": self.batches}
 
     def has(self, table: Table) -> bool:
-        """Whether ``table`` was ever written."""
-        return bool(self.paths.get(table.name))
+        """Whether ``table`` has any folder."""
+        return bool(self.parts.get(table.name))
 
     def read(self, table: Table) -> DataFrame:
         """The rows of ``table``; none if it was never written."""
-        return read_files(self.spark, table, *self.paths.get(table.name, []))
+        return self._read(table, self.parts.get(table.name, []))
 
     def rows_for(self, table: Table, batch: DataFrame, key: list[str]) -> DataFrame:
         """The rows of ``table`` whose ``key`` a batch mentions.
 
         An outer or anti join from a small batch would shuffle the whole table, because the batch
-        is on the side that cannot be broadcast. In this join it can.
+        is on the side that cannot be broadcast. In this join it can, and the batch's range of keys
+        lets the scan skip folders and row groups.
         """
-        return self.read(table).join(batch.select(*key), key, "left_semi")
+        if not self.has(table):
+            return self.read(table)
+        return within_range(self.read(table), batch, key).join(batch.select(*key), key, "left_semi")
 
     def last_id(self, table: Table) -> int:
-        """The highest id that ``table`` has ever held, so that no id is given twice."""
-        top = self.read(table).select("id").orderBy(F.desc("id")).first()
-        return max(top.id if top else 0, self.retired_ids.get(table.name, 0))
+        """The highest id that ``table`` has ever held, so that no id is given twice.
+
+        Each folder is read for this only once, and must be before rows are removed from it.
+        """
+        parts, known = self.parts.get(table.name, []), self.last_ids.get(table.name, 0)
+        if uncounted := [part for part in parts if not part.is_counted]:
+            top = self._read(table, uncounted).select("id").dropna().orderBy(F.desc("id")).first()
+            self.last_ids[table.name] = known = max(known, top.id if top else 0)
+            self.parts[table.name] = [part._replace(is_counted=True) for part in parts]
+        return known
+
+    def _read(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        """Folders of different layouts cannot share a scan, so only our own flat ones do."""
+        flat = [part.path for part in parts if not (part.is_adopted or part.partitions)]
+        scans = [read_files(self.spark, table, *flat)] if flat or not parts else []
+        for part in parts:
+            if part.is_adopted:
+                scans.append(read_files(self.spark, table, part.path))
+            elif part.partitions:
+                folders = (f"{part.path}/{name}" for name in part.partitions)
+                scans.append(read_files(self.spark, table, *folders, base=part.path))
+        return reduce(DataFrame.union, scans)
 
 
 class Draft(Version):
@@ -86,36 +126,33 @@ class Draft(Version):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to ``table`` and return them as written."""
-        return self._write(table, rows, self.paths.get(table.name, []))
+        return self._write(table, rows, self.parts.get(table.name, []))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``table``."""
-        self._write(table, rows, [])
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content of ``table`` and return them as written."""
+        return self._write(table, rows, [])
 
     def revise(self, table: Table, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the files of ``table`` that hold any of ``keys`` and keep all others.
+        """Rewrite the partitions of ``table`` that may hold any of ``keys`` and keep all others.
 
-        ``edit`` gets all rows of those files and returns the rows to put in their place. Most of
-        a large store is long-expired ads that no change touches.
+        ``edit`` gets all rows of those partitions and returns the rows to put in their place. The
+        partitions follow from the keys alone. A folder without partitions, such as an adopted
+        table, is rewritten as a whole.
         """
-        rows, untouched = self.read(table), []
-        if len(rows.inputFiles()) > FEW_FILES:
-            files = (
-                rows.select(*keys.columns, "_metadata.file_path")
-                .join(keys.withColumn("hit", F.lit(True)), keys.columns, "left")
-                .groupBy("file_path")
-                .agg(F.bool_or("hit").alias("hit"))
-                .collect()
-            )
-            untouched = [unquote(file.file_path) for file in files if not file.hit]
-            touched = [unquote(file.file_path) for file in files if file.hit]
-            rows = read_files(self.spark, table, *touched)
-        self._write(table, edit(rows), untouched)
+        parts = self.parts.get(table.name, [])
+        current = {name for part in parts for name in part.partitions or ()}
+        hit = _partitions_for(table, keys, current)
+        touched, kept = [part for part in parts if not part.partitions], []
+        for part in parts:
+            for side, is_hit in ((touched, True), (kept, False)):
+                if names := [name for name in part.partitions or () if (name in hit) == is_hit]:
+                    side.append(part._replace(partitions=names))
+        self._write(table, edit(self._read(table, touched)), kept)
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Remove the rows that match ``keys`` on all its columns."""
         if "id" in table.fields:
-            self.retire_ids(table)
+            self.last_id(table)
         self.revise(table, keys, lambda rows: rows.join(keys, keys.columns, "left_anti"))
 
     def exchange(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
@@ -138,21 +175,23 @@ class Draft(Version):
         new = self.stage(rows.select(*table.columns))
         self.revise(table, new.select(*key), lambda old: old.union(new).groupBy(*key).agg(*merged))
 
-    def retire_ids(self, table: Table) -> int:
-        """Remember and return ``last_id``, ahead of a change that removes rows."""
-        self.retired_ids[table.name] = self.last_id(table)
-        return self.retired_ids[table.name]
-
-    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, kept: list[Part]) -> DataFrame:
         path = f"{self._folder}/{table.name}/{self.number:08d}-{uuid.uuid4().hex[:12]}"
+        levels = [level.name for level in table.partitions]
         rows = rows.selectExpr(
-            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.fields.items())
+            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.fields.items()),
+            *(level.selection for level in table.partitions if level.name not in table.fields),
         )
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.sort_by)
-        rows.write.parquet(path)
-        self.paths[table.name] = [*kept, path]
-        return read_files(self.spark, table, path)
+            rows = rows.sortWithinPartitions(*levels, *table.sort_by)
+        rows.write.partitionBy(*levels).parquet(path)
+
+        written = [Part(path)]
+        if levels:
+            names = Folder(self.spark, path).matches("/".join(f"{name}=*" for name in levels))
+            written = [Part(path, names)] if names else []
+        self.parts[table.name] = [*kept, *written]
+        return self._read(table, written)
 
 
 class Store:
@@ -165,20 +204,28 @@ class Store:
 
     @classmethod
     def adopt(cls, spark: SparkSession, folder: str, tables_folder: str) -> Store:
-        """Start a store from six existing tables, which it reads in place and never changes."""
+        """Start a store from six existing tables, which it reads in place and never changes.
+
+        Each may be one file, a folder of files or a partitioned folder.
+        """
         store, origin = cls(spark, folder), Folder(spark, tables_folder).path
-        paths = {table.name: [table_path(origin, table)] for table in CORE_TABLES}
-        store._publish(Version(spark, 1, {"paths": paths}))
+        parts = {
+            table.name: [{"path": table_path(origin, table), "is_adopted": True}]
+            for table in CORE_TABLES
+        }
+        store._publish(Version(spark, 1, {"parts": parts}))
         return store
 
     def version(self, number: int) -> Version:
         """A published version, which stays the same while later ones follow. 0 is the empty one."""
-        manifest = json.loads(self._versions.read_text(_file_name(number))) if number else {}
-        return Version(self.spark, number, manifest)
+        if not number:
+            return Version(self.spark, 0, {"parts": {}})
+        return Version(self.spark, number, json.loads(self._versions.read_text(_file_name(number))))
 
     def current(self) -> Version:
         """The newest published version."""
-        return self.version(self._newest_number())
+        newest = self._versions.last_name("[0-9]*.json")
+        return self.version(int(newest.removesuffix(".json")) if newest else 0)
 
     def read(self, table: Table) -> DataFrame:
         """The rows of ``table`` in the newest version."""
@@ -192,30 +239,33 @@ class Store:
             yield draft
             self._publish(draft)
 
-    def unused_folders(self, kept_versions: int = 10) -> list[str]:
-        """The written folders that none of the newest versions needs, for an operator to delete.
-
-        The folders of a draft in progress are not among them.
-        """
-        newest = self._newest_number()
-        numbers = {newest, *range(newest - kept_versions + 1, newest)}
-        kept = (self.version(n) for n in numbers if self._versions.has(_file_name(n)))
-        paths = {path for version in kept for table in version.paths.values() for path in table}
-        used = paths | {path.rpartition("/")[0] for path in paths}
-        written = (
-            f"{self.folder}/{table}/{part}"
-            for table in self.version(newest).paths
-            for part in Folder(self.spark, f"{self.folder}/{table}").names()
-            if int(part.partition("-")[0]) <= newest
-        )
-        return [folder for folder in written if folder not in used]
-
     def _publish(self, version: Version) -> None:
         self._versions.create_text(_file_name(version.number), json.dumps(version.manifest))
 
-    def _newest_number(self) -> int:
-        newest = self._versions.last_name("[0-9]*.json")
-        return int(newest.removesuffix(".json")) if newest else 0
+
+def within_range(rows: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows between the least and greatest value that ``batch`` has in each of some columns."""
+    bounds = batch.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
+    for name, (least, greatest) in zip(columns, bounds):
+        rows = rows.where(F.col(name).between(least, greatest))
+    return rows
+
+
+def _partitions_for(table: Table, keys: DataFrame, names: set[str]) -> set[str]:
+    """Those of some partitions that may hold ``keys``. What a key leaves open may be anything."""
+    if not names:
+        return set()
+    folders = [
+        f"concat('{level.name}=', {level.value})" if level.column in keys.columns else "NULL"
+        for level in table.partitions
+    ]
+    found = keys.selectExpr(f"array({', '.join(folders)})").distinct().collect()
+    wanted = {tuple(row[0]) for row in found}
+    return {
+        name
+        for name in names
+        if not wanted.isdisjoint(product(*((folder, None) for folder in name.split("/"))))
+    }
 
 
 def _file_name(number: int) -> str:

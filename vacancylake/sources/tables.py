@@ -22,10 +22,16 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder.rstrip('/')}/{table.name}.parquet"
 
 
-def read_files(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
-    """The rows of ``table`` in some files or folders; an empty table when there are none."""
+def read_files(
+    spark: SparkSession, table: Table, *paths: str, base: str | None = None
+) -> DataFrame:
+    """The rows of ``table`` in some files or folders; an empty table when there are none.
+
+    ``base`` is the partitioned folder that the paths lie in, if they are only some of its own.
+    """
     if paths:
-        return spark.read.schema(table.ddl).parquet(*paths)
+        reader = spark.read.schema(table.ddl).options(**({"basePath": base} if base else {}))
+        return reader.parquet(*paths).selectExpr(*table.columns)
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.fields.items())
     return spark.sql(f"SELECT {nulls} WHERE false")
 

@@ -14,6 +14,7 @@ from vacancylake.operators.keys import with_store_key
 from vacancylake.runtime import concurrently, spread
 from vacancylake.schemas import (
     BOARD_KEY,
+    BY_BOARD,
     FACT_FIELDS,
     QUARANTINE,
     QUEUE,
@@ -22,6 +23,7 @@ from vacancylake.schemas import (
     STORE_KEY,
     VACANCIES,
     Table,
+    by_web_id,
 )
 from vacancylake.sources.details import accepted, decode_details, rejected
 from vacancylake.sources.listings import decode_pages, sightings
@@ -49,6 +51,7 @@ DISCOVERED_ADS = Table(
         "last_seen": "timestamp_ntz",
         "pages": "bigint",
     },
+    partitions=(BY_BOARD, by_web_id("vacancy_web_id")),
 )
 _COUNTED_PAGES = arrival_log("discovered_ads_pages")
 TABLES = (POSTINGS, DISCOVERED_ADS, _COUNTED_PAGES)

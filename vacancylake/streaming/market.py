@@ -11,7 +11,15 @@ from vacancylake.jobs.calls import CALL_ORDER, of_kind
 from vacancylake.operators.dimensions import DIMENSIONS, with_ids
 from vacancylake.operators.keys import with_store_key
 from vacancylake.operators.search import UNKNOWN_ID, match_saved_searches
-from vacancylake.schemas import BOARD_KEY, SOURCES, STORE_CALLS, STORE_KEY, VACANCIES, Table
+from vacancylake.schemas import (
+    BOARD_KEY,
+    SOURCES,
+    STORE_CALLS,
+    STORE_KEY,
+    VACANCIES,
+    Table,
+    by_web_id,
+)
 from vacancylake.sources.store import Draft, Store
 from vacancylake.sources.tables import read_stream
 from vacancylake.streaming.runner import CATCH_UP, Pace, follow
@@ -24,6 +32,7 @@ SEARCH_ALERTS = Table(
         "web_id": "string",
         "first_call": "struct<called_at: timestamp_ntz, seq: bigint, title: string>",
     },
+    partitions=(by_web_id("web_id"),),
 )
 SKILL_TRENDS = Table(
     "skill_trends",
