@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "a",
     "  two  spaces   and\ttabs \r\n ",
     "It's <|endoftext|> <s> <0x41> \x00 nul",
-    "İstanbul ΟΔΥΣΣΕΥΣ straße é café  x 　 y",
+    "İstanbul ΟΔΥΣΣΕΥΣ straße e\u0301 café \xa0x \u3000 y",
     "東京 😀😀 \U0010ffff",
     " " * 40 + "indented," + "=" * 70,
 ]

@@ -41,9 +41,11 @@ def assert_scores_odd_rows(spark, score):
 
 
 def test_held_out_languages_are_recognised(spark, sample_dir):
-    docs, rows = sample_table(sample_dir, "documents"), queries.language_id(spark, sample_dir).collect()
+    docs = sample_table(sample_dir, "documents")
+    rows = queries.language_id(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
-    assert np.mean([row.lang_pred == docs[row.doc_id]["lang"] for row in rows if row.held_out]) > 0.98
+    right = [row.lang_pred == docs[row.doc_id]["lang"] for row in rows if row.held_out]
+    assert np.mean(right) > 0.98
 
 
 def test_many_languages_share_the_filters_and_false_positives_are_discounted(spark):
@@ -101,7 +103,8 @@ def test_each_language_gets_its_own_threshold(spark):
         rows.append((number, f"{'turnip ' * is_rude}{prose(rng, 8, alphabets[lang])}", lang))
         marks.append((number, int(is_rude and rng.random() < (0.9 if lang == "strict" else 0.2))))
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").coalesce(2)
-    model = fit_toxicity(docs, labels_of(spark, "toxic", marks), fit_language_filters(docs), steps=20)
+    labels = labels_of(spark, "toxic", marks)
+    model = fit_toxicity(docs, labels, fit_language_filters(docs), steps=20)
     thresholds = dict(zip(model.languages.languages, model.thresholds))
     assert thresholds["lenient"] > thresholds["strict"] + 1
     assert_scores_odd_rows(spark, lambda odd: with_toxicity(odd, model))
@@ -119,7 +122,9 @@ def test_held_out_junk_is_told_from_good_text(spark, large_sample_dir):
 def test_held_out_labels_and_languages_change_no_score(spark, sample_dir, tmp_path, query):
     hidden = {"documents": {"lang": "xx", "source": "xx"}, "labels": {"quality": 0, "toxic": 1}}
     for name, values in hidden.items():
-        changed = {key: F.when(in_fold(5, 0), new).otherwise(F.col(key)) for key, new in values.items()}
+        changed = {
+            key: F.when(in_fold(5, 0), new).otherwise(F.col(key)) for key, new in values.items()
+        }
         rows = queries.read_corpus_table(spark, sample_dir, name).withColumns(changed)
         rows.repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
     given, blind = (by(query(spark, folder), "doc_id") for folder in (sample_dir, str(tmp_path)))
@@ -131,7 +136,8 @@ def test_held_out_labels_and_languages_change_no_score(spark, sample_dir, tmp_pa
 @pytest.mark.parametrize("values", [[], [0, None, 7], [1], [0, 1], [1, 0, 0]])
 def test_next_to_no_labels_still_give_scores(spark, values):
     docs = documents(spark, enumerate([None, "some words", "other words"]))
-    toxicity = fit_toxicity(docs, labels_of(spark, "toxic", enumerate(values)), NO_LANGUAGES, steps=5)
+    marks = labels_of(spark, "toxic", enumerate(values))
+    toxicity = fit_toxicity(docs, marks, NO_LANGUAGES, steps=5)
     quality = fit_quality(docs, labels_of(spark, "quality", enumerate(values)))
     toxic, good = toxicity.scores(ODD_TEXTS), quality.scores([*ODD_TEXTS, "long " * 10**6])
     assert all(0 <= score <= 1 for score in [*toxic, *good])
@@ -143,7 +149,8 @@ def test_a_sample_keeps_to_its_bounds_and_weighs_the_classes(spark):
     rng = random.Random(4)
     rows = [(number, prose(rng, 20)) for number in range(200)] + [(0, "x" * 9000)]
     labels = labels_of(spark, "flag", [(number, int(number < 20)) for number in range(300)] * 2)
-    sample = labelled_sample(documents(spark, rows * 2), labels, "flag", max_rows=60, max_bytes=3000)
+    docs = documents(spark, rows * 2)
+    sample = labelled_sample(docs, labels, "flag", max_rows=60, max_bytes=3000)
     assert 2500 < sum(map(len, sample.texts)) <= 3000
     assert len(set(sample.texts)) == len(sample.texts)
     assert np.average(sample.labels, weights=sample.weights) == pytest.approx(0.1)

@@ -31,7 +31,8 @@ def assert_matches_all_pairs(classes, texts):
         and 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))
     ]
     rows = by(classes, "doc_id")
-    assert {key: (row.n_links, row.class_id) for key, row in rows.items()} == classes_of(texts, links)
+    found = {key: (row.n_links, row.class_id) for key, row in rows.items()}
+    assert found == classes_of(texts, links)
     assert all(row.kept == (key == row.class_id) for key, row in rows.items())
     assert links
 

@@ -41,7 +41,9 @@ def corpus_dir(spark, tmp_path_factory):
         208: f"{words(30_000)} turnip",
         209: words(30_000),
     }
-    docs = [(n, text, None if n == 207 else "xx", None, len(text or "")) for n, text in texts.items()]
+    docs = [
+        (n, text, None if n == 207 else "xx", None, len(text or "")) for n, text in texts.items()
+    ]
     labels = [(n, None, int(n % 4 == 0)) for n in range(160)]
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"), [*docs, docs[2]], labels)
 

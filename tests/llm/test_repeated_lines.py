@@ -37,7 +37,8 @@ def test_exactly_the_later_runs_go(spark, min_lines, min_words):
         "\n".join(rng.choice([*lines, f"own {rng.random()}"]) for _ in range(rng.randrange(14)))
         for _ in range(400)
     ]
-    rows = by(remove_repeated_runs(documents(spark, enumerate(texts)), min_lines, min_words), "doc_id")
+    docs = documents(spark, enumerate(texts))
+    rows = by(remove_repeated_runs(docs, min_lines, min_words), "doc_id")
     found = [(rows[number].text, rows[number].removed_lines) for number in range(len(texts))]
     assert found == without_later_runs(texts, min_lines, min_words)
     assert any(removed for _, removed in found)
@@ -57,7 +58,8 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_a_very_long_document_takes_linear_time(spark):
     text = "\n".join(map(str, range(60_000)))
-    rows = by(remove_repeated_runs(documents(spark, [(1, text), (2, f"new\n{text}\nend")])), "doc_id")
+    docs = documents(spark, [(1, text), (2, f"new\n{text}\nend")])
+    rows = by(remove_repeated_runs(docs), "doc_id")
     assert (rows[1].text, rows[2].text) == (text, "new\nend")
 
 

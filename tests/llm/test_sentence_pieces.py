@@ -39,7 +39,9 @@ def unigram_model(byte_fallback, normalizer, model_type=1):
     pieces += [(f"<0x{byte:02X}>", 0.0, 6) for byte in range(256 * byte_fallback)]
     texts = [*"▁abcs<>.é", "▁a", "ab", "bc", "abc", "▁ab", "ca", "cab", "▁é"]
     pieces += [(text, -rng.uniform(2, 9), 1) for text in texts]
-    listed = (field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces)
+    listed = (
+        field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces
+    )
     trainer = field(3, model_type) + field(35, byte_fallback)
     return b"".join(field(1, piece) for piece in listed) + field(2, trainer) + field(3, normalizer)
 

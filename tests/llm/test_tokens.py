@@ -37,7 +37,7 @@ def by_word(encoder, texts):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", WORD_BPE])
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, monkeypatch):
     rng, tokenizer = random.Random(1), library(name)
-    pieces = [*"abZéßİя東1'.,!?:;-<|>\n\t\ŕ  ", " ", " ", " ", "'s", "'ll", "the", "😀"]
+    pieces = [*"abZéßİя東1'.,!?:;-<|>\n\t\r\u0301\xa0\x85\u2003    ", "'s", "'ll", "the", "😀"]
     texts = ODD_TEXTS + ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(5000)]
     encoder, expected = WordEncoder(tokenizer), whole(tokenizer, texts)
     assert by_word(encoder, texts[:3000]) + by_word(encoder, texts[3000:]) == expected
@@ -58,7 +58,8 @@ def test_any_ids_survive_the_coder(count, vocabulary):
     ids = (np.random.default_rng(count).zipf(1.2, count) % vocabulary).astype("<u4")
     table = rans.FrequencyTable.of(ids)
     blocks = rans.encode(ids, table)
-    assert np.array_equal(rans.decode(blocks, rans.FrequencyTable.from_bytes(table.to_bytes())), ids)
+    stored = rans.FrequencyTable.from_bytes(table.to_bytes())
+    assert np.array_equal(rans.decode(blocks, stored), ids)
 
 
 def test_blocks_are_near_the_entropy_independent_and_checked():

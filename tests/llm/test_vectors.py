@@ -40,7 +40,8 @@ def test_clustered_vectors_need_few_probes_and_ties_go_to_smaller_ids(spark):
     assert index.router.probes_for(0.97) <= len(index.sizes) / 4
     assert index.measure_recall(asked) >= 0.9
     exact = index.search(asked, recall=1.0, block_rows=30)
-    assert sorted(contents(exact)) == [row for n in range(0, 1500, 20) for row in nearest(matrix, n)]
+    expected = [row for n in range(0, 1500, 20) for row in nearest(matrix, n)]
+    assert sorted(contents(exact)) == expected
 
 
 def test_the_sample_search_has_exact_scores_and_high_recall(spark, large_sample_dir):
@@ -49,7 +50,9 @@ def test_the_sample_search_has_exact_scores_and_high_recall(spark, large_sample_
     asked = range(0, len(matrix), 100)
     found = sorted(queries.nearest_neighbours(spark, large_sample_dir).collect())
     assert [row[:2] for row in found] == [(n, rank) for n in asked for rank in range(1, 11)]
-    truth = {(n, row): (rank, score) for n in asked for _, rank, row, score in nearest(matrix, n, 99)}
+    truth = {
+        (n, row): (rank, score) for n in asked for _, rank, row, score in nearest(matrix, n, 99)
+    }
     assert all(row.score == truth[row.query_id, row.vec_id][1] for row in found)
     assert np.mean([truth[row.query_id, row.vec_id][0] <= 10 for row in found]) >= 0.9
 
@@ -72,7 +75,8 @@ def test_the_pigeonhole_join_finds_exactly_the_close_pairs(spark, length, cell_r
     units = matrix / np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
     links = np.argwhere(np.triu(units @ units.T >= 0.95, 1)).tolist()
 
-    rows = by(embedding_classes(embeddings(spark, enumerate(matrix)), cell_rows=cell_rows), "vec_id")
+    vectors = embeddings(spark, enumerate(matrix))
+    rows = by(embedding_classes(vectors, cell_rows=cell_rows), "vec_id")
     found = {key: (row.n_links, row.component_id) for key, row in rows.items()}
     assert found == classes_of(range(700), links)
     assert all(row.kept == (key == row.component_id) for key, row in rows.items())
@@ -80,7 +84,7 @@ def test_the_pigeonhole_join_finds_exactly_the_close_pairs(spark, length, cell_r
 
 def test_odd_embeddings_are_linked_with_nothing(spark):
     odd = list(enumerate(unusable_embeddings(3) * 2, 10))
-    rows = [(1, [1.0, 2.0, 3.0]), (1, [1.0, 2.0, 3.0]), (None, [2.0, 4.0, 6.0]), (2, [3.0, 2.0, 1.0])]
+    rows = [(1, [1.0, 2.0, 3.0])] * 2 + [(None, [2.0, 4.0, 6.0]), (2, [3.0, 2.0, 1.0])]
     classes = embedding_classes(embeddings(spark, rows + odd, "key", "kept", "group"))
     expected = [(1, 2, 1, True)] * 2 + [(None, 2, 1, False), (2, 0, 2, True)]
     assert contents(classes) == sorted(expected + [(n, 0, n, True) for n, _ in odd], key=repr)

@@ -117,7 +117,9 @@ class _Trainer:
     (2017). While training, a text sees those odds without its own share in them.
     """
 
-    def __init__(self, texts: Sequence[str], labels: np.ndarray, random: np.random.Generator) -> None:
+    def __init__(
+        self, texts: Sequence[str], labels: np.ndarray, random: np.random.Generator
+    ) -> None:
         features, counts = _count_texts(texts, labels)
         shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
 
@@ -134,12 +136,13 @@ class _Trainer:
 
         total = owned.sum(axis=0)
         self._trust = ((total / (total + _TRUSTED_TEXTS)) ** 2).astype(np.float32)[:, None]
-        self._own_share = np.stack([evidence(owned) - evidence(owned - one[:, None]) for one in np.eye(2)])
+        without_one = [evidence(owned - one[:, None]) for one in np.eye(2)]
+        self._own_share = evidence(owned) - np.stack(without_one)
         embeddings = random.normal(0, 0.1, (BUCKETS + 1, DIMENSIONS)) * self._trust
         embeddings[:, 0] = evidence(owned)
         kernels, filters = random.normal(0, 0.1, _TAPS.shape) * _TAPS, len(_TAPS)
         kernels[:, 0] += 0.5
-        weights = (embeddings, kernels, np.zeros(filters), np.full(filters, 1 / filters), -np.ones(1))
+        weights = embeddings, kernels, np.zeros(filters), np.full(filters, 1 / filters), -np.ones(1)
         self.net = net = ConvNet(owners, *(array.astype(np.float32) for array in weights))
 
         self._random, self._labels = random, labels
@@ -147,7 +150,7 @@ class _Trainer:
         self._dense = Adam([net.kernels, net.biases, net.output, net.intercept])
 
     def step(self, pace: float) -> None:
-        """Learn from one draw of texts. Only the window where a filter peaks passes gradient back."""
+        """Learn from one draw. Only the window where a filter peaks passes gradient back."""
         net, (buckets, bounds, labels) = self.net, self._draw()
         own_share = self._own_share[labels.repeat(np.diff(bounds)), buckets].sum(axis=0)
 

@@ -78,7 +78,8 @@ def embedding_classes(
     members = nodes.select("node", "copies", "embedding", F.explode(cells).alias("group"))
     # At most MAX_CELLS rows per block.
     shards = members.groupBy("group").agg(F.ceil(F.count("*") / cell_rows).alias("shards"))
-    links = link_tiles(members.join(F.broadcast(shards), "group"), partial(_verify, space, min_cosine))
+    verify = partial(_verify, space, min_cosine)
+    links = link_tiles(members.join(F.broadcast(shards), "group"), verify)
     return classify(rows, nodes, links).select(
         F.col("key").alias("vec_id"),
         "n_links",
@@ -121,7 +122,9 @@ class Block:
     def range_join(self, points: np.ndarray, tile: Tile) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of a tile that are in range, some at a time, by a sweep along the last axis."""
         own = points[:, self.axes]
-        left, right = (rows[own[rows, -1].argsort(kind="stable")] for rows in (tile.left, tile.right))
+        left, right = (
+            rows[own[rows, -1].argsort(kind="stable")] for rows in (tile.left, tile.right)
+        )
         squares, ones = (own * own).sum(axis=1), np.ones(len(own), np.float32)
         # The product of these two is the squared distance.
         first = np.column_stack([own, squares, ones])[left]
@@ -190,7 +193,7 @@ class Subspaces:
         points = self.points(_unit(to_matrix(embeddings, len(self.rotation))))
         near = [block.cells_near(points) for block in self.blocks]
         rows = np.concatenate([rows for rows, _ in near])
-        cells = np.concatenate([number * MAX_CELLS + cells for number, (_, cells) in enumerate(near)])
+        cells = np.concatenate([n * MAX_CELLS + cells for n, (_, cells) in enumerate(near)])
         bounds = offsets(np.bincount(rows, minlength=len(points))).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, cells[rows.argsort(kind="stable")])
 

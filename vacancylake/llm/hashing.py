@@ -93,12 +93,13 @@ class Passage:
         for codes in shifted[1:-1]:
             valid &= codes != 0
         starts = np.flatnonzero(valid)
-        return hashes[starts] + np.uint64(order << 56), np.diff(np.searchsorted(starts, self.bounds))
+        counts = np.diff(np.searchsorted(starts, self.bounds))
+        return hashes[starts] + np.uint64(order << 56), counts
 
 
 def passages(texts: Sequence[str | None], alphabet: str) -> Iterator[Passage]:
     """Read whole texts in order. Words are runs of 'letters', 'alphanumeric' or 'visible' ones."""
-    numbered = [(row, part) for row, text in enumerate(texts) if text for part in _cut(text.lower())]
+    numbered = [(row, part) for row, text in enumerate(texts) if text for part in _cut(text)]
     sizes = np.array([len(part) + 1 for _, part in numbered], np.int64)
     for chosen in slices(sizes, PASSAGE_CHARS):
         rows, parts = zip(*numbered[chosen])
@@ -107,8 +108,8 @@ def passages(texts: Sequence[str | None], alphabet: str) -> Iterator[Passage]:
 
 
 def _cut(text: str) -> Iterator[str]:
-    """Cut at white space, or anywhere in a word that is longer than a passage."""
-    start = 0
+    """Lower-cased parts, cut at white space or within a word that is longer than a passage."""
+    text, start = text.lower(), 0
     while len(text) - start > PASSAGE_CHARS:
         limit = start + PASSAGE_CHARS
         stop = next((at for at in range(limit, start, -1) if text[at].isspace()), limit)

@@ -53,7 +53,7 @@ class JaccardJoin:
     Attributes:
         words: The words in a shingle.
         threshold: The least similarity of a link.
-        recall: The share to find of pairs right at the threshold. Closer ones are found more surely.
+        recall: The share to find of pairs right at the threshold. Closer ones are surer.
         shard_rows: The texts in one shard of a large group. It changes no result.
     """
 
@@ -124,7 +124,7 @@ def matched_depth(reaches: Mapping[int, int], join: JaccardJoin) -> int:
 
 
 def _anchored(nodes: DataFrame, depth: int) -> DataFrame:
-    """``(group, node, trees)``: each text under each anchor, with a bit for every tree it is from."""
+    """``(group, node, trees)``: each text under each anchor, with a bit for each such tree."""
     order = ["tree", "label", "node"]
     tries = (
         nodes.select("node", F.posexplode("labels").alias("tree", "label"))
@@ -146,7 +146,7 @@ def _anchored(nodes: DataFrame, depth: int) -> DataFrame:
 
 
 def _drop_lone_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the sorted leaves that share a prefix with a neighbour, or might across a batch's end."""
+    """Keep the sorted leaves that share a prefix with a neighbour, or lie at a batch's end."""
     for batch in batches:
         prefixes = batch["prefix"].to_numpy()
         joined = np.concatenate([[True], prefixes[1:] == prefixes[:-1], [True]])

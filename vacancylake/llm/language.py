@@ -84,7 +84,7 @@ def fit_language_filters(docs: DataFrame, slots: int = SLOTS) -> LanguageFilters
     partial = known.mapInArrow(_count_ngrams, "lang string, ngram bigint, uses bigint")
     counts = stage(partial.groupBy("lang", "ngram").agg(F.sum("uses").alias("uses")), "ngrams")
     sizes = counts.groupBy("lang").agg(F.sum("uses").alias("total"))
-    languages = [row.lang for row in sorted(sizes.collect(), key=lambda row: (-row.total, row.lang))]
+    languages = [row.lang for row in sizes.orderBy(F.desc("total"), "lang").collect()]
 
     frequency = F.col("uses") / F.col("total")
     typical = (

@@ -59,7 +59,8 @@ def labelled_sample(
     so are texts that alone exceed their class's bytes. A null text counts as empty, and copies of a
     text count once. The choice is by hashes, and no text of the corpus is shuffled.
     """
-    marks = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    marks = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    marks = marks.where("label IN (0, 1)")
     marks = stage(marks.distinct().join(docs.select("doc_id").distinct(), "doc_id"), "labels")
     totals = dict(marks.groupBy("label").count().collect())
     negative, positive = (

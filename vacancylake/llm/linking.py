@@ -66,7 +66,7 @@ def merge_copies(rows: DataFrame) -> DataFrame:
 
 
 def link_tiles(members: DataFrame, find_links: Callable[[Tile], None]) -> DataFrame:
-    """Run ``find_links`` on every tile of rows with ``group``, ``shards``, ``node`` and ``copies``."""
+    """Run ``find_links`` on every tile of some ``(group, shards, node, copies, ...)``."""
     ship_library(members.sparkSession)
 
     def summarize(key, rows):

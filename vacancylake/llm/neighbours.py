@@ -90,7 +90,8 @@ class NeighbourIndex:
         # One row per part, and the parts are bounded by the sample.
         limit = min(block_rows, max(2 * sizes.mean(), 1))
         splits = [(part, math.ceil(size / limit)) for part, size in enumerate(sizes) if size]
-        blocks = F.broadcast(self.rows.sparkSession.createDataFrame(splits, "part long, blocks long"))
+        spark = self.rows.sparkSession
+        blocks = F.broadcast(spark.createDataFrame(splits, "part long, blocks long"))
         filed = self.rows.join(blocks, "part").withColumns(
             {"block": F.pmod(F.xxhash64("vec_id"), F.col("blocks")), "is_query": F.lit(False)}
         )
@@ -113,8 +114,8 @@ class NeighbourIndex:
         return nearest.select("query_id", "rank", "vec_id", "score")
 
     def measure_recall(self, queries: DataFrame, count: int = 10, recall: float = RECALL) -> float:
-        """The share of an exhaustive search's neighbours that ``search`` finds; 1 if it has none."""
-        found = self.search(queries, count, recall).select("query_id", "vec_id", F.lit(1).alias("hit"))
+        """The share of an exhaustive search's neighbours that ``search`` finds, or 1 of none."""
+        found = self.search(queries, count, recall).selectExpr("query_id", "vec_id", "1 AS hit")
         compared = self.search(queries, count, 1.0).join(found, ["query_id", "vec_id"], "left")
         wanted, hits = compared.select(F.count("*"), F.count("hit")).first()
         return hits / wanted if wanted else 1.0

@@ -87,14 +87,15 @@ def _frames(text: str | None) -> list[bytes]:
     """The whole text in frames of equal size."""
     content = (text or "").encode()
     count = -(-len(content) // FRAME_BYTES)
-    return [content[len(content) * n // count : len(content) * (n + 1) // count] for n in range(count)]
+    ends = [len(content) * (number + 1) // count for number in range(count)]
+    return [content[start:end] for start, end in zip([0, *ends], ends)]
 
 
 def _dictionaries(sample: Sample) -> tuple[bytes, bytes]:
     """Two dictionaries of one size, so that neither wins by holding more."""
     bad, good = (
-        [frame for text in compress(sample.texts, sample.labels == value) for frame in _frames(text)]
-        for value in (0, 1)
+        [frame for text in compress(sample.texts, sample.labels == n) for frame in _frames(text)]
+        for n in (0, 1)
     )
     size = min(DICTIONARY_BYTES, *(sum(map(len, frames)) // 4 for frames in (bad, good)))
     return _dictionary(bad, size), _dictionary(good, size)

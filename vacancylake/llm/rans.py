@@ -58,7 +58,7 @@ class FrequencyTable:
     def to_bytes(self) -> bytes:
         """The gaps between ids, then the frequencies, as 32-bit words in a zlib stream."""
         gaps = np.diff(self.ids, prepend=0)
-        return zlib.compress(gaps.astype(_WORD).tobytes() + self.frequencies.astype(_WORD).tobytes())
+        return zlib.compress(np.stack([gaps.astype(_WORD), self.frequencies.astype(_WORD)]))
 
     @property
     def bits(self) -> np.uint64:

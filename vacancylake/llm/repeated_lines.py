@@ -65,7 +65,8 @@ def repeated_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame
 
     extensions = shared.select("document", F.inline(windows.extensions(F.col("around"))))
     matches = stage(
-        extensions.select("content", F.struct("document", "first", "last").alias("place")), "matches"
+        extensions.select("content", F.struct("document", "first", "last").alias("place")),
+        "matches",
     )
     earliest = (
         matches.groupBy("content")

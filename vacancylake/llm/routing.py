@@ -1,6 +1,6 @@
 """Learning a partition of space for neighbour search (Dong, Indyk, Razenshteyn and Wagner 2020).
 
-The neighbour graph of a sample is cut into parts of equal size that separate few neighbours. A small
+The neighbour graph of a sample is cut into parts of one size that separate few neighbours. A small
 network learns to predict the parts of a point's neighbours, which extends the cut to all of space.
 """
 

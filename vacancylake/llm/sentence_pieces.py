@@ -105,7 +105,7 @@ class PieceCodec:
             or self._trainer.get(_SPACE_AS_SUFFIX)
             or not self._rules.get(_ESCAPE_SPACES, True)
         ):
-            raise ValueError("Only unigram and BPE models with a leading space marker are supported.")
+            raise ValueError("Only unigram and BPE models that mark word starts are supported.")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of non-null texts."""
@@ -134,11 +134,12 @@ class PieceCodec:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
-            return pa.array([re.sub("[\udc80-\udcff]", "�", text) for text in escaped])
+            return pa.array([re.sub("[\udc80-\udcff]", "\ufffd", text) for text in escaped])
 
     def has_parity(self, texts: pa.Array, ids: pa.ListArray) -> pa.Array:
         """Whether the SentencePiece library gives each whole text the same ids."""
-        pairs = zip(texts.to_pylist(), np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1]))
+        runs = np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
+        pairs = zip(texts.to_pylist(), runs)
         return pa.array([self._library.encode(text) == own.tolist() for text, own in pairs])
 
     def _count_openers(self, ids: np.ndarray) -> int:
@@ -158,7 +159,7 @@ class PieceCodec:
 
         def surface(piece: Piece, dropped: str) -> bytes:
             if piece.kind == _BYTE:
-                return b"\xff" if dropped and piece.is_continuation else bytes.fromhex(piece.text[3:5])
+                return bytes.fromhex("ff" if dropped and piece.is_continuation else piece.text[3:5])
             if piece.kind == _UNKNOWN:
                 return self._trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
             text = "" if piece.kind == _CONTROL else piece.text.removeprefix(dropped)
