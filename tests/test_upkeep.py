@@ -28,7 +28,7 @@ from vacancylake.schemas import CITIES, CORE_TABLES, SOURCES, VACANCIES
 from vacancylake.sources.store import Store
 
 TEXTS = ["", "null", " a ", "a,b", 'say "hi"', '"', '""', "back\\", '\\"', "a\rb", "a\r\nb\n", "\r"]
-TEXTS += ["#first", "é", "﻿mark", "nul\x00", "\t", "\n", "x" * 300_000]
+TEXTS += ["#first", "e\u0301", "\ufeffmark", "nul\x00", "\t", "\n", "x" * 300_000]
 
 
 def dump_of(folder: Path, **records: str) -> str:

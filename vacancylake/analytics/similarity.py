@@ -20,9 +20,9 @@ from vacancylake.functions.ads import is_live
 from vacancylake.operators.ranking import top_rows
 from vacancylake.runtime import barrier, join_summary, spread, stage
 
-_MIN_HASHES = 48
+_MIN_HASHES = 96
 _BAND_WIDTHS = (1, 2, 2, 3, 4, 6)
-_BANDS_PER_WIDTH = 8
+_BANDS_PER_WIDTH = 16
 
 
 def similar_vacancies(
