@@ -48,7 +48,8 @@ def valid_text() -> Column:
 
 def document_key() -> Column:
     """What tells documents apart and orders them, even where ids are null or used twice."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
+    # With the very type that Parquet gives back, a join on this key needs no cast or new shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, hash: bigint>")
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
