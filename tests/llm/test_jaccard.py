@@ -48,8 +48,18 @@ def test_chains_crowds_and_pairs_at_the_threshold(spark):
         texts += [" ".join(words), " ".join(words[:20]), " ".join(words[5:])]
     texts += [f"{prose(rng, 40)} {' '.join(long[:60])}" for _ in range(30)]
     named = dict(zip(rng.sample(range(-100, 2**40), len(texts)), texts))
-    classes = jaccard_classes(documents(spark, named.items()), JaccardJoin(shard_rows=16))
-    assert_matches_all_pairs(classes, named)
+    docs, join = documents(spark, named.items()), JaccardJoin(shard_rows=16)
+    assert_matches_all_pairs(jaccard_classes(docs, join), named)
+
+
+def test_dropping_finds_the_lone_links_within_a_crowd(spark):
+    rng = random.Random(4)
+    base = prose(rng, 70)
+    # All texts are alike, but outside the first hundred each is linked with only one other.
+    texts = [f"{base} {prose(rng, 2)}" for _ in range(100)]
+    texts += [f"{base} {tail} {n}" for tail in (prose(rng, 18) for _ in range(40)) for n in (0, 1)]
+    kept = drop_near_duplicates(documents(spark, enumerate(texts)), JaccardJoin(shard_rows=6))
+    assert sorted(by(kept, "doc_id")) == [0, *range(100, 180, 2)]
 
 
 def test_the_sample_corpus_has_the_links_of_all_pairs(spark, sample_dir):

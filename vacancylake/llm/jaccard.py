@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.llm.hashing import BASE, mix, passages
-from vacancylake.llm.linking import Tile, classify, link_tiles, merge_copies
+from vacancylake.llm.linking import (
+    FindLinks,
+    Tile,
+    classify,
+    connect_tiles,
+    link_tiles,
+    merge_copies,
+)
 from vacancylake.llm.tasks import (
     distinct_documents,
     document_key,
@@ -75,7 +82,7 @@ def jaccard_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataF
     under one id are separate documents, ordered by their hashes. Other columns are ignored, and no
     rows give no rows.
     """
-    return _classes(docs, join).select(
+    return _classes(docs, join, link_tiles).select(
         "key.doc_id",
         F.col("leader.doc_id").alias("class_id"),
         "n_links",
@@ -84,12 +91,18 @@ def jaccard_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """One whole row of each class of ``jaccard_classes``: the one with the least id."""
-    leaders = _classes(docs, join).where("key = leader").select(F.col("key").alias("document"))
+    """One whole row of each class of ``jaccard_classes``: the one with the least id.
+
+    Links need not be counted for this, so a huge group of near copies takes about linear work.
+    """
+    classes = _classes(docs, join, connect_tiles)
+    leaders = classes.where("key = leader").select(F.col("key").alias("document"))
     return join_growing(distinct_documents(docs), leaders, "document", "left_semi").select("row.*")
 
 
-def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+def _classes(
+    docs: DataFrame, join: JaccardJoin, compare: Callable[[DataFrame, FindLinks], DataFrame]
+) -> DataFrame:
     signed = with_text_columns(docs["doc_id", "text"], partial(_sign, join), _SIGNATURE)
     signed = stage(signed.select(document_key().alias("key"), *_SIGNATURE), "signatures")
     nodes = merge_copies(signed)
@@ -104,7 +117,7 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         .withColumn("text", valid_text())
     )
     loaded = join_growing(members, shards, "group").join(texts.hint("merge"), "key")
-    links = link_tiles(loaded.drop("key", "size"), partial(_verify, join, depth))
+    links = compare(loaded.drop("key", "size"), partial(_verify, join, depth))
     return classify(signed, nodes, links)
 
 

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.llm.tasks import ship_library
@@ -51,6 +51,9 @@ class Tile:
         return rows.filter(self._links > 0)
 
 
+FindLinks = Callable[[Tile], None]
+
+
 def merge_copies(rows: DataFrame) -> DataFrame:
     """One row per non-null ``digest``, with a unique ``node`` number and its number of ``copies``.
 
@@ -65,8 +68,54 @@ def merge_copies(rows: DataFrame) -> DataFrame:
     return stage(merged.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
 
-def link_tiles(members: DataFrame, find_links: Callable[[Tile], None]) -> DataFrame:
+def link_tiles(members: DataFrame, find_links: FindLinks) -> DataFrame:
     """Run ``find_links`` on every tile of some ``(group, shards, node, copies, ...)``."""
+    every_shard = F.sequence(F.lit(0), F.col("shards") - 1)
+    return _run_tiles(members.withColumn("shard", _shard("shards")), every_shard, find_links)
+
+
+def connect_tiles(members: DataFrame, find_links: FindLinks) -> DataFrame:
+    """Enough of the links of ``link_tiles`` to connect the same nodes, but not to count them.
+
+    Each shard first meets only itself and the next. That already joins up most of a large group of
+    near copies, and only the nodes outside its largest component must then meet all others.
+    """
+    members, shard, shards = stage(members, "members"), F.col("shard"), F.col("shards")
+    ring = F.array_distinct(F.array(*(F.pmod(shard + step, shards) for step in (-1, 0, 1))))
+    near = _run_tiles(members.withColumn("shard", _shard("shards")), ring, find_links)
+    unfinished = members.where(shards > 3)
+    if unfinished.isEmpty():
+        return near
+
+    placed = stage(
+        unfinished.select("group", "node", "shards")
+        .join(connected_components(near.where("node != parent")), "node", "left")
+        .withColumn("component", F.coalesce("component", "node")),
+        "placed",
+    )
+    outside = F.ceil(F.max("shards") * (1 - F.max("count") / F.sum("count")))
+    cores = (
+        placed.groupBy("group", "shards", "component")
+        .count()
+        .groupBy("group")
+        .agg(F.max_by("component", "count").alias("core"), outside.alias("outer_shards"))
+        .where("outer_shards > 0")
+    )
+    sides = join_summary(placed.drop("shards"), cores, "group")
+    in_core, outer = F.col("component") == F.col("core"), F.col("outer_shards")
+    dealt = unfinished.join(sides, ["group", "node"]).withColumn(
+        "shard", F.when(in_core, outer + _shard("shards")).otherwise(_shard("outer_shards"))
+    )
+    others = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + shards) - 1)
+    return near.union(_run_tiles(dealt, others, find_links))
+
+
+def _shard(count: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(count))
+
+
+def _run_tiles(members: DataFrame, others: Column, find_links: FindLinks) -> DataFrame:
+    """Send each member to the tiles of its own ``shard`` with each of some others."""
     ship_library(members.sparkSession)
 
     def summarize(key, rows):
@@ -75,8 +124,7 @@ def link_tiles(members: DataFrame, find_links: Callable[[Tile], None]) -> DataFr
         return tile.summary()
 
     tiles = (
-        members.withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        members.withColumn("other", F.explode(others))
         .withColumns({"left": F.least("shard", "other"), "right": F.greatest("shard", "other")})
         .drop("shards", "other")
         .groupBy("group", "left", "right")
