@@ -3,7 +3,7 @@
 One Zstandard dictionary is built from good labelled text and one from bad. A text is compressed
 with both, and the bytes that the good dictionary saves over the bad one, per byte of text, are
 calibrated into a probability. The calibration also sees how well the text compresses at all, since
-a text that only repeats itself needs neither dictionary.
+neither dictionary helps a text that only repeats itself, or one that is noise.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ _FOLDS = 3
 # A text counts as this much longer than it is, so that a few bytes prove little.
 _DAMPING_BYTES = 64
 
-# How strongly the intercept, the saving and the compression ratio are held back.
-_RIDGE = np.array([1e-3, 1e-4, 1e-2])
+# How strongly the intercept, the saving, the compression ratio and its square are held back.
+_RIDGE = np.array([1e-3, 1e-4, 1e-3, 1e-3])
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def fit_quality(
     """
     sample = labelled_sample(docs, labels, "quality", max_rows, max_bytes)
     if not sample.has_both_classes:
-        return QualityModel((b"", b""), np.array([sample.log_odds(default=1), 0, 0]))
+        return QualityModel((b"", b""), np.array([sample.log_odds(default=1), 0, 0, 0]))
     features = np.zeros((len(sample.texts), len(_RIDGE)))
     for training, unseen in sample.splits(_FOLDS):
         features[unseen] = _features(_dictionaries(training), list(compress(sample.texts, unseen)))
@@ -110,7 +110,7 @@ def _dictionary(frames: list[bytes], size: int) -> bytes:
 
 
 def _features(dictionaries: tuple[bytes, bytes], texts: Sequence[str | None]) -> np.ndarray:
-    """Per text: 1, the normalised difference of the compressed sizes, and the compression ratio."""
+    """Per text: 1, the normalised difference in size, the compression ratio and its square."""
     with_bad, with_good = (
         zstandard.ZstdCompressor(
             _LEVEL,
@@ -125,5 +125,5 @@ def _features(dictionaries: tuple[bytes, bytes], texts: Sequence[str | None]) ->
         for frames in map(_frames, texts)
     ]
     bad, good, plain = np.reshape(sizes, (-1, 3)).T
-    length = plain + _DAMPING_BYTES
-    return np.column_stack([np.ones(len(texts)), (bad - good) / length, good / length])
+    saving, ratio = np.array([bad - good, good]) / (plain + _DAMPING_BYTES)
+    return np.column_stack([np.ones(len(texts)), saving, ratio, ratio**2])
