@@ -102,7 +102,8 @@ def test_a_text_of_many_passages_has_all_its_shingles():
 
 def test_prefixes_are_shortened_until_the_recall_is_met():
     assert matched_depth({8: 1000}, JaccardJoin(recall=0.99)) == 8
-    assert matched_depth({8: 1000}, JaccardJoin()) == 6
+    assert matched_depth({8: 1000}, JaccardJoin(recall=0.9995)) == 6
+    assert matched_depth({8: 1000}, JaccardJoin()) == 5
     assert matched_depth({8: 980, 5: 5, 4: 15}, JaccardJoin(recall=0.99)) == 4
     with pytest.raises(ValueError, match="cannot reach"):
         matched_depth({}, JaccardJoin(threshold=0.05))

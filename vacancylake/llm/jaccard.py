@@ -66,7 +66,7 @@ class JaccardJoin:
 
     words: int = 5
     threshold: float = 0.8
-    recall: float = 0.9995
+    recall: float = 0.99999
     shard_rows: int = 256
 
 
@@ -131,7 +131,7 @@ def matched_depth(reaches: Mapping[int, int], join: JaccardJoin) -> int:
     for depth in range(DEPTH, 0, -1):
         found += reaches.get(depth, 0)
         expected = 1 - (1 - join.threshold**depth) ** TREES
-        if expected >= join.recall and found >= join.recall * probes:
+        if expected >= join.recall and found >= math.floor(join.recall * probes):
             return depth
     raise ValueError(f"{TREES} trees cannot reach a recall of {join.recall} at {join.threshold}.")
 
