@@ -141,10 +141,11 @@ def _apply_updates(draft: Draft, batch: DataFrame) -> None:
     calls = draft.stage(batch)
     deletes = deleted_ids(calls)
     applied = F.struct("last_checked", F.col("content_seq").alias("seq")).alias("applied")
+    stored = draft.rows_for(VACANCIES, calls.withColumnRenamed("vacancy_id", "id"), ["id"])
     overwrites = (
         last_updates(calls)
         .join(deletes, "id", "left_anti")
-        .join(draft.read(VACANCIES).select("id", *STORE_KEY, applied), "id")
+        .join(stored.select("id", *STORE_KEY, applied), "id")
         .where(F.isnull("applied.seq") | (F.struct("last_checked", "seq") > F.col("applied")))
     )
     names = of_kind(calls, "update")
