@@ -16,6 +16,7 @@ _MARKUP = rf"(?is)<(?:{_COMMENT}|{_HIDDEN_ELEMENT}|{_TAG})"
 
 # The blocks that run to a closer, as the two halves of their opener and that closer.
 _BLOCKS = (("<", "!--", "-->"), ("<s", "cript", r"</script\s*+>"), ("<s", "tyle", r"</style\s*+>"))
+_BLOCK_OPENER = "<(?i:!--|script|style)"
 
 # Code points that Unicode reserves for a program's internal use.
 _WEDGE = "\ufdd0\ufdef\ufdd1\ufdee"
@@ -41,7 +42,7 @@ def remove_markup(markup: Column, separator: str = "") -> Column:
     for start, rest, closer in _BLOCKS:
         unclosed = rf"(?is)\G((?:\A.*{closer})?+.*?{start})(?={rest})"
         wedged = F.regexp_replace(wedged, unclosed, f"$1{_WEDGE}")
-    has_block = markup.rlike("(?i)" + "|".join(start + rest for start, rest, _ in _BLOCKS))
+    has_block = markup.rlike(_BLOCK_OPENER)
     without_blocks = F.replace(F.regexp_replace(wedged, _MARKUP, replacement), F.lit(_WEDGE))
     without_tags = F.regexp_replace(head, _MARKUP, replacement)
     return F.concat(F.when(has_block, without_blocks).otherwise(without_tags), tail)
