@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 
-from vacancylake.llm.hashing import PASSAGE_CHARS, passages
+from vacancylake.llm.hashing import PASSAGE_CHARS, count_hashes, passages
 from vacancylake.llm.learning import Adam, sigmoid
 from vacancylake.llm.tasks import offsets
 
@@ -199,12 +200,12 @@ def _word_features(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np
 
 def _count_texts(texts: Sequence[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All features, and in how many texts of either class each is. A passage counts as a text."""
-    seen = ([np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)])
-    for rows, hashes in _word_features(texts):
-        present, starts = np.unique(rows, return_index=True)
-        for row, own in zip(present, np.split(hashes, starts[1:], axis=1)):
-            seen[labels[row]].append(np.unique(own))
-    counted = [np.unique(np.concatenate(some), return_counts=True) for some in seen]
+
+    def features_by_text(label: int) -> Iterator[np.ndarray]:
+        for rows, hashes in _word_features(list(compress(texts, labels == label))):
+            yield from map(np.unique, np.split(hashes, np.flatnonzero(np.diff(rows)) + 1, axis=1))
+
+    counted = [count_hashes(features_by_text(label)) for label in (0, 1)]
     features = np.union1d(counted[0][0], counted[1][0])
     counts = np.zeros((2, len(features)))
     for value, (hashes, uses) in enumerate(counted):

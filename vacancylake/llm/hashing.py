@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -14,6 +14,8 @@ from vacancylake.llm.tasks import offsets, slices
 # Texts are read in passages of at most this many characters, which keeps memory flat.
 PASSAGE_CHARS = 1 << 16
 
+_HASHES_AT_ONCE = 1 << 20
+
 # An odd multiplier, the golden ratio in 64 bits, and the two of the SplitMix64 finalizer.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -28,6 +30,28 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def count_hashes(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of all parts, ascending, and their counts. Parts are not all held."""
+    hashes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for some in _joined(parts):
+        new, new_counts = np.unique(some, return_counts=True)
+        hashes, places = np.unique(np.append(hashes, new), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, new_counts)).astype(np.int64)
+    return hashes, counts
+
+
+def _joined(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part)
+        if size >= _HASHES_AT_ONCE:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
 @cache
 def _alphabet(name: str) -> np.ndarray:
     """A positive number for each code point, or 0 if it separates words."""

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancylake.llm.hashing import mix, passages
+from vacancylake.llm.hashing import count_hashes, mix, passages
 from vacancylake.llm.tasks import ship_library, text_slices, valid_text, with_text_columns
 from vacancylake.runtime import join_summary, stage
 
@@ -135,10 +135,11 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for rows in text_slices(texts):
-                read = passages(texts[rows].to_pylist(), "letters")
-                hashes = [passage.ngram_hashes(order)[0] for passage in read for order in ORDERS]
-                if hashes:
-                    ngrams, uses = np.unique(np.concatenate(hashes), return_counts=True)
-                    names = pa.repeat(language, len(ngrams))
-                    yield pa.record_batch({"lang": names, "ngram": ngrams.view("i8"), "uses": uses})
+            ngrams, uses = count_hashes(
+                passage.ngram_hashes(order)[0]
+                for rows in text_slices(texts)
+                for passage in passages(texts[rows].to_pylist(), "letters")
+                for order in ORDERS
+            )
+            names = pa.repeat(language, len(ngrams))
+            yield pa.record_batch({"lang": names, "ngram": ngrams.view(np.int64), "uses": uses})

@@ -34,7 +34,7 @@ def ship_library(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in sorted(_LIBRARY.rglob("*.py")):
-                archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
+                archive.writestr(str(module.relative_to(_LIBRARY.parent)), module.read_bytes())
         folder, name = Folder(spark, scratch_path(spark, "code")), f"{_LIBRARY.name}-modules.zip"
         folder.create(name, content.getvalue())
         context.addPyFile(f"{folder.path}/{name}")
@@ -93,8 +93,13 @@ def with_text_columns(
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut texts into consecutive slices of about ``SLICE_BYTES``."""
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
+    """Cut texts into consecutive slices of about ``SLICE_BYTES``.
+
+    Workers outlive their tasks, so the memory that Arrow took for a slice is given back after it.
+    """
+    for rows in slices(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES):
+        yield rows
+        pa.default_memory_pool().release_unused()
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -23,7 +23,7 @@ from vacancylake.llm.tasks import from_bytes, offsets, to_bytes, with_text_colum
 ID_TYPE = np.dtype("<u4")
 
 # A worker forgets the words that it knows once they and their ids take this much memory.
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 64 << 20
 
 _WORDS_PER_CALL = 2048
 _NO_WORDS = pa.array([], pa.binary())
