@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import DAY, NOW, SECOND, frame, vacancy, write_tables
-from vacancylake.operators.dimensions import with_ids, with_names
+from vacancylake.operators.dimensions import DIMENSIONS, with_ids, with_names
 from vacancylake.operators.postings import with_description
 from vacancylake.plans import inputs
 from vacancylake.plans.catalog import all_queries
@@ -109,8 +109,9 @@ def test_a_report_splits_its_hot_joins(session, market_dir, split_keys, name, ke
 
 def test_a_hot_name_is_split_in_both_directions(session, market_dir, split_keys):
     read, ads = inputs.reader(session, market_dir), inputs.vacancies(session, market_dir)
-    postings = with_names(ads, read).drop("employer", "country", "city")
-    assert {"employer", "employer_name"} <= split_keys(with_ids(postings, read))
+    assert "employer" in split_keys(with_names(ads, read))
+    names = (F.col(each.id_column).cast("string").alias(each.name_column) for each in DIMENSIONS)
+    assert "employer_name" in split_keys(with_ids(ads.select("id", "published", *names), read))
 
 
 def test_an_image_that_many_ads_share_is_split(session, market_dir, split_keys):

@@ -98,6 +98,11 @@ def test_compacted_files_are_few_and_ordered(spark, tmp_path):
     ]
 
 
+def test_a_store_without_ads_can_be_compacted(spark, tmp_path):
+    placed = compact_store(spark, write_tables(tmp_path)).select("table_name", "row_no", "title")
+    assert contents(placed) == [("sources", 1, None), ("sources", 2, None)]
+
+
 def test_a_large_folder_is_compacted_into_several_files(spark, tmp_path, small_pieces):
     store = Store(spark, str(tmp_path))
     ads = [vacancy(n, web_source=1 + (n < 10), description=str(7**n)) for n in range(600)]

@@ -23,9 +23,13 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the six tables into few, ordered files, and show each row with its place in them."""
     store = inputs.adopted_store(spark, data_dir)
     upkeep.compact_tables(store, *CORE_TABLES)
-    read = store.current().read
-    places = ["folder", "file_no", "file_bytes", "row_no"]
-    return _stacked(_flat(each, _with_places(read(each), each), *places) for each in CORE_TABLES)
+    version, places = store.current(), ["folder", "file_no", "file_bytes", "row_no"]
+    return _stacked(
+        _flat(table, _with_places(version.read(table), table), *places)
+        if version.has(table)
+        else _flat(table, version.read(table))
+        for table in CORE_TABLES
+    )
 
 
 def dump_and_restore_store(spark: SparkSession, data_dir: str) -> DataFrame:
