@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import cycle
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,6 @@ _SCALE = 1 << 10
 _FINE_SCALE = 1 << 24
 
 _ROWS_AT_ONCE = 128
-_PAIRS_AT_ONCE = 1 << 14
 
 
 def embedding_classes(
@@ -88,6 +88,20 @@ def embedding_classes(
     )
 
 
+class Pairs(NamedTuple):
+    """Some rows of a tile on either side, and which of their combinations are still candidates."""
+
+    left: np.ndarray
+    right: np.ndarray
+    mask: np.ndarray
+
+    def where(self, condition: np.ndarray) -> Pairs:
+        """The pairs that meet a condition, without the rows that are left with no partner."""
+        mask = self.mask & condition
+        rows, columns = np.flatnonzero(mask.any(axis=1)), np.flatnonzero(mask.any(axis=0))
+        return Pairs(self.left[rows], self.right[columns], mask.take(columns, axis=1)[rows])
+
+
 @dataclass(frozen=True)
 class Block:
     """Some rotated coordinates, their share of the squared distance, and the cuts along each."""
@@ -108,38 +122,37 @@ class Block:
             rows, cells, spent = rows[near], cells[near] * (len(cuts) + 1) + slab, costs[near, slab]
         return rows, cells
 
-    def cell_between(self, points: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The cell of each pair's midpoint."""
-        cells = np.zeros(len(left), np.int64)
-        for values, cuts in zip(points[:, self.axes].T, self.cuts):
-            cells = cells * (len(cuts) + 1) + cuts.searchsorted((values[left] + values[right]) / 2)
-        return cells
-
-    def in_range(self, points: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        gaps = points[left, self.axes] - points[right, self.axes]
-        return np.einsum("ij,ij->i", gaps, gaps) <= self.budget
-
-    def range_join(self, points: np.ndarray, tile: Tile) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def meet_in(self, cell: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether the midpoint of each left and each right point lies in a cell."""
+        inside = np.ones((len(left), len(right)), bool)
+        slabs = np.unravel_index(cell, [len(cuts) + 1 for cuts in self.cuts])
+        for axis, slab, cuts in zip(range(self.axes.start, self.axes.stop), slabs, self.cuts):
+            if len(cuts):
+                low, high = 2 * np.array([-np.inf, *cuts, np.inf], np.float32)[slab : slab + 2]
+                sums = left[:, axis, None] + right[:, axis]
+                inside &= (low <= sums) & (sums < high)
+        return inside
+
+    def factors(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Two rows per point. One's first times another's second is their squared distance."""
+        own, ones = points[:, self.axes], np.ones(len(points), np.float32)
+        squares = (own * own).sum(axis=1)
+        return np.column_stack([own, squares, ones]), np.column_stack([-2 * own, ones, squares])
+
+    def range_join(self, points: np.ndarray, tile: Tile) -> Iterator[Pairs]:
         """The pairs of a tile that are in range, some at a time, by a sweep along the last axis."""
-        own = points[:, self.axes]
-        left, right = (
-            rows[own[rows, -1].argsort(kind="stable")] for rows in (tile.left, tile.right)
-        )
-        squares, ones = (own * own).sum(axis=1), np.ones(len(own), np.float32)
-        # The product of these two is the squared distance.
-        first = np.column_stack([own, squares, ones])[left]
-        second = np.column_stack([-2 * own, ones, squares])[right]
-        swept, radius = own[right, -1], math.ceil(self.budget**0.5) + 0.5
+        swept, radius = points[:, self.axes.stop - 1], math.ceil(self.budget**0.5) + 0.5
+        left, right = (rows[swept[rows].argsort(kind="stable")] for rows in (tile.left, tile.right))
+        first, second = self.factors(points)
+        second, ends = second[right], swept[right]
         for start in range(0, len(left), _ROWS_AT_ONCE):
             rows = left[start : start + _ROWS_AT_ONCE]
-            low, high = swept.searchsorted([own[rows[0], -1] - radius, own[rows[-1], -1] + radius])
+            low, high = ends.searchsorted([swept[rows[0]] - radius, swept[rows[-1]] + radius])
             low = start if tile.is_diagonal else low
-            distances = first[start : start + _ROWS_AT_ONCE] @ second[low:high].T
-            found = np.flatnonzero(distances <= self.budget)
-            for some in np.split(found, range(_PAIRS_AT_ONCE, len(found), _PAIRS_AT_ONCE)):
-                row, column = np.divmod(some, high - low)
-                once = column > row if tile.is_diagonal else slice(None)
-                yield rows[row[once]], right[low + column[once]]
+            in_range = first[rows] @ second[low:high].T <= self.budget
+            if tile.is_diagonal:
+                in_range[np.tril_indices(len(rows))] = False
+            yield Pairs(rows, right[low:high], in_range).where(in_range)
 
     def refined(self, sample: np.ndarray, cells_wanted: float) -> Block:
         """Cut one axis after another at the sample's quantiles until cells are small enough."""
@@ -208,11 +221,11 @@ def _verify(space: Subspaces, min_cosine: float, tile: Tile) -> None:
     number, cell = divmod(tile.group, MAX_CELLS)
     units = _unit(to_matrix(tile.members["embedding"], len(space.rotation)))
     points, block = space.points(units), space.blocks[number]
-    for left, right in block.range_join(points, tile):
-        for earlier in space.blocks[:number]:
-            new = ~earlier.in_range(points, left, right)
-            left, right = left[new], right[new]
-        owned = block.cell_between(points, left, right) == cell
-        left, right = left[owned], right[owned]
-        linked = np.einsum("ij,ij->i", units[left], units[right]) >= min_cosine
-        tile.link(left[linked], right[linked])
+    earlier_blocks = [earlier.factors(points) for earlier in space.blocks[:number]]
+    for pairs in block.range_join(points, tile):
+        for earlier, (first, second) in zip(space.blocks, earlier_blocks):
+            pairs = pairs.where(first[pairs.left] @ second[pairs.right].T > earlier.budget)
+        pairs = pairs.where(block.meet_in(cell, points[pairs.left], points[pairs.right]))
+        pairs = pairs.where(units[pairs.left] @ units[pairs.right].T >= min_cosine)
+        rows, columns = np.nonzero(pairs.mask)
+        tile.link(pairs.left[rows], pairs.right[columns])
