@@ -118,6 +118,14 @@ def test_held_out_junk_is_told_from_good_text(spark, large_sample_dir):
     assert scores.mean() == pytest.approx(good.mean(), abs=0.02)
 
 
+def test_odd_rows_get_a_quality_score(spark):
+    rng = random.Random(5)
+    # The bad texts are made up of symbols.
+    docs = documents(spark, [(n, prose(rng, 50, "abcdef" if n % 2 else "#$%&")) for n in range(60)])
+    model = fit_quality(docs, labels_of(spark, "quality", [(n, n % 2) for n in range(60)]))
+    assert_scores_odd_rows(spark, lambda odd: with_quality(odd, model))
+
+
 @pytest.mark.parametrize("query", [queries.quality, queries.toxicity])
 def test_held_out_labels_and_languages_change_no_score(spark, sample_dir, tmp_path, query):
     hidden = {"documents": {"lang": "xx", "source": "xx"}, "labels": {"quality": 0, "toxic": 1}}
