@@ -17,7 +17,7 @@ from vacancylake.operators.keys import of_board, with_board_key
 from vacancylake.operators.postings import latest_fetches, readings_for, to_postings
 from vacancylake.policy import DEFAULT_POLICY, Policy
 from vacancylake.runtime import concurrently
-from vacancylake.schemas import BOARD_KEY, QUARANTINE, QUEUE, SOURCES, STORE_KEY, VACANCIES, Table
+from vacancylake.schemas import QUARANTINE, QUEUE, SOURCES, STORE_KEY, VACANCIES, Table
 from vacancylake.sources.details import decode_details
 from vacancylake.sources.store import Draft, Store
 from vacancylake.sources.tables import Landing
