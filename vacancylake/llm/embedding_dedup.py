@@ -6,7 +6,8 @@ proportional share of that distance. A range join in every block thus finds ever
 
 Each block's space is cut into a grid. A vector goes to every cell within half the block's radius,
 so a pair in range meets in the cell of its midpoint. A candidate belongs to the first block in
-which it is in range, and is verified there on the original vectors, exactly once.
+which it is in range, and is verified there on the original vectors, exactly once. The close copies
+in an overfull cell are not compared with each other at all (see ``cores``).
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.llm.linking import Tile, classify, link_tiles, merge_copies
+from vacancylake.llm.cores import MARGIN, crowded_nodes, find_cores, with_core
+from vacancylake.llm.linking import Tile, classify, deal_shards, link_tiles, merge_copies
 from vacancylake.llm.tasks import offsets, ship_library
 from vacancylake.llm.vectors import sample_matrix, to_matrix, usable_embedding
+from vacancylake.runtime import stage
 
 MIN_COSINE = 0.95
 BLOCK_WIDTH = 8
@@ -75,11 +78,20 @@ def embedding_classes(
     space = Subspaces.fit(sample, min_cosine, block_width, cells_wanted=nodes.count() / cell_rows)
 
     cells = F.arrow_udf(lambda embeddings: space.cells(embeddings), "array<bigint>")("embedding")
-    members = nodes.select("node", "copies", "embedding", F.explode(cells).alias("group"))
+    group, points = F.explode(cells).alias("group"), nodes["node", "copies", "embedding"]
+    population = F.count("*").alias("population")
+    sizes = stage(points.select(group).groupBy("group").agg(population), "cells")
     # At most MAX_CELLS rows per block.
-    shards = members.groupBy("group").agg(F.ceil(F.count("*") / cell_rows).alias("shards"))
-    verify = partial(_verify, space, min_cosine)
-    links = link_tiles(members.join(F.broadcast(shards), "group"), verify)
+    shards = F.broadcast(sizes.withColumn("shards", F.ceil(F.col("population") / cell_rows)))
+
+    crowd = crowded_nodes(points.select("node", "copies", group).join(shards, "group"))
+    cores = find_cores(
+        crowd.join(points.drop("copies"), "node"),
+        partial(_median, length),
+        partial(_is_near, min_cosine),
+    )
+    members = with_core(points, cores).select("*", group).join(shards, "group")
+    links = link_tiles(deal_shards(members), partial(_verify, space, min_cosine)).union(cores)
     return classify(rows, nodes, links).select(
         F.col("key").alias("vec_id"),
         "n_links",
@@ -217,6 +229,19 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))
 
 
+def _median(length: int, members: pa.Table) -> bytes:
+    """The median of some directions, axis by axis. A minority of strangers hardly moves it."""
+    return np.median(_unit(to_matrix(members["embedding"], length)), axis=0).tobytes()
+
+
+def _is_near(min_cosine: float, members: pa.Table, median: bytes) -> np.ndarray:
+    centre = np.frombuffer(median)
+    if not centre.any():
+        return np.zeros(len(members), bool)
+    cosines = _unit(to_matrix(members["embedding"], len(centre))) @ _unit(centre[None])[0]
+    return cosines >= math.cos(math.acos(min_cosine) / 2) + MARGIN
+
+
 def _verify(space: Subspaces, min_cosine: float, tile: Tile) -> None:
     number, cell = divmod(tile.group, MAX_CELLS)
     units = _unit(to_matrix(tile.members["embedding"], len(space.rotation)))

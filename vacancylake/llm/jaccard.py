@@ -6,7 +6,8 @@ neighbours are found, and the texts under one trie node are then compared exactl
 
 Near copies share a node in most trees. Nodes with the same least member, their anchor, are
 therefore merged, so that a text is sent once per anchor and not once per tree. A pair is verified
-only under the anchor of the tree in which its labels agree longest, and so exactly once.
+only under the anchor of the tree in which its labels agree longest, and so exactly once. The close
+copies in a large group are not compared with each other at all (see ``cores``).
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacancylake.llm.cores import MARGIN, crowded_nodes, find_cores, with_core
 from vacancylake.llm.hashing import BASE, mix, passages
 from vacancylake.llm.linking import (
     FindLinks,
     Tile,
     classify,
     connect_tiles,
+    deal_shards,
     link_tiles,
     merge_copies,
 )
@@ -82,7 +85,7 @@ def jaccard_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataF
     under one id are separate documents, ordered by their hashes. Other columns are ignored, and no
     rows give no rows.
     """
-    return _classes(docs, join, link_tiles).select(
+    return _classes(docs, join, partial(_count_links, join)).select(
         "key.doc_id",
         F.col("leader.doc_id").alias("class_id"),
         "n_links",
@@ -95,30 +98,54 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 
     Links need not be counted for this, so a huge group of near copies takes about linear work.
     """
-    classes = _classes(docs, join, connect_tiles)
+    classes = _classes(docs, join, _connect)
     leaders = classes.where("key = leader").select(F.col("key").alias("document"))
     return join_growing(distinct_documents(docs), leaders, "document", "left_semi").select("row.*")
 
 
 def _classes(
-    docs: DataFrame, join: JaccardJoin, compare: Callable[[DataFrame, FindLinks], DataFrame]
+    docs: DataFrame,
+    join: JaccardJoin,
+    compare: Callable[[DataFrame, DataFrame, FindLinks], DataFrame],
 ) -> DataFrame:
-    signed = with_text_columns(docs["doc_id", "text"], partial(_sign, join), _SIGNATURE)
+    docs = docs["doc_id", "text"]
+    signed = with_text_columns(docs, partial(_sign, join), _SIGNATURE)
     signed = stage(signed.select(document_key().alias("key"), *_SIGNATURE), "signatures")
     nodes = merge_copies(signed)
     depth = matched_depth(dict(nodes.groupBy("reach").count().collect()), join)
 
     members = stage(_anchored(nodes, depth).join(nodes.drop("digest", "reach"), "node"), "members")
     load = F.greatest(F.col("size") / SHARD_SHINGLES, F.lit(1 / join.shard_rows))
-    shards = members.groupBy("group").agg(F.ceil(F.sum(load)).alias("shards"))
+    shards = members.groupBy("group").agg(
+        F.ceil(F.sum(load)).alias("shards"), F.count("*").alias("population")
+    )
+    links = compare(docs, join_growing(members, shards, "group"), partial(_verify, join, depth))
+    return classify(signed, nodes, links)
+
+
+def _count_links(
+    join: JaccardJoin, docs: DataFrame, members: DataFrame, verify: FindLinks
+) -> DataFrame:
+    crowd = stage(crowded_nodes(members, "key"), "homes")
+    crowded_docs = docs.join(crowd, document_key() == F.col("key"), "left_semi")
+    cores = find_cores(
+        _with_texts(crowd, crowded_docs), partial(_majority, join), partial(_is_near, join)
+    )
+    dealt = deal_shards(with_core(members, cores))
+    return link_tiles(_with_texts(dealt, docs), verify).union(cores)
+
+
+def _connect(docs: DataFrame, members: DataFrame, verify: FindLinks) -> DataFrame:
+    return connect_tiles(_with_texts(members, docs), verify)
+
+
+def _with_texts(members: DataFrame, docs: DataFrame) -> DataFrame:
     texts = (
-        distinct_documents(docs["doc_id", "text"])
+        distinct_documents(docs)
         .select(F.col("document").alias("key"), "row.text")
         .withColumn("text", valid_text())
     )
-    loaded = join_growing(members, shards, "group").join(texts.hint("merge"), "key")
-    links = compare(loaded.drop("key", "size"), partial(_verify, join, depth))
-    return classify(signed, nodes, links)
+    return members.join(texts.hint("merge"), "key").drop("key", "size")
 
 
 def matched_depth(reaches: Mapping[int, int], join: JaccardJoin) -> int:
@@ -217,6 +244,21 @@ def _digits(minima: np.ndarray) -> np.ndarray:
     return mix(minima.astype(np.uint64)).astype(np.uint8).reshape(-1, TREES, DEPTH)
 
 
+def _majority(join: JaccardJoin, members: pa.Table) -> bytes:
+    """The shingles that more than half of some texts hold: about the text that they copy."""
+    sets = shingle_sets(members["text"].to_pylist(), join.words)
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * holders > len(sets)].tobytes()
+
+
+def _is_near(join: JaccardJoin, members: pa.Table, majority: bytes) -> np.ndarray:
+    centre = np.frombuffer(majority, np.uint64)
+    sets = shingle_sets(members["text"].to_pylist(), join.words)
+    shared = np.array([len(np.intersect1d(own, centre, assume_unique=True)) for own in sets])
+    united = np.array([len(own) for own in sets]) + len(centre) - shared
+    return shared / united >= (1 + join.threshold) / 2 + MARGIN
+
+
 def _verify(join: JaccardJoin, depth: int, tile: Tile) -> None:
     labels = tile.members["labels"].combine_chunks().flatten().to_numpy()
     labels, trees = labels.view(np.uint64).reshape(-1, TREES), tile.members["trees"].to_numpy()

@@ -2,7 +2,8 @@
 
 Copies become one node with a weight. A group of nodes that must be compared is dealt into shards,
 and each pair of shards is a tile of bounded size. A tile counts its links and joins their ends on
-the spot, and returns one row per node. Pairs never become rows.
+the spot, and returns one row per node. Pairs never become rows. Nodes of one ``core`` are known to
+belong together, so the shards of a group's largest core do not meet each other.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +33,17 @@ class Tile:
         self.group, self.members, self.is_diagonal = group, members, left == right
         self.left, self.right = np.flatnonzero(shards == left), np.flatnonzero(shards == right)
         self._copies = members["copies"].to_numpy()
+        self._cores = pc.coalesce(members["core"], members["node"]).to_numpy()
         self._links = np.zeros(len(shards), np.int64)
         self._roots = np.arange(len(shards))
 
     def link(self, left: np.ndarray, right: np.ndarray) -> None:
-        """Record links between members, given by their rows. Each link must be given only once."""
+        """Record links between members, given by their rows. Each link must be given only once.
+
+        Links within a core are known already, and are left out.
+        """
+        is_new = self._cores[left] != self._cores[right]
+        left, right = left[is_new], right[is_new]
         np.add.at(self._links, left, self._copies[right])
         np.add.at(self._links, right, self._copies[left])
         roots = self._roots
@@ -68,50 +76,70 @@ def merge_copies(rows: DataFrame) -> DataFrame:
     return stage(merged.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
 
-def link_tiles(members: DataFrame, find_links: FindLinks) -> DataFrame:
-    """Run ``find_links`` on every tile of some ``(group, shards, node, copies, ...)``."""
-    every_shard = F.sequence(F.lit(0), F.col("shards") - 1)
-    return _run_tiles(members.withColumn("shard", _shard("shards")), every_shard, find_links)
+def deal_shards(members: DataFrame) -> DataFrame:
+    """Give ``(group, shards, node, core, ...)`` a ``shard`` and the number of ``partners`` to meet.
+
+    The outer shards of a group come first and meet all shards. The inner ones hold its largest core
+    and meet only the outer ones. Members with nobody to meet are left out.
+    """
+
+    def shards_for(count: Column) -> Column:
+        return F.ceil(F.max("shards") * (count / F.sum("count")))
+
+    core_size = F.when(F.isnotnull("core"), F.col("count"))
+    largest = (
+        members.where("shards > 1")
+        .groupBy("group", "shards", "core")
+        .count()
+        .groupBy("group")
+        .agg(
+            F.max_by("core", core_size).alias("largest"),
+            shards_for(F.max(core_size)).alias("inner"),
+            shards_for(F.sum("count") - F.max(core_size)).alias("outer"),
+        )
+        .where(F.isnotnull("largest"))
+    )
+    inner, outer = F.coalesce("inner", F.lit(0)), F.coalesce("outer", "shards")
+    is_inner = F.col("core") == F.col("largest")
+    return (
+        join_summary(members, largest, "group", "left")
+        .withColumn("shard", F.when(is_inner, outer + shard_of(inner)).otherwise(shard_of(outer)))
+        .withColumn("partners", F.when(is_inner, outer).otherwise(outer + inner))
+        .where("partners > 0")
+        .drop("largest", "inner", "outer")
+    )
+
+
+def link_tiles(dealt: DataFrame, find_links: FindLinks) -> DataFrame:
+    """Run ``find_links`` on every tile of ``deal_shards``, giving ``(node, parent, links)``."""
+    return _run_tiles(dealt, F.sequence(F.lit(0), F.col("partners") - 1), find_links)
 
 
 def connect_tiles(members: DataFrame, find_links: FindLinks) -> DataFrame:
-    """Enough of the links of ``link_tiles`` to connect the same nodes, but not to count them.
+    """Enough links among ``(group, shards, node, copies, ...)`` to connect, but not to count.
 
     Each shard first meets only itself and the next. That already joins up most of a large group of
     near copies, and only the nodes outside its largest component must then meet all others.
     """
     members, shard, shards = stage(members, "members"), F.col("shard"), F.col("shards")
     ring = F.array_distinct(F.array(*(F.pmod(shard + step, shards) for step in (-1, 0, 1))))
-    near = _run_tiles(members.withColumn("shard", _shard("shards")), ring, find_links)
+    evenly = members.withColumns({"shard": shard_of(shards), "core": F.col("node")})
+    near = _run_tiles(evenly, ring, find_links)
     unfinished = members.where(shards > 3)
     if unfinished.isEmpty():
         return near
 
-    placed = stage(
-        unfinished.select("group", "node", "shards")
-        .join(connected_components(near.where("node != parent")), "node", "left")
-        .withColumn("component", F.coalesce("component", "node")),
-        "placed",
-    )
-    outside = F.ceil(F.max("shards") * (1 - F.max("count") / F.sum("count")))
-    cores = (
-        placed.groupBy("group", "shards", "component")
-        .count()
-        .groupBy("group")
-        .agg(F.max_by("component", "count").alias("core"), outside.alias("outer_shards"))
-        .where("outer_shards > 0")
-    )
-    sides = join_summary(placed.drop("shards"), cores, "group")
-    in_core, outer = F.col("component") == F.col("core"), F.col("outer_shards")
-    dealt = unfinished.join(sides, ["group", "node"]).withColumn(
-        "shard", F.when(in_core, outer + _shard("shards")).otherwise(_shard("outer_shards"))
+    components = connected_components(near.where("node != parent"))
+    placed = unfinished.join(components, "node", "left").select(
+        "group", "shards", "node", F.coalesce("component", "node").alias("core")
     )
-    others = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + shards) - 1)
-    return near.union(_run_tiles(dealt, others, find_links))
+    sides = deal_shards(stage(placed, "placed")).drop("shards")
+    return near.union(link_tiles(unfinished.join(sides, ["group", "node"]), find_links))
 
 
-def _shard(count: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(count))
+def shard_of(count: Column | str) -> Column:
+    """Which of ``count`` shards a ``node`` falls into."""
+    return F.pmod(F.xxhash64("node"), count)
 
 
 def _run_tiles(members: DataFrame, others: Column, find_links: FindLinks) -> DataFrame:
@@ -126,7 +154,7 @@ def _run_tiles(members: DataFrame, others: Column, find_links: FindLinks) -> Dat
     tiles = (
         members.withColumn("other", F.explode(others))
         .withColumns({"left": F.least("shard", "other"), "right": F.greatest("shard", "other")})
-        .drop("shards", "other")
+        .drop("shards", "population", "partners", "other")
         .groupBy("group", "left", "right")
     )
     return stage(tiles.applyInArrow(summarize, "node bigint, parent bigint, links bigint"), "links")
