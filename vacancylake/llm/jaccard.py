@@ -126,6 +126,8 @@ def _classes(
 def _count_links(
     join: JaccardJoin, docs: DataFrame, members: DataFrame, verify: FindLinks
 ) -> DataFrame:
+    # Spark cannot split a hot group in a join whose partitioning a later aggregate reuses.
+    members = stage(members, "members")
     crowd = stage(crowded_nodes(members, "key"), "homes")
     crowded_docs = docs.join(crowd, document_key() == F.col("key"), "left_semi")
     cores = find_cores(

@@ -151,10 +151,12 @@ def _run_tiles(members: DataFrame, others: Column, find_links: FindLinks) -> Dat
         find_links(tile)
         return tile.summary()
 
+    # Rows that are partitioned by group already would otherwise keep all its tiles in one task.
     tiles = (
         members.withColumn("other", F.explode(others))
         .withColumns({"left": F.least("shard", "other"), "right": F.greatest("shard", "other")})
         .drop("shards", "population", "partners", "other")
+        .repartition("group", "left", "right")
         .groupBy("group", "left", "right")
     )
     return stage(tiles.applyInArrow(summarize, "node bigint, parent bigint, links bigint"), "links")
