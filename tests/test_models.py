@@ -168,6 +168,15 @@ def test_a_word_used_just_like_an_alias_is_suggested_first(spark):
     assert contents(suggestions) == [("technologies", "Containers", 1, "podman", 1.0, 5)]
 
 
+def test_suggested_aliases_do_not_depend_on_how_ads_are_batched(spark, small_pieces):
+    texts = ["We ship with Docker daily", "We ship with Podman daily", "Docker or Podman", None]
+    rows = [vacancy(n, title=text) for n, text in enumerate(texts * 60)]
+    suggestions = suggest_aliases(frame(spark, VACANCIES, rows).coalesce(2), taxonomy_of(spark), 1)
+    # 'podman' has five equally common contexts and 'docker' four, and they share two.
+    similarity = round(2 * (1 / 5 * 1 / 4) ** 0.5, 6)
+    assert contents(suggestions) == [("technologies", "Containers", 1, "podman", similarity, 120)]
+
+
 def test_a_rare_word_moves_a_prediction(spark):
     def ad(number, title, pay, published=TEST_FROM - DAY):
         known = {"salary_max": pay, "is_hourly_rate": False, "remote": pay > 1000}

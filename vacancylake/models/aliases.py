@@ -7,7 +7,12 @@ Words meet labels only through shared contexts, never each other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.analytics.vocabulary import looks_like_a_term
@@ -19,6 +24,7 @@ from vacancylake.sources.taxonomy import Taxonomy
 
 _LABEL = ["category", "label"]
 _CONTEXT = ["relation", "other"]
+_COUNTED = ["term", *_CONTEXT, "count"]
 
 # How a context relates to a word. Every ad that holds a word also gives it the context IN_AD.
 _BEFORE, _AFTER, _TOPIC, _IN_AD = range(4)
@@ -60,38 +66,51 @@ def suggest_aliases(
 
 
 def _contexts(vacancies: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """How often (``count``) each ``term`` has each context."""
+    """How often (``count``) each ``term`` has each context.
+
+    Each batch of ads is counted on numbered words, so an ad's words times labels never become rows.
+    """
+
+    # Defined here so that they travel with the task and executors need not install this package.
+    def count_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words = pc.list_flatten(batch["words"]).dictionary_encode()
+        codes, spell = words.indices.to_numpy(), words.dictionary.take
+        owners = pc.list_parent_indices(batch["words"]).to_numpy()
+        # A cleaned text starts and ends with a space, so every word has two neighbours.
+        inner = np.flatnonzero(owners[:-2] == owners[2:]) + 1
+
+        def pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+            keys, counts = np.unique(left.astype(np.int64) << 32 | right, return_counts=True)
+            return *np.divmod(keys, 1 << 32), counts
+
+        def rows(relation: int, terms: np.ndarray, others: pa.Array, counts: np.ndarray):
+            relations = np.full(len(terms), relation, np.int32)
+            return pa.record_batch([spell(terms), relations, others, counts], _COUNTED)
+
+        for relation, step in ((_BEFORE, -1), (_AFTER, 1)):
+            terms, others, counts = pairs(codes[inner], codes[inner + step])
+            yield rows(relation, terms, spell(others), counts)
+
+        ads, terms, _ = pairs(owners[inner], codes[inner])
+        terms_by_ad = pa.LargeListArray.from_arrays(ads.searchsorted(range(len(batch) + 1)), terms)
+        labels = batch["labels"]
+        tags = pa.table({"label": pc.list_flatten(labels), "ad": pc.list_parent_indices(labels)})
+        topics = zip(*tags.group_by("label").aggregate([("ad", "list")]).columns)
+        subsets = [(_TOPIC, label.as_py(), tagged.values) for label, tagged in topics]
+        for relation, other, chosen in [(_IN_AD, "", np.arange(len(batch))), *subsets]:
+            terms, counts = terms_by_ad.take(chosen).flatten().value_counts().flatten()
+            yield rows(relation, terms, pa.repeat(other, len(terms)), counts)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from count_batch(batch)
+
     texts = vacancies.select("id", cleaned_text().alias("cleaned"))
-    ads = with_tags(texts, taxonomy, ["id"]).select(
+    tagged_ads = with_tags(texts, taxonomy, ["id"]).select(
         F.split("cleaned", " ").alias("words"), F.array_distinct("tags.label").alias("labels")
     )
-    # A cleaned text starts and ends with a space, so every word has two neighbours.
-    words, inner = F.col("words"), F.size("words") - 2
-    terms = F.slice(words, 2, inner)
-    distinct = F.array_distinct(terms)
-
-    def paired(relation: int, these: Column, others: Column) -> Column:
-        pairs = F.arrays_zip(these.alias("term"), others.alias("other"))
-        return F.struct(F.lit(relation).alias("relation"), pairs.alias("pairs"))
-
-    def with_each_word(relation: int, other: Column) -> Column:
-        return paired(relation, F.col("distinct"), F.array_repeat(other, F.size("distinct")))
-
-    relations = F.concat(
-        F.array(
-            paired(_BEFORE, terms, F.slice(words, 1, inner)),
-            paired(_AFTER, terms, F.slice(words, 3, inner)),
-            with_each_word(_IN_AD, F.lit("")),
-        ),
-        F.transform("labels", lambda label: with_each_word(_TOPIC, label)),
-    )
-    return (
-        ads.withColumn("distinct", distinct)
-        .select(F.inline(relations))
-        .select("relation", F.inline("pairs"))
-        .groupBy("term", *_CONTEXT)
-        .count()
-    )
+    counted = tagged_ads.mapInArrow(count, "term string, relation int, other string, count bigint")
+    return counted.groupBy("term", *_CONTEXT).agg(F.sum("count").alias("count"))
 
 
 def _covered_words(vocabulary: DataFrame, taxonomy: Taxonomy) -> DataFrame:
