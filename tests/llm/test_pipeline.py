@@ -70,5 +70,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir):
     assert {row.doc_id for row in pack(spark, docs, corpus_dir).collect()} == ids
 
 
+def test_a_one_line_footer_stays_only_in_its_first_document(spark, tmp_path):
+    texts = [f"Text {n}" + "\nThe end" * (n % 3 == 0) for n in range(30)]
+    rows = [(n, text, "xx", None, len(text)) for n, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = sorted(corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)).collect())
+    assert [row.text for row in kept] == [texts[0], *(f"Text {n}" for n in range(1, 30))]
+    assert all(row.n_chars == len(row.text) for row in kept)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()

@@ -44,6 +44,13 @@ def test_exactly_the_later_runs_go(spark, min_lines, min_words):
     assert any(removed for _, removed in found)
 
 
+def test_short_headers_and_footers_go_by_default(spark):
+    texts = ["Home\nMenu\nfirst\nThe end", "Home\nMenu\nsecond", "third\nThe end", "echo\nx\necho"]
+    rows = sorted(remove_repeated_runs(documents(spark, enumerate(texts))).collect())
+    assert [row.text for row in rows] == [texts[0], "second", "third", "echo\nx"]
+    assert [row.removed_lines for row in rows] == [[], [0, 1], [1], [2]]
+
+
 def test_odd_rows_have_defined_results(spark):
     run = "one\ntwo\nthree"
     rows = [(None, run), (1, f"{run}\nmine"), (1, f"{run}\nmine"), (2, run), (2, "other")]
@@ -78,4 +85,4 @@ def test_the_sample_corpus_is_cleaned_without_python(spark, sample_dir, monkeypa
 
     texts = [row["text"] for _, row in sorted(sample_table(sample_dir, "documents").items())]
     found = [(row.text, row.removed_lines) for row in sorted(cleaned.collect())]
-    assert found == without_later_runs(texts, 3, 50)
+    assert found == without_later_runs(texts, 1, 50)

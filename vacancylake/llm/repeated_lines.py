@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from vacancylake.llm.tasks import document_key, join_growing
 from vacancylake.runtime import barrier, stage
 
-MIN_LINES = 3
+# Headers, footers and licence notices are mostly one or two short lines.
+MIN_LINES = 1
 MIN_WORDS = 50
 
 
@@ -29,11 +30,11 @@ def remove_repeated_runs(
 ) -> DataFrame:
     """Delete later copies of runs of lines from ``text``, and list them in ``removed_lines``.
 
-    A run counts from ``min_lines`` lines or ``min_words`` words. It is deleted wherever it occurred
-    before, in a document with a lower id or earlier in the same one, so the first occurrence of a
-    line always stays. Lines end at line feeds, are numbered from 0, and are compared by a 64-bit
-    hash without their outer white space. Blank lines neither count nor interrupt a run, and go
-    with the line before them.
+    A run counts from ``min_lines`` lines or ``min_words`` words, so by default every line does.
+    It is deleted wherever it occurred before, in a document with a lower id or earlier in the same
+    one, so the first occurrence of a line always stays. Lines end at line feeds, are numbered from
+    0, and are compared by a 64-bit hash without their outer white space. Blank lines neither count
+    nor interrupt a run, and go with the line before them.
 
     Every row comes back with all its columns, and a column ``removed_lines`` is replaced. Null,
     empty and unaffected texts are unchanged, and a text that loses every line is empty. Null ids

@@ -59,19 +59,12 @@ WITH lines AS (
         regexp_replace(line, '^\s+|\s+$', '', 'g') AS content,
         count(*) FILTER (content <> '') OVER (PARTITION BY doc_id ORDER BY number) AS place
     FROM documents, unnest(string_split(text, chr(10))) WITH ORDINALITY AS split(line, number)
-), runs AS (
-    SELECT doc_id, place - back AS start, size, list(content ORDER BY place) AS run
-    FROM lines, range(1, 4) AS sizes(size), range(3) AS backs(back)
-    WHERE content <> '' AND back < size
-    GROUP BY ALL
-    HAVING count(*) = size AND (size = 3 OR sum(len(regexp_extract_all(content, '\S+'))) >= 50)
 ), later AS (
-    SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, start) > 1
+    SELECT doc_id, place FROM lines
+    WHERE content <> ''
+    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, number) > 1
 ), judged AS (
-    SELECT *, (doc_id, place) IN (
-        SELECT (doc_id, covered) FROM later, unnest(range(start, start + size)) AS spans(covered)
-    ) AS goes
-    FROM lines
+    SELECT *, (doc_id, place) IN (SELECT (doc_id, place) FROM later) AS goes FROM lines
 )
 SELECT doc_id,
     CASE WHEN documents.text IS NOT NULL
