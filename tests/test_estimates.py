@@ -10,7 +10,7 @@ import pytest
 
 from tests.builders import DAY, NOW, by, contents, frame, page, store_of, vacancy
 from tests.comparing import run_sql
-from vacancylake.analytics import sketches
+from vacancylake.analytics import similarity, sketches
 from vacancylake.analytics.centrality import skill_centrality
 from vacancylake.analytics.similarity import similar_vacancies
 from vacancylake.plans.estimates import queries
@@ -124,6 +124,34 @@ def test_similar_vacancies_against_all_pairs(spark, sizes, required):
     assert sum(row.similarity for rows in found.values() for row in rows) >= required * best - 1e-9
 
 
+def share_of_best_sum(spark, sets):
+    ads = frame(spark, VACANCIES, [vacancy(n, skills) for n, skills in enumerate(sets)])
+    labels = sorted(set().union(*sets))
+    has = np.array([[label in skills for label in labels] for skills in sets], float)
+    shared, sizes = has @ has.T, has.sum(axis=1)
+    jaccard = shared / (sizes[:, None] + sizes - shared) - np.eye(len(sets))
+    found = similar_vacancies(ads, NOW).collect()
+    assert len({(row.vacancy_id, row.similar_id) for row in found}) == len(found) == 5 * len(sets)
+    assert all(row.similarity == jaccard[row.vacancy_id, row.similar_id] for row in found)
+    return sum(row.similarity for row in found) / np.sort(jaccard)[:, -5:].sum()
+
+
+def test_similar_vacancies_are_found_in_crowded_buckets(spark):
+    rng = random.Random(4)
+    sets = [set(map(str, rng.sample(range(40), rng.randint(11, 14)))) for _ in range(2000)]
+    assert share_of_best_sum(spark, [*sets, {"0", "unlike", "others"}]) >= 0.999
+
+
+def test_a_bucket_that_stays_crowded_is_compared_whole(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_MIN_HASHES", 1)
+    monkeypatch.setattr(similarity, "_BUCKET_SETS", 16)
+    monkeypatch.setattr(similarity, "_SPLITS", 1)
+    monkeypatch.setattr(similarity, "_min_hash", lambda seed: seed.cast("bigint"))
+    rng = random.Random(5)
+    sets = [set(map(str, rng.sample(range(20), 8))) for _ in range(100)]
+    assert share_of_best_sum(spark, sets) == pytest.approx(1)
+
+
 def test_centrality_solves_the_pagerank_equations(spark):
     rng = random.Random(2)
     ads = [(rng.choice([0, 0, rng.randrange(25)]), rng.sample("abcdefgh", 2)) for _ in range(150)]

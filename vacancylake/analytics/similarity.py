@@ -1,28 +1,34 @@
 """The most similar ads by shared skills, without comparing every ad with every other.
 
-Each distinct skill set is filed under the same number of MinHash bands. Narrow bands bring distant
-sets together and wide bands only close ones, so a set finds neighbours however crowded its
-surroundings are. A bucket is represented by its few smallest sets, which are the likeliest to be
-similar, and every member is compared exactly with those. Neighbours may be missed, but every
-reported similarity is exact, and the work grows linearly with the number of distinct sets.
+Each distinct skill set is filed under the same number of MinHash values. A crowded bucket is split
+by further MinHash values until it is small, so buckets get more selective as the market grows. All
+members of a bucket are then compared exactly with each other, in tiles of bounded size. Neighbours
+that share no bucket are missed, but every reported similarity is exact.
 """
 
 from __future__ import annotations
 
-import random
+from collections.abc import Iterator
 from datetime import datetime
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.analytics.skills import skilled_ads
 from vacancylake.functions.ads import is_live
 from vacancylake.operators.ranking import top_rows
-from vacancylake.runtime import barrier, join_summary, spread, stage
+from vacancylake.runtime import join_summary, spread, stage
 
 _MIN_HASHES = 96
-_BAND_WIDTHS = (1, 2, 2, 3, 4, 6)
-_BANDS_PER_WIDTH = 16
+
+# A bucket with more sets is crowded.
+_BUCKET_SETS = 512
+
+# Nearly equal sets hardly ever part. What is crowded after so many splits takes several tiles.
+_SPLITS = 16
 
 
 def similar_vacancies(
@@ -38,7 +44,7 @@ def similar_vacancies(
         .agg(F.min("id").alias("set_id"), F.collect_list("id").alias("ids")),
         "skill-sets",
     )
-    best = _best_ads(sets, _candidates(spread(sets, "set_id"), kept), kept)
+    best = _best_ads(sets, _closest(_tiles(spread(sets, "set_id"), kept), count), kept)
     others = F.slice(F.filter("best", lambda other: other["similar_id"] != F.col("id")), 1, count)
     return (
         join_summary(ads, best, "skills")
@@ -48,51 +54,94 @@ def similar_vacancies(
     )
 
 
-def _candidates(sets: DataFrame, kept: int) -> DataFrame:
-    """``(set_id, other_id)`` for each set with itself and the representatives of its buckets."""
-    members = sets.withColumn("minima", barrier(_min_hashes(F.col("skills")))).select(
-        "set_id", F.size("skills").alias("size"), F.explode(_buckets("minima")).alias("bucket")
-    )
-    index = (
-        top_rows(members, ["bucket"], ["size", F.xxhash64("bucket", "set_id")], kept)
-        .groupBy("bucket")
-        .agg(F.collect_list("set_id").alias("representatives"))
-        .where(F.size("representatives") > 1)
+def _tiles(sets: DataFrame, kept: int) -> DataFrame:
+    """Bounded lists of ``members``. Any two sets that end in one bucket share such a list."""
+    buckets = F.transform(F.sequence(F.lit(1), F.lit(_MIN_HASHES)), _min_hash)
+    members = sets.select("set_id", "skills", F.explode(buckets).alias("bucket"))
+    settled = []
+    for splits in range(_SPLITS + 1):
+        members = stage(members, "buckets")
+        sizes = members.groupBy("bucket").count()
+        crowded = stage(sizes.where(F.col("count") > _BUCKET_SETS), "crowded-buckets")
+        # Only the members of crowded buckets get a count.
+        sized = members.join(crowded, "bucket", "left")
+        if splits == _SPLITS or crowded.isEmpty():
+            break
+        settled.append(sized.where(F.isnull("count")))
+        members = _split(sized.where(F.isnotnull("count")), kept)
+
+    # There is one tile for each pair of a bucket's shards.
+    shards = F.coalesce(F.ceil(F.col("count") / _BUCKET_SETS), F.lit(1))
+    tile = F.sort_array(F.array(F.pmod(F.xxhash64("set_id"), shards), "partner"))
+    return (
+        reduce(lambda left, right: left.union(right), settled, sized)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), shards - 1)))
+        .groupBy("bucket", tile)
+        .agg(F.collect_list(F.struct("set_id", "skills")).alias("members"))
+        .where(F.size("members") > 1)
+        .select("members")
     )
-    # Spark would size this join by the sets before they multiplied, and might broadcast them.
-    met = join_summary(members.hint("merge"), index, "bucket")
-    pairs = met.select("set_id", F.explode("representatives").alias("other_id"))
-    return pairs.union(sets.select("set_id", "set_id")).distinct()
 
 
-def _best_ads(sets: DataFrame, candidates: DataFrame, kept: int) -> DataFrame:
-    """For each set's ``skills``, the list ``best`` of the most similar ads in its candidates."""
-    others = sets.select(F.col("set_id").alias("other_id"), F.col("skills").alias("other"), "ids")
-    shared = F.size(F.array_intersect("skills", "other"))
+def _split(members: DataFrame, kept: int) -> DataFrame:
+    """Deal the ``count`` members of each bucket into parts by one more MinHash value.
+
+    The smallest sets also join every part, so that a set unlike all others is not left alone.
+    """
+    parts = F.ceil(4 * F.col("count") / _BUCKET_SETS)
+    dealt = members.withColumn("part", F.pmod(_min_hash(F.col("bucket")), parts))
+    smallest = top_rows(members.distinct(), ["bucket"], [F.size("skills"), "set_id"], kept)
+    copies = smallest.drop("rank_no").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    bucket = F.xxhash64("bucket", "part").alias("bucket")
+    return dealt.unionByName(copies).select("set_id", "skills", bucket)
+
+
+def _closest(tiles: DataFrame, count: int) -> DataFrame:
+    """``(set_id, other_id, similarity)`` of each set's ``count`` best others in each tile."""
+
+    def compare(members: pa.StructArray) -> Iterator[tuple[np.ndarray, ...]]:
+        ids, firsts = np.unique(members.field("set_id").to_numpy(), return_index=True)
+        skills, rows = members.field("skills").take(firsts), np.arange(len(ids))
+        sizes = skills.value_lengths().to_numpy()
+        codes = skills.flatten().dictionary_encode().indices.to_numpy()
+        # A skill that only one member has needs no column.
+        is_shared = np.bincount(codes) > 1
+        columns, used = np.cumsum(is_shared) - 1, is_shared[codes]
+        has = np.zeros((len(ids), is_shared.sum()), np.float32)
+        has[np.repeat(rows, sizes)[used], columns[codes[used]]] = 1
+        similarity = (has @ has.T).astype(np.float64)
+        similarity /= sizes[:, None] + sizes - similarity
+        similarity[rows, rows] = 0
+        for _ in range(min(count, len(ids))):
+            best = similarity.argmax(axis=1)
+            yield ids, ids[best], similarity[rows, best]
+            similarity[rows, best] = 0
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile in batch.column("members"):
+                if found := list(compare(tile.values)):
+                    columns = [np.concatenate(column) for column in zip(*found)]
+                    yield pa.record_batch(columns, names=["set_id", "other_id", "similarity"])
+
+    pairs = tiles.mapInArrow(closest, "set_id bigint, other_id bigint, similarity double")
+    return pairs.where(F.col("similarity") > 0)
+
+
+def _best_ads(sets: DataFrame, pairs: DataFrame, kept: int) -> DataFrame:
+    """For each set's ``skills``, the list ``best`` of the most similar ads in it or its pairs."""
+    with_itself = pairs.union(sets.select("set_id", "set_id", F.lit(1.0))).distinct()
     neighbours = (
-        candidates.hint("merge")
-        .join(others, "other_id")
+        top_rows(with_itself, ["set_id"], [F.desc("similarity"), "other_id"], kept)
+        .hint("merge")
+        .join(sets.select(F.col("set_id").alias("other_id"), "ids"), "other_id")
         .join(sets.drop("ids"), "set_id")
-        .withColumn("similarity", shared / (F.size("skills") + F.size("other") - shared))
         .select("set_id", "skills", "similarity", F.explode("ids").alias("similar_id"))
     )
     top = top_rows(neighbours, ["set_id"], [F.desc("similarity"), "similar_id"], kept)
     in_order = F.sort_array(F.collect_list(F.struct("rank_no", "similar_id", "similarity")))
-    related = top.where(F.col("similarity") > 0)
-    return related.groupBy("set_id", "skills").agg(in_order.alias("best"))
-
-
-def _min_hashes(items: Column) -> Column:
-    def least(seed: Column) -> Column:
-        return F.array_min(F.transform(items, lambda item: F.xxhash64(seed, item)))
-
-    return F.transform(F.sequence(F.lit(1), F.lit(_MIN_HASHES)), least)
+    return top.groupBy("set_id", "skills").agg(in_order.alias("best"))
 
 
-def _buckets(minima: str) -> Column:
-    """One bucket per band. A band is a fixed choice of some of the minima."""
-    choice = random.Random(0)
-    widths = _BAND_WIDTHS * _BANDS_PER_WIDTH
-    bands = sorted({tuple(sorted(choice.sample(range(_MIN_HASHES), width))) for width in widths})
-    parts = (", ".join(f"{minima}[{place}]" for place in band) for band in bands)
-    return F.expr(f"array({', '.join(f'xxhash64({part})' for part in parts)})")
+def _min_hash(seed: Column) -> Column:
+    return F.array_min(F.transform("skills", lambda skill: F.xxhash64(seed, skill)))
