@@ -12,7 +12,7 @@ from tests.builders import by
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from vacancylake.llm import queries
 from vacancylake.llm.sentence_pieces import PieceCodec, with_decoded_text, with_piece_ids
-from vacancylake.llm.tokenizing import tokenizer_path
+from vacancylake.llm.tokenizing import WordEncoder, tokenizer_path
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +109,17 @@ def test_repeated_rows_bad_ids_and_no_rows_have_defined_results(spark, model_fil
 def test_the_whole_sample_corpus_has_parity(spark, sample_dir):
     verdicts = queries.sentence_pieces(spark, sample_dir).groupBy("parity", "round_trip").count()
     assert list(map(tuple, verdicts.collect())) == [(True, True, 1000)]
+
+
+def test_every_new_word_is_encoded_in_a_threaded_batch(model_file, monkeypatch):
+    batched, encode_whole = [], WordEncoder._encode_whole
+
+    def recorded(encoder, texts):
+        batched.extend(texts)
+        return encode_whole(encoder, texts)
+
+    monkeypatch.setattr(WordEncoder, "_encode_whole", recorded)
+    content, texts = Path(model_file).read_bytes(), ["plain words and 42"]
+    ids = PieceCodec(content, threads=2).encode(pa.array(texts))
+    assert {" plain", " words", " and", " 42"} <= set(batched)
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts)

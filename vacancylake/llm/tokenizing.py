@@ -108,7 +108,8 @@ class WordEncoder:
         os.environ["RAYON_NUM_THREADS"] = str(threads)
         self._tokenizer = tokenizer
         self._words, self._ids = _NO_WORDS, _NO_IDS
-        self._spelling = self._find_spelling()
+        # Only batches are encoded by several threads, so with those no word counts as plain.
+        self._spelling = {} if threads > 1 else self._find_spelling()
         self._plain = frozenset(map(chr, self._spelling)) - {" "}
         self._by_word = (
             by_word
