@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import HOUR, evaluate, frame
 from vacancylake.functions import ads, fields, text
-from vacancylake.functions.markup import strip_html
+from vacancylake.functions.markup import decode_entities, strip_html
 from vacancylake.functions.time import hour_start, instant, plus_seconds, slot_number
 from vacancylake.schemas import VACANCIES
 
@@ -82,6 +82,18 @@ def test_html_becomes_text(spark):
     check(spark, lambda markup: strip_html(markup, "$"), {"Java<br>SQL": "Java$SQL"})
 
 
+def test_character_references_are_decoded_as_by_python(spark):
+    codes = [*range(300), 0xD7FF, 0xD800, 0xDFFF, 0xFDD0, 0xFEFF, 0xFFFE, 0x1F600]
+    codes += [0x10FFFF, 0x110000]
+    texts = [f"a&{name}b" for name in html.entities.html5]
+    texts += [f"&#{code};&#x{code:x}z&#X00{code:X};&#{code}a" for code in codes]
+    # Made-up, broken references.
+    pieces = ["&", "&", "#", "x", ";", "amp", "not", "in", "lt", "0", "38", "F", " ", "ā", "\n"]
+    rng = random.Random(6)
+    texts += ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(4000)]
+    check(spark, decode_entities, {None: None} | {text: html.unescape(text) for text in texts})
+
+
 def test_numbers_are_plain_decimals(spark):
     refused = dict.fromkeys(["12d", "1e3", "NaN", "7,5", "1 500", ".5", "5\n", "", None])
     check(spark, fields.parse_number, {" 12.50 ": 12.5, "-3": -3, **refused})
@@ -185,6 +197,9 @@ def test_unclosed_markup_is_read_as_by_a_plain_search(spark):
     pieces += [">", "<", "-", "x", "\n", "&lt;", "😀"]
     rng = random.Random(4)
     texts = ["".join(rng.choices(pieces, k=rng.randrange(14))) for _ in range(4000)]
+    # Long texts take other paths, with few block openers and with many.
+    texts += ["x" * 5_000 + text for text in texts[:600]]
+    texts += ["x" * 5_000 + "".join(rng.choices(rng.sample(pieces, 8), k=90)) for _ in range(600)]
     check(spark, strip_html, {text: html.unescape(plain.sub("", text)).strip() for text in texts})
 
 

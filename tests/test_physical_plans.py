@@ -5,12 +5,14 @@ import re
 import pytest
 
 from tests.builders import contents
+from tests.measuring import measured
 from vacancylake.analytics.vocabulary import tag_keywords
+from vacancylake.operators import postings
 from vacancylake.operators.freshness import claim
 from vacancylake.plans import inputs
-from vacancylake.plans.payloads.queries import extract_descriptions, summarize_payloads
+from vacancylake.plans.payloads.queries import extract_descriptions
 from vacancylake.plans.search.queries import search_vacancies
-from vacancylake.schemas import DETAIL_PAYLOADS, LISTING_PAYLOADS
+from vacancylake.schemas import ATTACHMENT_TEXT, DETAIL_PAYLOADS, LISTING_PAYLOADS
 from vacancylake.sources.bodies import FLAT, NESTED
 from vacancylake.sources.details import usable_ads
 from vacancylake.sources.listings import decode_pages, sightings
@@ -68,14 +70,23 @@ def test_a_large_claim_changes_no_setting(spark, sample_dir):
     assert session.conf.get(setting) == "2"
 
 
-def test_only_ads_with_an_image_are_joined_and_bodies_are_decoded_once(spark, sample_dir):
+def test_only_repeats_and_ads_with_an_image_are_shuffled_whole(spark, large_sample_dir, plan):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    for query in (extract_descriptions, summarize_payloads):
-        rows = query(session, sample_dir)
-        rows.collect()
-        final = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-        keys = set(re.findall(r"hashpartitioning\(([^)]*)\)", re.sub(r"#\d+L?|, \d+", "", final)))
-        assert keys == {"seq", "seq, web_id", "file_id"}
-        assert re.search(r"Filter isnotnull\(file_id", final)
-        assert final.count("from_json") == 1
+    payloads = read_table(session, large_sample_dir, DETAIL_PAYLOADS)
+    attachments = read_table(session, large_sample_dir, ATTACHMENT_TEXT)
+    with measured(spark) as everything:
+        payloads.repartition("seq").write.format("noop").mode("append").save()
+    for describe in (postings.described_ads, postings.distinct_descriptions):
+        with measured(spark) as cost:
+            rows = describe(payloads, attachments)
+            rows.write.format("noop").mode("append").save()
+        assert cost.bytes_shuffled < 0.35 * everything.bytes_shuffled
+        text = plan(rows)
+        assert len(re.findall(r"from_json.*darba_apraksts", text)) == 1 and "Python" not in text
+
+
+def test_repeats_count_once_even_if_they_are_too_many_to_list(spark, sample_dir, monkeypatch):
+    listed = contents(extract_descriptions(spark, sample_dir))
+    monkeypatch.setattr(postings, "MAX_LISTED_REPEATS", 0)
+    assert contents(extract_descriptions(spark, sample_dir)) == listed

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.operators.checksums import digest
-from vacancylake.operators.postings import FETCH_ORDER, fetch_runs, with_description
+from vacancylake.operators.postings import FETCH_ORDER, described_ads, fetch_runs
 from vacancylake.operators.timelines import as_of, even_slots
 from vacancylake.schemas import BOARD_KEY, FACTS
-from vacancylake.sources.details import distinct_ads, usable_ads
+from vacancylake.sources.details import usable_ads
 from vacancylake.sources.listings import decode_pages, sightings
 
 
@@ -56,7 +56,7 @@ def refresh_yield(payloads: DataFrame, attachments: DataFrame) -> DataFrame:
     It shows which boards could be refreshed less often, and which go stale too soon. Only a
     digest of each fetch's content is put in order.
     """
-    described = with_description(distinct_ads(payloads), attachments)
+    described = described_ads(payloads, attachments)
     fetches = described.withColumn("content", digest(*FACTS, "description"))
     # As a run of its own, each fetch learns which one follows it.
     steps = fetch_runs(payloads, fetches, F.col("seq"), ["content"]).dropna(subset="next")

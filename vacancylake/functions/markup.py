@@ -1,9 +1,12 @@
 """Turning the HTML of an ad into plain text."""
 
 import html
-import re
+import json
+import sys
+from collections.abc import Callable
+from functools import cache
+from html.entities import html5
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,11 +20,20 @@ _MARKUP = rf"(?is)<(?:{_COMMENT}|{_HIDDEN_ELEMENT}|{_TAG})"
 # The blocks that run to a closer, as the two halves of their opener and that closer.
 _BLOCKS = (("<", "!--", "-->"), ("<s", "cript", r"</script\s*+>"), ("<s", "tyle", r"</style\s*+>"))
 _BLOCK_OPENER = "<(?i:!--|script|style)"
+# With so few openers a search takes linear time even if none of them is closed.
+_FEW_OPENERS = 16
+# So does the search of a text of so few bytes.
+_SHORT_TEXT = 4096
 
 # Code points that Unicode reserves for a program's internal use.
 _WEDGE = "\ufdd0\ufdef\ufdd1\ufdee"
 
-_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+# What may follow the '&' of a character reference. Some old names also count without their ';'.
+_REFERENCE = "^(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++;)"
+_OLD_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+_OLD_NAME = f"^(?:{'|'.join(_OLD_NAMES)})"
+# Eight digits are beyond Unicode already.
+_DIGITS = "^#[xX]?0*([0-9a-fA-F]{1,8})"
 
 
 def strip_html(markup: Column, separator: str = "") -> Column:
@@ -33,8 +45,9 @@ def remove_markup(markup: Column, separator: str = "") -> Column:
     """Replace comments, scripts, styles and tags by ``separator``, in time linear in the length.
 
     A '<' that opens none of them, as in 'pay < 5', is text. Each opener without a closer would make
-    the pattern search to the end. So the text after the last '>' is left out of the search, and a
-    wedge is driven into the openers that follow the last closer of their kind.
+    the pattern search to the end. So in a long text, what follows the last '>' is left out of the
+    search, and if it has many block openers, a wedge is driven into those that follow the last
+    closer of their kind. Nearly all texts thus take a single pass.
     """
     replacement = separator.replace("\\", r"\\").replace("$", r"\$")
     tail = F.substring_index(markup, ">", -1)
@@ -42,25 +55,67 @@ def remove_markup(markup: Column, separator: str = "") -> Column:
     for start, rest, closer in _BLOCKS:
         unclosed = rf"(?is)\G((?:\A.*{closer})?+.*?{start})(?={rest})"
         wedged = F.regexp_replace(wedged, unclosed, f"$1{_WEDGE}")
-    has_block = markup.rlike(_BLOCK_OPENER)
+    has_many_blocks = F.regexp_count(markup, F.lit(_BLOCK_OPENER)) > _FEW_OPENERS
     without_blocks = F.replace(F.regexp_replace(wedged, _MARKUP, replacement), F.lit(_WEDGE))
     without_tags = F.regexp_replace(head, _MARKUP, replacement)
-    return F.concat(F.when(has_block, without_blocks).otherwise(without_tags), tail)
+    guarded = F.concat(F.when(has_many_blocks, without_blocks).otherwise(without_tags), tail)
+    is_short = F.octet_length(markup) <= _SHORT_TEXT
+    return F.when(is_short, F.regexp_replace(markup, _MARKUP, replacement)).otherwise(guarded)
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode the named and numeric character entities of HTML5, which Spark has no function for.
+    """Decode all named and numeric character references of HTML5, once, without leaving the JVM."""
+
+    def decoded(piece: Column, place: Column) -> Column:
+        def replacing(pattern: str, meaning: Callable[[Column], Column]) -> Column:
+            def replaced(found: Column) -> Column:
+                rest = F.substr(piece, F.length(found) + 1)
+                return F.when(found != "", F.concat(meaning(found), rest))
+
+            return _with(F.regexp_extract(piece, pattern, 0), replaced)
+
+        as_it_was = F.concat(F.lit("&"), piece)
+        readings = replacing(_REFERENCE, _referred), replacing(_OLD_NAME, _named), as_it_was
+        return F.when(place == 0, piece).otherwise(F.coalesce(*readings))
+
+    return F.array_join(F.transform(F.split(text, "&"), decoded), "")
+
+
+def _referred(reference: Column) -> Column:
+    base = F.when(reference.ilike("#x%"), 16).otherwise(10)
+    digits = F.regexp_extract(reference, _DIGITS, 1)
+    number = F.call_function("conv", digits, base, F.lit(10)).cast("long")
+    return F.when(reference.startswith("#"), _with(number, _numbered)).otherwise(_named(reference))
+
+
+def _named(name: Column) -> Column:
+    """What a name stands for; null if it is unknown."""
+    return F.from_json(F.lit(_names()), "map<string, map<string, string>>")[name.substr(1, 1)][name]
+
+
+@cache
+def _names() -> str:
+    """All names by first letter, the likeliest first, because Spark searches a map in order."""
+    by_letter: dict[str, dict[str, str]] = {}
+    for name in sorted(html5, key=html5.get):
+        by_letter.setdefault(name[0], {})[name] = html5[name]
+    return json.dumps(by_letter)
 
-    Only the texts with an '&' are sent to Python.
-    """
 
-    # Defined here so that it travels with the task and executors need not install this package.
-    @F.arrow_udf("string")
-    def unescape(texts: pa.Array) -> pa.Array:
-        def decoded(value: str | None) -> str | None:
-            # Eight digits are beyond Unicode already, and thousands are more than Python converts.
-            return value and html.unescape(_LONG_NUMBER.sub(r"&#\1", value))
+def _numbered(code: Column) -> Column:
+    """The character with a code. HTML replaces or drops some control codes and non-characters."""
+    special = {number: html.unescape(f"&#{number};") for number in range(0xA0)}
+    special = {number: text for number, text in special.items() if text != chr(number)}
+    replaced = F.from_json(F.lit(json.dumps(special)), "map<string, string>")[code.cast("string")]
+    # With a byte order mark before it, so that U+FEFF is not taken for one.
+    encoded = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0")))
+    return (
+        F.when((code > sys.maxunicode) | code.between(0xD800, 0xDFFF), "\ufffd")
+        .when(code.between(0xFDD0, 0xFDEF) | (code % 0x10000 >= 0xFFFE), "")
+        .otherwise(F.coalesce(replaced, F.decode(encoded, "UTF-32")))
+    )
 
-        return pa.array(map(decoded, texts.to_pylist()), texts.type)
 
-    return F.coalesce(unescape(F.when(text.contains("&"), text)), text)
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]

@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.functions.markup import decode_entities, remove_markup
-from vacancylake.functions.text import clean_text, trim
+from vacancylake.functions.markup import strip_html
+from vacancylake.functions.text import clean_text
 from vacancylake.operators.ranking import last_rows
 from vacancylake.operators.tagging import with_summary
 from vacancylake.operators.timelines import even_slots, runs
 from vacancylake.runtime import barrier
 from vacancylake.schemas import BOARD_KEY
-from vacancylake.sources.details import TEXTS
-from vacancylake.sources.nested_feed import PIECE_GAP
+from vacancylake.sources.details import TEXTS, usable_ads
+from vacancylake.sources.nested_feed import PIECE_GAP, may_name_image, with_image_id
 from vacancylake.sources.taxonomy import Taxonomy
 
+# The arrival numbers of this many repeated payloads can be broadcast.
+MAX_LISTED_REPEATS = 5_000_000
+
 # Rows arrive late, so time decides which fetch is newer; arrival order only breaks ties.
 FETCH_ORDER = ["fetched_at", "seq"]
 
@@ -56,24 +61,65 @@ def with_description(ads: DataFrame, attachments: DataFrame) -> DataFrame:
     """Add ``description``: the ad's markup, followed by any image text, as plain text.
 
     Only the few ads with an image are joined. That reads ``ads`` twice, so they should come from
-    files or from a shuffle, as those of ``distinct_ads`` do.
+    files. For payloads that are yet to be decoded there is ``described_ads``.
     """
     has_image = F.isnotnull("file_id")
     pictured = ads.where(has_image).join(newest_readings(attachments), "file_id", "left")
+    return _described(ads.where(~has_image).unionByName(pictured, allowMissingColumns=True))
+
+
+def described_ads(payloads: DataFrame, attachments: DataFrame) -> DataFrame:
+    """Every accepted fetch with its texts and ``description``. A repeated row appears again.
+
+    Only the payloads that mention an image are shuffled.
+    """
+    is_pictured = may_name_image(F.col("body"))
+    return _decoded(payloads.where(~is_pictured), payloads.where(is_pictured), attachments)
+
+
+def distinct_descriptions(payloads: DataFrame, attachments: DataFrame) -> DataFrame:
+    """``(seq, website, web_id, description)`` of every accepted fetch, once.
+
+    Repeats are found on the arrival numbers alone, and only they and the payloads that mention an
+    image are shuffled. Where they are too many to broadcast, the finished descriptions are.
+    """
+    columns = ["seq", *BOARD_KEY, "description"]
+    repeats = payloads.groupBy("seq").agg(F.count("*").alias("copies")).where("copies > 1")
+    if repeats.count() > MAX_LISTED_REPEATS:
+        return described_ads(payloads, attachments).select(*columns).distinct()
+    marked = payloads.join(F.broadcast(repeats), "seq", "left")
+    is_moved = F.isnotnull("copies") | may_name_image(F.col("body"))
+    moved = marked.where(is_moved).distinct()
+    return _decoded(marked.where(~is_moved), moved, attachments).select(*columns)
+
+
+def _decoded(plain: DataFrame, pictured: DataFrame, attachments: DataFrame) -> DataFrame:
+    """Both kinds of payload, described by one decoder. Image texts are joined before it."""
+    joined = with_image_id(pictured).join(newest_readings(attachments), "file_id", "left")
+    both = plain.unionByName(joined.drop("file_id"), allowMissingColumns=True)
+    return _described(usable_ads(both.withColumn("body", barrier(F.col("body"))), with_texts=True))
+
+
+def _described(ads: DataFrame) -> DataFrame:
+    description = _description(ads.sparkSession.sparkContext)
+    return ads.withColumn("description", description).drop("ocr_text")
+
+
+@lru_cache(maxsize=2)
+def _description(context: SparkContext) -> Column:
+    """It takes hundreds of calls into the JVM to build, so it is kept for each ``context``."""
     markup = F.coalesce(F.concat("markup", F.lit(PIECE_GAP), "ocr_text"), "markup")
-    return (
-        ads.where(~has_image)
-        .unionByName(pictured.withColumn("markup", markup).drop("ocr_text"))
-        .withColumn("description", barrier(remove_markup(F.col("markup"))))
-        .withColumn("description", trim(decode_entities(F.col("description"))))
-    )
+    return barrier(strip_html(markup))
+
+
+def summarized(ads: DataFrame, taxonomy: Taxonomy, key: Sequence[str] = ("seq",)) -> DataFrame:
+    """Replace the raw texts of described ads by ``summarized_description``."""
+    texts = ads.withColumn("cleaned", clean_text("title", "keywords", "description"))
+    return with_summary(texts, taxonomy, key, F.col("languages")).drop(*TEXTS)
 
 
 def to_postings(
     ads: DataFrame, attachments: DataFrame, taxonomy: Taxonomy, key: Sequence[str] = ("seq",)
 ) -> DataFrame:
     """Replace the raw texts of decoded ads by ``description`` and ``summarized_description``."""
-    texts = with_description(ads, attachments).withColumn(
-        "cleaned", clean_text("title", "keywords", "description")
-    )
-    return with_summary(texts, taxonomy, key, F.col("languages")).drop(*TEXTS)
+    return summarized(with_description(ads, attachments), taxonomy, key)

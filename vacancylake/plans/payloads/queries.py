@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from vacancylake.analytics import health
 from vacancylake.functions.ads import flat_summary
 from vacancylake.jobs import archive, images
-from vacancylake.operators.postings import to_postings, with_description
+from vacancylake.operators.postings import described_ads, distinct_descriptions, summarized
 from vacancylake.plans import inputs
 from vacancylake.runtime import scratch_path
 from vacancylake.schemas import ATTACHMENT_TEXT, BOARD_KEY, FACTS
 from vacancylake.sources.bodies import FLAT, NESTED
-from vacancylake.sources.details import distinct_ads, usable_ads
+from vacancylake.sources.details import usable_ads
 from vacancylake.sources.listings import distinct_pages, sightings
 from vacancylake.sources.tables import read_table
 
@@ -47,17 +47,16 @@ def _normalize(payloads: DataFrame, feed: str) -> DataFrame:
 
 def extract_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain-text description of every accepted fetch, image text included."""
-    ads = distinct_ads(inputs.details(spark, data_dir))
-    described = with_description(ads, read_table(spark, data_dir, ATTACHMENT_TEXT))
-    return described.select("seq", *BOARD_KEY, "description")
+    attachments = read_table(spark, data_dir, ATTACHMENT_TEXT)
+    return distinct_descriptions(inputs.details(spark, data_dir), attachments)
 
 
 def summarize_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels, spoken languages and years of experience of every accepted fetch."""
-    ads = distinct_ads(inputs.details(spark, data_dir))
     attachments = read_table(spark, data_dir, ATTACHMENT_TEXT)
-    postings = to_postings(ads, attachments, inputs.taxonomy(spark, data_dir))
-    return postings.select("seq", *BOARD_KEY, *flat_summary())
+    ads = described_ads(inputs.details(spark, data_dir), attachments)
+    postings = summarized(ads, inputs.taxonomy(spark, data_dir))
+    return postings.select("seq", *BOARD_KEY, *flat_summary()).distinct()
 
 
 def attachment_worklist(spark: SparkSession, data_dir: str) -> DataFrame:

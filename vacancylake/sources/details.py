@@ -90,13 +90,3 @@ def rejected(decoded: DataFrame) -> DataFrame:
 def usable_ads(payloads: DataFrame, with_texts: bool = False) -> DataFrame:
     """Every accepted fetch, decoded. A row delivered twice appears twice."""
     return accepted(decode_details(payloads, with_texts)).drop("feed", "http_status")
-
-
-def distinct_ads(payloads: DataFrame) -> DataFrame:
-    """Every accepted fetch once, decoded with its texts.
-
-    The shuffle comes after decoding however the payloads are partitioned, so that a plan which
-    reads the result twice still decodes once.
-    """
-    fetch = ["seq", "web_id"]
-    return usable_ads(payloads, with_texts=True).repartition(*fetch).dropDuplicates(fetch)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.fields import is_hourly, salary_bounds
+from vacancylake.sources.bodies import NESTED, with_document
 
 # Each piece of a description has a space on both sides.
 PIECE_GAP = "  "
@@ -18,13 +19,12 @@ _AD_FACTS = """
     highlights: struct<
         location: struct<countryId: string, townId: string>,
         salaryFrom: variant, salaryTo: variant, ratePer: string, remoteWork: string>"""
-_AD_TEXTS = """
+_IMAGE = "fileDetails: struct<fileId: string>"
+_AD_TEXTS = f"""
     skills: array<struct<value: string>>,
     languages: array<struct<iso: string>>,
     nativeTranslation: struct<content: string>,
-    details: struct<
-        standardDetails: array<struct<content: string>>,
-        fileDetails: struct<fileId: string>>"""
+    details: struct<standardDetails: array<struct<content: string>>, {_IMAGE}>"""
 _LOCATIONS = """struct<
     countries: map<string, struct<iso: string>>,
     towns: array<struct<id: string, name: string>>>"""
@@ -76,3 +76,16 @@ def texts(ad: Column) -> dict[str, Column]:
         "markup": F.coalesce(ad["nativeTranslation"]["content"], F.concat_ws(PIECE_GAP, sections)),
         "file_id": ad["details"]["fileDetails"]["fileId"],
     }
+
+
+def may_name_image(body: Column) -> Column:
+    """Whether a raw body has the key of an image, or escaped letters that might spell it."""
+    has_escaped_letter = body.contains("\\u00") & body.rlike(r"\\u00[4-7]")
+    return (body.contains("fileId") | has_escaped_letter).eqNullSafe(True)
+
+
+def with_image_id(payloads: DataFrame) -> DataFrame:
+    """Add the ``file_id`` of each payload's image, if it has one, and read nothing else of it."""
+    kind = f"struct<pageProps: struct<vacancy: map<string, struct<details: struct<{_IMAGE}>>>>>"
+    file_id = fetched_ad(F.col("file_id"))["details"]["fileDetails"]["fileId"]
+    return with_document(payloads, kind, "file_id", NESTED).withColumn("file_id", file_id)
