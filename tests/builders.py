@@ -50,7 +50,7 @@ INPUT_TABLES = (
 )
 
 
-def _arrow(ddl: str, rows: Iterable[dict | tuple]) -> pa.Table:
+def arrow_table(ddl: str, rows: Iterable[dict | tuple]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(named, schema)
@@ -59,7 +59,7 @@ def _arrow(ddl: str, rows: Iterable[dict | tuple]) -> pa.Table:
 def frame(spark: SparkSession, table: Table | str, rows: Iterable[dict | tuple]) -> DataFrame:
     """A DataFrame of a table or a DDL schema. Columns that a row leaves out are null."""
     ddl = getattr(table, "ddl", table)
-    return spark.createDataFrame(_arrow(ddl, rows).to_pylist(), ddl)
+    return spark.createDataFrame(arrow_table(ddl, rows).to_pylist(), ddl)
 
 
 def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable) -> list:
@@ -76,7 +76,7 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     }
     folder.mkdir(parents=True, exist_ok=True)
     for table in INPUT_TABLES:
-        content = _arrow(table.ddl, (defaults | rows).get(table.name, []))
+        content = arrow_table(table.ddl, (defaults | rows).get(table.name, []))
         pq.write_table(content, folder / f"{table.name}.parquet")
     return str(folder)
 

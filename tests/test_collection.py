@@ -151,8 +151,7 @@ def test_a_stopped_cycle_restarts_to_the_same_store(spark, cycled, tmp_path, mon
         run_cycle(store, replace(landing, details=str(tmp_path / "gone")), taxonomy_of(spark), NOW)
     assert store.current().number == 1
 
-    # The restart also fetches bodies in several passes, and tags as for a huge taxonomy.
-    monkeypatch.setattr(loading, "CLAIMS_PER_PASS", 2)
+    # The restart also tags as for a huge taxonomy.
     run_cycle(store, landing, taxonomy_of(spark, inline_limit=0), NOW)
     for table in CORE_TABLES:
         assert contents(store.read(table)) == contents(cycled[0].read(table))

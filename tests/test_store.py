@@ -18,6 +18,7 @@ from tests.builders import (
     store_of,
     taxonomy_of,
     vacancy,
+    write_tables,
 )
 from vacancylake.jobs.arrivals import absorb, arrivals
 from vacancylake.jobs.integrity import IntegrityError, check_integrity, violations
@@ -81,12 +82,10 @@ def test_a_change_rewrites_only_the_partitions_that_it_hits(spark, tmp_path):
         old_files = set(store.read(VACANCIES).inputFiles())
         with store.change() as draft:
             draft.delete(VACANCIES, frame(spark, schema, keys))
-        kept = old_files & set(store.read(VACANCIES).inputFiles())
-        return {tuple(folder[-1] for folder in file.split("/")[-3:-1]) for file in kept}
+        return {file.split("/")[-3] for file in old_files & set(store.read(VACANCIES).inputFiles())}
 
-    by_board = folders_kept_by("id bigint, web_source bigint", [(3, 2)])
-    assert by_board == {("1", "0"), ("1", "1"), ("2", "1")}
-    assert folders_kept_by("id bigint", [(far + 3,), (far + 3,)]) == {("1", "0"), ("2", "0")}
+    assert folders_kept_by("id bigint, web_source bigint", [(3, 2)]) == {"web_source=1"}
+    assert folders_kept_by("id bigint", [(far + 3,), (far + 3,)]) == {"web_source=1"}
     assert sorted(by(store.read(VACANCIES), "id")) == [1, 2, far, far + 1]
     assert store.current().last_id(VACANCIES) == far + 3
 
@@ -102,12 +101,14 @@ def test_unknown_and_null_keys_delete_nothing(spark, tmp_path):
 
 def test_a_small_batch_reads_no_page_of_the_ads_that_it_cannot_concern(spark, tmp_path):
     old = [vacancy(run * 2**24, vacancy_web_id=f"{run}00") for run in range(1, 9)]
-    store = store_of(spark, tmp_path, vacancies=[*old, vacancy(9 * 2**24, vacancy_web_id="900")])
+    tables = write_tables(tmp_path, vacancies=[*old, vacancy(9 * 2**24, vacancy_web_id="900")])
+    store = Store.adopt(spark, str(tmp_path / "store"), tables, range_bytes=1_500)
     compact_tables(store, VACANCIES)
     with store.change() as draft:
         draft.last_id(VACANCIES)
-    # Deliberate damage: only the footers of the older buckets stay readable.
-    for file in (tmp_path / "store" / "vacancies").glob("*/*/bucket=[1-8]/*.parquet"):
+    # Deliberate damage: only the footers of the older ranges stay readable.
+    files = (tmp_path / "store" / "vacancies").glob("*/*/*/*.parquet")
+    for file in (file for file in files if file.parent.name != f"range={9 * 2**24}"):
         content = file.read_bytes()
         pages = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
         file.write_bytes(content[:4] + bytes(pages - 4) + content[pages:])
@@ -117,7 +118,7 @@ def test_a_small_batch_reads_no_page_of_the_ads_that_it_cannot_concern(spark, tm
     listings = frame(spark, LISTING_PAYLOADS, [page(1, [901])])
     batch = arrivals(listings, frame(spark, DETAIL_PAYLOADS, fetches))
     with store.change() as draft:
-        absorb(draft, batch, frame(spark, ATTACHMENT_TEXT, []), taxonomy_of(spark))
+        absorb(draft, batch, lambda _: frame(spark, ATTACHMENT_TEXT, []), taxonomy_of(spark))
     recent = store.read(VACANCIES).where("vacancy_web_id >= '900'")["vacancy_web_id", "title"]
     assert contents(recent) == [("900", "Python developer"), ("901", "Python developer")]
 

@@ -7,6 +7,9 @@ from a whole archive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ from vacancylake.schemas import (
     STORE_KEY,
     VACANCIES,
     Table,
-    by_web_id,
+    by_hash,
 )
 from vacancylake.sources.details import TEXTS, decode_details, rejected
 from vacancylake.sources.listings import decode_pages, sightings
@@ -46,7 +49,7 @@ UNLISTED_POSTINGS = Table(
         "seq": "bigint",
         **CONTENT_FIELDS,
     },
-    partitions=(by_web_id("web_id"),),
+    ranges=by_hash(*BOARD_KEY),
 )
 
 
@@ -58,15 +61,17 @@ def arrivals(listings: DataFrame, details: DataFrame) -> DataFrame:
     return fetched.unionByName(listed, allowMissingColumns=True)
 
 
-def absorb(draft: Draft, batch: DataFrame, attachments: DataFrame, taxonomy: Taxonomy) -> None:
-    """Apply a batch of ``arrivals`` to the store.
+def absorb(
+    draft: Draft, batch: DataFrame, readings: Callable[[DataFrame], DataFrame], taxonomy: Taxonomy
+) -> None:
+    """Apply a batch of ``arrivals`` to the store. ``readings`` finds the image texts of some ads.
 
     A known ad (stored, queued or listed by a registered board) takes its newest good payload, or
-    waits in the queue for one. The payload of an unknown ad is held until a listing shows it.
+    waits in the queue for one. The payload of an unknown ad is held until a listing shows it. Of
+    the store, only the folders that the batch's keys lead to are read.
     """
     ads = draft.stage(_per_ad(batch))
-    readings = readings_for(ads, attachments)
-    news = draft.stage(to_postings(ads, readings, taxonomy, [*BOARD_KEY, "seq"]))
+    news = draft.stage(to_postings(ads, readings(ads), taxonomy, [*BOARD_KEY, "seq"]))
     decisions = draft.stage(_decide(draft, news.where(F.isnull("reason"))))
 
     def to(*actions: str) -> DataFrame:
@@ -148,5 +153,5 @@ def bootstrap_store(store: Store, archive: Landing, taxonomy: Taxonomy) -> None:
     with store.change() as draft:
         concurrently(spark, taxonomy.check, lambda: register(draft, listings))
         everything = arrivals(spread(listings, "seq"), spread(details, "seq"))
-        absorb(draft, everything, attachments, taxonomy)
+        absorb(draft, everything, partial(readings_for, attachments=attachments), taxonomy)
         check_integrity(draft)

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.time import instant
+from vacancylake.jobs.landed import file_keys, from_files, landed_files
 from vacancylake.jobs.writes import enqueue, report_once
 from vacancylake.operators.freshness import new_sources, scan_is_due, with_scan_marks
 from vacancylake.operators.keys import with_store_key
 from vacancylake.policy import DEFAULT_POLICY, IT_CATEGORY, Policy
 from vacancylake.runtime import concurrently, spread
-from vacancylake.schemas import SOURCES, Table
-from vacancylake.sources.listings import decode_pages, sightings
+from vacancylake.schemas import BY_SEQ, SOURCES, Table
+from vacancylake.sources.listings import distinct_pages, sightings
 from vacancylake.sources.store import Draft, Store
 from vacancylake.sources.tables import Landing
 
@@ -27,7 +28,15 @@ UNREADABLE_PAGES = Table(
         "fetched_at": "timestamp_ntz",
         "http_status": "int",
     },
+    ranges=BY_SEQ,
 )
+# Every page that a scan has handled, with the ids that it lists.
+SCANNED_PAGES = Table(
+    "scanned_pages", {**UNREADABLE_PAGES.fields, "web_ids": "array<string>"}, ranges=BY_SEQ
+)
+# Each landed file of pages, with the websites whose pages in it still wait for their scan.
+LISTING_FILES = Table("listing_files", {"file": "bigint", "waiting": "array<string>"})
+TABLES = (UNREADABLE_PAGES, SCANNED_PAGES, LISTING_FILES)
 
 
 def landed_boards(store: Store, landing: Landing) -> DataFrame:
@@ -54,24 +63,53 @@ def discover(
 ) -> DataFrame:
     """Queue the unknown ads that the due ones of ``sources`` list, and return the new rows.
 
+    A page counts once: in the first scan that finds it landed and its source due. Only new files
+    and those with waiting pages of a due source are opened, and no page is decoded twice.
+
     A due source ends up idle and stamped ``now`` even if none of its pages was readable, so that
     a broken board waits for its next turn. Such pages are reported in ``unreadable_pages``.
     """
-    due = sources.where(scan_is_due(now))
-    listings = spread(landing.read_listings(draft.spark), "seq")
-    pages = draft.stage(decode_pages(listings.join(due, "website", "left_semi"), category))
-    unreadable = pages.where(F.isnull("web_ids")).select(*UNREADABLE_PAGES.columns).distinct()
+    spark, all_sources, due = draft.spark, draft.read(SOURCES), sources.where(scan_is_due(now))
     idle = due.withColumns({"scanning": F.lit(False), "status_updated": instant(now)})
-    all_sources = draft.read(SOURCES)
+    # There is one website per board.
+    websites = F.lit([source.website for source in due.collect()]).cast("array<string>")
+    is_due = F.array_contains(websites, F.col("website"))
+    files = landed_files(spark, landing.listings).join(draft.read(LISTING_FILES), "file", "left")
+    listings, new_files, due_files = landing.read_listings(spark), None, None
+    if draft.has(LISTING_FILES):
+        new_files = file_keys(files.where(F.isnull("waiting")))
+        due_files = new_files + file_keys(files.where(F.arrays_overlap("waiting", websites)))
+
+    def note_waiting_pages() -> None:
+        undue = from_files(listings, new_files).where(~is_due).groupBy("file")
+        noted = files.join(undue.agg(F.collect_set("website").alias("undue")), "file", "left")
+        waiting = F.coalesce(F.array_except("waiting", websites), "undue", F.array())
+        draft.replace(LISTING_FILES, noted.withColumn("waiting", waiting))
+
     queued, *_ = concurrently(
-        draft.spark,
-        lambda: enqueue(draft, with_store_key(sightings(pages), all_sources)),
-        lambda: report_once(draft, UNREADABLE_PAGES, unreadable),
+        spark,
+        lambda: _scan(draft, from_files(listings, due_files).where(is_due), all_sources, category),
+        note_waiting_pages,
         lambda: draft.replace(SOURCES, with_scan_marks(all_sources, idle)),
     )
     return queued
 
 
+def _scan(draft: Draft, listings: DataFrame, sources: DataFrame, category: int) -> DataFrame:
+    """Decode and keep the pages that no scan has handled, and queue their unknown ads."""
+    if draft.has(SCANNED_PAGES):
+        # Staged, Spark sees how few pages came again, and leaves the bodies where they are.
+        handled = draft.stage(draft.rows_for(SCANNED_PAGES, listings, ["seq"]).select("seq"))
+        listings = listings.join(handled, "seq", "left_anti")
+    pages = draft.append(SCANNED_PAGES, distinct_pages(spread(listings, "seq"), category))
+    queued, _ = concurrently(
+        draft.spark,
+        lambda: enqueue(draft, with_store_key(sightings(pages), sources)),
+        lambda: report_once(draft, UNREADABLE_PAGES, pages.where(F.isnull("web_ids"))),
+    )
+    return queued
+
+
 def discover_listings(
     store: Store, landing: Landing, now: datetime, category: int = IT_CATEGORY
 ) -> DataFrame:

@@ -22,7 +22,16 @@ from vacancylake.operators.freshness import with_scan_marks
 from vacancylake.operators.keys import boards, with_store_key
 from vacancylake.operators.ranking import first_rows, last_rows
 from vacancylake.runtime import concurrently
-from vacancylake.schemas import BOARD_KEY, CONTENT, QUEUE, SOURCES, STORE_KEY, VACANCIES, Table
+from vacancylake.schemas import (
+    BOARD_KEY,
+    BY_SEQ,
+    CONTENT,
+    QUEUE,
+    SOURCES,
+    STORE_KEY,
+    VACANCIES,
+    Table,
+)
 from vacancylake.sources.store import Draft, Store
 
 CALL_ORDER = ["called_at", "seq"]
@@ -38,6 +47,7 @@ REJECTED_CALLS = Table(
         "web_id": "string",
         "reason": "string",
     },
+    ranges=BY_SEQ,
 )
 
 
@@ -55,7 +65,11 @@ def last_updates(calls: DataFrame) -> DataFrame:
 
 def deleted_ids(calls: DataFrame) -> DataFrame:
     """Each vacancy ``id`` that a call deletes."""
-    return of_kind(calls, "delete").select(F.col("vacancy_id").alias("id")).dropna().distinct()
+    return _named_ids(calls, "delete").distinct()
+
+
+def _named_ids(calls: DataFrame, kind: str) -> DataFrame:
+    return of_kind(calls, kind).select(F.col("vacancy_id").alias("id")).dropna()
 
 
 def _addressed(draft: Draft, calls: DataFrame) -> DataFrame:
@@ -113,7 +127,8 @@ def insert_vacancies(store: Store, calls: DataFrame) -> None:
     add_calls = of_kind(calls, "add")
     with store.change() as draft:
         adds = _addressed(draft, add_calls)
-        inserts = _first_adds(adds).join(draft.read(VACANCIES), STORE_KEY, "left_anti")
+        stored = draft.read(VACANCIES, near=adds.select(*STORE_KEY))
+        inserts = _first_adds(adds).join(stored, STORE_KEY, "left_anti")
         concurrently(
             store.spark,
             lambda: change_vacancies(draft, VacancyChanges(names=adds, inserts=inserts)),
@@ -124,13 +139,17 @@ def insert_vacancies(store: Store, calls: DataFrame) -> None:
 def update_vacancies(store: Store, calls: DataFrame) -> None:
     """Overwrite each stored ad with its last update call, nulls included."""
     with store.change() as draft:
-        overwrites = last_updates(calls).join(draft.read(VACANCIES).select("id", *STORE_KEY), "id")
+        stored = draft.read(VACANCIES, near=_named_ids(calls, "update"))
+        overwrites = last_updates(calls).join(stored.select("id", *STORE_KEY), "id")
         changes = VacancyChanges(of_kind(calls, "update"), overwrites=draft.stage(overwrites))
         change_vacancies(draft, changes)
 
 
 def delete_vacancies(store: Store, calls: DataFrame) -> None:
-    """Remove each ad that a delete call names. The dimensions keep their rows."""
+    """Remove each ad that a delete call names. The dimensions keep their rows.
+
+    Each id's board is looked up first, so the folders of other boards are left alone.
+    """
     with store.change() as draft:
         draft.delete(VACANCIES, deleted_ids(calls))
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.time import instant
-from vacancylake.operators.freshness import claim, fetch_is_due, refresh_is_due, stamped
+from vacancylake.jobs.writes import stamp
+from vacancylake.operators.freshness import claim, fetch_is_due, refresh_is_due
 from vacancylake.operators.keys import of_board
 from vacancylake.policy import CLAIM_SIZE, DEFAULT_POLICY, Policy
 from vacancylake.schemas import QUEUE, SOURCES, VACANCIES, Table
@@ -40,7 +41,7 @@ def claim_pending(
 
     With a ``website``, no other board is touched.
     """
-    return _reserve(store, QUEUE, website, fetch_is_due(now, policy), size, now, stamp=now)
+    return _reserve(store, QUEUE, website, fetch_is_due(now, policy), size, now, checked=now)
 
 
 def claim_stale(
@@ -55,7 +56,7 @@ def claim_stale(
     With a ``website``, no other board is touched.
     """
     is_due = refresh_is_due(now, policy)
-    return _reserve(store, VACANCIES, website, is_due, size, now, stamp=policy.retry_stamp(now))
+    return _reserve(store, VACANCIES, website, is_due, size, now, checked=policy.retry_stamp(now))
 
 
 def _reserve(
@@ -65,7 +66,7 @@ def _reserve(
     is_due: Column,
     size: int | None,
     now: datetime,
-    stamp: datetime,
+    checked: datetime,
 ) -> DataFrame:
     with store.change() as draft:
         due = of_board(draft.read(table), draft.read(SOURCES), website).where(is_due)
@@ -73,5 +74,5 @@ def _reserve(
             {"claimed_table": F.lit(table.name), "claimed_at": instant(now)}
         )
         claims = draft.append(CLAIMS, chosen)
-        draft.revise(table, claims, lambda rows: stamped(rows, claims, stamp))
+        stamp(draft, table, claims, checked)
         return claims

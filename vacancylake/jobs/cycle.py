@@ -59,7 +59,9 @@ def run_cycle(
         stale = claim(vacancies.where(refresh_is_due(now, policy)))
         outcomes, _ = concurrently(
             store.spark,
-            lambda: load(draft, landing, taxonomy, now, policy, queued=queued, stale=stale),
+            lambda: load(
+                draft, landing, taxonomy, now, policy, queued=queued, stale=stale, digest=True
+            ),
             lambda: draft.delete(QUEUE, queued.select("web_source", "id")),
         )
         return CycleReport(covered, outcomes)

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime
-from functools import reduce
-from itertools import pairwise
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.functions.time import instant
+from vacancylake.jobs.landed import LandedLog, fetch_log, reading_log, rows_at
 from vacancylake.jobs.writes import VacancyChanges, change_vacancies, report_once
 from vacancylake.operators.freshness import claim, fetch_is_due, refresh_is_due
 from vacancylake.operators.keys import of_board, with_board_key
-from vacancylake.operators.postings import latest_fetches, readings_for, to_postings
+from vacancylake.operators.postings import to_postings
 from vacancylake.policy import DEFAULT_POLICY, Policy
 from vacancylake.runtime import concurrently
-from vacancylake.schemas import QUARANTINE, QUEUE, SOURCES, STORE_KEY, VACANCIES, Table
+from vacancylake.schemas import BOARD_KEY, QUARANTINE, QUEUE, SOURCES, STORE_KEY, VACANCIES, Table
 from vacancylake.sources.details import decode_details
 from vacancylake.sources.store import Draft, Store
 from vacancylake.sources.tables import Landing
@@ -38,9 +37,6 @@ FETCH_OUTCOMES = Table(
     },
 )
 
-# Bodies are fetched for about this many claims at a time, which are broadcast to the scan.
-CLAIMS_PER_PASS = 500_000
-
 _CLAIM_KEY = ["from_queue", "id"]
 
 
@@ -53,15 +49,24 @@ def load(
     *,
     queued: DataFrame | None = None,
     stale: DataFrame | None = None,
+    digest: bool = False,
 ) -> DataFrame:
-    """Insert the ``queued`` claims and refresh the ``stale`` ones, in one pass over the payloads.
+    """Insert the ``queued`` claims and refresh the ``stale`` ones, and return ``fetch_outcomes``.
 
     Each ad is judged by its newest payload, good or bad; for a refresh that must be newer than
     the last check. Failures go to the quarantine, and a failed refresh is due again when its claim
-    lapses. The queue is left as it is. Returns the new ``fetch_outcomes``.
+    lapses. The queue is left as it is.
+
+    Newest payloads are found in the store's digest and in the files that landed after it, which
+    are taken into it if ``digest`` is set. Other ads' payloads are dropped before any shuffle, and
+    the number of Spark jobs is the same for any number of claims.
     """
-    claims = with_board_key(_as_one_list(draft, queued, stale), draft.read(SOURCES))
-    attempts = draft.stage(_attempts(draft, claims, landing, taxonomy))
+    fetches, images = fetch_log(draft.base, landing), reading_log(draft.base, landing)
+    attempts, *_ = concurrently(
+        draft.spark,
+        lambda: _attempts(draft, _as_one_list(draft, queued, stale), fetches, images, taxonomy),
+        *(partial(log.catch_up, draft) for log in (fetches, images) if digest),
+    )
     postings = attempts.where(F.isnull("reason")).withColumn("last_checked", instant(now))
     failures = attempts.where(F.col("outcome") == F.col("reason"))
 
@@ -84,21 +89,25 @@ def load(
 
 
 def _as_one_list(draft: Draft, queued: DataFrame | None, stale: DataFrame | None) -> DataFrame:
-    """Both kinds of claims, marked with ``from_queue`` and ``is_stored``."""
+    """Both kinds of claims with both keys, marked with ``from_queue`` and ``is_stored``."""
     lists = []
     if queued is not None:
-        stored = draft.read(VACANCIES).select(*STORE_KEY, F.lit(True).alias("is_stored"))
+        stored = draft.rows_for(VACANCIES, queued, STORE_KEY)
+        stored = stored.select(*STORE_KEY, F.lit(True).alias("is_stored"))
         lists.append(queued.join(stored, STORE_KEY, "left").withColumn("from_queue", F.lit(True)))
     if stale is not None:
         lists.append(stale.withColumns({"is_stored": F.lit(True), "from_queue": F.lit(False)}))
     columns = ["from_queue", "id", *STORE_KEY, "previous_checked", "is_stored"]
-    return reduce(DataFrame.union, (claims.select(*columns) for claims in lists))
+    claims = reduce(DataFrame.union, (claims.select(*columns) for claims in lists))
+    return with_board_key(claims, draft.read(SOURCES))
 
 
-def _attempts(draft: Draft, claims: DataFrame, landing: Landing, taxonomy: Taxonomy) -> DataFrame:
+def _attempts(
+    draft: Draft, claims: DataFrame, fetches: LandedLog, images: LandedLog, taxonomy: Taxonomy
+) -> DataFrame:
     """Each claim with its payload as a posting, any reject ``reason``, and its ``outcome``."""
-    payloads, from_queue = landing.read_details(draft.spark), F.col("from_queue")
-    newest = latest_fetches(payloads.drop("body"))
+    from_queue = F.col("from_queue")
+    newest = fetches.newest(claims.select(*BOARD_KEY))
     newest = newest.withColumnsRenamed({"website": "board", "web_id": "ad"})
     answers_claim = (
         (F.col("website") == F.col("board"))
@@ -106,43 +115,20 @@ def _attempts(draft: Draft, claims: DataFrame, landing: Landing, taxonomy: Taxon
         & (from_queue | (F.col("fetched_at") > F.col("previous_checked")))
     )
     answered = draft.stage(claims.join(newest, answers_claim, "left").drop("board", "ad"))
-    passes = (decode_details(rows, with_texts=True) for rows in _with_bodies(answered, payloads))
-    decoded = reduce(DataFrame.union, map(draft.stage, passes))
+    bodies = rows_at(fetches.scan, answered).select("seq", "feed", "body")
+    found = bodies.join(answered, "seq").dropDuplicates(_CLAIM_KEY)
+    payloads = found.unionByName(answered.where(F.isnull("seq")), allowMissingColumns=True)
+    decoded = draft.stage(decode_details(payloads, with_texts=True))
 
-    attachments = readings_for(decoded, landing.read_attachments(draft.spark))
     success = F.when(from_queue, "inserted").otherwise("refreshed")
     already_stored = F.when(from_queue & F.col("is_stored"), "already_stored")
-    return (
-        to_postings(decoded, attachments, taxonomy, _CLAIM_KEY)
+    return draft.stage(
+        to_postings(decoded, images.newest(decoded), taxonomy, _CLAIM_KEY)
         .withColumn("reason", F.when(F.isnull("seq"), "no_payload").otherwise(F.col("reason")))
         .withColumn("outcome", F.coalesce(already_stored, "reason", success))
     )
 
 
-def _with_bodies(claims: DataFrame, payloads: DataFrame) -> Iterator[DataFrame]:
-    """The claims with the ``body`` of their ``seq``, in passes. No other body is shuffled.
-
-    Each pass covers one range of arrival numbers, so it reads only that stretch of the archive.
-    """
-    unanswered = claims.where(F.isnull("seq"))
-    for number, in_range in enumerate(_seq_ranges(claims)):
-        bodies = payloads.where(in_range).select("seq", "body")
-        found = bodies.join(F.broadcast(claims.where(in_range)), "seq").dropDuplicates(_CLAIM_KEY)
-        yield found if number else found.unionByName(unanswered, allowMissingColumns=True)
-
-
-def _seq_ranges(claims: DataFrame) -> list[Column]:
-    """At least one range of ``seq``, each with about ``CLAIMS_PER_PASS`` claims at most."""
-    size, least, greatest = claims.agg(F.count("seq"), F.min("seq"), F.max("seq")).first()
-    if not size:
-        return [F.lit(False)]
-    passes = -(-size // CLAIMS_PER_PASS)
-    fractions = [number / passes for number in range(1, passes)]
-    quantiles = claims.approxQuantile("seq", fractions, 0.1 / passes) if fractions else []
-    starts = sorted({least, *(min(int(quantile), greatest) for quantile in quantiles)})
-    return [F.col("seq").between(low, high - 1) for low, high in pairwise([*starts, greatest + 1])]
-
-
 def ingest_pending(
     store: Store,
     landing: Landing,
@@ -179,12 +165,13 @@ def refresh_stale(
 ) -> DataFrame:
     """Refresh all stale ads, or ``size`` per board, and return the outcomes.
 
-    With a ``website``, no other board is touched.
+    The store keeps each ad's newest fetch, so the next run aggregates only what has landed since.
+    With a ``website``, no other board's ads are touched.
     """
     with store.change() as draft:
         vacancies = of_board(draft.read(VACANCIES), draft.read(SOURCES), website)
         stale = claim(vacancies.where(refresh_is_due(now, policy)), size)
-        return load(draft, landing, taxonomy, now, policy, stale=stale)
+        return load(draft, landing, taxonomy, now, policy, stale=stale, digest=True)
 
 
 def store_claimed(
@@ -199,7 +186,17 @@ def store_claimed(
         return load(draft, landing, taxonomy, now, queued=claims)
 
 
+def refresh_claimed(
+    store: Store, claims: DataFrame, landing: Landing, taxonomy: Taxonomy, now: datetime
+) -> DataFrame:
+    """Overwrite the ads of an earlier ``claim_stale`` once a worker has fetched them again."""
+    with store.change() as draft:
+        # An ad that was deleted in the meantime must not come back.
+        stored = draft.read(VACANCIES, near=claims.select(*VACANCIES.address))
+        return load(draft, landing, taxonomy, now, stale=claims.join(stored, "id", "left_semi"))
+
+
 def dequeue(store: Store, claims: DataFrame) -> None:
-    """Remove queue rows by their ``id``."""
+    """Remove queue rows by their ``id``. Only the ranges that hold one of them are rewritten."""
     with store.change() as draft:
         draft.delete(QUEUE, claims.select("id"))

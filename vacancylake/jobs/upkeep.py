@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vacancylake.functions.ads import cleaned_text, relevance_verdict, summary
 from vacancylake.jobs.integrity import IntegrityError
@@ -19,7 +19,7 @@ from vacancylake.sources.taxonomy import Taxonomy
 
 FILE_BYTES = 128 << 20
 
-# This many rows are written on trial, to learn how many make a file.
+# About this many rows are written on trial, to learn how many make a file.
 _TRIAL_ROWS = 20_000
 
 
@@ -43,29 +43,26 @@ def purge_irrelevant(store: Store) -> None:
 def compact_tables(store: Store, *tables: Table, file_bytes: int = FILE_BYTES) -> None:
     """Rewrite tables that many small changes have scattered. Unwritten ones are skipped.
 
-    Each of a table's usual folders gets one sorted file, or one per ``file_bytes`` that it holds.
-    An adopted table no longer depends on the files that it was adopted from. Nothing is published
-    unless every table's checksum is unchanged.
+    Each of a table's ranges becomes one sorted run of files of about ``file_bytes``, or one smaller
+    file. Stamps are merged into their rows, indexes are built afresh, and an adopted table no
+    longer depends on the files that it was adopted from. Nothing is published unless every table's
+    checksum is unchanged.
     """
 
     def compact(table: Table) -> None:
         rows = draft.read(table)
-        if checksum(draft.replace(table, _in_files(rows, table, file_bytes))) != checksum(rows):
+        if checksum(draft.replace(table, *_in_files(rows, table, file_bytes))) != checksum(rows):
             raise IntegrityError(f"Compacting {table.name} would have changed its rows.")
 
     with store.change() as draft:
         concurrently(store.spark, *(partial(compact, each) for each in tables if draft.has(each)))
 
 
-def _in_files(rows: DataFrame, table: Table, file_bytes: int) -> DataFrame:
-    """``rows`` dealt to tasks so that each folder is written as few files of about that size."""
+def _in_files(rows: DataFrame, table: Table, file_bytes: int) -> tuple[DataFrame, int]:
+    """``rows``, dealt to few tasks unless ranges will see to that, and how many make a file."""
+    count = max(rows.count(), 1)
+    fraction = min(_TRIAL_ROWS / count, 1.0)
     with Folder.temporary(rows.sparkSession, "row-size") as trial:
-        rows.limit(_TRIAL_ROWS).write.parquet(trial.path)
-        rows_per_file = max(file_bytes * min(rows.count(), _TRIAL_ROWS) / trial.size(), 1)
-    folder = F.array(*(F.expr(level.value).cast("long") for level in table.partitions), F.lit(0))
-    placed = rows.withColumn("folder", folder)
-    files = F.greatest(F.floor(F.count("*") / rows_per_file), F.lit(1))
-    # One row per folder, and a table has a fixed number of folders per board.
-    counts = F.broadcast(placed.groupBy("folder").agg(files.alias("files")))
-    file = F.pmod(F.xxhash64(*table.columns[:3]), F.col("files"))
-    return placed.join(counts, "folder").repartition("folder", file)
+        rows.sample(fraction, seed=0).repartition(1).write.parquet(trial.path)
+        rows_per_file = math.ceil(file_bytes * count * fraction / trial.size())
+    return rows if table.ranges else rows.repartition(-(-count // rows_per_file)), rows_per_file

@@ -9,12 +9,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacancylake.functions.time import instant
 from vacancylake.operators.dimensions import DIMENSIONS, Dimension, with_ids
 from vacancylake.operators.freshness import new_queue_rows, stamped
 from vacancylake.operators.keys import with_new_ids
 from vacancylake.runtime import concurrently
-from vacancylake.schemas import QUEUE, STORE_KEY, VACANCIES, Table
-from vacancylake.sources.store import Draft, within_range
+from vacancylake.schemas import BOARD, QUEUE, STORE_KEY, VACANCIES, Table
+from vacancylake.sources.store import Draft
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class VacancyChanges:
         inserts: Postings of ads that are not stored, or that ``deletes`` removes.
         overwrites: Postings with the ``id`` of the stored ad that they replace, nulls included.
         deletes: The ``id`` of each ad to remove.
-        deferrals: The ``id`` of each ad that keeps its content, and the stamp that they all get.
+        deferrals: The ads that keep their content, and the stamp that they all get.
     """
 
     names: DataFrame
@@ -43,59 +44,60 @@ def change_vacancies(draft: Draft, changes: VacancyChanges) -> None:
     preparations = [partial(grow_dimension, draft, each, changes.names) for each in DIMENSIONS]
     if changes.inserts is not None or changes.deletes is not None:
         preparations.append(partial(draft.last_id, VACANCIES))
-    concurrently(draft.spark, *preparations)
+    if changes.deferrals:
+        preparations.append(partial(stamp, draft, VACANCIES, *changes.deferrals))
+    names = dict(zip((each.table for each in DIMENSIONS), concurrently(draft.spark, *preparations)))
 
     postings = [] if changes.overwrites is None else [changes.overwrites]
     if changes.inserts is not None:
         postings.append(with_new_ids(changes.inserts, STORE_KEY, draft.last_id(VACANCIES)))
-    new_rows = (
-        with_ids(_union(postings), draft.read)
-        .withColumnRenamed("seq", "content_seq")
-        .select(*VACANCIES.columns)
-    )
-    leaving = [ads for ads in (changes.overwrites, changes.deletes) if ads is not None]
-    touched = [*leaving, changes.deferrals[0]] if changes.deferrals else leaving
-    if not touched:
+    new_rows = with_ids(_union(postings), names.get).withColumnRenamed("seq", "content_seq")
+    if leaving := [ads for ads in (changes.overwrites, changes.deletes) if ads is not None]:
+        # Only keys are joined to the stored ads, so wide rows stay put while those can broadcast.
+        key = VACANCIES.address if all(BOARD in ads.columns for ads in leaving) else ["id"]
+        draft.exchange(VACANCIES, _union([ads.select(*key) for ads in leaving]), new_rows)
+    else:
         draft.append(VACANCIES, new_rows)
-        return
-
-    def edit(rows: DataFrame) -> DataFrame:
-        # Only ids are joined to the stored ads, so wide rows stay put while the ids can broadcast.
-        if leaving:
-            rows = rows.join(_union([ads.select("id") for ads in leaving]), "id", "left_anti")
-        if changes.deferrals:
-            rows = stamped(rows, *changes.deferrals)
-        return rows.unionByName(new_rows)
-
-    keys = [ads.select(*{"id", "web_source"}.intersection(ads.columns)) for ads in touched]
-    draft.revise(VACANCIES, _union(keys), edit)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def stamp(draft: Draft, table: Table, rows: DataFrame, moment: datetime) -> None:
+    """Set ``last_checked`` of some distinct ads or queue rows, given by ``web_source`` and ``id``.
+
+    No description is rewritten for this, because vacancies keep such stamps in a narrow table.
+    """
+    keys = rows.select(*table.address)
+    if table.stamps:
+        draft.exchange(table.stamps, keys, keys.withColumn("last_checked", instant(moment)))
+    else:
+        draft.revise(table, keys, lambda old: stamped(old, keys, moment))
+
+
 def grow_dimension(draft: Draft, dimension: Dimension, postings: DataFrame) -> DataFrame:
-    """Add the names of ``postings`` that a dimension lacks, and return the new rows."""
+    """Add the names of ``postings`` that a dimension lacks, and return rows with all of them."""
     last_id = draft.last_id(dimension.table)
-    return draft.append(dimension.table, dimension.new_rows(postings, draft.read, last_id))
+    known = draft.read(dimension.table, near=dimension.names(postings))
+    return known.union(draft.append(dimension.table, dimension.new_rows(postings, known, last_id)))
 
 
 def enqueue(draft: Draft, seen: DataFrame) -> DataFrame:
     """Queue each seen ad that is neither stored nor queued, and return the new rows."""
-    known = draft.read(VACANCIES), draft.read(QUEUE)
+    known = (draft.read(table, near=seen.select(*STORE_KEY)) for table in (VACANCIES, QUEUE))
     return draft.append(QUEUE, new_queue_rows(seen, *known, draft.last_id(QUEUE)))
 
 
 def report_once(draft: Draft, log: Table, rows: DataFrame) -> None:
     """Append the ``rows`` that a log of problems does not hold yet.
 
-    A row is known by its ``seq``, and only their range of the log is read. A row without one, such
-    as an ad that has no payload, is known by all its values.
+    A row is known by its ``seq``, and only their ranges of the log are read. A row without one,
+    such as an ad that has no payload, is known by all its values.
     """
     rows = rows.select(*log.columns)
     if draft.has(log):
-        known, has_seq = draft.read(log), F.isnotnull("seq")
-        numbered = rows.where(has_seq).join(within_range(known, rows, ["seq"]), "seq", "left_anti")
+        known, has_seq = draft.read(log, near=rows), F.isnotnull("seq")
+        numbered = rows.where(has_seq).join(known, "seq", "left_anti")
         rows = numbered.unionByName(rows.where(~has_seq).subtract(known.where(~has_seq)))
     draft.append(log, rows)

@@ -42,10 +42,13 @@ class Dimension:
         """All names by ascending ``db_id``, for clients that resolve search results themselves."""
         return read(self.table).withColumnRenamed("id", "db_id").orderBy("db_id")
 
-    def new_rows(self, postings: DataFrame, read: Reader, last_id: int) -> DataFrame:
-        """One row, with a fresh id, for each name of ``postings`` that the table lacks."""
-        names = postings.select(F.col(self.name_column).alias(self.stored_name)).dropna().distinct()
-        unseen = names.join(read(self.table), self.stored_name, "left_anti")
+    def names(self, postings: DataFrame) -> DataFrame:
+        """The names that ``postings`` mention, under the table's own column name."""
+        return postings.select(F.col(self.name_column).alias(self.stored_name)).dropna()
+
+    def new_rows(self, postings: DataFrame, known: DataFrame, last_id: int) -> DataFrame:
+        """One row, with a fresh id, for each name of ``postings`` that the ``known`` rows lack."""
+        unseen = self.names(postings).distinct().join(known, self.stored_name, "left_anti")
         return with_new_ids(unseen, [self.stored_name], last_id)
 
 

@@ -13,6 +13,7 @@ from vacancylake.jobs import dumps, upkeep
 from vacancylake.plans import inputs
 from vacancylake.runtime import scratch_path
 from vacancylake.schemas import CITIES, CORE_TABLES, COUNTRIES, EMPLOYERS, SOURCES, VACANCIES, Table
+from vacancylake.sources.ranges import levels
 
 _NAMES = {SOURCES: "website", EMPLOYERS: "title", COUNTRIES: "country_code", CITIES: "city_name"}
 _AD_KEY = ["web_source", "vacancy_web_id", "last_checked"]
@@ -42,7 +43,7 @@ def dump_and_restore_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_places(rows: DataFrame, table: Table) -> DataFrame:
-    depth = len(table.partitions)
+    depth = len(levels(table))
     placed = rows.select(
         "*",
         F.col("_metadata.file_path").alias("file"),

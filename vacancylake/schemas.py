@@ -5,54 +5,64 @@ All timestamps are zoneless and hold UTC.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+# The column that tells whose board a row is.
+BOARD = "web_source"
+
 
 @dataclass(frozen=True)
-class Partition:
-    """One level of a table's folders: an integer that a SQL ``rule`` makes of one column."""
+class RangeKey:
+    """The bigint by which a table is cut into folders, as a SQL ``value`` of some ``columns``."""
 
-    name: str
-    column: str
-    rule: str = "{}"
+    columns: tuple[str, ...]
+    value: str
 
-    @property
-    def value(self) -> str:
-        return self.rule.format(self.column)
+    def is_in(self, columns: Iterable[str]) -> bool:
+        """Whether rows with some columns have this key."""
+        return set(self.columns) <= set(columns)
 
-    @property
-    def selection(self) -> str:
-        return f"{self.value} AS {self.name}"
 
+# Ids and arrival numbers grow with time, so the rows that still change lie in few ranges.
+BY_ID = RangeKey(("id",), "id")
+BY_SEQ = RangeKey(("seq",), "seq")
 
-BY_BOARD = Partition("web_source", "web_source")
-# Runs of 16 million ids share a bucket. Ids grow with time, so ads that still change lie in few.
-BY_ID_RUN = Partition("bucket", "id", "pmod(shiftright({}, 24), 64)")
 
+def by_hash(*columns: str) -> RangeKey:
+    """Even ranges of a key that has no useful order, such as a web id."""
+    return RangeKey(columns, f"xxhash64({', '.join(columns)})")
 
-def by_web_id(column: str) -> Partition:
-    """Fixed buckets of ads for a table without ids. Web ids that are close share one."""
-    return Partition("bucket", column, "pmod(crc32(left({0}, length({0}) - 5)), 64)")
 
-
-def by_week(column: str) -> Partition:
-    """Fixed buckets of whole weeks."""
-    return Partition("bucket", column, "pmod(unix_date(date({})) div 7, 64)")
+def by_time(column: str) -> RangeKey:
+    """Ranges of a timestamp."""
+    return RangeKey((column,), f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {column})")
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name and column types.
+    """A table's name and column types, and how a store lays it out.
 
-    A store writes it in folders by ``partitions``, and rewrites only those that a change hits.
-    ``sort_by`` orders the rows of each written file, so that Parquet statistics can skip data.
+    Attributes:
+        sort_by: The order of each written file, so that Parquet statistics can skip data.
+        ranges: What it is cut into folders by. A change rewrites only the folders that it hits.
+        by_board: Whether each ``web_source`` has ranges of its own.
+        index: A narrow table that leads from a row's natural key to its id.
+        stamps: A narrow table of newer values of ``last_checked``, by id.
     """
 
     name: str
     fields: Mapping[str, str]
     sort_by: tuple[str, ...] = ()
-    partitions: tuple[Partition, ...] = ()
+    ranges: RangeKey | None = None
+    by_board: bool = False
+    index: Table | None = None
+    stamps: Table | None = None
+
+    @property
+    def address(self) -> list[str]:
+        """The columns that tell a row's folder."""
+        return [BOARD] * self.by_board + list(self.ranges.columns if self.ranges else ())
 
     @property
     def columns(self) -> list[str]:
@@ -95,6 +105,19 @@ FACTS = list(FACT_FIELDS)
 CONTENT_FIELDS = {**FACT_FIELDS, "description": "string", "summarized_description": SUMMARY_TYPE}
 CONTENT = list(CONTENT_FIELDS)
 
+
+def _ad_index(name: str) -> Table:
+    """Boards use the same web ids, but they are few, so the web id alone picks the range."""
+    fields = {"web_source": "bigint", "vacancy_web_id": "string", "id": "bigint"}
+    return Table(name, fields, ranges=by_hash("vacancy_web_id"))
+
+
+def _dimension(name: str, column: str) -> Table:
+    fields = {"id": "bigint", column: "string"}
+    index = Table(f"{name}_by_name", fields, ranges=by_hash(column))
+    return Table(name, fields, sort_by=("id",), ranges=BY_ID, index=index)
+
+
 SOURCES = Table(
     "sources",
     {
@@ -107,9 +130,15 @@ SOURCES = Table(
     },
     sort_by=("id",),
 )
-EMPLOYERS = Table("employers", {"id": "bigint", "title": "string"}, sort_by=("id",))
-COUNTRIES = Table("countries", {"id": "bigint", "country_code": "string"}, sort_by=("id",))
-CITIES = Table("cities", {"id": "bigint", "city_name": "string"}, sort_by=("id",))
+EMPLOYERS = _dimension("employers", "title")
+COUNTRIES = _dimension("countries", "country_code")
+CITIES = _dimension("cities", "city_name")
+# The ads that were claimed or put off since their content was last written.
+VACANCY_STAMPS = Table(
+    "vacancy_stamps",
+    {"id": "bigint", "web_source": "bigint", "last_checked": "timestamp_ntz"},
+    ranges=BY_ID,
+)
 VACANCIES = Table(
     "vacancies",
     {
@@ -133,7 +162,10 @@ VACANCIES = Table(
         "content_seq": "bigint",
     },
     sort_by=("expires",),
-    partitions=(BY_BOARD, BY_ID_RUN),
+    ranges=BY_ID,
+    by_board=True,
+    index=_ad_index("vacancies_by_web_id"),
+    stamps=VACANCY_STAMPS,
 )
 QUEUE = Table(
     "unscanned_vacancies",
@@ -144,7 +176,9 @@ QUEUE = Table(
         "last_checked": "timestamp_ntz",
     },
     sort_by=("last_checked",),
-    partitions=(BY_BOARD,),
+    ranges=BY_ID,
+    by_board=True,
+    index=_ad_index("unscanned_vacancies_by_web_id"),
 )
 CORE_TABLES = (SOURCES, EMPLOYERS, COUNTRIES, CITIES, VACANCIES, QUEUE)
 
@@ -159,6 +193,8 @@ QUARANTINE = Table(
         "reason": "string",
         "body": "string",
     },
+    # An ad without a payload has no arrival number.
+    ranges=RangeKey(("seq", *BOARD_KEY), "coalesce(seq, xxhash64(website, web_id))"),
 )
 
 LISTING_PAYLOADS = Table(

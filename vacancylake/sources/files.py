@@ -41,9 +41,9 @@ class Folder:
         depth = pattern.count("/") + 1
         return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
 
-    def size(self) -> int:
-        """The bytes of all files in the folder."""
-        return self._system.getContentSummary(self._root).getLength()
+    def size(self, name: str = ".") -> int:
+        """The bytes of all files in the folder, or in one of its entries."""
+        return self._system.getContentSummary(self._hadoop_path(self._root, name)).getLength()
 
     def has(self, name: str) -> bool:
         """Whether the folder holds ``name``."""

@@ -1,43 +1,67 @@
-"""A set of Parquet tables that change together.
+"""A set of partitioned Parquet tables that change together.
 
 A job writes new folders beside the old ones and then publishes one small JSON file,
 ``versions/<number>.json``, that names the folders of every table. Until that moment readers see
 the previous version, so a job that stops half-way leaves nothing to repair. A store has one
 writer at a time.
+
+A small change costs little however large the store is:
+
+- A table's folders are ranges of a key (see ``ranges``). A change rewrites only the ranges that it
+  hits, and a range that outgrows the store's ``range_bytes`` is cut.
+- A table in ranges of ids may have an ``index`` from its natural key to the id. New ids only go to
+  a board's last range, so that range is searched directly, and is indexed when it is cut.
+- A table of wide rows may keep ``stamps``, new values of ``last_checked``, in a narrow table.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence, Set
 from contextlib import contextmanager
 from functools import reduce
-from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancylake.runtime import concurrently
 from vacancylake.schemas import CORE_TABLES, Table
 from vacancylake.sources.files import Folder
+from vacancylake.sources.ranges import Ranges, levels
 from vacancylake.sources.tables import read_files, table_path
 
+RANGE_BYTES = 128 << 20
+
+# A range that more writes than this have added files to is rewritten as one folder.
+WRITES_PER_RANGE = 16
+
+# The version file is what marks a write as complete.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Part(NamedTuple):
     """A folder that holds rows of a table.
 
     Attributes:
-        partitions: Its sub-folders that are still current, such as 'web_source=3/bucket=0', or
+        partitions: Its sub-folders that are still current, such as 'web_source=3/range=52000', or
             None if it counts as a whole.
         is_adopted: Whether someone else wrote it, in whatever layout.
         is_counted: Whether the version's ``last_ids`` already cover its ids.
+        is_ranged: Whether its sub-folders are ranges.
     """
 
     path: str
     partitions: list[str] | None = None
     is_adopted: bool = False
     is_counted: bool = False
+    is_ranged: bool = False
+
+    @property
+    def paths(self) -> list[str]:
+        return [f"{self.path}/{name}" for name in self.partitions or ()] or [self.path]
 
 
 class Version:
@@ -65,100 +89,154 @@ class Version:
 
     def has(self, table: Table) -> bool:
         """Whether ``table`` has any folder."""
-        return bool(self.parts.get(table.name))
+        return bool(self._parts(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of ``table``; none if it was never written."""
-        return self._read(table, self.parts.get(table.name, []))
+    def ranges(self, table: Table) -> Ranges:
+        """The ranges that ``table`` is cut into."""
+        ranged = (part for part in self._parts(table) if part.is_ranged)
+        return Ranges(table, (name for part in ranged for name in part.partitions))
+
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The rows of ``table``; none if it was never written.
+
+        With ``near``, folders that hold none of those keys may be left out. The keys are the
+        columns that the table's ranges are made of, or else those of its index.
+        """
+        parts = self._parts(table) if near is None else self._parts_near(table, near)
+        rows = self._read(table, parts)
+        if not (table.stamps and self.has(table.stamps)):
+            return rows
+        stamps = self.read(table.stamps, None if near is None else rows)
+        # Ids are unique anyway. Once Spark can see that, it drops the join where no stamp is used.
+        stamps = stamps.groupBy("id").agg(F.max("last_checked").alias("stamp"))
+        checked = F.coalesce("stamp", "last_checked")
+        return rows.join(stamps, "id", "left").withColumn("last_checked", checked)[table.columns]
 
     def rows_for(self, table: Table, batch: DataFrame, key: list[str]) -> DataFrame:
-        """The rows of ``table`` whose ``key`` a batch mentions.
+        """The rows of ``table`` whose ``key`` a batch mentions, read from their folders alone.
 
-        An outer or anti join from a small batch would shuffle the whole table, because the batch
-        is on the side that cannot be broadcast. In this join it can, and the batch's range of keys
-        lets the scan skip folders and row groups.
+        An outer or anti join from a small batch would shuffle all rows of those folders, because
+        the batch is on the side that cannot be broadcast. In this join it can.
         """
-        if not self.has(table):
-            return self.read(table)
-        return within_range(self.read(table), batch, key).join(batch.select(*key), key, "left_semi")
+        keys = batch.select(*key)
+        return self.read(table, keys).join(keys, key, "left_semi")
 
     def last_id(self, table: Table) -> int:
         """The highest id that ``table`` has ever held, so that no id is given twice.
 
         Each folder is read for this only once, and must be before rows are removed from it.
         """
-        parts, known = self.parts.get(table.name, []), self.last_ids.get(table.name, 0)
+        parts, known = self._parts(table), self.last_ids.get(table.name, 0)
         if uncounted := [part for part in parts if not part.is_counted]:
             top = self._read(table, uncounted).select("id").dropna().orderBy(F.desc("id")).first()
             self.last_ids[table.name] = known = max(known, top.id if top else 0)
             self.parts[table.name] = [part._replace(is_counted=True) for part in parts]
         return known
 
+    def _parts(self, table: Table) -> list[Part]:
+        return self.parts.get(table.name, [])
+
+    def _parts_near(self, table: Table, keys: DataFrame) -> list[Part]:
+        ranges = self.ranges(table)
+        names = ranges.folders
+        if ranges.is_cut and table.ranges.is_in(keys.columns):
+            names = ranges.holding(keys)
+        elif ranges.is_cut and table.index and table.index.ranges.is_in(keys.columns):
+            shared = [name for name in table.index.columns if name in keys.columns]
+            names = ranges.last | ranges.holding(self.rows_for(table.index, keys, shared))
+        return _divide(self._parts(table), names)[0]
+
     def _read(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        """Folders of different layouts cannot share a scan, so only our own flat ones do."""
-        flat = [part.path for part in parts if not (part.is_adopted or part.partitions)]
-        scans = [read_files(self.spark, table, *flat)] if flat or not parts else []
+        """Folders of different layouts cannot share a scan, but our ranged and flat ones can."""
+        ranged, flat, scans = [], [], []
         for part in parts:
-            if part.is_adopted:
+            if part.is_ranged:
+                ranged.append(part)
+            elif part.is_adopted:
                 scans.append(read_files(self.spark, table, part.path))
             elif part.partitions:
-                folders = (f"{part.path}/{name}" for name in part.partitions)
-                scans.append(read_files(self.spark, table, *folders, base=part.path))
+                scans.append(read_files(self.spark, table, *part.paths, base=part.path))
+            else:
+                flat.append(part.path)
+        if ranged:
+            paths = (path for part in ranged for path in part.paths)
+            base = ranged[0].path.rpartition("/")[0]
+            scans.append(read_files(self.spark, table, *paths, base=base))
+        if flat or not scans:
+            scans.append(read_files(self.spark, table, *flat))
         return reduce(DataFrame.union, scans)
 
 
 class Draft(Version):
     """The next version of a store while a job writes it.
 
-    Reads see the draft's earlier writes. Different tables may be written from different threads.
+    Reads see the draft's earlier writes, and ``base`` is the store as it was before them. Different
+    tables may be written from different threads.
     """
 
-    def __init__(self, base: Version, folder: str, scratch: str) -> None:
+    def __init__(self, base: Version, store: Store, scratch: str) -> None:
         super().__init__(base.spark, base.number + 1, base.manifest)
-        self._folder = folder
+        self.base = base
+        self._store = store
         self._scratch = scratch
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once for several writes. They are readable until the draft ends."""
         path = f"{self._scratch}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.options(**_NO_MARKER).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to ``table`` and return them as written."""
-        return self._write(table, rows, self.parts.get(table.name, []))
+        return self._write(table, rows, self._parts(table), self.ranges(table))
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of ``table`` and return them as written."""
-        return self._write(table, rows, [])
+    def replace(self, table: Table, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+        """Make ``rows`` the whole content of ``table`` and return them as written.
+
+        With ``rows_per_file``, each range gets as few files as that allows.
+        """
+        if table.stamps:
+            self.clear(table.stamps)
+        return self._lay_out(table, rows, rows_per_file)
+
+    def clear(self, table: Table) -> None:
+        """Leave all rows of ``table`` out of this version."""
+        self.parts[table.name] = []
 
     def revise(self, table: Table, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions of ``table`` that may hold any of ``keys`` and keep all others.
+        """Rewrite the ranges of ``table`` that hold any of ``keys`` and keep all others.
 
-        ``edit`` gets all rows of those partitions and returns the rows to put in their place. The
-        partitions follow from the keys alone. A folder without partitions, such as an adopted
-        table, is rewritten as a whole.
+        ``edit`` gets all rows of those ranges, without their stamps, and returns the rows to put in
+        their place. Ids that it adds must be fresh ones. Keys that do not tell their folder by
+        themselves, such as ids without a board, are looked up first. A table that is not in ranges,
+        such as an adopted one, is rewritten as a whole.
         """
-        parts = self.parts.get(table.name, [])
-        current = {name for part in parts for name in part.partitions or ()}
-        hit = _partitions_for(table, keys, current)
-        touched, kept = [part for part in parts if not part.partitions], []
-        for part in parts:
-            for side, is_hit in ((touched, True), (kept, False)):
-                if names := [name for name in part.partitions or () if (name in hit) == is_hit]:
-                    side.append(part._replace(partitions=names))
-        self._write(table, edit(self._read(table, touched)), kept)
+        parts, ranges = self._parts(table), self.ranges(table)
+        if not all(part.is_ranged for part in parts):
+            self._lay_out(table, edit(self._read(table, parts)))
+            return
+        if parts and not set(table.address) <= set(keys.columns):
+            keys = self._read(table, self._parts_near(table, keys)).join(keys, keys.columns, "semi")
+        touched, kept = _divide(parts, ranges.holding(keys) if parts else set())
+        self._write(table, edit(self._read(table, touched)), kept, ranges, is_indexed=True)
+
+    def exchange(self, table: Table, keys: DataFrame, rows: DataFrame | None) -> None:
+        """Remove the rows that match ``keys`` on all its columns and add ``rows``, in one write."""
+
+        def edit(old: DataFrame) -> DataFrame:
+            remaining = old.join(keys, keys.columns, "left_anti")
+            return remaining if rows is None else remaining.unionByName(rows[table.columns])
+
+        writes = [lambda: self.revise(table, keys, edit)]
+        if table.stamps and self.has(table.stamps):
+            writes.append(lambda: self.exchange(table.stamps, keys, None))
+        concurrently(self.spark, *writes)
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Remove the rows that match ``keys`` on all its columns."""
         if "id" in table.fields:
             self.last_id(table)
-        self.revise(table, keys, lambda rows: rows.join(keys, keys.columns, "left_anti"))
-
-    def exchange(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the rows that match ``keys`` and add ``rows``, in one write."""
-        new = rows.select(*table.columns)
-        self.revise(table, keys, lambda old: old.join(keys, keys.columns, "anti").unionByName(new))
+        self.exchange(table, keys, None)
 
     def fold(
         self, table: Table, rows: DataFrame, merges: Mapping[str, Callable[[str], Column]]
@@ -175,40 +253,108 @@ class Draft(Version):
         new = self.stage(rows.select(*table.columns))
         self.revise(table, new.select(*key), lambda old: old.union(new).groupBy(*key).agg(*merged))
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[Part]) -> DataFrame:
-        path = f"{self._folder}/{table.name}/{self.number:08d}-{uuid.uuid4().hex[:12]}"
-        levels = [level.name for level in table.partitions]
-        rows = rows.selectExpr(
-            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.fields.items()),
-            *(level.selection for level in table.partitions if level.name not in table.fields),
-        )
+    def _lay_out(self, table: Table, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+        """Write a whole table, in ranges that are cut afresh by the rows it has held so far."""
+        old, ranges = self._parts(table), Ranges(table)
+        if table.ranges and (size := sum(self._sizes(old).values())) > self._store.range_bytes:
+            ranges = self._cut(ranges, self._read(table, old), size)
+        if table.index:
+            self.clear(table.index)
+        return self._write(table, rows, [], ranges, rows_per_file=rows_per_file)
+
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        kept: list[Part],
+        ranges: Ranges,
+        *,
+        is_indexed: bool = False,
+        rows_per_file: int = 0,
+    ) -> DataFrame:
+        # Named like a partition, so that the folders of all writes can share one scan.
+        path = f"{self._store.folder}/{table.name}/write={self.number:08d}-{uuid.uuid4().hex[:12]}"
+        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.fields.items())
+        rows, folders = rows.selectExpr(*typed), levels(table)
+        if folders:
+            rows = ranges.placed(rows)
+            if rows_per_file:
+                rows = rows.repartition(*folders)
+            elif ranges.is_cut:
+                # Otherwise every task might leave a small file in every range.
+                rows = rows.hint("rebalance", *folders)
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*levels, *table.sort_by)
-        rows.write.partitionBy(*levels).parquet(path)
-
-        written = [Part(path)]
-        if levels:
-            names = Folder(self.spark, path).matches("/".join(f"{name}=*" for name in levels))
-            written = [Part(path, names)] if names else []
+            rows = rows.sortWithinPartitions(*folders, *table.sort_by)
+        writer = rows.write.options(maxRecordsPerFile=rows_per_file, **_NO_MARKER)
+        writer.partitionBy(*folders).parquet(path)
+
+        if not folders:
+            self.parts[table.name] = [*kept, Part(path)]
+            return self._read(table, [Part(path)])
+        names = Folder(self.spark, path).matches("/".join(f"{name}=*" for name in folders))
+        written = [Part(path, names, is_ranged=True)] if names else []
         self.parts[table.name] = [*kept, *written]
+        if table.index and not is_indexed:
+            if closed := _divide(written, self.ranges(table).last)[1]:
+                self.append(table.index, self._read(table, closed))
+        self._keep_small(table, set(names))
         return self._read(table, written)
 
+    def _keep_small(self, table: Table, names: Set[str]) -> None:
+        """Cut those of some ranges that have grown too large, and merge the scattered ones."""
+        parts, before = self._parts(table), self.ranges(table)
+        ranged = [part for part in parts if part.is_ranged]
+        grown = _divide(ranged, names)[0]
+        sizes, writes = self._sizes(grown), Counter(n for part in grown for n in part.partitions)
+        large = {name for name, size in sizes.items() if size > self._store.range_bytes}
+        crowded = {name for name, count in writes.items() if count > WRITES_PER_RANGE}
+        after = before
+        if large:
+            rows = self._read(table, _divide(grown, large)[0])
+            after = self._cut(before, rows, sum(sizes[name] for name in large))
+        # Rows that all share one key cannot be cut.
+        if after.folders != before.folders:
+            crowded |= large
+        if crowded:
+            touched, kept = _divide(ranged, crowded)
+            kept += [part for part in parts if not part.is_ranged]
+            is_indexed = crowded.isdisjoint(before.last)
+            self._write(table, self._read(table, touched), kept, after, is_indexed=is_indexed)
+
+    def _cut(self, ranges: Ranges, rows: DataFrame, size: int) -> Ranges:
+        """New ranges start half full, so that they can grow for long before the next cut."""
+        return ranges.cut(rows, 2 * size / self._store.range_bytes)
+
+    def _sizes(self, parts: Sequence[Part]) -> Counter[str]:
+        """The bytes in some parts, by sub-folder."""
+        sizes = Counter()
+        for part in parts:
+            folder = Folder(self.spark, part.path)
+            sizes.update({name: folder.size(name) for name in part.partitions or ["."]})
+        return sizes
+
 
 class Store:
-    """A folder of versioned tables. A folder without versions is an empty store."""
+    """A folder of versioned tables. A folder without versions is an empty store.
+
+    ``range_bytes`` bounds what the change of one row rewrites. It may differ from job to job.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> None:
         self.spark = spark
         self.folder = Folder(spark, folder).path
+        self.range_bytes = range_bytes
         self._versions = Folder(spark, f"{self.folder}/versions")
 
     @classmethod
-    def adopt(cls, spark: SparkSession, folder: str, tables_folder: str) -> Store:
+    def adopt(
+        cls, spark: SparkSession, folder: str, tables_folder: str, range_bytes: int = RANGE_BYTES
+    ) -> Store:
         """Start a store from six existing tables, which it reads in place and never changes.
 
         Each may be one file, a folder of files or a partitioned folder.
         """
-        store, origin = cls(spark, folder), Folder(spark, tables_folder).path
+        store, origin = cls(spark, folder, range_bytes), Folder(spark, tables_folder).path
         parts = {
             table.name: [{"path": table_path(origin, table), "is_adopted": True}]
             for table in CORE_TABLES
@@ -235,7 +381,7 @@ class Store:
     def change(self) -> Iterator[Draft]:
         """Yield a draft of the next version, and publish it if the block succeeds."""
         with Folder.temporary(self.spark, "draft") as scratch:
-            draft = Draft(self.current(), self.folder, scratch.path)
+            draft = Draft(self.current(), self, scratch.path)
             yield draft
             self._publish(draft)
 
@@ -243,29 +389,15 @@ class Store:
         self._versions.create_text(_file_name(version.number), json.dumps(version.manifest))
 
 
-def within_range(rows: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows between the least and greatest value that ``batch`` has in each of some columns."""
-    bounds = batch.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
-    for name, (least, greatest) in zip(columns, bounds):
-        rows = rows.where(F.col(name).between(least, greatest))
-    return rows
-
-
-def _partitions_for(table: Table, keys: DataFrame, names: set[str]) -> set[str]:
-    """Those of some partitions that may hold ``keys``. What a key leaves open may be anything."""
-    if not names:
-        return set()
-    folders = [
-        f"concat('{level.name}=', {level.value})" if level.column in keys.columns else "NULL"
-        for level in table.partitions
-    ]
-    found = keys.selectExpr(f"array({', '.join(folders)})").distinct().collect()
-    wanted = {tuple(row[0]) for row in found}
-    return {
-        name
-        for name in names
-        if not wanted.isdisjoint(product(*((folder, None) for folder in name.split("/"))))
-    }
+def _divide(parts: Sequence[Part], names: Set[str]) -> tuple[list[Part], list[Part]]:
+    """The parts that may hold rows of some ranges, and those of all other ranges."""
+    inside, outside = [part for part in parts if not part.is_ranged], []
+    for part in parts:
+        for side, is_named in ((inside, True), (outside, False)):
+            found = [name for name in part.partitions or () if (name in names) == is_named]
+            if part.is_ranged and found:
+                side.append(part._replace(partitions=found))
+    return inside, outside
 
 
 def _file_name(number: int) -> str:

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vacancylake.jobs.arrivals import absorb, arrivals
 from vacancylake.jobs.calls import deleted_ids, last_updates, of_kind
+from vacancylake.jobs.landed import reading_log
 from vacancylake.jobs.writes import VacancyChanges, change_vacancies
 from vacancylake.operators.freshness import as_queue_rows
 from vacancylake.operators.keys import with_store_key
 from vacancylake.runtime import concurrently, spread
 from vacancylake.schemas import (
     BOARD_KEY,
-    BY_BOARD,
     FACT_FIELDS,
     QUARANTINE,
     QUEUE,
@@ -23,7 +23,7 @@ from vacancylake.schemas import (
     STORE_KEY,
     VACANCIES,
     Table,
-    by_web_id,
+    by_hash,
 )
 from vacancylake.sources.details import accepted, decode_details, rejected
 from vacancylake.sources.listings import decode_pages, sightings
@@ -51,7 +51,7 @@ DISCOVERED_ADS = Table(
         "last_seen": "timestamp_ntz",
         "pages": "bigint",
     },
-    partitions=(BY_BOARD, by_web_id("vacancy_web_id")),
+    ranges=by_hash(*STORE_KEY),
 )
 _COUNTED_PAGES = arrival_log("discovered_ads_pages")
 TABLES = (POSTINGS, DISCOVERED_ADS, _COUNTED_PAGES)
@@ -67,7 +67,12 @@ def stream_ingest(
     details = landing.stream_details(spark, pace.files_per_batch)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        absorb(draft, batch, landing.read_attachments(spark), taxonomy)
+        images = reading_log(draft.base, landing)
+        concurrently(
+            spark,
+            lambda: absorb(draft, batch, images.newest, taxonomy),
+            lambda: images.catch_up(draft),
+        )
 
     return follow(arrivals(listings, details), store, "ingest", apply, pace)
 

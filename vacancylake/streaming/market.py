@@ -18,7 +18,7 @@ from vacancylake.schemas import (
     STORE_KEY,
     VACANCIES,
     Table,
-    by_web_id,
+    by_hash,
 )
 from vacancylake.sources.store import Draft, Store
 from vacancylake.sources.tables import read_stream
@@ -32,7 +32,7 @@ SEARCH_ALERTS = Table(
         "web_id": "string",
         "first_call": "struct<called_at: timestamp_ntz, seq: bigint, title: string>",
     },
-    partitions=(by_web_id("web_id"),),
+    ranges=by_hash("web_id"),
 )
 SKILL_TRENDS = Table(
     "skill_trends",

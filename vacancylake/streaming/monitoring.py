@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vacancylake.functions.fields import fetch_succeeded
 from vacancylake.functions.time import hour_start, instant, slot_number, whole_seconds
 from vacancylake.runtime import concurrently
-from vacancylake.schemas import BOARD_KEY, Table, by_web_id, by_week
+from vacancylake.schemas import BOARD_KEY, Table, by_hash, by_time
 from vacancylake.sources.listings import decode_pages, sightings
 from vacancylake.sources.store import Draft, Store
 from vacancylake.sources.tables import Landing
@@ -43,7 +43,7 @@ FETCH_SESSIONS = Table(
         "fetches": "bigint",
         "http_failures": "bigint",
     },
-    partitions=(by_web_id("web_id"),),
+    ranges=by_hash("web_id"),
 )
 _SESSIONS_COUNTED = arrival_log("fetch_sessions_counted")
 
@@ -57,7 +57,7 @@ SCAN_FETCHES = Table(
         "first_ok_at": "timestamp_ntz",
     },
     sort_by=("scan_started",),
-    partitions=(by_week("scan_started"),),
+    ranges=by_time("scan_started"),
 )
 _FETCH_LOG = Table(
     "scan_fetches_log",
