@@ -72,6 +72,15 @@ def test_a_database_dump_with_short_booleans_and_repeated_keys_loads(spark, tmp_
     ]
 
 
+def test_a_dump_with_crlf_line_ends_loads(spark, tmp_path):
+    dump = dump_of(tmp_path / "dump", cities='1,Riga\n2,"a,\nb"\n3,\n4,""\n')
+    for file in Path(dump).glob("*/rows.csv"):
+        file.write_bytes(file.read_bytes().replace(b"\n", b"\r\n"))
+    store = Store(spark, str(tmp_path / "store"))
+    restore_store(store, dump)
+    assert contents(store.read(CITIES)) == [(1, "Riga"), (2, "a,\nb"), (3, None), (4, "")]
+
+
 @pytest.mark.parametrize("record", ["one,Riga\n", "1\n", "1,Riga,extra\n", '1,"Ri"ga"\n'])
 def test_a_malformed_record_publishes_nothing(spark, tmp_path, record):
     store = Store(spark, str(tmp_path / "store"))
@@ -87,14 +96,14 @@ def test_compacted_files_are_few_and_ordered(spark, tmp_path):
     rows = {"vacancies": ads, "unscanned_vacancies": queue, "cities": [(9, ""), (7, "Rīga")]}
     placed = compact_store(spark, write_tables(tmp_path, **rows)).where("table_name != 'sources'")
     assert contents(placed.select("table_name", "folder", "file_no", "row_no", "id")) == [
-        ("cities", "", 1, 1, 7),
-        ("cities", "", 1, 2, 9),
-        ("unscanned_vacancies", "web_source=1", 1, 1, 2),
-        ("unscanned_vacancies", "web_source=1", 1, 2, 1),
-        ("vacancies", "web_source=1/bucket=0", 1, 1, 2),
-        ("vacancies", "web_source=1/bucket=0", 1, 2, 3),
-        ("vacancies", "web_source=1/bucket=0", 1, 3, 1),
-        ("vacancies", "web_source=2/bucket=0", 2, 1, 4),
+        ("cities", "range=first", 1, 1, 7),
+        ("cities", "range=first", 1, 2, 9),
+        ("unscanned_vacancies", "web_source=1/range=first", 1, 1, 2),
+        ("unscanned_vacancies", "web_source=1/range=first", 1, 2, 1),
+        ("vacancies", "web_source=1/range=first", 1, 1, 2),
+        ("vacancies", "web_source=1/range=first", 1, 2, 3),
+        ("vacancies", "web_source=1/range=first", 1, 3, 1),
+        ("vacancies", "web_source=2/range=first", 2, 1, 4),
     ]
 
 
@@ -113,9 +122,16 @@ def test_a_large_folder_is_compacted_into_several_files(spark, tmp_path, small_p
     assert files["web_source=2"] == 1 < files["web_source=1"] <= 4
 
 
+def test_compacted_files_keep_their_target_size(spark, tmp_path, large_sample_dir):
+    store, target = Store.adopt(spark, str(tmp_path), large_sample_dir), 60_000
+    upkeep.compact_tables(store, VACANCIES, file_bytes=target)
+    sizes = sorted(file.stat().st_size for file in tmp_path.glob("vacancies/*/*/*/*.parquet"))
+    assert len(sizes) > 20 and target / 2 < sizes[len(sizes) // 2] <= sizes[-1] < 2 * target
+
+
 def test_a_compaction_that_would_change_a_row_is_not_published(spark, tmp_path, monkeypatch):
     store = store_of(spark, tmp_path, cities=[(1, "Rīga"), (2, None)])
-    monkeypatch.setattr(upkeep, "_in_files", lambda rows, *_: rows.fillna(""))
+    monkeypatch.setattr(upkeep, "_in_files", lambda rows, *_: (rows.fillna(""), 10))
     with pytest.raises(IntegrityError):
         upkeep.compact_tables(store, CITIES)
     assert store.current().number == 1

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.jobs.exports import publish
-from vacancylake.operators.dimensions import with_names
+from vacancylake.operators.checksums import digest
+from vacancylake.operators.dimensions import DIMENSIONS, with_names
+from vacancylake.operators.sieves import sieve
+from vacancylake.runtime import stage
 from vacancylake.schemas import CONTENT, STORE_KEY, VACANCIES
 from vacancylake.sources.store import Version
 
@@ -15,10 +18,13 @@ def vacancy_changes(old: Version, new: Version) -> DataFrame:
     """One row per ad that was inserted, deleted, replaced under another id, or updated.
 
     The content is the new version's, and ``changed_fields`` names the values that differ. A new
-    ``last_checked`` alone is no change.
+    ``last_checked`` alone is no change. The versions are first compared by digests, so that the
+    descriptions of unchanged ads are not shuffled.
     """
+    digests = _digests(old).union(_digests(new)).groupBy(*STORE_KEY, "digest").count()
+    changed = stage(digests.where("count != 2").select(*STORE_KEY), "changed")
     before, after = (
-        with_names(version.read(VACANCIES), version.read).select(
+        with_names(sieve(version.read(VACANCIES), changed, STORE_KEY), version.read).select(
             *STORE_KEY, F.struct("id", *CONTENT).alias(name)
         )
         for name, version in (("old", old), ("new", new))
@@ -47,6 +53,14 @@ def vacancy_changes(old: Version, new: Version) -> DataFrame:
     )
 
 
+def _digests(version: Version) -> DataFrame:
+    """Each ad's key and a ``digest`` of its id and content. Texts are hashed before any join."""
+    own = digest("id", *(name for name in CONTENT if name in VACANCIES.fields)).alias("own")
+    ads = version.read(VACANCIES).select(*STORE_KEY, own, *(each.id_column for each in DIMENSIONS))
+    whole = digest("own", *(each.name_column for each in DIMENSIONS))
+    return with_names(ads, version.read).select(*STORE_KEY, whole.alias("digest"))
+
+
 def publish_changes(old: Version, new: Version, folder: str) -> DataFrame:
     """Publish ``vacancy_changes``, with whole summaries, and return them as read back."""
     return publish(vacancy_changes(old, new), folder)

@@ -2,6 +2,8 @@
 
 The files are UTF-8 with a header. Null is an unquoted empty field and '' a quoted one, quotes are
 doubled, a backslash is plain text, timestamps keep microseconds, and a summary is a JSON document.
+Lines end in a line feed. A file whose lines end in CRLF loads too, and each CRLF in it is read as a
+line feed.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -39,7 +40,8 @@ def dump_store(version: Version, folder: str) -> None:
             (summary_json(name) if kind == SUMMARY_TYPE else F.col(name).cast("string")).alias(name)
             for name, kind in _dumped_fields(table).items()
         )
-        version.read(table).select(*texts).write.options(**_DIALECT).csv(f"{folder}/{table.name}")
+        writer = version.read(table).select(*texts).write.options(lineSep="\n", **_DIALECT)
+        writer.csv(f"{folder}/{table.name}")
 
     concurrently(version.spark, *(partial(dump, table) for table in CORE_TABLES))
 
