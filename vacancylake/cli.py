@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacancylake.jobs import (
     arrivals,
+    backfill,
     boards,
     calls,
     claims,
     cycle,
     dumps,
     integrity,
+    landed,
     loading,
+    serving,
     upkeep,
 )
 from vacancylake.jobs.changes import vacancy_changes
@@ -28,7 +31,7 @@ from vacancylake.policy import CLAIM_SIZE
 from vacancylake.runtime import build_session
 from vacancylake.schemas import CORE_TABLES, QUARANTINE, SOURCES, STORE_CALLS, VACANCIES
 from vacancylake.sources.bodies import FLAT, NESTED
-from vacancylake.sources.store import Store
+from vacancylake.sources.store import RANGE_BYTES, Store
 from vacancylake.sources.tables import Landing, read_files
 from vacancylake.sources.taxonomy import Taxonomy
 from vacancylake.streaming import ingest, market, monitoring
@@ -38,10 +41,13 @@ STORE_TABLES = (
     *CORE_TABLES,
     QUARANTINE,
     arrivals.UNLISTED_POSTINGS,
-    boards.UNREADABLE_PAGES,
+    backfill.PICTURED_ADS,
     calls.REJECTED_CALLS,
     claims.CLAIMS,
     loading.FETCH_OUTCOMES,
+    *boards.TABLES,
+    *landed.TABLES,
+    *serving.TABLES,
     *ingest.TABLES,
     *monitoring.TABLES,
     *market.TABLES,
@@ -60,7 +66,7 @@ class _Run:
 
     @property
     def new_or_existing_store(self) -> Store:
-        return Store(self.spark, self.options.store)
+        return Store(self.spark, self.options.store, self.options.range_mib << 20)
 
     @property
     def store(self) -> Store:
@@ -139,6 +145,22 @@ def _apply_calls(run: _Run) -> None:
         job(run.store, log)
 
 
+def _serve(run: _Run) -> None:
+    """Serve a batch of workers' calls in arrival order, and say what each did."""
+    batch = read_files(run.spark, STORE_CALLS, run.options.calls)
+    run.deliver(serving.serve_calls(run.store, batch))
+
+
+def _digest(run: _Run) -> None:
+    """Note each ad's newest payload and each image's newest text, so that loading stays cheap."""
+    landed.digest_landing(run.store, run.landing)
+
+
+def _backfill(run: _Run) -> None:
+    """Bring image text that was recognised late into the stored ads."""
+    _show_outcomes(backfill.backfill_image_texts(run.store, run.landing, run.taxonomy))
+
+
 def _retag(run: _Run) -> None:
     """Tag all stored ads again, after a taxonomy edit."""
     upkeep.retag_vacancies(run.store, run.taxonomy)
@@ -199,6 +221,11 @@ def _days(text: str) -> timedelta:
 
 def _parser() -> ArgumentParser:
     store = {"--store": {"required": True, "help": "the store's folder"}}
+    store["--range-mib"] = {
+        "type": int,
+        "default": RANGE_BYTES >> 20,
+        "help": "the size at which a folder of a table is cut",
+    }
     tables = {"--tables": {"required": True, "help": "a folder of <table>.parquet"}}
     taxonomy = {"--taxonomy": {"required": True, "help": "the keyword file"}}
     output = {"--output": {"help": "a folder for all rows; without it the first are printed"}}
@@ -227,6 +254,7 @@ def _parser() -> ArgumentParser:
     }
     size = {"--size": {"type": int, "default": CLAIM_SIZE}}
     dump = {"--dump": {"required": True, "help": "the dump's folder"}}
+    log = {"--calls": {"required": True, "help": "the folder of calls"}}
     since = {"--since": {"type": int, "required": True, "metavar": "VERSION"}}
     board = {"--website": {"help": "the only board to work for"}}
     stale = {"--stale": {"action": "store_true", "help": "stored ads instead of queued ones"}}
@@ -238,7 +266,10 @@ def _parser() -> ArgumentParser:
         _load: store | landing | taxonomy | now | board | stale,
         _stream: store | landing | taxonomy | pace,
         _claim: store | now | board | stale | output | size,
-        _apply_calls: store | {"--calls": {"required": True, "help": "the log's folder"}},
+        _apply_calls: store | log,
+        _serve: store | log | output,
+        _digest: store | landing,
+        _backfill: store | landing | taxonomy,
         _retag: store | taxonomy,
         _purge: store,
         _compact: store | {"--file-mib": {"type": int, "default": upkeep.FILE_BYTES >> 20}},

@@ -11,6 +11,7 @@ from vacancylake.functions.ads import summary
 from vacancylake.jobs import calls
 from vacancylake.jobs.changes import publish_changes
 from vacancylake.jobs.exports import dimension_names
+from vacancylake.jobs.serving import CALL_OUTCOMES, serve_calls
 from vacancylake.operators.dimensions import DIMENSIONS
 from vacancylake.operators.freshness import scan_due_at, scan_is_due
 from vacancylake.plans import inputs
@@ -22,6 +23,9 @@ from vacancylake.sources.tables import read_table
 # The log covers the two days after the store's snapshot.
 END_OF_LOG = inputs.NOW.replace(day=3)
 
+# The shares of the log after which a batch of served calls ends.
+BATCH_ENDS = [1 / 3, 2 / 3]
+
 
 def _apply(
     job: Callable[[Store, DataFrame], object], spark: SparkSession, data_dir: str
@@ -107,6 +111,36 @@ def merge_store_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*STORE_KEY, "id", origin.alias("origin"), "last_checked", *FACTS)
 
 
+def serve_store_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve all calls in three batches, and show each one's outcome and its target's last state."""
+    store, log = inputs.adopted_store(spark, data_dir), read_table(spark, data_dir, STORE_CALLS)
+    snapshot, ends = store.current(), log.approxQuantile("seq", BATCH_ENDS, 0.01)
+    batch_no = sum(((F.col("seq") > int(end)).cast("int") for end in ends), F.lit(0))
+    for number in range(len(ends) + 1):
+        serve_calls(store, log.where(batch_no == number), ids_as_of=snapshot)
+
+    read, names_ad = store.current().read, F.isnotnull("vacancy_web_id")
+    ads = inputs.named_vacancies(store)[[*STORE_KEY, "id", "last_checked", *FACTS, "description"]]
+    return (
+        read(CALL_OUTCOMES)
+        .drop("id")
+        .join(read(SOURCES).withColumnRenamed("id", "web_source"), "web_source", "left")
+        .join(read(QUEUE).select(*STORE_KEY, F.col("id").alias("queue_id")), STORE_KEY, "left")
+        .join(ads, STORE_KEY, "left")
+        .select(
+            "seq",
+            "call_kind",
+            "outcome",
+            *STORE_KEY,
+            "scanning",
+            "status_updated",
+            F.when(names_ad, F.isnotnull("id")).alias("is_stored"),
+            F.when(names_ad, F.isnotnull("queue_id")).alias("is_queued"),
+            *ads.drop(*STORE_KEY).columns,
+        )
+    )
+
+
 def store_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish what the adds, updates and deletes changed, for copies outside the store."""
     store, before = _apply(calls.merge_calls, spark, data_dir)

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from vacancylake.functions.ads import flat_summary, summary
 from vacancylake.functions.time import instant
-from vacancylake.jobs import arrivals, claims, loading
+from vacancylake.jobs import arrivals, claims, landed, loading
 from vacancylake.jobs import boards as board_jobs
+from vacancylake.jobs.backfill import backfill_image_texts
 from vacancylake.jobs.cycle import CycleReport, run_cycle
 from vacancylake.jobs.integrity import check_integrity
-from vacancylake.operators.keys import boards
+from vacancylake.operators.keys import boards, with_board_key
 from vacancylake.plans import inputs
 from vacancylake.plans.inputs import NOW
-from vacancylake.schemas import FACTS, QUEUE, SOURCES, STORE_KEY, VACANCIES
+from vacancylake.schemas import BOARD_KEY, FACTS, QUEUE, SOURCES, STORE_KEY, VACANCIES
 from vacancylake.sources.bodies import FLAT, NESTED
 from vacancylake.sources.store import Store
 from vacancylake.sources.tables import Landing
@@ -119,6 +120,61 @@ def refresh_stale(spark: SparkSession, data_dir: str) -> DataFrame:
     return claimed.select("id", "outcome", "last_checked", *content)
 
 
+def fetch_worker_turn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim, load and settle twenty queued and twenty stale ads of each board, as a worker does."""
+    store, taxonomy = inputs.adopted_store(spark, data_dir), inputs.taxonomy(spark, data_dir)
+    landing = Landing.under(data_dir)
+    queued, stale = claims.claim_pending(store, NOW), claims.claim_stale(store, NOW)
+    loading.store_claimed(store, queued, landing, taxonomy, NOW)
+    loading.dequeue(store, queued)
+    loading.refresh_claimed(store, stale, landing, taxonomy, NOW)
+
+    version = store.current()
+    queue = with_board_key(version.read(QUEUE), version.read(SOURCES))
+    return (
+        claimed_ads(store, version.read(loading.FETCH_OUTCOMES))
+        .drop("id")
+        .join(queue.select(*BOARD_KEY, F.lit(True).alias("is_queued")), BOARD_KEY, "left")
+        .fillna({"is_queued": False})
+    )
+
+
+def claimed_ads(store: Store, outcomes: DataFrame) -> DataFrame:
+    """Some ``fetch_outcomes``, each beside its ad as the store now holds it, if it does."""
+    stage = F.when(F.col("from_queue"), "ingest").otherwise("refresh").alias("stage")
+    content = [*FACTS, "description", *flat_summary("programming_languages")]
+    return (
+        outcomes.drop("id")
+        .join(inputs.named_vacancies(store), STORE_KEY, "left")
+        .withColumnRenamed("vacancy_web_id", "web_id")
+        .select(*BOARD_KEY, stage, "outcome", "id", "last_checked", *content)
+    )
+
+
+def newest_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the landed payloads into the store's digest, and show how each ad's last fetch went."""
+    store = inputs.empty_store(spark)
+    with store.change() as draft:
+        landed.fetch_log(draft.base, Landing.under(data_dir)).catch_up(draft)
+    return store.read(landed.NEWEST_FETCHES.table).select(*BOARD_KEY, "newest.*").drop("file")
+
+
+def backfill_attachment_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring image text that came late into the stored ads, and show all ads."""
+    store, taxonomy = inputs.adopted_store(spark, data_dir), inputs.taxonomy(spark, data_dir)
+    pictured = backfill_image_texts(store, Landing.under(data_dir), taxonomy)
+    ads = store.read(VACANCIES).join(pictured.select("id", "file_id", "outcome"), "id", "left")
+    return ads.select(
+        F.col("id").alias("vacancy_id"),
+        "file_id",
+        F.coalesce("outcome", F.lit("no_image")).alias("outcome"),
+        "last_checked",
+        "title",
+        "description",
+        *flat_summary(),
+    )
+
+
 def resume_interrupted_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover from a worker that stored its ads but stopped before dequeuing them.
 
