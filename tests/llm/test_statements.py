@@ -19,13 +19,19 @@ def assert_matches(result, statement, folder):
     [
         (queries.jaccard_join, statements.JACCARD_CLASSES),
         (queries.line_dedup, statements.WITHOUT_REPEATED_RUNS),
+        (queries.collocations, statements.RANKED_COLLOCATIONS),
     ],
-    ids=["jaccard_join", "line_dedup"],
+    ids=["jaccard_join", "line_dedup", "collocations"],
 )
 def test_a_query_on_documents_matches_its_statement(spark, sample_dir, query, statement):
     assert_matches(query(spark, sample_dir), statement, sample_dir)
 
 
+def test_the_counts_behind_the_language_model_match_their_statement(spark, sample_dir):
+    scores = [row.asDict() for row in queries.lm_scores(spark, sample_dir).collect()]
+    assert_same_rows(scores, run_sql(statements.UNIGRAM_SCORES, sample_dir))
+
+
 def test_embedding_dedup_matches_its_statement(spark, sample_dir, tmp_path):
     # The sample has no close vectors, so copies are made up that lie on either side of the border.
     vectors = queries.read_corpus_table(spark, sample_dir, "embeddings")

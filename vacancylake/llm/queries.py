@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancylake.llm.collocations import mine_collocations
 from vacancylake.llm.embedding_dedup import embedding_classes
 from vacancylake.llm.jaccard import jaccard_classes
 from vacancylake.llm.language import fit_language_filters, with_language
 from vacancylake.llm.learning import in_fold
+from vacancylake.llm.lm_scoring import fit_language_model, score_texts
 from vacancylake.llm.neighbours import NeighbourIndex
 from vacancylake.llm.packing import cut_pieces, pack_pieces
 from vacancylake.llm.quality import fit_quality, with_quality
@@ -17,9 +19,11 @@ from vacancylake.llm.sentence_pieces import with_piece_ids
 from vacancylake.llm.token_files import read_token_files, write_token_files
 from vacancylake.llm.tokenizing import tokenizer_path, with_token_ids
 from vacancylake.llm.toxicity import fit_toxicity, with_toxicity
-from vacancylake.runtime import scratch_path, spread
+from vacancylake.llm.whitening import fit_whitening, identity_error, whiten
+from vacancylake.runtime import join_summary, scratch_path, spread, stage
 
 SEQUENCE_LENGTH = 1024
+COMPONENTS = 8
 
 
 def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -98,6 +102,71 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words whose parts most belong together."""
+    return mine_collocations(_documents(spark, sf_dir))
+
+
+def lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log probability of every document, learnt without the tenth of them that is held out."""
+    docs, held_out = _documents(spark, sf_dir), _flag(in_fold(10, 0))
+    model = fit_language_model(docs.where(~held_out))
+    counts = "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select("doc_id", held_out, *counts, "base_score", "score")
+
+
+def whitening(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding, on a grid of whole numbers, along each of eight principal components.
+
+    ``deviation`` is its exact squared distance from the mean, times ``n`` squared. It is null if
+    that does not fit 64 bits, and a vector that does not fit the grid is left out.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        scaled = entry.cast("double") * 1024
+        return F.when(F.abs(scaled) < 2.0**63, F.try_add(F.floor(scaled), F.lit(100_000)))
+
+    def plus_square(total: Column, gap: Column) -> Column:
+        return F.try_add(total, F.try_multiply(gap, gap))
+
+    given = read_corpus_table(spark, sf_dir, "embeddings")
+    on_whole_numbers = F.transform("embedding", on_grid).alias("embedding")
+    grid = stage(given.select("vec_id", on_whole_numbers), "grid")
+    fitted, length = fit_whitening(grid, COMPONENTS), F.size("embedding").alias("length")
+    explained = F.lit(None).cast("array<double>")
+    for size, model in fitted.items():
+        shares = F.lit(model.explained.tolist())
+        explained = F.when(F.col("length") == size, shares).otherwise(explained)
+
+    gaps = F.zip_with("embedding", "sums", lambda x, s: F.try_subtract(F.try_multiply("n", x), s))
+    return (
+        join_summary(whiten(grid, fitted).select("*", length), _exact_sums(grid), "length")
+        .withColumn("deviation", F.aggregate(gaps, F.lit(0).cast("long"), plus_square))
+        .select("vec_id", "length", "n", "deviation", F.posexplode("whitened"))
+        .select(
+            "vec_id",
+            (F.col("pos") + 1).alias("component"),
+            "n",
+            "deviation",
+            F.col("col").alias("whitened"),
+            F.get(explained, "pos").alias("explained"),
+            F.lit(identity_error(grid, fitted)).alias("identity_error"),
+        )
+    )
+
+
+def _exact_sums(grid: DataFrame) -> DataFrame:
+    """For each ``length`` of the vectors without a null: their number ``n`` and their ``sums``."""
+    whole = grid.where(~F.exists("embedding", F.isnull))
+    return (
+        whole.select(F.size("embedding").alias("length"), F.posexplode("embedding"))
+        .groupBy("length", "pos")
+        .agg(F.count("*").alias("n"), F.try_sum("col").alias("sum"))
+        .groupBy("length", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("sums"))
+    )
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, sf_dir, "documents"), "doc_id")
 

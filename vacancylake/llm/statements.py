@@ -76,3 +76,79 @@ FROM documents
 LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id, documents.text
 """
+
+RANKED_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^ \t]+') AS words
+    FROM documents, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\n-\r]'
+    )) AS split(piece)
+), counts AS MATERIALIZED (
+    SELECT lang, phrase, count(*) AS uses
+    FROM (
+        SELECT lang,
+            unnest([words[place:place + size - 1] FOR place IN range(1, len(words) - size + 2)])
+        FROM pieces, range(1, 4) AS sizes(size)
+    ) AS found(lang, phrase)
+    GROUP BY ALL
+), candidates AS (
+    SELECT * FROM counts WHERE len(phrase) > 1 AND uses >= 10
+), inside AS (
+    SELECT lang, unnest([phrase[1:2], phrase[2:3]]) AS phrase, uses
+    FROM candidates WHERE len(phrase) = 3
+), cuts AS (
+    SELECT *, phrase[1:cut] AS head, phrase[cut + 1:] AS rest
+    FROM candidates, unnest(range(1, len(phrase))) AS places(cut)
+), scored AS (
+    SELECT cuts.lang, cuts.phrase, cuts.uses AS a, heads.uses AS l, rests.uses AS r,
+        (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts
+    JOIN counts AS heads ON heads.lang = cuts.lang AND heads.phrase = head
+    JOIN counts AS rests ON rests.lang = cuts.lang AND rests.phrase = rest
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, cut) = 1
+), kept AS (
+    SELECT * REPLACE (array_to_string(phrase, ' ') AS phrase)
+    FROM scored
+    ANTI JOIN inside
+        ON inside.lang = scored.lang AND inside.phrase = scored.phrase AND 100 * uses >= 50 * a
+), totals AS (
+    SELECT lang, sum(uses)::BIGINT AS n FROM counts WHERE len(phrase) = 1 GROUP BY lang
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM kept
+JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""
+
+# All of the language model's result that follows from word counts alone.
+UNIGRAM_SCORES = r"""
+WITH tokens AS (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^ \t-\r]+'
+    ), '')) AS token
+    FROM documents, LATERAL (
+        -- CRC-32, bit by bit, with its usual reversed polynomial.
+        SELECT xor(list_reduce(
+            flatten([
+                [ascii(digit)::BIGINT >> place & 1 FOR place IN range(8)]
+                FOR digit IN string_split(doc_id::VARCHAR, '')
+            ]),
+            lambda crc, bit: xor(crc >> 1, if(xor(crc, bit) & 1 = 1, 3988292384, 0)),
+            4294967295
+        ), 4294967295) % 10 = 0 AS held_out
+    )
+), counts AS (
+    SELECT token, count(*) AS uses FROM tokens WHERE NOT held_out GROUP BY token
+), totals AS (
+    SELECT coalesce(sum(uses), 0)::BIGINT AS train_tokens, count(*) AS types FROM counts
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(uses) AS n_known, train_tokens,
+    sum(log10((coalesce(uses, 0) + 0.1) / (train_tokens + 0.1 * (types + 1)))) AS base_score
+FROM tokens
+LEFT JOIN counts USING (token)
+CROSS JOIN totals
+GROUP BY ALL
+"""

@@ -3,23 +3,32 @@
 from __future__ import annotations
 
 import io
+import pickle
 import threading
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import reduce
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vacancylake.runtime import scratch_path, stage
-from vacancylake.sources.files import Folder
+from vacancylake.sources.files import Folder, Passes
 
 # A task works on about this much text at a time, or on one text that is longer.
 SLICE_BYTES = 4 << 20
 
+# This many tasks' results are combined in one place.
+FAN_IN = 8
+
+Summary = TypeVar("Summary")
+
 _LIBRARY = Path(__file__).resolve().parents[1]
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
@@ -92,6 +101,36 @@ def with_text_columns(
     return docs.drop(*fields).select("*", F.inline(F.array(computed)))
 
 
+def fold_tasks(
+    rows: DataFrame,
+    summarize: Callable[[Iterable[pa.RecordBatch]], Summary],
+    combine: Callable[[Summary, Summary], Summary],
+) -> Summary:
+    """Summarize each partition of ``rows`` in a value of bounded size, and combine those in a tree.
+
+    Values are combined in the order of their partitions, so a retried task changes no rounding.
+    """
+    ship_library(rows.sparkSession)
+    schema, levels = "place bigint, value binary", Passes("summaries")
+
+    def summarized(batches):
+        value = pickle.dumps(summarize(batches))
+        yield pa.record_batch({"place": [TaskContext.get().partitionId()], "value": [value]})
+
+    def total(values):
+        return reduce(combine, map(pickle.loads, values.sort_by("place")["value"].to_pylist()))
+
+    def combined(key, values):
+        return pa.table({"place": [key[0].as_py()], "value": [pickle.dumps(total(values))]})
+
+    level = levels.finish(rows.mapInArrow(summarized, schema))
+    count = level.count()
+    while count > FAN_IN:
+        groups = level.withColumn("parent", F.expr(f"place div {FAN_IN}")).groupBy("parent")
+        level, count = levels.finish(groups.applyInArrow(combined, schema)), -(-count // FAN_IN)
+    return total(level.toArrow()) if count else summarize([])
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut texts into consecutive slices of about ``SLICE_BYTES``.
 
