@@ -19,9 +19,7 @@ WORD_BPE = "word_bpe_49k.json"
 
 
 def library(name):
-    tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(tokenizer_path(name))
 
 
 def whole(tokenizer, texts):
@@ -38,6 +36,7 @@ def by_word(encoder, texts):
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, monkeypatch):
     rng, tokenizer = random.Random(1), library(name)
     pieces = [*"abZéßİя東1'.,!?:;-<|>\n\t\r\u0301\xa0\x85\u2003    ", "'s", "'ll", "the", "😀"]
+    pieces += [token.content for token in tokenizer.get_added_tokens_decoder().values()][:2]
     texts = ODD_TEXTS + ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(5000)]
     encoder, expected = WordEncoder(tokenizer), whole(tokenizer, texts)
     assert by_word(encoder, texts[:3000]) + by_word(encoder, texts[3000:]) == expected
@@ -46,6 +45,13 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, monkeypatch):
     assert by_word(encoder, [None, ""]) == [[], []]
 
 
+@pytest.mark.parametrize("as_text", [False, True])
+def test_a_spelled_special_token_is_that_token_unless_asked_otherwise(spark, as_text):
+    docs, file = documents(spark, [(1, "a <|endoftext|> b")]), tokenizer_path("byte_bpe_50k.json")
+    ids = np.frombuffer(tokenizing.with_token_ids(docs, file, 2, as_text).first().ids, "<u4")
+    assert (len(ids), 50256 in ids) == ((10, False) if as_text else (5, True))
+
+
 def test_a_tokenizer_that_sees_across_words_gets_whole_texts():
     tokenizer = library("byte_bpe_50k.json")
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)

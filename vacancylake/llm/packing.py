@@ -20,8 +20,10 @@ from vacancylake.llm.tokenizing import ID_TYPE
 from vacancylake.operators.ranking import weight_before
 from vacancylake.runtime import stage
 
-# The pieces of one length are numbered in this many lanes, so a common length is no hot key.
-LANES = 256
+# The pieces of one length are numbered in lanes, so a common length is no hot key. There are at
+# least this many, and enough to hold about so many pieces each.
+MIN_LANES = 256
+LANE_PIECES = 1 << 18
 
 # The lengths in one sequence, in order.
 Layout = tuple[int, ...]
@@ -57,7 +59,7 @@ def cut_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, lanes: int = LANES) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, lanes: int = MIN_LANES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``.
 
     Sequences are numbered from 0 and filled without gaps. Every row is placed, repeated rows and
@@ -77,6 +79,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, lanes: int = LANES) -> DataFra
     )
 
     turn = F.xxhash64(F.col("row").cast("string"))
+    lanes = max(lanes, max(histogram.values(), default=0) // LANE_PIECES)
     laned = rows.withColumns({"turn": turn, "lane": F.pmod(turn, F.lit(lanes)), "one": F.lit(1)})
     ranked = weight_before(laned, ["length"], ["lane", "turn"], "one")
     # The number of places is bounded by the capacity, whatever the number of pieces.

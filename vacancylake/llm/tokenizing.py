@@ -7,6 +7,7 @@ checksums that far more cheaply than an array.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -51,33 +52,37 @@ def share_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 
-def with_token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+def with_token_ids(
+    docs: DataFrame, tokenizer_file: str, end_id: int, specials_as_text: bool = False
+) -> DataFrame:
     """Add ``ids``: each text's token ids, then ``end_id``.
 
-    A null text counts as empty. No special token is added, and their spellings are ordinary text.
+    A null text counts as empty, and no special token is added. Where a text spells one, it gets
+    that token's id, as the library has it, or with ``specials_as_text`` those of ordinary text.
     """
     definition = share_file(docs.sparkSession, tokenizer_file)
 
     def encode(texts: pa.Array) -> dict[str, pa.Array]:
-        return {"ids": from_bytes(*encode_documents(definition.value, texts, end_id))}
+        ids, bounds = encode_documents(definition.value, texts, end_id, specials_as_text)
+        return {"ids": from_bytes(ids, bounds)}
 
     return with_text_columns(docs, encode, {"ids": "binary"})
 
 
 def encode_documents(
-    definition: bytes, texts: pa.Array, end_id: int
+    definition: bytes, texts: pa.Array, end_id: int, specials_as_text: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, each text's followed by ``end_id``, and their offsets."""
-    ids, bounds = _encoder(definition).encode(texts)
+    ids, bounds = _encoder(definition, specials_as_text).encode(texts)
     return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: bytes) -> WordEncoder:
+def _encoder(definition: bytes, specials_as_text: bool) -> WordEncoder:
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = specials_as_text
     return WordEncoder(tokenizer)
 
 
@@ -99,7 +104,7 @@ class WordEncoder:
 
     Most tokenizers never merge across words, and most words of a corpus are repeats. A tokenizer
     gets whole texts if it has added words, treats a probe text differently word by word, or comes
-    with ``by_word=False``.
+    with ``by_word=False``. It also gets those whole that spell a special token.
     """
 
     def __init__(self, tokenizer: Tokenizer, threads: int = 1, by_word: bool = True) -> None:
@@ -111,18 +116,29 @@ class WordEncoder:
         # Only batches are encoded by several threads, so with those no word counts as plain.
         self._spelling = {} if threads > 1 else self._find_spelling()
         self._plain = frozenset(map(chr, self._spelling)) - {" "}
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._specials = "|".join(re.escape(token.content) for token in added)
         self._by_word = (
             by_word
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+            and all(token.special for token in added)
             and [self._encode_words(pa.array([_PROBE]))[0].tolist()] == self._encode_whole([_PROBE])
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and their offsets."""
-        if self._by_word:
-            return self._encode_words(texts)
-        ids = _to_list_array(self._encode_whole(texts.fill_null("").to_pylist()))
-        return ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy().astype(np.int64)
+        if not self._by_word:
+            return _in_a_row(_to_list_array(self._encode_whole(texts.fill_null("").to_pylist())))
+        ids, bounds = self._encode_words(texts)
+        if not self._specials:
+            return ids, bounds
+        is_special = pc.match_substring_regex(texts, self._specials).fill_null(False)
+        if not is_special.true_count:
+            return ids, bounds
+        whole = _to_list_array(self._encode_whole(texts.filter(is_special).to_pylist()))
+        both = pa.concat_arrays([pa.ListArray.from_arrays(bounds, ids), whole])
+        places = np.arange(len(texts))
+        places[is_special.to_numpy(zero_copy_only=False)] = np.arange(len(texts), len(both))
+        return _in_a_row(both.take(places))
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_bounds = to_bytes(texts)
@@ -185,3 +201,7 @@ def _to_list_array(ids: list[list[int]]) -> pa.ListArray:
     bounds = offsets(np.fromiter(map(len, ids), np.int64, len(ids)))
     flat = np.fromiter(chain.from_iterable(ids), np.uint32, bounds[-1])
     return pa.ListArray.from_arrays(bounds.astype(np.int32), flat)
+
+
+def _in_a_row(ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    return ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy().astype(np.int64)
