@@ -7,7 +7,7 @@ from tests.builders import by, contents
 from tests.llm.corpus import classes_of, embeddings, sample_table, unusable_embeddings
 from vacancylake.llm import queries
 from vacancylake.llm.embedding_dedup import embedding_classes
-from vacancylake.llm.neighbours import NeighbourIndex
+from vacancylake.llm.neighbours import NeighbourIndex, find_neighbours
 from vacancylake.llm.routing import IMBALANCE, balanced_partition, nearest_rows
 
 
@@ -35,7 +35,7 @@ def test_clustered_vectors_need_few_probes_and_ties_go_to_smaller_ids(spark):
     matrix = clustered(1500, 16, clusters=25, noise=0.3) + 1000
     matrix[::3] = matrix[0]
     vectors = embeddings(spark, enumerate(matrix), "part", "score", "block")
-    index, asked = NeighbourIndex.build(vectors), vectors.where("vec_id % 20 = 0")
+    index, asked = NeighbourIndex.build(vectors, 16), vectors.where("vec_id % 20 = 0")
     assert index.sizes.sum() == 1500
     assert index.router.probes_for(0.97) <= len(index.sizes) / 4
     assert index.measure_recall(asked) >= 0.9
@@ -61,9 +61,10 @@ def test_a_search_among_odd_rows_returns_all_candidates(spark):
     rows = [(0, [1.0, 0.0, 0.0]), (1, [1.0, 2.0, 0.0]), (1, [1.0, 2.0, 0.0]), (2, [1.0, 0.0, 2.0])]
     rows += [(None, [1.0, 0.0, 0.0]), *enumerate(unusable_embeddings(3), 3)]
     vectors = embeddings(spark, rows)
-    found = NeighbourIndex.build(vectors).search(vectors.where("vec_id NOT IN (1, 2)"))
+    found = find_neighbours(vectors, vectors.where("vec_id NOT IN (1, 2)"))
     assert contents(found) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0)]
-    assert NeighbourIndex.build(embeddings(spark, [])).search(vectors).isEmpty()
+    assert NeighbourIndex.build(embeddings(spark, []), 3).search(vectors).isEmpty()
+    assert find_neighbours(vectors, embeddings(spark, [])).isEmpty()
 
 
 @pytest.mark.parametrize(("length", "cell_rows"), [(3, 40), (20, 250), (64, 8192)])
@@ -83,9 +84,26 @@ def test_the_pigeonhole_join_finds_exactly_the_close_pairs(spark, length, cell_r
 
 
 def test_odd_embeddings_are_linked_with_nothing(spark):
-    odd = list(enumerate(unusable_embeddings(3) * 2, 10))
+    *unusable, only_one_so_short = unusable_embeddings(3)
+    odd = list(enumerate([*unusable * 2, only_one_so_short], 10))
     rows = [(1, [1.0, 2.0, 3.0])] * 2 + [(None, [2.0, 4.0, 6.0]), (2, [3.0, 2.0, 1.0])]
     classes = embedding_classes(embeddings(spark, rows + odd, "key", "kept", "group"))
     expected = [(1, 2, 1, True)] * 2 + [(None, 2, 1, False), (2, 0, 2, True)]
     assert contents(classes) == sorted(expected + [(n, 0, n, True) for n, _ in odd], key=repr)
     assert embedding_classes(embeddings(spark, [])).isEmpty()
+
+
+def test_vectors_of_a_rarer_length_are_searched_and_linked_among_themselves(spark):
+    common, rare = clustered(11, 6, clusters=3, noise=0.05), clustered(4, 2, clusters=1, noise=0.01)
+    vectors = embeddings(spark, [*enumerate(common), *enumerate(rare, 100)])
+    found = sorted(contents(find_neighbours(vectors, vectors.where("vec_id % 100 = 0"))))
+    among_rare = [(100, rank, row + 100, score) for _, rank, row, score in nearest(rare, 0)]
+    assert found == nearest(common, 0) + among_rare
+
+    links = []
+    for first, matrix in ((0, common), (100, rare)):
+        units = matrix / np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
+        links += (first + np.argwhere(np.triu(units @ units.T >= 0.95, 1))).tolist()
+    rows = by(embedding_classes(vectors), "vec_id")
+    assert {key: row[1:3] for key, row in rows.items()} == classes_of(rows, links)
+    assert rows[103][1:] == (3, 100, False)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from vacancylake.llm.cores import MARGIN, crowded_nodes, find_cores, with_core
 from vacancylake.llm.linking import Tile, classify, deal_shards, link_tiles, merge_copies
 from vacancylake.llm.tasks import offsets, ship_library
-from vacancylake.llm.vectors import sample_matrix, to_matrix, usable_embedding
+from vacancylake.llm.vectors import is_sound, sample_matrix, to_matrix, vector_lengths
 from vacancylake.runtime import stage
 
 MIN_COSINE = 0.95
@@ -61,18 +61,38 @@ def embedding_classes(
     id. The last three arguments only shape the work: grids are fitted to ``sample_rows`` vectors
     so that a cell holds about ``cell_rows``.
 
-    An embedding is linked with nothing if it is null or zero, has a null or non-finite component,
-    or differs from the commonest length. Repeated rows are copies like any others. A row with a
-    null id is linked as usual but never kept. Other columns are ignored; no rows give no rows.
+    Embeddings are compared with all others of their length. One is linked with nothing if it is
+    null or zero or has a null or non-finite component. Repeated rows are copies like any others. A
+    row with a null id is linked as usual but never kept. Other columns are ignored; no rows give no
+    rows.
     """
+    rows = vectors.select(F.col("vec_id").cast("long").alias("key"), "embedding")
+    length = F.when(is_sound(), F.size("embedding")).otherwise(0)
+    lengths = [size for size, count in vector_lengths(rows).items() if count > 1]
+    classes = rows.where(~length.isin(lengths)).selectExpr("key", "0L AS n_links", "key AS leader")
+    for size in lengths:
+        shape = size, min_cosine, block_width, cell_rows, sample_rows
+        classes = classes.union(_classes_of_length(rows.where(length == size), *shape))
+    return classes.select(
+        F.col("key").alias("vec_id"),
+        "n_links",
+        F.col("leader").alias("component_id"),
+        F.coalesce(F.col("key") == F.col("leader"), F.lit(False)).alias("kept"),
+    )
+
+
+def _classes_of_length(
+    vectors: DataFrame,
+    length: int,
+    min_cosine: float,
+    block_width: int,
+    cell_rows: int,
+    sample_rows: int,
+) -> DataFrame:
+    """``(key, n_links, leader)`` for sound ``(key, embedding)`` of one length."""
     ship_library(vectors.sparkSession)
-    usable, length = usable_embedding(vectors)
     digest = F.concat_ws(" ", F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))
-    rows = vectors.select(
-        F.col("vec_id").cast("long").alias("key"),
-        F.when(usable, digest.cast("binary")).alias("digest"),
-        "embedding",
-    )
+    rows = vectors.select("key", digest.cast("binary").alias("digest"), "embedding")
     nodes = merge_copies(rows)
     sample = sample_matrix(nodes, length, sample_rows)
     space = Subspaces.fit(sample, min_cosine, block_width, cells_wanted=nodes.count() / cell_rows)
@@ -92,12 +112,7 @@ def embedding_classes(
     )
     members = with_core(points, cores).select("*", group).join(shards, "group")
     links = link_tiles(deal_shards(members), partial(_verify, space, min_cosine)).union(cores)
-    return classify(rows, nodes, links).select(
-        F.col("key").alias("vec_id"),
-        "n_links",
-        F.col("leader").alias("component_id"),
-        F.coalesce(F.col("key") == F.col("leader"), F.lit(False)).alias("kept"),
-    )
+    return classify(rows, nodes, links)
 
 
 class Pairs(NamedTuple):

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vacancylake.llm.routing import Router
 from vacancylake.llm.tasks import offsets, ship_library
-from vacancylake.llm.vectors import is_sound, sample_matrix, to_matrix, usable_embedding
+from vacancylake.llm.vectors import is_sound, sample_matrix, to_matrix, vector_lengths
 from vacancylake.operators.ranking import top_rows
 from vacancylake.runtime import stage
 
@@ -33,6 +33,12 @@ RECALL = 0.97
 _CELLS_AT_ONCE = 1 << 21
 
 
+def find_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10) -> DataFrame:
+    """``NeighbourIndex.search`` for queries of any length, each among the vectors of its own."""
+    indexes = (NeighbourIndex.build(vectors, length) for length in vector_lengths(queries) or [1])
+    return reduce(DataFrame.union, (index.search(queries, count) for index in indexes))
+
+
 @dataclass(frozen=True)
 class NeighbourIndex:
     """``rows`` holds ``(vec_id, embedding, part)``, and ``sizes`` the number of rows per part."""
@@ -43,19 +49,22 @@ class NeighbourIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, parts: int | None = None, sample_rows: int = SAMPLE_ROWS
+        cls,
+        vectors: DataFrame,
+        length: int,
+        parts: int | None = None,
+        sample_rows: int = SAMPLE_ROWS,
     ) -> NeighbourIndex:
-        """Fit a router to at most ``sample_rows`` vectors and index every row.
+        """Fit a router to at most ``sample_rows`` vectors of one ``length``, and index all of them.
 
         ``parts`` defaults to the square root of the number of rows, as far as the sample allows. A
-        row takes no part if its id is null, or if its embedding is null or zero, has a null or
-        non-finite component, or differs from the commonest length. Of rows that share an id, the
-        least embedding counts. Other columns are ignored.
+        row takes no part if its id is null, or if its embedding is null or zero or has a null or
+        non-finite component. Of rows that share an id, the least embedding counts. Other columns
+        are ignored.
         """
         ship_library(vectors.sparkSession)
-        _, length = usable_embedding(vectors)
         rows = _one_per_id(vectors, length)
-        parts = parts or math.isqrt(vectors.count())
+        parts = parts or math.isqrt(vectors.where(F.size("embedding") == length).count())
         router = Router.fit(sample_matrix(rows, length, sample_rows), parts)
 
         def home(embeddings):

@@ -11,7 +11,7 @@ from vacancylake.llm.jaccard import jaccard_classes
 from vacancylake.llm.language import fit_language_filters, with_language
 from vacancylake.llm.learning import in_fold
 from vacancylake.llm.lm_scoring import fit_language_model, score_texts
-from vacancylake.llm.neighbours import NeighbourIndex
+from vacancylake.llm.neighbours import find_neighbours
 from vacancylake.llm.packing import cut_pieces, pack_pieces
 from vacancylake.llm.quality import fit_quality, with_quality
 from vacancylake.llm.repeated_lines import remove_repeated_runs
@@ -41,7 +41,7 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest embeddings of each one whose id is divisible by 100."""
     vectors = read_corpus_table(spark, sf_dir, "embeddings")
-    return NeighbourIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"), count=10)
+    return find_neighbours(vectors, vectors.where("vec_id % 100 = 0"), count=10)
 
 
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,16 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_embedding(vectors: DataFrame) -> tuple[Column, int]:
-    """Whether a row's ``embedding`` takes part, and the length of those that do.
-
-    Vectors of different lengths have no distance, so only the commonest length takes part, or the
-    shortest of those that tie.
-    """
-    lengths = vectors.where(is_sound()).groupBy(F.size("embedding").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    length = commonest.length if commonest else 1
-    return is_sound() & (F.size("embedding") == length), length
+def vector_lengths(vectors: DataFrame) -> dict[int, int]:
+    """How many sound embeddings have each length. Only those of one length have a distance."""
+    return dict(sorted(vectors.where(is_sound()).groupBy(F.size("embedding")).count().collect()))
 
 
 def is_sound() -> Column:
