@@ -10,23 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import compress
 
 import numpy as np
 
-from vacancylake.llm.hashing import PASSAGE_CHARS, count_hashes, passages
+from vacancylake.llm.hashing import WHOLE_WORD, count_hashes, passages
 from vacancylake.llm.learning import Adam, sigmoid
 from vacancylake.llm.tasks import offsets
 
-PREFIXES = (5, 7, PASSAGE_CHARS)
-BUCKETS = 1 << 18
+PREFIXES = (5, 7, WHOLE_WORD)
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 
 # The row of the embeddings that stays zero: for unknown features and the gaps between texts.
-_BLANK = BUCKETS
+_BLANK = 0
 _SPAN = max(WIDTHS)
 _WORDS_AT_ONCE = 1 << 13
 
@@ -48,9 +47,12 @@ _TAPS = np.arange(_SPAN).repeat(DIMENSIONS) < np.repeat(WIDTHS, FILTERS_PER_WIDT
 
 @dataclass
 class ConvNet:
-    """``owners`` holds the hash that each bucket was trained for. Other hashes embed as zero."""
+    """``features`` holds, in ascending order, the hash of each bucket after the blank one.
 
-    owners: np.ndarray
+    There is a bucket for every hash that two training texts share. Others embed as zero.
+    """
+
+    features: np.ndarray
     embeddings: np.ndarray
     kernels: np.ndarray
     biases: np.ndarray
@@ -84,9 +86,7 @@ class ConvNet:
         """
         found, counts = [], np.zeros(len(texts), np.int64)
         for rows, hashes in _word_features(texts):
-            buckets = hashes.view(np.int64) & (BUCKETS - 1)
-            known = np.where(self.owners.take(buckets) == hashes, buckets, _BLANK)
-            found.append((rows, known.astype(np.int32)))
+            found.append((rows, self._buckets_of(hashes.ravel()).reshape(hashes.shape)))
             np.add.at(counts, rows, 1)
         bounds, done = offsets(counts + _SPAN), _SPAN - 1
         buckets = np.full((len(PREFIXES), bounds[-1]), _BLANK, np.int32)
@@ -95,6 +95,23 @@ class ConvNet:
             done += len(rows)
         return buckets, bounds
 
+    @cached_property
+    def _directory(self) -> tuple[np.ndarray, np.ndarray, np.uint64]:
+        """The features and an end mark, where those with each run of high bits start, its shift."""
+        bits = (4 * len(self.features) + 1).bit_length()
+        shift = np.uint64(64 - bits)
+        starts = self.features.searchsorted(np.arange(1 << bits, dtype=np.uint64) << shift)
+        return np.append(self.features, ~np.uint64(0)), starts.astype(np.int32), shift
+
+    def _buckets_of(self, hashes: np.ndarray) -> np.ndarray:
+        features, starts, shift = self._directory
+        places = starts.take((hashes >> shift).view(np.int64))
+        behind = np.flatnonzero(features.take(places) < hashes)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[features.take(places[behind]) < hashes[behind]]
+        return np.where(features.take(places) == hashes, places + 1, _BLANK)
+
     def embed(self, buckets: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The embeddings of the words at some places. Those beyond the end are blank."""
         return self.embeddings.take(buckets.take(places, axis=1, mode="clip"), axis=0).sum(axis=0)
@@ -128,23 +145,19 @@ class _Trainer:
             negative, positive = np.log(seen.clip(0) / shares + _PRIOR_TEXTS / shares.min())
             return positive - negative
 
-        # Of the features of two or more texts, the most telling one gets each bucket.
-        order = np.argsort(-np.abs(evidence(counts)), kind="stable")
-        order = order[counts.sum(axis=0)[order] >= 2]
-        buckets, first = np.unique(features[order] % np.uint64(BUCKETS), return_index=True)
-        owners, owned = np.zeros(BUCKETS, np.uint64), np.zeros((2, BUCKETS + 1))
-        owners[buckets], owned[:, buckets] = features[order[first]], counts[:, order[first]]
+        is_shared = counts.sum(axis=0) >= 2
+        features, owned = features[is_shared], np.insert(counts[:, is_shared], _BLANK, 0, axis=1)
 
         total = owned.sum(axis=0)
         self._trust = ((total / (total + _TRUSTED_TEXTS)) ** 2).astype(np.float32)[:, None]
         without_one = [evidence(owned - one[:, None]) for one in np.eye(2)]
         self._own_share = evidence(owned) - np.stack(without_one)
-        embeddings = random.normal(0, 0.1, (BUCKETS + 1, DIMENSIONS)) * self._trust
+        embeddings = random.normal(0, 0.1, (len(total), DIMENSIONS)) * self._trust
         embeddings[:, 0] = evidence(owned)
         kernels, filters = random.normal(0, 0.1, _TAPS.shape) * _TAPS, len(_TAPS)
         kernels[:, 0] += 0.5
         weights = embeddings, kernels, np.zeros(filters), np.full(filters, 1 / filters), -np.ones(1)
-        self.net = net = ConvNet(owners, *(array.astype(np.float32) for array in weights))
+        self.net = net = ConvNet(features, *(array.astype(np.float32) for array in weights))
 
         self._random, self._labels = random, labels
         self._buckets, self._bounds = net.read(texts)

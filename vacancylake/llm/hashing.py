@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cache, cached_property, lru_cache
 
 import numpy as np
 
 from vacancylake.llm.tasks import offsets, slices
 
-# Texts are read in passages of at most this many characters, which keeps memory flat.
+# Texts are read in passages of at most this many characters, or of one longer word, which keeps
+# memory flat.
 PASSAGE_CHARS = 1 << 16
 
+# The prefix length that stands for a whole word.
+WHOLE_WORD = 0
+
+_REST_OF_WORD = re.compile(r"\S*")
+
 _HASHES_AT_ONCE = 1 << 20
 
 # An odd multiplier, the golden ratio in 64 bits, and the two of the SplitMix64 finalizer.
@@ -64,10 +71,10 @@ def _alphabet(name: str) -> np.ndarray:
     return (codes + 1) * tests[name](codes.view("<U1"))
 
 
-@cache
-def _powers() -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=2)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     factors = (BASE, np.uint64(pow(int(BASE), -1, 1 << 64)))
-    return tuple(np.cumprod(np.full(PASSAGE_CHARS + 2, factor)) for factor in factors)
+    return tuple(np.cumprod(np.full(count, factor)) for factor in factors)
 
 
 @dataclass
@@ -96,15 +103,20 @@ class Passage:
         """The number of words before each part, and of all."""
         return np.searchsorted(self.words[0], self.bounds)
 
+    @cached_property
+    def _powers(self) -> tuple[np.ndarray, np.ndarray]:
+        return _powers(max(len(self.codes), PASSAGE_CHARS + 2))
+
     @cached_property
     def _sums(self) -> np.ndarray:
-        return np.cumsum(self.codes * _powers()[0][: len(self.codes)])
+        return np.cumsum(self.codes * self._powers[0][: len(self.codes)])
 
-    def word_hashes(self, prefix: int = PASSAGE_CHARS) -> np.ndarray:
+    def word_hashes(self, prefix: int = WHOLE_WORD) -> np.ndarray:
         """A hash of the first ``prefix`` characters of each word, by default of all."""
         starts, ends = self.words
-        sums = self._sums[np.minimum(ends, starts + prefix) - 1] - self._sums[starts - 1]
-        return mix(sums * _powers()[1][starts] * BASE + np.uint64(prefix))
+        stops = ends if prefix == WHOLE_WORD else np.minimum(ends, starts + prefix)
+        sums = self._sums[stops - 1] - self._sums[starts - 1]
+        return mix(sums * self._powers[1][starts] * BASE + np.uint64(prefix))
 
     def ngram_hashes(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the n-grams (n > 1) of each word padded by one blank, and each part's count."""
@@ -132,11 +144,12 @@ def passages(texts: Sequence[str | None], alphabet: str) -> Iterator[Passage]:
 
 
 def _cut(text: str) -> Iterator[str]:
-    """Lower-cased parts, cut at white space or within a word that is longer than a passage."""
+    """Lower-cased parts, cut at white space."""
     text, start = text.lower(), 0
     while len(text) - start > PASSAGE_CHARS:
         limit = start + PASSAGE_CHARS
-        stop = next((at for at in range(limit, start, -1) if text[at].isspace()), limit)
+        stop = next((at for at in range(limit, start, -1) if text[at].isspace()), None)
+        stop = stop or _REST_OF_WORD.match(text, limit).end()
         yield text[start:stop]
         start = stop
     yield text[start:]

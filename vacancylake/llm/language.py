@@ -26,11 +26,13 @@ UNDETERMINED = "und"
 
 ORDERS = (2, 5)
 PROBES = 3
-SLOTS = 1 << 21
 
-# An n-gram is typical of a language if it makes up this share of the language's n-grams, which
-# also bounds their number, and if no other language uses it many times as often.
-MIN_FREQUENCY = 2e-6
+# Filters get at least this many slots for each n-gram of the richest language, within the bounds.
+# Beyond the upper one they still take every n-gram, and have more false positives to correct for.
+SLOTS_PER_NGRAM = 8
+MIN_SLOTS, MAX_SLOTS = 1 << 21, 1 << 26
+
+# An n-gram, however rare, is typical of a language unless another uses it many times as often.
 MIN_RELATIVE_FREQUENCY = 0.25
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -74,22 +76,24 @@ class LanguageFilters:
         return hits.reshape(len(texts), 8 * len(self.masks))[:, : len(self.languages)], totals
 
 
-def fit_language_filters(docs: DataFrame, slots: int = SLOTS) -> LanguageFilters:
-    """Learn from the ``text`` of every row with a non-null ``lang``. ``slots`` is a power of two.
+def fit_language_filters(docs: DataFrame, slots: int | None = None) -> LanguageFilters:
+    """Learn from the ``text`` of every row with a non-null ``lang``.
 
-    Only the filters reach the submitting machine: one byte per slot and eight languages.
+    ``slots`` is a power of two, and by default follows the number of distinct n-grams. Only the
+    filters reach the submitting machine: one byte per slot and eight languages.
     """
     ship_library(docs.sparkSession)
     known = docs.select(F.col("lang").cast("string"), valid_text().alias("text")).dropna()
     partial = known.mapInArrow(_count_ngrams, "lang string, ngram bigint, uses bigint")
     counts = stage(partial.groupBy("lang", "ngram").agg(F.sum("uses").alias("uses")), "ngrams")
-    sizes = counts.groupBy("lang").agg(F.sum("uses").alias("total"))
-    languages = [row.lang for row in sizes.orderBy(F.desc("total"), "lang").collect()]
+    sizes = counts.groupBy("lang").agg(F.sum("uses").alias("total"), F.count("*").alias("ngrams"))
+    ranked = sizes.orderBy(F.desc("total"), "lang").collect()
+    languages, most = [row.lang for row in ranked], max((row.ngrams for row in ranked), default=0)
+    slots = slots or min(max(1 << (SLOTS_PER_NGRAM * most).bit_length(), MIN_SLOTS), MAX_SLOTS)
 
     frequency = F.col("uses") / F.col("total")
     typical = (
         join_summary(counts, sizes, "lang")
-        .where(frequency >= MIN_FREQUENCY)
         .withColumn("highest", F.max(frequency).over(Window.partitionBy("ngram")))
         .where(frequency >= MIN_RELATIVE_FREQUENCY * F.col("highest"))
     )
@@ -98,12 +102,14 @@ def fit_language_filters(docs: DataFrame, slots: int = SLOTS) -> LanguageFilters
         for batch in batches:
             number = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.int64)
             for slot in _slots(batch["ngram"].to_numpy().view(np.uint64), slots):
-                yield pa.record_batch({"cell": number // 8 * slots + slot, "bit": 1 << number % 8})
+                # Eight slots travel as one little-endian bigint.
+                cell, bit = np.divmod(8 * (number // 8 * slots + slot) + number % 8, 64)
+                yield pa.record_batch({"cell": cell, "bit": 1 << bit})
 
     bits = typical.select("lang", "ngram").mapInArrow(set_bits, "cell bigint, bit bigint")
     cells = bits.groupBy("cell").agg(F.bit_or("bit").alias("mask")).toArrow()
     masks = np.zeros((-(-len(languages) // 8), slots), np.uint8)
-    masks.flat[cells["cell"].to_numpy()] = cells["mask"].to_numpy()
+    masks.view("<i8").flat[cells["cell"].to_numpy()] = cells["mask"].to_numpy()
     return LanguageFilters(languages, masks)
 
 
