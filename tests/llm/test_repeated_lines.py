@@ -1,17 +1,27 @@
 """Deleting repeated runs of lines, against a search of every run."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.builders import by, contents
 from tests.llm.corpus import ODD_TEXTS, documents, sample_table
 from vacancylake.llm import queries
-from vacancylake.llm.repeated_lines import remove_repeated_runs
-
-
-def without_later_runs(texts, min_lines, min_words):
+from vacancylake.llm.repeated_lines import (
+    MIN_LINES,
+    MIN_WORDS,
+    Windows,
+    fingerprints,
+    hashed_lines,
+    remove_repeated_runs,
+)
+
+
+def without_later_runs(texts, min_lines, min_words, min_copies):
+    copies = Counter(line.strip() for text in texts for line in text.split("\n"))
     seen, results = set(), []
     for text in texts:
         lines, removed = text.split("\n"), set()
@@ -21,6 +31,8 @@ def without_later_runs(texts, min_lines, min_words):
             for end in range(start, len(filled)):
                 run = tuple(line for _, line in filled[start : end + 1])
                 counts = len(run) >= min_lines or len(" ".join(run).split()) >= min_words
+                if len(run) == 1 and any(map(str.isalnum, run[0])):
+                    counts |= copies[run[0]] >= min_copies
                 if counts and run in seen:
                     removed.update(range(numbers[start], numbers[end + 1]))
                 seen.add(run)
@@ -29,26 +41,42 @@ def without_later_runs(texts, min_lines, min_words):
     return results
 
 
-@pytest.mark.parametrize(("min_lines", "min_words"), [(1, 50), (3, 6), (4, 1000)])
-def test_exactly_the_later_runs_go(spark, min_lines, min_words):
-    rng = random.Random(min_lines)
-    lines = ["a", " a\r", "b", "c", "d d", "e e e", "f f f f f f", "", " "]
+@pytest.mark.parametrize("limits", [(1, 50, 4), (3, 6, 400), (3, 50, 4), (4, 1000, 10**6)])
+def test_exactly_the_later_runs_go(spark, limits):
+    rng = random.Random(sum(limits))
+    lines = ["a", " a\r", "b", "}", "d d", "e e e", "f f f f f f", "", " "]
     texts = [
         "\n".join(rng.choice([*lines, f"own {rng.random()}"]) for _ in range(rng.randrange(14)))
         for _ in range(400)
     ]
     docs = documents(spark, enumerate(texts))
-    rows = by(remove_repeated_runs(docs, min_lines, min_words), "doc_id")
+    rows = by(remove_repeated_runs(docs, *limits), "doc_id")
     found = [(rows[number].text, rows[number].removed_lines) for number in range(len(texts))]
-    assert found == without_later_runs(texts, min_lines, min_words)
+    assert found == without_later_runs(texts, *limits)
     assert any(removed for _, removed in found)
 
 
-def test_short_headers_and_footers_go_by_default(spark):
-    texts = ["Home\nMenu\nfirst\nThe end", "Home\nMenu\nsecond", "third\nThe end", "echo\nx\necho"]
+def test_frequent_short_lines_go_and_rare_ones_and_braces_stay(spark):
+    texts = [f"Home\nMenu\n{n} {{\n}}\n{n} again\nThe end" for n in range(4)] + ["echo\nx\necho"]
     rows = sorted(remove_repeated_runs(documents(spark, enumerate(texts))).collect())
-    assert [row.text for row in rows] == [texts[0], "second", "third", "echo\nx"]
-    assert [row.removed_lines for row in rows] == [[], [0, 1], [1], [2]]
+    assert [row.removed_lines for row in rows] == [[], *[[0, 1, 5]] * 3, []]
+    assert rows[1].text == "1 {\n}\n1 again"
+
+
+def test_a_match_is_extended_to_both_sides_of_its_only_fingerprint(spark):
+    runs = [f"before {n}\nmiddle {n}\nafter {n}" for n in range(20)]
+    selected = fingerprints(hashed_lines(documents(spark, enumerate(runs)), 50), Windows(3, 50))
+    middle = F.xxhash64(F.concat(F.lit("middle "), "document.doc_id"))
+    assert selected.count() == len(runs)
+    run = runs[selected.where(F.col("fingerprint") == middle).first().document.doc_id]
+    cleaned = remove_repeated_runs(documents(spark, [(1, run), (2, f"own\n{run}\nlast")]))
+    assert contents(cleaned["doc_id", "text"]) == [(1, run), (2, "own\nlast")]
+
+
+def test_the_sample_corpus_has_fewer_fingerprints_than_lines(spark, sample_dir):
+    hashed = hashed_lines(queries.read_corpus_table(spark, sample_dir, "documents"), MIN_WORDS)
+    lines = hashed.select(F.explode("lines")).count()
+    assert fingerprints(hashed, Windows(MIN_LINES, MIN_WORDS)).count() < 0.9 * lines
 
 
 def test_odd_rows_have_defined_results(spark):
@@ -85,4 +113,4 @@ def test_the_sample_corpus_is_cleaned_without_python(spark, sample_dir, monkeypa
 
     texts = [row["text"] for _, row in sorted(sample_table(sample_dir, "documents").items())]
     found = [(row.text, row.removed_lines) for row in sorted(cleaned.collect())]
-    assert found == without_later_runs(texts, 1, 50)
+    assert found == without_later_runs(texts, 3, 50, 4)

@@ -6,6 +6,9 @@ fingerprint occurs nowhere else are dropped. The others are extended to the left
 overlapping matches add up to whole runs. Extensions are compared by grouping, never pair by pair,
 so a footer on a third of all documents costs no more than any other lines.
 
+Headers, footers and licence notices are mostly one or two short lines. So a line that a count over
+all documents finds ``min_copies`` times is a window by itself.
+
 Only built-in DataFrame functions are used.
 """
 
@@ -20,29 +23,34 @@ from pyspark.sql import functions as F
 from vacancylake.llm.tasks import document_key, join_growing
 from vacancylake.runtime import barrier, stage
 
-# Headers, footers and licence notices are mostly one or two short lines.
-MIN_LINES = 1
+MIN_LINES = 3
 MIN_WORDS = 50
+MIN_COPIES = 4
 
 
 def remove_repeated_runs(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
+    min_copies: int = MIN_COPIES,
 ) -> DataFrame:
     """Delete later copies of runs of lines from ``text``, and list them in ``removed_lines``.
 
-    A run counts from ``min_lines`` lines or ``min_words`` words, so by default every line does.
-    It is deleted wherever it occurred before, in a document with a lower id or earlier in the same
-    one, so the first occurrence of a line always stays. Lines end at line feeds, are numbered from
-    0, and are compared by a 64-bit hash without their outer white space. Blank lines neither count
-    nor interrupt a run, and go with the line before them.
+    A run counts from ``min_lines`` lines or ``min_words`` words. So does a single line that occurs
+    ``min_copies`` times in all, unless it has no letter or digit, like a closing brace. A run is
+    deleted wherever it occurred before, in a document with a lower id or earlier in the same one,
+    so the first occurrence of a line always stays. Lines end at line feeds, are numbered from 0,
+    and are compared by a 64-bit hash without their outer white space. Blank lines neither count nor
+    interrupt a run, and go with the line before them.
 
     Every row comes back with all its columns, and a column ``removed_lines`` is replaced. Null,
     empty and unaffected texts are unchanged, and a text that loses every line is empty. Null ids
     come first, and texts under one id are ordered by their hashes. Rows that agree in id and text
-    are one document, and all get its result.
+    are one document, and all get its result, though each counts towards ``min_copies``.
     """
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
-    marked = join_growing(rows, repeated_lines(docs, min_lines, min_words), "document", "left")
+    repeats = repeated_lines(docs, min_lines, min_words, min_copies)
+    marked = join_growing(rows, repeats, "document", "left")
     text, removed, lines = F.col("row.text"), F.col("removed_lines"), F.col("lines")
     split = marked.withColumn("lines", barrier(F.when(removed.isNotNull(), F.split(text, "\n"))))
     numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
@@ -55,19 +63,20 @@ def remove_repeated_runs(
     return split.select(barrier(row).alias("row")).select("row.*")
 
 
-def repeated_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_lines: int, min_words: int, min_copies: int) -> DataFrame:
     """``(document, removed_lines)`` for each document that repeats an earlier run."""
     if min_lines < 1 or min_words < 1:
         raise ValueError("A run needs at least one line and one word.")
-    windows = _Windows(min_lines, min_words)
-    positions = stage(_fingerprints(docs, windows), "fingerprints")
+    windows = Windows(min_lines, min_words)
+    hashed = stage(hashed_lines(docs, min_words), "lines")
+    positions = stage(fingerprints(hashed, windows), "fingerprints")
     repeated = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     shared = join_growing(positions, repeated, "fingerprint", "left_semi")
 
-    extensions = shared.select("document", F.inline(windows.extensions(F.col("around"))))
+    extensions = shared.select("document", F.inline("extensions"))
+    found = extensions.union(_frequent_lines(hashed, min_copies))
     matches = stage(
-        extensions.select("content", F.struct("document", "first", "last").alias("place")),
-        "matches",
+        found.select("content", F.struct("document", "first", "last").alias("place")), "matches"
     )
     earliest = (
         matches.groupBy("content")
@@ -81,16 +90,21 @@ def repeated_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame
     return lines.groupBy("document").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
 
 
-def _fingerprints(docs: DataFrame, windows: _Windows) -> DataFrame:
-    """One row per line that is the minimum of a window, with the lines ``around`` it."""
+def hashed_lines(docs: DataFrame, max_words: int) -> DataFrame:
+    """``(document, lines)``, without the blank lines.
+
+    A line has a ``hash``, its number of ``words`` up to ``max_words``, whether it ``has_text``, and
+    the ``first`` and ``last`` line number that go with it.
+    """
 
     def described(line: Column, number: Column) -> Column:
         content = F.btrim(line, F.lit(" \t\r\f\v"))
-        words = F.when(content == "", 0).otherwise(
-            F.size(F.split(content, r"\s+", windows.min_words))
-        )
+        words = F.when(content == "", 0).otherwise(F.size(F.split(content, r"\s+", max_words)))
         return F.struct(
-            F.xxhash64(content).alias("hash"), words.alias("words"), number.alias("first")
+            F.xxhash64(content).alias("hash"),
+            words.alias("words"),
+            line.rlike(r"[\p{L}\p{N}]").alias("has_text"),
+            number.alias("first"),
         )
 
     def up_to(line: Column, following: Column) -> Column:
@@ -98,21 +112,38 @@ def _fingerprints(docs: DataFrame, windows: _Windows) -> DataFrame:
 
     # One more line at the end gives the last real one a follower.
     described_lines = F.transform(F.split(F.concat("text", F.lit("\n.")), "\n"), described)
-    filled = F.filter(described_lines, lambda line: line["words"] > 0)
-    count, margin = F.size("lines") - 1, F.array_repeat(F.lit(None), windows.reach)
+    filled, count = F.filter(described_lines, lambda line: line["words"] > 0), F.size("lines") - 1
     extended = F.zip_with(F.slice("lines", 1, count), F.slice("lines", 2, count), up_to)
-    contexts = F.transform("lines", lambda _, at: F.slice("lines", at + 1, 2 * windows.reach + 1))
-    around = (
+    return (
         docs.where(F.isnotnull("text"))
         .select(document_key().alias("document"), barrier(filled).alias("lines"))
-        .select("document", barrier(F.concat(margin, extended, margin)).alias("lines"))
+        .select("document", extended.alias("lines"))
+    )
+
+
+def fingerprints(hashed: DataFrame, windows: Windows) -> DataFrame:
+    """One row per line that is the minimum of a window, with its ``extensions`` to such windows."""
+    margin = F.array_repeat(F.lit(None), windows.reach)
+    contexts = F.transform("lines", lambda _, at: F.slice("lines", at + 1, 2 * windows.reach + 1))
+    fingerprint = F.get("around", windows.reach)["hash"].alias("fingerprint")
+    extensions = barrier(windows.extensions(F.col("around"))).alias("extensions")
+    return (
+        hashed.select("document", barrier(F.concat(margin, "lines", margin)).alias("lines"))
         .select("document", F.explode(contexts).alias("around"))
+        .select("document", fingerprint, extensions)
+        .where(F.size("extensions") > 0)
     )
-    selected = around.where(F.size(windows.extensions(F.col("around"))) > 0)
-    return selected.withColumn("fingerprint", F.get("around", windows.reach)["hash"])
 
 
-class _Windows:
+def _frequent_lines(hashed: DataFrame, min_copies: int) -> DataFrame:
+    """``(document, content, first, last)`` of every occurrence of a frequent line."""
+    lines = hashed.select("document", F.inline("lines")).where("has_text")
+    lines = lines.select("document", F.col("hash").alias("content"), "first", "last")
+    frequent = lines.groupBy("content").count().where(F.col("count") >= min_copies)
+    return join_growing(lines, frequent.select("content"), "content", "left_semi")[lines.columns]
+
+
+class Windows:
     """The windows through the middle one of ``2 * reach + 1`` lines, which may be null."""
 
     def __init__(self, min_lines: int, min_words: int) -> None:

@@ -48,7 +48,8 @@ WITH RECURSIVE nodes AS (
 ), links AS (
     SELECT a.node, b.node AS other
     FROM usable AS a
-    JOIN usable AS b ON a.node <> b.node AND list_cosine_similarity(a.vector, b.vector) >= 0.95
+    JOIN usable AS b ON a.node <> b.node AND len(a.vector) = len(b.vector)
+    WHERE list_cosine_similarity(a.vector, list_resize(b.vector, len(a.vector), 0)) >= 0.95
 ), {_CLASSES}
 SELECT node AS vec_id, n_links, leader AS component_id, node = leader AS kept FROM classes
 """
@@ -59,10 +60,24 @@ WITH lines AS (
         regexp_replace(line, '^\s+|\s+$', '', 'g') AS content,
         count(*) FILTER (content <> '') OVER (PARTITION BY doc_id ORDER BY number) AS place
     FROM documents, unnest(string_split(text, chr(10))) WITH ORDINALITY AS split(line, number)
+), filled AS (
+    SELECT *, len(regexp_split_to_array(content, '\s+')) AS words,
+        count(*) OVER (PARTITION BY content) AS copies
+    FROM lines WHERE content <> ''
+), runs AS (
+    SELECT head.doc_id, head.place, size, list(line.content ORDER BY line.place) AS run
+    FROM filled AS head
+    CROSS JOIN range(1, 4) AS sizes(size)
+    JOIN filled AS line
+        ON line.doc_id = head.doc_id AND line.place BETWEEN head.place AND head.place + size - 1
+    GROUP BY head.doc_id, head.place, size, head.content, head.copies
+    HAVING count(*) = size AND (
+        size = 3 OR sum(line.words) >= 50
+        OR size = 1 AND head.copies >= 4 AND regexp_matches(head.content, '[\pL\pN]')
+    )
 ), later AS (
-    SELECT doc_id, place FROM lines
-    WHERE content <> ''
-    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, number) > 1
+    SELECT doc_id, unnest(range(place, place + size)) AS place
+    FROM (FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1)
 ), judged AS (
     SELECT *, (doc_id, place) IN (SELECT (doc_id, place) FROM later) AS goes FROM lines
 )
