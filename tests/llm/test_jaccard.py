@@ -14,6 +14,7 @@ from vacancylake.llm.jaccard import (
     jaccard_classes,
     matched_depth,
     shingle_sets,
+    shingle_sets,
 )
 
 
@@ -107,3 +108,16 @@ def test_prefixes_are_shortened_until_the_recall_is_met():
     assert matched_depth({8: 980, 5: 5, 4: 15}, JaccardJoin(recall=0.99)) == 4
     with pytest.raises(ValueError, match="cannot reach"):
         matched_depth({}, JaccardJoin(threshold=0.05))
+
+
+def test_a_word_longer_than_a_passage_stays_one_word():
+    word = "ab" * 50_000
+    alone, inside, other = shingle_sets([word, f"x {word} y", f"{word}c"], words=1)
+    assert (len(alone), len(inside), len(other)) == (1, 3, 1)
+    assert alone[0] in inside and alone[0] != other[0]
+
+
+def test_a_low_threshold_gets_more_trees(spark):
+    docs = documents(spark, enumerate(["a b c d", "a b e f", "a g h i"]))
+    classes = jaccard_classes(docs, JaccardJoin(words=1, threshold=0.3))
+    assert sorted(row[:3] for row in classes.collect()) == [(0, 0, 1), (1, 0, 1), (2, 2, 0)]

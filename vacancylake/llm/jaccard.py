@@ -43,7 +43,8 @@ from vacancylake.llm.tasks import (
 )
 from vacancylake.runtime import stage
 
-TREES = 32
+# A low threshold takes more trees. A text's trees under one anchor are the bits of a bigint.
+MIN_TREES, MAX_TREES = 32, 63
 DEPTH = 8
 
 # A shard of a large group holds about this many shingles at most.
@@ -51,7 +52,7 @@ SHARD_SHINGLES = 1 << 20
 
 _SHINGLES_AT_ONCE = 512
 _COLUMNS_AT_ONCE = 4096
-_PERMUTATIONS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)).astype(np.uint32) | 1
+_PERMUTATIONS = mix(np.arange(1, MAX_TREES * DEPTH + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
 _SIGNATURE = {"digest": "binary", "size": "int", "labels": "array<bigint>", "reach": "int"}
 
@@ -72,6 +73,12 @@ class JaccardJoin:
     recall: float = 0.99999
     shard_rows: int = 256
 
+    @property
+    def trees(self) -> int:
+        """Enough trees, if there can be, for the shortest prefix to meet the recall."""
+        counts = range(MIN_TREES, MAX_TREES)
+        return next((n for n in counts if 1 - (1 - self.threshold) ** n >= self.recall), MAX_TREES)
+
 
 def jaccard_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """``(doc_id, class_id, n_links, kept)`` for every row.
@@ -93,16 +100,37 @@ def jaccard_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataF
     )
 
 
-def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, join: JaccardJoin = JaccardJoin(), originals: DataFrame | None = None
+) -> DataFrame:
     """One whole row of each class of ``jaccard_classes``: the one with the least id.
 
     Links need not be counted for this, so a huge group of near copies takes about linear work.
+
+    Deleting repeated lines takes from near copies just what made them alike. If ``docs`` have lost
+    lines, pass them as they were before as ``originals``: a row then stays only if it is also the
+    first of those whose originals are in one class. An original counts for the rows with its id
+    whose lines it all has.
     """
     classes = _classes(docs, join, _connect)
     leaders = classes.where("key = leader").select(F.col("key").alias("document"))
+    if originals is not None:
+        leaders = leaders.join(_remnants(docs, originals, join), "document", "left_anti")
     return join_growing(distinct_documents(docs), leaders, "document", "left_semi").select("row.*")
 
 
+def _remnants(docs: DataFrame, originals: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each ``document`` whose original is in one class with that of an earlier one."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    now = docs.select("doc_id", document_key().alias("document"), lines.alias("lines")).distinct()
+    before = originals.select("doc_id", document_key().alias("key"), lines.alias("had")).distinct()
+    descents = now.join(before, "doc_id").where(F.size(F.array_except("lines", "had")) == 0)
+    classes = _classes(originals, join, _connect).where("n_links > 0")["key", "leader"].distinct()
+    related = stage(join_growing(descents, classes, "key")["document", "leader"], "related")
+    firsts = related.groupBy("leader").agg(F.min("document").alias("earliest"))
+    return join_growing(related, firsts, "leader").where("document != earliest").select("document")
+
+
 def _classes(
     docs: DataFrame,
     join: JaccardJoin,
@@ -159,10 +187,10 @@ def matched_depth(reaches: Mapping[int, int], join: JaccardJoin) -> int:
     found, probes = 0, sum(reaches.values())
     for depth in range(DEPTH, 0, -1):
         found += reaches.get(depth, 0)
-        expected = 1 - (1 - join.threshold**depth) ** TREES
+        expected = 1 - (1 - join.threshold**depth) ** join.trees
         if expected >= join.recall and found >= math.floor(join.recall * probes):
             return depth
-    raise ValueError(f"{TREES} trees cannot reach a recall of {join.recall} at {join.threshold}.")
+    raise ValueError(f"{join.trees} trees fall short of a recall of {join.recall}.")
 
 
 def _anchored(nodes: DataFrame, depth: int) -> DataFrame:
@@ -219,12 +247,13 @@ def _shingles(hashes: np.ndarray, words: int) -> np.ndarray:
 def _sign(join: JaccardJoin, texts: pa.Array) -> dict[str, pa.Array]:
     sets = shingle_sets(texts.to_pylist(), join.words)
     cuts = [math.ceil(join.threshold * len(shingles)) for shingles in sets]
-    probes = np.stack([_minima(shingles[:cut]) for shingles, cut in zip(sets, cuts)])
-    rests = np.stack([_minima(shingles[cut:]) for shingles, cut in zip(sets, cuts)])
+    probes = np.stack([_minima(shingles[:cut], join.trees) for shingles, cut in zip(sets, cuts)])
+    rests = np.stack([_minima(shingles[cut:], join.trees) for shingles, cut in zip(sets, cuts)])
     digits = _digits(np.minimum(probes, rests))
     agreeing = np.logical_and.accumulate(digits == _digits(probes), axis=2)
     digests = [hashlib.blake2b(own, digest_size=16).digest() if len(own) else None for own in sets]
-    labels = pa.FixedSizeListArray.from_arrays(digits.view(">i8").astype(np.int64).ravel(), TREES)
+    numbers = digits.view(">i8").astype(np.int64).ravel()
+    labels = pa.FixedSizeListArray.from_arrays(numbers, join.trees)
     return {
         "digest": pa.array(digests, pa.binary()),
         "size": pa.array(map(len, sets), pa.int32()),
@@ -233,17 +262,17 @@ def _sign(join: JaccardJoin, texts: pa.Array) -> dict[str, pa.Array]:
     }
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
-    minima = np.full(len(_PERMUTATIONS), np.iinfo(np.uint32).max, np.uint32)
+def _minima(shingles: np.ndarray, trees: int) -> np.ndarray:
+    minima = np.full(trees * DEPTH, np.iinfo(np.uint32).max, np.uint32)
     values = shingles.astype(np.uint32)[:, None] | 1
     for start in range(0, len(values), _SHINGLES_AT_ONCE):
-        permuted = values[start : start + _SHINGLES_AT_ONCE] * _PERMUTATIONS
+        permuted = values[start : start + _SHINGLES_AT_ONCE] * _PERMUTATIONS[: len(minima)]
         np.minimum(minima, permuted.min(axis=0), out=minima)
     return minima
 
 
 def _digits(minima: np.ndarray) -> np.ndarray:
-    return mix(minima.astype(np.uint64)).astype(np.uint8).reshape(-1, TREES, DEPTH)
+    return mix(minima.astype(np.uint64)).astype(np.uint8).reshape(len(minima), -1, DEPTH)
 
 
 def _majority(join: JaccardJoin, members: pa.Table) -> bytes:
@@ -263,7 +292,7 @@ def _is_near(join: JaccardJoin, members: pa.Table, majority: bytes) -> np.ndarra
 
 def _verify(join: JaccardJoin, depth: int, tile: Tile) -> None:
     labels = tile.members["labels"].combine_chunks().flatten().to_numpy()
-    labels, trees = labels.view(np.uint64).reshape(-1, TREES), tile.members["trees"].to_numpy()
+    labels, trees = labels.view(np.uint64).reshape(-1, join.trees), tile.members["trees"].to_numpy()
     gaps = labels[tile.left, None] ^ labels[tile.right]
     best = gaps.argmin(axis=2)
     matched = np.take_along_axis(gaps, best[..., None], 2)[..., 0] < 1 << 8 * (DEPTH - depth)
