@@ -2,6 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables. All but the
 last return the documents that they keep, with the columns that they came with.
+
+In every stage, texts of any length are read whole, columns other than ``doc_id``, ``text`` and
+``lang`` may be null or have any name, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -21,7 +24,11 @@ MIN_LANGUAGE_SCORE = 0.2
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier learnt from ``labels`` finds toxic. Without labels all rows stay."""
+    """Drop what a classifier learnt from ``labels`` finds toxic, wherever in a long text it lies.
+
+    Null and empty texts score alike, as texts without a known word. Repeated rows share their fate.
+    Without labels all rows stay. Columns such as ``score`` are left as they are.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels")
     model = fit_toxicity(docs, labels, fit_language_filters(docs))
     return with_toxicity(_wrapped(docs), model).where("predicted = 0").select("row.*")
@@ -30,7 +37,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in no language that ``lang`` teaches.
 
-    Where no document has a ``lang`` there is nothing to judge by, and all rows stay.
+    A row with a null ``lang`` teaches nothing but is judged like any other, and repeated rows share
+    their fate. Where no document has a ``lang`` there is nothing to judge by, and all rows stay.
     """
     filters = fit_language_filters(docs)
     if not filters.languages:
@@ -40,21 +48,35 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines, correct ``n_chars``, and drop what that leaves blank."""
-    untouched = F.size("removed_lines") == 0
-    size = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", size)
+    """Delete repeated runs of lines, correct any ``n_chars``, and drop what that leaves blank.
+
+    Null, empty and unaffected texts stay as they are. Repeated rows all stay or all lose the same
+    lines. A column ``removed_lines`` is left as it is.
+    """
+    untouched, row = F.size("removed_lines") == 0, F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        size = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(size))
     cleaned = remove_repeated_runs(_wrapped(docs)).where(untouched | F.col("text").rlike(r"\S"))
     return cleaned.select(row.alias("row")).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Copies count whether they are alike now or were in ``documents``, before they lost their shared
+    lines. Of repeated rows one stays. Null and empty texts are copies of nothing, and a null id is
+    the least.
+    """
+    return drop_near_duplicates(docs, originals=read_corpus_table(spark, sf_dir, "documents"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a training sequence."""
+    """Tokenize the documents and give each piece its place in a training sequence.
+
+    A null or empty text is one end token, and a long one is cut into pieces. Every row is packed,
+    repeated or not. Other columns are ignored.
+    """
     return packed_pieces(docs)
 
 
