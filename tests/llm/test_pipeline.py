@@ -5,8 +5,8 @@ import random
 import pytest
 
 import corpus_pipeline
-from tests.builders import by
-from tests.llm.corpus import prose, with_extras
+from tests.builders import by, contents
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_extras
 from vacancylake.runtime import stage
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -79,5 +79,29 @@ def test_a_one_line_footer_stays_only_in_its_first_document(spark, tmp_path):
     assert all(row.n_chars == len(row.text) for row in kept)
 
 
+def test_a_near_copy_of_many_lines_is_dropped_whole(spark, tmp_path):
+    rng = random.Random(2)
+    lines, other = ([prose(rng, 12) for _ in range(30)] for _ in range(2))
+    edited = [f"{line} too" if number % 10 == 5 else line for number, line in enumerate(lines)]
+    texts = {1: other, 2: lines, 3: edited, 4: [*other, "more"], 5: [*lines[:4], prose(rng, 90)]}
+    rows = [(n, "\n".join(text), "xx", None, None) for n, text in texts.items()]
+    folder = write_corpus(spark, tmp_path, rows, [])
+    # The first document is gone by now, so its near copy is the one to stay.
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id > 1")
+    docs = stage(corpus_pipeline.drop_repeated_lines(spark, docs, folder), "cleaned")
+    assert by(docs, "doc_id")[3].text.count("\n") == 2
+    assert sorted(by(corpus_pipeline.drop_near_copies(spark, docs, folder), "doc_id")) == [2, 4, 5]
+
+
+def test_the_last_stages_take_odd_rows_that_the_tables_do_not_hold(spark, corpus_dir):
+    rows = [*enumerate(ODD_TEXTS, 300), (None, "no id"), (1, "unlike"), (204, "each other")]
+    docs = documents(spark, [*rows, rows[-1]], "document", "lines", "key")
+    for name, apply in corpus_pipeline.STAGES[2:4]:
+        docs = stage(apply(spark, docs, corpus_dir), name)
+    assert contents(docs["doc_id", "text"]) == sorted(rows, key=repr)
+    pieces = by(corpus_pipeline.pack_sequences(spark, docs, corpus_dir), "doc_id")
+    assert len(pieces) == len(rows) and pieces[300].length == pieces[301].length == 1
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
