@@ -95,6 +95,10 @@ class ConvNet:
             done += len(rows)
         return buckets, bounds
 
+    def __getstate__(self) -> dict[str, np.ndarray]:
+        """The directory is as large as the weights and soon made again, so it does not travel."""
+        return {name: value for name, value in vars(self).items() if name != "_directory"}
+
     @cached_property
     def _directory(self) -> tuple[np.ndarray, np.ndarray, np.uint64]:
         """The features and an end mark, where those with each run of high bits start, its shift."""

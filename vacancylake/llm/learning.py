@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,12 +83,15 @@ def labelled_sample(
         .where(F.col("size") <= max_bytes // 2)
     )
     rows = drawn.join(F.broadcast(chosen), ["label", "hash"], "left_semi").distinct().toArrow()
-    rows = rows.sort_by([("hash", "ascending"), ("label", "ascending")])
+    order = np.lexsort([rows["label"], rows["hash"]])
+    texts, values = (rows[name].to_numpy()[order] for name in ("text", "label"))
+    del rows
+    pa.default_memory_pool().release_unused()
 
-    values = rows["label"].to_numpy().astype(np.int64)
+    values = values.astype(np.int64)
     counts = np.bincount(values, minlength=2)
     weights = np.array([totals[value] / counts[value] for value in values])
-    return Sample(rows["text"].to_pylist(), values, weights * len(weights) / max(weights.sum(), 1))
+    return Sample(texts.tolist(), values, weights * len(weights) / max(weights.sum(), 1))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
