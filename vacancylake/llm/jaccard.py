@@ -190,7 +190,7 @@ def matched_depth(reaches: Mapping[int, int], join: JaccardJoin) -> int:
         expected = 1 - (1 - join.threshold**depth) ** join.trees
         if expected >= join.recall and found >= math.floor(join.recall * probes):
             return depth
-    raise ValueError(f"{join.trees} trees fall short of a recall of {join.recall}.")
+    raise ValueError(f"{join.trees} trees cannot reach a recall of {join.recall}.")
 
 
 def _anchored(nodes: DataFrame, depth: int) -> DataFrame:
