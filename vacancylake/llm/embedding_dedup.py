@@ -1,50 +1,57 @@
 """Near-duplicate embeddings by a subspace pigeonhole join.
 
-Unit vectors with a cosine of at least ``t`` are within a squared distance of ``2 - 2t``. Rotate
-them and split the coordinates into blocks: at least one block then holds no more than its
-proportional share of that distance. A range join in every block thus finds every link.
-
-Each block's space is cut into a grid. A vector goes to every cell within half the block's radius,
-so a pair in range meets in the cell of its midpoint. A candidate belongs to the first block in
-which it is in range, and is verified there on the original vectors, exactly once. The close copies
-in an overfull cell are not compared with each other at all (see ``cores``).
+A range join in every block of ``subspaces`` finds every link as a candidate. It runs on narrow
+rows, which hold a byte for each coordinate of four blocks, and it returns no pairs but bundles of
+the vectors that candidates connect. Only the vectors in bundles are then sent whole.
+
+A candidate belongs to the first block that finds it and to the cell of its midpoint. It is verified
+there on the original vectors, exactly once. The close copies in an overfull bundle are not compared
+with each other at all (see ``cores``).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import cycle
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.llm.cores import MARGIN, crowded_nodes, find_cores, with_core
-from vacancylake.llm.linking import Tile, classify, deal_shards, link_tiles, merge_copies
-from vacancylake.llm.tasks import offsets, ship_library
+from vacancylake.llm.linking import (
+    Tile,
+    classify,
+    deal_shards,
+    join_roots,
+    link_tiles,
+    merge_copies,
+)
+from vacancylake.llm.subspaces import Pairs, Subspaces, nearby_pairs, split_columns
+from vacancylake.llm.tasks import ship_library, slices, to_bytes
 from vacancylake.llm.vectors import is_sound, sample_matrix, to_matrix, vector_lengths
 from vacancylake.runtime import stage
 
 MIN_COSINE = 0.95
 BLOCK_WIDTH = 8
-CELL_ROWS = 8192
-SAMPLE_ROWS = 4096
+CELL_ROWS = 1 << 19
+SAMPLE_ROWS = 65_536
+
+# A shard of a bundle holds at most about this many whole vectors.
+SHARD_ROWS = 4096
 
-# A grid is refined no further than this. Cells that stay too full are split into tiles instead.
-MAX_CELLS = 1 << 16
-MAX_REPLICAS = 32
+# Cells are planned this full, from this many sampled vectors each, so that few overflow by chance.
+_FILL = 0.75
+_SAMPLED_PER_CELL = 512
 
-# Rotated unit vectors are scaled by this and rounded. Their squared distances are then exact even
-# in single precision, so all tasks agree on which block and cell a pair belongs to.
-_SCALE = 1 << 10
-_FINE_SCALE = 1 << 24
+# A bundle's group is its cell's number times this, plus its own number there.
+_BUNDLES = 1 << 24
 
-_ROWS_AT_ONCE = 128
+# So many candidates in one batch can only be a large group of copies.
+_DENSE_PAIRS = 1 << 17
 
 
 def embedding_classes(
@@ -58,8 +65,8 @@ def embedding_classes(
 
     Rows are linked when the cosine of their embeddings, in double precision, is ``min_cosine`` or
     more. ``component_id`` is the least id that links reach and ``kept`` marks the rows with that
-    id. The last three arguments only shape the work: grids are fitted to ``sample_rows`` vectors
-    so that a cell holds about ``cell_rows``.
+    id. The last three arguments only shape the work: cells are fitted to at most ``sample_rows``
+    vectors so that each holds up to ``cell_rows``.
 
     Embeddings are compared with all others of their length. One is linked with nothing if it is
     null or zero or has a null or non-finite component. Repeated rows are copies like any others. A
@@ -94,148 +101,126 @@ def _classes_of_length(
     digest = F.concat_ws(" ", F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))
     rows = vectors.select("key", digest.cast("binary").alias("digest"), "embedding")
     nodes = merge_copies(rows)
-    sample = sample_matrix(nodes, length, sample_rows)
-    space = Subspaces.fit(sample, min_cosine, block_width, cells_wanted=nodes.count() / cell_rows)
-
-    cells = F.arrow_udf(lambda embeddings: space.cells(embeddings), "array<bigint>")("embedding")
-    group, points = F.explode(cells).alias("group"), nodes["node", "copies", "embedding"]
-    population = F.count("*").alias("population")
-    sizes = stage(points.select(group).groupBy("group").agg(population), "cells")
-    # At most MAX_CELLS rows per block.
-    shards = F.broadcast(sizes.withColumn("shards", F.ceil(F.col("population") / cell_rows)))
-
-    crowd = crowded_nodes(points.select("node", "copies", group).join(shards, "group"))
+    count = nodes.count()
+    wanted = min(sample_rows, _SAMPLED_PER_CELL * math.ceil(count / cell_rows))
+    drawn = nodes.sample(min(2 * max(wanted, _SAMPLED_PER_CELL) / count, 1.0), seed=0)
+    sample = _unit(sample_matrix(drawn, length, wanted))
+    space = Subspaces.fit(sample, min_cosine, block_width, _FILL * cell_rows * len(sample) / count)
+
+    shards = F.ceil(F.col("population") / min(cell_rows, SHARD_ROWS)).alias("shards")
+    bundled = stage(_bundles(nodes, count, space, cell_rows).select("*", shards), "bundles")
+    whole, verify = nodes["node", "copies", "embedding"], partial(_verify, space, min_cosine)
+    if bundled.where("shards > 1").isEmpty():
+        alone = {"core": F.col("node"), "shard": F.lit(0), "partners": F.lit(1)}
+        dealt = bundled.withColumns(alone).join(whole, "node")
+        return classify(rows, nodes, link_tiles(dealt, verify))
+
+    crowd = crowded_nodes(bundled.join(nodes["node", "copies"], "node"))
     cores = find_cores(
-        crowd.join(points.drop("copies"), "node"),
+        crowd.join(nodes["node", "embedding"], "node"),
         partial(_median, length),
         partial(_is_near, min_cosine),
     )
-    members = with_core(points, cores).select("*", group).join(shards, "group")
-    links = link_tiles(deal_shards(members), partial(_verify, space, min_cosine)).union(cores)
-    return classify(rows, nodes, links)
-
-
-class Pairs(NamedTuple):
-    """Some rows of a tile on either side, and which of their combinations are still candidates."""
-
-    left: np.ndarray
-    right: np.ndarray
-    mask: np.ndarray
-
-    def where(self, condition: np.ndarray) -> Pairs:
-        """The pairs that meet a condition, without the rows that are left with no partner."""
-        mask = self.mask & condition
-        rows, columns = np.flatnonzero(mask.any(axis=1)), np.flatnonzero(mask.any(axis=0))
-        return Pairs(self.left[rows], self.right[columns], mask.take(columns, axis=1)[rows])
-
-
-@dataclass(frozen=True)
-class Block:
-    """Some rotated coordinates, their share of the squared distance, and the cuts along each."""
-
-    axes: slice
-    budget: float
-    cuts: tuple[np.ndarray, ...]
-
-    def cells_near(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's row and a cell that lies within half the radius of it."""
-        rows = np.arange(len(points))
-        cells, spent = np.zeros(len(points), np.int64), np.zeros(len(points))
-        for values, cuts in zip(points[:, self.axes].T, self.cuts):
-            own = values[rows, None]
-            gaps = np.maximum(np.append(-np.inf, cuts) - own, own - np.append(cuts, np.inf))
-            costs = spent[:, None] + gaps.clip(0) ** 2
-            near, slab = np.nonzero(costs <= self.budget / 4)
-            rows, cells, spent = rows[near], cells[near] * (len(cuts) + 1) + slab, costs[near, slab]
-        return rows, cells
-
-    def meet_in(self, cell: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether the midpoint of each left and each right point lies in a cell."""
-        inside = np.ones((len(left), len(right)), bool)
-        slabs = np.unravel_index(cell, [len(cuts) + 1 for cuts in self.cuts])
-        for axis, slab, cuts in zip(range(self.axes.start, self.axes.stop), slabs, self.cuts):
-            if len(cuts):
-                low, high = 2 * np.array([-np.inf, *cuts, np.inf], np.float32)[slab : slab + 2]
-                sums = left[:, axis, None] + right[:, axis]
-                inside &= (low <= sums) & (sums < high)
-        return inside
-
-    def factors(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two rows per point. One's first times another's second is their squared distance."""
-        own, ones = points[:, self.axes], np.ones(len(points), np.float32)
-        squares = (own * own).sum(axis=1)
-        return np.column_stack([own, squares, ones]), np.column_stack([-2 * own, ones, squares])
-
-    def range_join(self, points: np.ndarray, tile: Tile) -> Iterator[Pairs]:
-        """The pairs of a tile that are in range, some at a time, by a sweep along the last axis."""
-        swept, radius = points[:, self.axes.stop - 1], math.ceil(self.budget**0.5) + 0.5
-        left, right = (rows[swept[rows].argsort(kind="stable")] for rows in (tile.left, tile.right))
-        first, second = self.factors(points)
-        second, ends = second[right], swept[right]
-        for start in range(0, len(left), _ROWS_AT_ONCE):
-            rows = left[start : start + _ROWS_AT_ONCE]
-            low, high = ends.searchsorted([swept[rows[0]] - radius, swept[rows[-1]] + radius])
-            low = start if tile.is_diagonal else low
-            in_range = first[rows] @ second[low:high].T <= self.budget
-            if tile.is_diagonal:
-                in_range[np.tril_indices(len(rows))] = False
-            yield Pairs(rows, right[low:high], in_range).where(in_range)
-
-    def refined(self, sample: np.ndarray, cells_wanted: float) -> Block:
-        """Cut one axis after another at the sample's quantiles until cells are small enough."""
-        block, replicas, cells = self, 1.0, 1
-        for axis in cycle(range(len(self.cuts))):
-            # The margin keeps ordinary cells from being split into tiles.
-            if cells >= 1.25 * replicas * cells_wanted:
-                break
-            levels = np.linspace(0, 1, len(block.cuts[axis]) + 3)[1:-1]
-            cuts = np.rint(np.quantile(sample[:, self.axes][:, axis], levels))
-            finer = replace(block, cuts=(*block.cuts[:axis], cuts, *block.cuts[axis + 1 :]))
-            replicas = len(finer.cells_near(sample)[0]) / len(sample)
-            cells = math.prod(len(cuts) + 1 for cuts in finer.cuts)
-            if replicas > MAX_REPLICAS or cells > MAX_CELLS:
-                break
-            block = finer
-        return block
-
-
-@dataclass(frozen=True)
-class Subspaces:
-    """A random rotation, which spreads differences evenly over the axes, and its blocks."""
-
-    rotation: np.ndarray
-    blocks: tuple[Block, ...] = ()
-
-    @classmethod
-    def fit(
-        cls, sample: np.ndarray, min_cosine: float, block_width: int, cells_wanted: float
-    ) -> Subspaces:
-        length = sample.shape[1]
-        rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(length, length)))[0]
-        space = cls(np.rint(rotation * _FINE_SCALE))
-        points = space.points(_unit(sample))
-        # Rounding moves two points apart by at most one along each axis.
-        radius = _SCALE * math.sqrt(2 - 2 * min_cosine) + math.sqrt(length) + 1
-        blocks = []
-        for axes in np.array_split(np.arange(length), -(-length // block_width)):
-            budget = math.ceil(radius**2 * len(axes) / length)
-            whole = Block(slice(axes[0], axes[-1] + 1), budget, (np.zeros(0),) * len(axes))
-            blocks.append(whole.refined(points, cells_wanted))
-        return replace(space, blocks=tuple(blocks))
-
-    def points(self, units: np.ndarray) -> np.ndarray:
-        """Rotate unit vectors in whole numbers, whose sums do not depend on their order."""
-        rotated = np.rint(units * _FINE_SCALE) @ self.rotation
-        return np.rint(rotated * (_SCALE / _FINE_SCALE**2)).astype(np.float32)
-
-    def cells(self, embeddings: pa.Array) -> pa.Array:
-        """For each embedding, the numbers of the cells that it goes to in all blocks."""
-        points = self.points(_unit(to_matrix(embeddings, len(self.rotation))))
-        near = [block.cells_near(points) for block in self.blocks]
-        rows = np.concatenate([rows for rows, _ in near])
-        cells = np.concatenate([n * MAX_CELLS + cells for n, (_, cells) in enumerate(near)])
-        bounds = offsets(np.bincount(rows, minlength=len(points))).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, cells[rows.argsort(kind="stable")])
+    dealt = deal_shards(with_core(bundled, cores)).join(whole, "node")
+    return classify(rows, nodes, link_tiles(dealt, verify).union(cores))
+
+
+def _bundles(nodes: DataFrame, count: int, space: Subspaces, cell_rows: int) -> DataFrame:
+    """``(group, node, population)``, such that both ends of each candidate share a group.
+
+    A cell of over ``cell_rows`` is too large for one task, and becomes one bundle as it is.
+    """
+
+    def screen(key, rows):
+        return _screen(space, min(cell_rows, SHARD_ROWS), key[0].as_py(), rows)
+
+    schema = "cell bigint, nodes array<bigint>, codes binary"
+    filed = nodes["node", "embedding"].mapInArrow(partial(_file, space), schema)
+    population = F.sum(F.size("nodes")).alias("population")
+    sizes = filed.groupBy("cell").agg(population).where(F.col("population") > cell_rows)
+    # At most one row per cell, and the sample bounds the cells.
+    overfull = sizes.collect() if count > cell_rows else []
+    cells = filed.where(~F.col("cell").isin([cell for cell, _ in overfull])).groupBy("cell")
+    screened = cells.applyInArrow(screen, "group bigint, node bigint, population bigint")
+    if not overfull:
+        return screened
+    whole = filed.join(F.broadcast(nodes.sparkSession.createDataFrame(overfull)), "cell")
+    return screened.union(whole.select(F.col("cell") * _BUNDLES, F.explode("nodes"), "population"))
+
+
+def _carried(space: Subspaces, block: int) -> list[int]:
+    """The blocks in a narrow row: the run from its own, and any block before that."""
+    return space.run_from(block) + ([block - 1] if block else [])
+
+
+def _file(space: Subspaces, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The narrow rows of each batch, packed into one Spark row per cell."""
+    for batch in filter(len, batches):
+        nodes = batch["node"].to_numpy()
+        points = space.split(_unit(to_matrix(batch["embedding"], len(space.rotation))))
+        for block, tree in enumerate(space.trees):
+            codes = np.hstack([points[other] for other in _carried(space, block)]).astype(np.int8)
+            boxes, members = zip(*tree.cells_near(points[block]))
+            yield pa.record_batch(
+                {
+                    "cell": [box * len(points) + block for box in boxes],
+                    "nodes": [nodes[rows] for rows in members],
+                    "codes": [codes[rows].tobytes() for rows in members],
+                }
+            )
+
+
+def _screen(space: Subspaces, bundle_rows: int, cell: int, filed: pa.Table) -> pa.Table:
+    """Range-join one cell, and pack the sets that its candidates connect into bundles."""
+    block, nodes = cell % len(space.widths), pc.list_flatten(filed["nodes"]).to_numpy()
+    codes = to_bytes(filed["codes"].combine_chunks())[0].view(np.int8).reshape(len(nodes), -1)
+    points = split_columns(codes, [space.widths[other] for other in _carried(space, block)])
+    run, roots = points[: len(space.run_from(block))], np.arange(len(nodes))
+    for batch in nearby_pairs(run[0], space.budget * space.widths[block], np.arange(len(nodes))):
+        for pairs in _unconnected(batch, roots):
+            pairs = space.candidates(pairs, run)
+            # A pair that is also in range just before this block belongs to an earlier one. Large
+            # groups are connected all the same, since their other pairs can then be skipped.
+            if block and 0 < np.count_nonzero(pairs.mask) < _DENSE_PAIRS:
+                pairs = pairs.where(~space.is_candidate(pairs, points[-1:]))
+            join_roots(roots, *pairs.ends())
+
+    sizes, bundles = np.bincount(roots, minlength=len(nodes)), np.zeros(len(nodes), np.int64)
+    leaders = np.flatnonzero(sizes > 1)
+    for number, some in enumerate(slices(sizes[leaders], bundle_rows)):
+        bundles[leaders[some]] = number
+    has_candidate = sizes[roots] > 1
+    own = bundles[roots[has_candidate]]
+    found = cell * _BUNDLES + own, nodes[has_candidate], np.bincount(own)[own]
+    return pa.table(list(found), names=["group", "node", "population"])
+
+
+def _unconnected(pairs: Pairs, roots: np.ndarray) -> list[Pairs]:
+    """Leave out the pairs within the connected set that most of the left rows are in."""
+    names, counts = np.unique(roots[pairs.left], return_counts=True)
+    if 2 * counts.max() < len(pairs.left):
+        return [pairs]
+    commonest = names[counts.argmax()]
+    inner, outer = roots[pairs.left] == commonest, roots[pairs.right] != commonest
+    return [
+        Pairs(pairs.left[inner], pairs.right[outer], pairs.mask[inner][:, outer]),
+        Pairs(pairs.left[~inner], pairs.right, pairs.mask[~inner]),
+    ]
+
+
+def _verify(space: Subspaces, min_cosine: float, tile: Tile) -> None:
+    box, block = divmod(tile.group // _BUNDLES, len(space.widths))
+    units = _unit(to_matrix(tile.members["embedding"], len(space.rotation)))
+    points, tree = space.split(units), space.trees[block]
+    *earlier, run = ([points[n] for n in space.run_from(first)] for first in range(block + 1))
+    others = None if tile.is_diagonal else tile.right
+    for batch in nearby_pairs(run[0], space.budget * space.widths[block], tile.left, others):
+        pairs = space.candidates(batch, run)
+        for other in earlier:
+            if pairs.mask.size:
+                pairs = pairs.where(~space.is_candidate(pairs, other))
+        pairs = pairs.where(tree.meet_in(box, run[0][pairs.left], run[0][pairs.right]))
+        tile.link(*pairs.where(units[pairs.left] @ units[pairs.right].T >= min_cosine).ends())
 
 
 def _unit(matrix: np.ndarray) -> np.ndarray:
@@ -255,17 +240,3 @@ def _is_near(min_cosine: float, members: pa.Table, median: bytes) -> np.ndarray:
         return np.zeros(len(members), bool)
     cosines = _unit(to_matrix(members["embedding"], len(centre))) @ _unit(centre[None])[0]
     return cosines >= math.cos(math.acos(min_cosine) / 2) + MARGIN
-
-
-def _verify(space: Subspaces, min_cosine: float, tile: Tile) -> None:
-    number, cell = divmod(tile.group, MAX_CELLS)
-    units = _unit(to_matrix(tile.members["embedding"], len(space.rotation)))
-    points, block = space.points(units), space.blocks[number]
-    earlier_blocks = [earlier.factors(points) for earlier in space.blocks[:number]]
-    for pairs in block.range_join(points, tile):
-        for earlier, (first, second) in zip(space.blocks, earlier_blocks):
-            pairs = pairs.where(first[pairs.left] @ second[pairs.right].T > earlier.budget)
-        pairs = pairs.where(block.meet_in(cell, points[pairs.left], points[pairs.right]))
-        pairs = pairs.where(units[pairs.left] @ units[pairs.right].T >= min_cosine)
-        rows, columns = np.nonzero(pairs.mask)
-        tile.link(pairs.left[rows], pairs.right[columns])

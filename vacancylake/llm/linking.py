@@ -46,12 +46,7 @@ class Tile:
         left, right = left[is_new], right[is_new]
         np.add.at(self._links, left, self._copies[right])
         np.add.at(self._links, right, self._copies[left])
-        roots = self._roots
-        while (apart := roots[left] != roots[right]).any():
-            left, right = roots[left[apart]], roots[right[apart]]
-            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-            while (roots[roots] != roots).any():
-                roots[:] = roots[roots]
+        join_roots(self._roots, left, right)
 
     def summary(self) -> pa.Table:
         nodes = self.members["node"].to_numpy()
@@ -62,6 +57,15 @@ class Tile:
 FindLinks = Callable[[Tile], None]
 
 
+def join_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Connect pairs of rows. ``roots`` names the least row that each is connected with."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots[:] = roots[roots]
+
+
 def merge_copies(rows: DataFrame) -> DataFrame:
     """One row per non-null ``digest``, with a unique ``node`` number and its number of ``copies``.
 
