@@ -49,7 +49,7 @@ class Pairs(NamedTuple):
 
     def distances(self, points: np.ndarray) -> np.ndarray:
         """The squared distance of each left row of ``points`` from each right one."""
-        left, right = points[self.left], points[self.right]
+        left, right = points.take(self.left, axis=0), points.take(self.right, axis=0)
         first = np.column_stack([left, _squares(left), np.ones(len(left), np.float32)])
         second = np.column_stack([-2 * right, np.ones(len(right), np.float32), _squares(right)])
         return first @ second.T
@@ -193,8 +193,8 @@ def nearby_pairs(
     waiting = [(rows, rows[:0] if among_themselves else others)] if len(rows) else []
     while waiting:
         home, visitors = waiting.pop()
-        own = points[home]
-        visitors = visitors[_gaps(points[visitors], own.min(axis=0), own.max(axis=0)) <= budget]
+        own, visiting = points.take(home, axis=0), points.take(visitors, axis=0)
+        visitors = visitors.compress(_gaps(visiting, own.min(axis=0), own.max(axis=0)) <= budget)
         if len(home) > _LEAF_ROWS:
             lower, upper = np.array_split(home[own[:, own.var(axis=0).argmax()].argsort()], 2)
             met = np.append(visitors, upper) if among_themselves else visitors
