@@ -7,10 +7,13 @@ from collections import defaultdict
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancylake.runtime import stage
+
 # Made-up texts that tend to break tokenizers and splitters.
 ODD_TEXTS = [
     None,
@@ -40,6 +43,12 @@ def embeddings(spark: SparkSession, rows: Iterable[tuple], *clashing: str) -> Da
     return with_extras(vectors, *clashing)
 
 
+def stored_embeddings(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
+    """``(vec_id, embedding)`` for the rows of a large matrix, read from files."""
+    table = pa.table({"vec_id": np.arange(len(matrix)), "embedding": list(matrix)})
+    return stage(spark.createDataFrame(table), "vectors")
+
+
 def with_extras(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select("*", *(F.lit("extra").alias(name) for name in names))
 

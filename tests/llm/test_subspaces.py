@@ -3,14 +3,12 @@
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import classes_of
+from tests.llm.corpus import classes_of, stored_embeddings
 from tests.measuring import measured
 from vacancylake.llm.embedding_dedup import embedding_classes
 from vacancylake.llm.subspaces import CellTree, Pairs, Subspaces, nearby_pairs
-from vacancylake.runtime import stage
 
 
 def unit(matrix):
@@ -27,11 +25,6 @@ def whole_numbers(count, width):
     return np.rint(np.random.default_rng(count).normal(0, 48, (count, width))).astype(np.float32)
 
 
-def stored(spark, matrix):
-    table = pa.table({"vec_id": np.arange(len(matrix)), "embedding": list(matrix)})
-    return stage(spark.createDataFrame(table), "vectors")
-
-
 @pytest.mark.parametrize("length", [2, 9, 20, 64, 300])
 def test_every_pair_at_the_threshold_is_a_candidate_in_some_block(length):
     rng = np.random.default_rng(length)
@@ -80,14 +73,14 @@ def test_pairs_at_the_threshold_chains_and_a_large_group_match_brute_force(spark
     group = first[1] + rng.normal(size=(1200, 64)) * rng.choice([0.003, 0.003, 0.03], (1200, 1))
     matrix = np.vstack([first, borderline, *chain, group]).astype(np.float32)
     links = np.argwhere(np.triu(unit(matrix) @ unit(matrix).T >= 0.95, 1)).tolist()
-    found = embedding_classes(stored(spark, matrix), cell_rows=cell_rows).collect()
+    found = embedding_classes(stored_embeddings(spark, matrix), cell_rows=cell_rows).collect()
     assert {row[0]: row[1:3] for row in found} == classes_of(range(len(matrix)), links)
 
 
 def test_unrelated_vectors_are_not_sent_whole_to_their_cells(spark):
     matrix = np.random.default_rng(6).normal(size=(30_000, 64)).astype(np.float32)
     matrix[:100] = matrix[100:200] + 0.01
-    vectors = stored(spark, matrix)
+    vectors = stored_embeddings(spark, matrix)
     with measured(spark) as cost:
         assert embedding_classes(vectors).where("n_links = 1").count() == 200
     assert cost.bytes_shuffled < 4 * matrix.nbytes

@@ -2,9 +2,16 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import by, contents
-from tests.llm.corpus import classes_of, embeddings, sample_table, unusable_embeddings
+from tests.llm.corpus import (
+    classes_of,
+    embeddings,
+    sample_table,
+    stored_embeddings,
+    unusable_embeddings,
+)
 from vacancylake.llm import queries
 from vacancylake.llm.embedding_dedup import embedding_classes
 from vacancylake.llm.neighbours import NeighbourIndex, find_neighbours
@@ -37,13 +44,42 @@ def test_clustered_vectors_need_few_probes_and_ties_go_to_smaller_ids(spark):
     vectors = embeddings(spark, enumerate(matrix), "part", "score", "block")
     index, asked = NeighbourIndex.build(vectors, 16), vectors.where("vec_id % 20 = 0")
     assert index.sizes.sum() == 1500
-    assert index.router.probes_for(0.97) <= len(index.sizes) / 4
+    assert index.visits(asked).count() / asked.count() <= len(index.sizes) / 4
     assert index.measure_recall(asked) >= 0.9
     exact = index.search(asked, recall=1.0, block_rows=30)
     expected = [row for n in range(0, 1500, 20) for row in nearest(matrix, n)]
     assert sorted(contents(exact)) == expected
 
 
+def test_large_parts_get_routers_so_that_the_share_visited_falls_with_size(spark):
+    shares = []
+    for count in (2000, 32_000):
+        matrix = clustered(count, 8, clusters=count // 40, noise=0.05)
+        vectors = stored_embeddings(spark, matrix)
+        index = NeighbourIndex.build(vectors, 8, sample_rows=400)
+        asked = range(0, count, count // 100)
+        queried = vectors.where(F.col("vec_id").isin(*asked))
+        truth = [row for n in asked for row in nearest(matrix, n)]
+        found = {(row.query_id, row.vec_id) for row in index.search(queried).collect()}
+        assert np.mean([(row[0], row[2]) in found for row in truth]) >= 0.9
+        assert index.sizes.sum() == count
+        shares.append(index.visited_share(queried))
+    assert np.count_nonzero(index.sizes) > 5 * index.router.parts
+    assert shares[1] < shares[0] / 2
+    assert sorted(contents(index.search(queried, recall=1.0))) == truth
+
+
+def test_a_large_part_of_copies_is_searched_through_its_router(spark, small_pieces):
+    matrix = clustered(900, 6, clusters=12, noise=0.2)
+    matrix[::3] = matrix[0]
+    vectors = embeddings(spark, enumerate(matrix), "leaf", "router")
+    index, asked = NeighbourIndex.build(vectors, 6, sample_rows=100), vectors.where("vec_id < 9")
+    assert index.branches.width > 1
+    assert index.search(asked).count() == 90
+    expected = [row for n in range(9) for row in nearest(matrix, n)]
+    assert sorted(contents(index.search(asked, recall=1.0))) == expected
+
+
 def test_the_sample_search_has_exact_scores_and_high_recall(spark, large_sample_dir):
     stored = sample_table(large_sample_dir, "embeddings", "vec_id")
     matrix = np.array([stored[key]["embedding"] for key in range(len(stored))], np.float32)

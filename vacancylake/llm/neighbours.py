@@ -1,9 +1,12 @@
 """Approximate nearest neighbours over learned partitions.
 
-Every vector is filed under the part that a ``Router`` finds most probable. A query visits its most
-probable parts, as many as the wanted recall took on held-out vectors, and the vectors there are
-ranked by their exact distance. Parts are split into blocks, so a task holds one block of bounded
-size while that block's queries stream past it.
+Every vector is filed under the part that a ``Router`` finds most probable, and within a large part
+under the most probable leaf of its own router (see ``branches``). A query visits every leaf whose odds
+against its best one reach a floor, so a query deep inside a leaf visits few and one near borders
+many. The floor is set on the true neighbours of held-out vectors, found by one scan of all rows.
+
+The visited vectors are ranked by their exact distance. Leaves are split into blocks, so a task
+holds one block of bounded size while that block's queries stream past it.
 """
 
 from __future__ import annotations
@@ -12,14 +15,15 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby, pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylake.llm.routing import Router
+from vacancylake.llm.branches import Branches, block_runs
+from vacancylake.llm.routing import GRAPH_DEGREE, Router
 from vacancylake.llm.tasks import offsets, ship_library
 from vacancylake.llm.vectors import is_sound, sample_matrix, to_matrix, vector_lengths
 from vacancylake.operators.ranking import top_rows
@@ -29,9 +33,17 @@ SAMPLE_ROWS = 16_384
 BLOCK_ROWS = 65_536
 RECALL = 0.97
 
+# So many held-out vectors set the floor.
+PROBE_ROWS = 256
+
 # A task holds about this many distances, or components of vector pairs, at a time.
 _CELLS_AT_ONCE = 1 << 21
 
+# Scores differ by less than this between batches of different sizes.
+_ROUNDING = 1e-3
+
+_FOUND = "query_id long, vec_id long, score double"
+
 
 def find_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10) -> DataFrame:
     """``NeighbourIndex.search`` for queries of any length, each among the vectors of its own."""
@@ -41,11 +53,18 @@ def find_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10) ->
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """``rows`` holds ``(vec_id, embedding, part)``, and ``sizes`` the number of rows per part."""
+    """Two levels of routers, and ``rows`` of ``(vec_id, embedding, leaf)``.
+
+    Attributes:
+        sizes: The number of rows in each leaf of each part. A leaf's number is its place in here.
+        neighbour_scores: The scores of the leaves that held-out vectors had to visit.
+    """
 
     router: Router
+    branches: Branches
     rows: DataFrame
     sizes: np.ndarray
+    neighbour_scores: np.ndarray
 
     @classmethod
     def build(
@@ -55,24 +74,50 @@ class NeighbourIndex:
         parts: int | None = None,
         sample_rows: int = SAMPLE_ROWS,
     ) -> NeighbourIndex:
-        """Fit a router to at most ``sample_rows`` vectors of one ``length``, and index all of them.
+        """Index all vectors of one ``length``. Each router is fitted to ``sample_rows`` at most.
 
-        ``parts`` defaults to the square root of the number of rows, as far as the sample allows. A
-        row takes no part if its id is null, or if its embedding is null or zero or has a null or
-        non-finite component. Of rows that share an id, the least embedding counts. Other columns
-        are ignored.
+        ``parts`` is the number of leaves to aim for, by default the square root of the number of
+        rows. A row takes no part if its id is null, or if its embedding is null or zero or has a
+        null or non-finite component. Of rows that share an id, the least embedding counts. Other
+        columns are ignored.
         """
         ship_library(vectors.sparkSession)
         rows = _one_per_id(vectors, length)
-        parts = parts or math.isqrt(vectors.where(F.size("embedding") == length).count())
-        router = Router.fit(sample_matrix(rows, length, sample_rows), parts)
+        total = vectors.where(F.size("embedding") == length).count()
+        parts, sample = parts or max(math.isqrt(total), 1), sample_matrix(rows, length, sample_rows)
+        probes, known = np.split(sample, [min(len(sample) // 5, PROBE_ROWS)])
+        router = Router.fit(known, parts)
 
         def home(embeddings):
             return pa.array(router.scores(to_matrix(embeddings, length)).argmax(axis=1))
 
         rows = stage(rows.withColumn("part", F.arrow_udf(home, "long")("embedding")), "index")
-        counts = dict(rows.groupBy("part").count().collect())
-        return cls(router, rows, np.array([counts.get(n, 0) for n in range(len(router.recalls))]))
+        branches = Branches.fit(rows, probes, total / parts, sample_rows)
+        rows = branches.file(rows)
+        counts = rows.groupBy("leaf").count().toArrow()
+        sizes = np.zeros((router.parts, branches.width), np.int64)
+        sizes.put(counts["leaf"].to_numpy(), counts["count"].to_numpy())
+        scores = _neighbour_scores(router, branches, rows, probes)
+        return cls(router, branches, rows, sizes, scores)
+
+    def visits(self, queries: DataFrame, count: int = 10, recall: float = RECALL) -> DataFrame:
+        """``(vec_id, embedding, leaf)`` for each leaf that a query must visit for some recall."""
+        router, sizes, length = self.router, self.sizes, len(self.router.centre)
+        missed = int((1 - min(recall, 1)) * (len(self.neighbour_scores) - 1))
+        floor = self.neighbour_scores[missed] - _ROUNDING if recall < 1 else -np.inf
+
+        def route(embeddings):
+            scores = router.scores(to_matrix(embeddings, length))
+            chosen = _chosen(scores, sizes.sum(axis=1), floor, count)
+            parts = pa.record_batch({"part": chosen.nonzero()[1], "score": scores[chosen]})
+            bounds = offsets(chosen.sum(axis=1)).astype("i4")
+            return pa.ListArray.from_arrays(bounds, parts.to_struct_array())
+
+        parts = F.arrow_udf(route, "array<struct<part: long, score: double>>")("embedding")
+        asking = _one_per_id(queries, length).select("*", F.inline(parts))
+        return self.branches.descend(
+            asking, lambda part, scores: _chosen(scores, sizes[part, : len(scores.T)], floor, count)
+        )
 
     def search(
         self,
@@ -87,37 +132,25 @@ class NeighbourIndex:
         own id. ``score`` is the Euclidean distance in double precision, and ties go to the smaller
         id. A query has fewer rows only if the index has no more. A ``recall`` of 1 is exact.
         """
-        router, sizes, length = self.router, self.sizes, len(self.router.centre)
-        probes = router.probes_for(recall)
-
-        def route(embeddings):
-            ranked = router.ranked_parts(to_matrix(embeddings, length))
-            too_few_before = sizes[ranked].cumsum(axis=1) - sizes[ranked] <= count
-            visited = (np.arange(len(sizes)) < probes) | too_few_before
-            return pa.ListArray.from_arrays(offsets(visited.sum(1)).astype("i4"), ranked[visited])
-
-        # One row per part, and the parts are bounded by the sample.
-        limit = min(block_rows, max(2 * sizes.mean(), 1))
-        splits = [(part, math.ceil(size / limit)) for part, size in enumerate(sizes) if size]
-        spark = self.rows.sparkSession
-        blocks = F.broadcast(spark.createDataFrame(splits, "part long, blocks long"))
-        filed = self.rows.join(blocks, "part").withColumns(
-            {"block": F.pmod(F.xxhash64("vec_id"), F.col("blocks")), "is_query": F.lit(False)}
+        sizes, length = self.sizes, len(self.router.centre)
+        limit = min(block_rows, max(2 * sizes.sum() / max(np.count_nonzero(sizes), 1), 1))
+        leaves, blocks = self._leaves(), F.ceil(F.col("size") / float(limit))
+        filed = self.rows.join(leaves, "leaf").withColumns(
+            {"block": F.pmod(F.xxhash64("vec_id"), blocks), "is_query": F.lit(False)}
         )
         asking = (
-            _one_per_id(queries, length)
-            .withColumn("part", F.explode(F.arrow_udf(route, "array<long>")("embedding")))
-            .join(blocks, "part")
-            .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            self.visits(queries, count, recall)
+            .join(leaves, "leaf")
+            .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .withColumn("is_query", F.lit(True))
         )
-        block = (F.col("block") * len(sizes) + F.col("part")).alias("block")
+        block = (F.col("block") * sizes.size + F.col("leaf")).alias("block")
         found = (
             filed.unionByName(asking)
             .select(block, "is_query", "vec_id", "embedding")
             .repartition("block")
             .sortWithinPartitions("block", "is_query")
-            .mapInArrow(partial(_rerank, length, count), "query_id long, vec_id long, score double")
+            .mapInArrow(partial(_rerank, length, count), _FOUND)
         )
         nearest = top_rows(found, ["query_id"], ["score", "vec_id"], count, "rank")
         return nearest.select("query_id", "rank", "vec_id", "score")
@@ -129,6 +162,51 @@ class NeighbourIndex:
         wanted, hits = compared.select(F.count("*"), F.count("hit")).first()
         return hits / wanted if wanted else 1.0
 
+    def visited_share(self, queries: DataFrame, count: int = 10, recall: float = RECALL) -> float:
+        """The share of the indexed rows that a query is compared with, on average."""
+        visits = self.visits(queries, count, recall).join(self._leaves(), "leaf")
+        rows, asking = visits.select(F.sum("size"), F.count_distinct("vec_id")).first()
+        return rows / asking / self.sizes.sum() if asking else 0.0
+
+    def _leaves(self) -> DataFrame:
+        """``(leaf, size)`` to broadcast. The samples bound the parts of both levels."""
+        leaves = np.flatnonzero(self.sizes)
+        table = pa.table({"leaf": leaves, "size": self.sizes.ravel()[leaves]})
+        return F.broadcast(self.rows.sparkSession.createDataFrame(table))
+
+
+def _chosen(scores: np.ndarray, sizes: np.ndarray, floor: float, count: int) -> np.ndarray:
+    """The filled parts that reach ``floor``, and the best ones up to ``count`` other rows."""
+    ranked = np.argsort(-scores, axis=1, kind="stable")
+    before = np.empty(scores.shape, np.int64)
+    np.put_along_axis(before, ranked, sizes[ranked].cumsum(axis=1) - sizes[ranked], axis=1)
+    return ((scores >= floor) | (before <= count)) & (sizes > 0)
+
+
+def _neighbour_scores(
+    router: Router, branches: Branches, rows: DataFrame, probes: np.ndarray
+) -> np.ndarray:
+    """The sorted scores that ``probes`` give the leaves of their true neighbours among all rows."""
+    if not len(probes) or router.parts * branches.width == 1:
+        return np.array([-np.inf])
+    # Probes are numbered below zero, so that none is taken for a leaf.
+    numbers = ~np.arange(len(probes))
+
+    def scan(batches):
+        for batch in filter(len, batches):
+            leaves, matrix = batch["leaf"].to_numpy(), to_matrix(batch["embedding"], len(probes.T))
+            step = max(_CELLS_AT_ONCE // len(probes), 1)
+            for some in (slice(at, at + step) for at in range(0, len(leaves), step)):
+                yield _nearest(numbers, probes, leaves[some], matrix[some], GRAPH_DEGREE + 1)
+
+    found = rows["leaf", "embedding"].mapInArrow(scan, _FOUND)
+    # A probe's nearest row is its own.
+    nearest = top_rows(found, ["query_id"], ["score", "vec_id"], GRAPH_DEGREE + 1, "rank")
+    wanted = nearest.where("rank > 1").toArrow()
+    asking, leaves = ~wanted["query_id"].to_numpy(), wanted["vec_id"].to_numpy()
+    scores = router.scores(probes)[asking, leaves // branches.width]
+    return np.sort(scores + branches.scores_of(probes, asking, leaves))
+
 
 def _one_per_id(vectors: DataFrame, length: int) -> DataFrame:
     rows = vectors.where(F.isnotnull("vec_id") & is_sound() & (F.size("embedding") == length))
@@ -138,7 +216,7 @@ def _one_per_id(vectors: DataFrame, length: int) -> DataFrame:
 
 def _rerank(length: int, count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For rows sorted by block, with its queries last: each query's nearest in each block."""
-    for _, runs in groupby(_runs(batches), key=lambda run: run["block"][0].as_py()):
+    for _, runs in groupby(block_runs(batches), key=lambda run: run["block"][0].as_py()):
         ids, matrix = np.zeros(0, np.int64), np.zeros((0, length))
         for run in runs:
             run_ids, vectors = run["vec_id"].to_numpy(), to_matrix(run["embedding"], length)
@@ -151,13 +229,6 @@ def _rerank(length: int, count: int, batches: Iterable[pa.RecordBatch]) -> Itera
                     yield _nearest(run_ids[some], vectors[some], ids, matrix, count)
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = 2 * batch["block"].to_numpy() + batch["is_query"].to_numpy(zero_copy_only=False)
-        for start, end in pairwise([0, *(np.flatnonzero(np.diff(keys)) + 1), len(keys)]):
-            yield batch.slice(start, end - start)
-
-
 def _nearest(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, matrix: np.ndarray, count: int
 ) -> pa.RecordBatch:

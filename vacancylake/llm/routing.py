@@ -7,7 +7,7 @@ network learns to predict the parts of a point's neighbours, which extends the c
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -30,23 +30,17 @@ _MAX_INPUT = 1e4
 
 @dataclass(frozen=True)
 class Router:
-    """A network with one hidden layer that scores each part for a vector.
-
-    Attributes:
-        recalls: Entry ``n`` is the share of held-out vectors' neighbours in their best n + 1 parts.
-    """
+    """A network with one hidden layer that scores each part for a vector."""
 
     centre: np.ndarray
     scale: float
     weights: list[np.ndarray]
-    recalls: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, parts: int, seed: int = 0) -> Router:
-        """Learn up to ``parts`` parts from a shuffled sample, holding a fifth of it out."""
+        """Learn up to ``parts`` parts from a sample, as far as its size allows."""
         random, length = np.random.default_rng(seed), sample.shape[1]
-        held_out, known = np.split(sample, [len(sample) // 5])
-        parts = max(min(parts, len(known) // _MIN_PART_ROWS), 1)
+        parts = min(parts, most_parts(len(sample)))
         weights = [
             random.normal(0, length**-0.5, (length, HIDDEN_UNITS)).astype(np.float32),
             np.zeros(HIDDEN_UNITS, np.float32),
@@ -54,31 +48,28 @@ class Router:
             np.zeros(parts, np.float32),
         ]
         if parts == 1:
-            return cls(np.zeros(length), 1.0, weights, np.ones(1))
+            return cls(np.zeros(length), 1.0, weights)
 
-        centre = np.median(known, axis=0)
-        scale = float(np.median(np.abs(known - centre).mean(axis=1))) or 1.0
-        router = cls(centre, scale, weights, np.ones(parts))
-        points = router._inputs(known)
+        centre = np.median(sample, axis=0)
+        scale = float(np.median(np.abs(sample - centre).mean(axis=1))) or 1.0
+        router = cls(centre, scale, weights)
+        points = router._inputs(sample)
         graph = nearest_rows(points, points, GRAPH_DEGREE + 1)
         router._train(points, balanced_partition(points, graph, parts, random)[graph], random)
+        return router
 
-        homes = router.ranked_parts(known)[:, 0]
-        wanted = homes[nearest_rows(router._inputs(held_out), points, GRAPH_DEGREE)]
-        places = np.take_along_axis(router.ranked_parts(held_out).argsort(axis=1), wanted, axis=1)
-        recalls = np.bincount(places.ravel(), minlength=parts).cumsum() / places.size
-        return replace(router, recalls=recalls)
+    @property
+    def parts(self) -> int:
+        return len(self.weights[-1])
 
     def scores(self, vectors: np.ndarray) -> np.ndarray:
-        return self._layers(self._inputs(vectors))[1]
-
-    def ranked_parts(self, vectors: np.ndarray) -> np.ndarray:
-        """All parts for each vector, the most probable first."""
-        return np.argsort(-self.scores(vectors), axis=1, kind="stable")
+        """The log odds of each part against the vector's most probable one.
 
-    def probes_for(self, recall: float) -> int:
-        """How many parts a query must visit for this recall; all of them for 1."""
-        return len(self.recalls) if recall >= 1 else int(self.recalls.searchsorted(recall)) + 1
+        Close neighbours are filed apart only where these odds are nearly even, however many other
+        parts take some of the probability.
+        """
+        logits = self._layers(self._inputs(vectors))[1].astype(np.float64)
+        return logits - logits.max(axis=1, keepdims=True)
 
     def _inputs(self, vectors: np.ndarray) -> np.ndarray:
         return ((vectors - self.centre) / self.scale).clip(-_MAX_INPUT, _MAX_INPUT).astype("f4")
@@ -102,6 +93,11 @@ class Router:
             optimizer.step(gradients, _RATE)
 
 
+def most_parts(sample_rows: int) -> int:
+    """How many parts a sample of some size can describe."""
+    return max(sample_rows // _MIN_PART_ROWS, 1)
+
+
 def nearest_rows(queries: np.ndarray, points: np.ndarray, count: int) -> np.ndarray:
     """The rows of each query's ``count`` nearest points, in no order."""
     halves = (points * points).sum(axis=1) / 2
