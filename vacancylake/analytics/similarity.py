@@ -4,6 +4,9 @@ Each distinct skill set is filed under the same number of MinHash values. A crow
 by further MinHash values until it is small, so buckets get more selective as the market grows. All
 members of a bucket are then compared exactly with each other, in tiles of bounded size. Neighbours
 that share no bucket are missed, but every reported similarity is exact.
+
+Buckets hold ids only, and skills are sent once, to the finished tiles. A share of the tiles goes
+first and gives each set a bar, so that the others return only the neighbours that beat it.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylake.analytics.skills import skilled_ads
@@ -30,6 +33,9 @@ _BUCKET_SETS = 512
 # Nearly equal sets hardly ever part. What is crowded after so many splits takes several tiles.
 _SPLITS = 16
 
+# One bucket in so many is compared first.
+_EARLY_ONE_IN = 8
+
 
 def similar_vacancies(
     vacancies: DataFrame, now: datetime, count: int = 5, min_skills: int = 3
@@ -44,7 +50,7 @@ def similar_vacancies(
         .agg(F.min("id").alias("set_id"), F.collect_list("id").alias("ids")),
         "skill-sets",
     )
-    best = _best_ads(sets, _closest(_tiles(spread(sets, "set_id"), kept), count), kept)
+    best = _best_ads(sets, _neighbours(spread(sets["set_id", "skills"], "set_id"), count), kept)
     others = F.slice(F.filter("best", lambda other: other["similar_id"] != F.col("id")), 1, count)
     return (
         join_summary(ads, best, "skills")
@@ -54,10 +60,21 @@ def similar_vacancies(
     )
 
 
+def _neighbours(sets: DataFrame, count: int) -> DataFrame:
+    """``(set_id, other_id, similarity)`` with each set's ``count`` best others in its buckets."""
+    tiles, is_early = _tiles(sets, count + 1), F.pmod("bucket", F.lit(_EARLY_ONE_IN)) == 0
+    found = _closest(tiles.where(is_early), sets.withColumn("bar", F.lit(0.0)), count).distinct()
+    first = stage(top_rows(found, ["set_id"], [F.desc("similarity"), "other_id"], count), "first")
+    bars = first.where(F.col("rank_no") == count).select("set_id", F.col("similarity").alias("bar"))
+    barred = sets.join(bars, "set_id", "left").fillna({"bar": 0.0})
+    return first.drop("rank_no").union(_closest(tiles.where(~is_early), barred, count))
+
+
 def _tiles(sets: DataFrame, kept: int) -> DataFrame:
-    """Bounded lists of ``members``. Any two sets that end in one bucket share such a list."""
+    """``(set_id, bucket, tile)``. Any two sets that end in one bucket share a bounded tile."""
     buckets = F.transform(F.sequence(F.lit(1), F.lit(_MIN_HASHES)), _min_hash)
-    members = sets.select("set_id", "skills", F.explode(buckets).alias("bucket"))
+    size = F.size("skills").alias("size")
+    members = sets.select("set_id", size, F.explode(buckets).alias("bucket"))
     settled = []
     for splits in range(_SPLITS + 1):
         members = stage(members, "buckets")
@@ -68,7 +85,7 @@ def _tiles(sets: DataFrame, kept: int) -> DataFrame:
         if splits == _SPLITS or crowded.isEmpty():
             break
         settled.append(sized.where(F.isnull("count")))
-        members = _split(sized.where(F.isnotnull("count")), kept)
+        members = _split(sized.where(F.isnotnull("count")), sets, kept)
 
     # There is one tile for each pair of a bucket's shards.
     shards = F.coalesce(F.ceil(F.col("count") / _BUCKET_SETS), F.lit(1))
@@ -76,33 +93,33 @@ def _tiles(sets: DataFrame, kept: int) -> DataFrame:
     return (
         reduce(lambda left, right: left.union(right), settled, sized)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), shards - 1)))
-        .groupBy("bucket", tile)
-        .agg(F.collect_list(F.struct("set_id", "skills")).alias("members"))
-        .where(F.size("members") > 1)
-        .select("members")
+        .select("set_id", "bucket", (tile[0] * shards + tile[1]).alias("tile"))
     )
 
 
-def _split(members: DataFrame, kept: int) -> DataFrame:
+def _split(members: DataFrame, sets: DataFrame, kept: int) -> DataFrame:
     """Deal the ``count`` members of each bucket into parts by one more MinHash value.
 
     The smallest sets also join every part, so that a set unlike all others is not left alone.
     """
     parts = F.ceil(4 * F.col("count") / _BUCKET_SETS)
-    dealt = members.withColumn("part", F.pmod(_min_hash(F.col("bucket")), parts))
-    smallest = top_rows(members.distinct(), ["bucket"], [F.size("skills"), "set_id"], kept)
-    copies = smallest.drop("rank_no").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    own_part = F.pmod(_min_hash(F.col("bucket")), parts)
+    dealt = members.join(sets, "set_id").withColumn("part", own_part).drop("skills")
+    # A dense rank lets each task drop all but its smallest sets, even if some are listed twice.
+    place = F.dense_rank().over(Window.partitionBy("bucket").orderBy("size", "set_id"))
+    smallest = members.withColumn("place", place).where(F.col("place") <= kept).distinct()
+    copies = smallest.drop("place").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
     bucket = F.xxhash64("bucket", "part").alias("bucket")
-    return dealt.unionByName(copies).select("set_id", "skills", bucket)
+    return dealt.unionByName(copies).select("set_id", "size", bucket)
 
 
-def _closest(tiles: DataFrame, count: int) -> DataFrame:
-    """``(set_id, other_id, similarity)`` of each set's ``count`` best others in each tile."""
+def _closest(tiles: DataFrame, sets: DataFrame, count: int) -> DataFrame:
+    """Each set's ``count`` best others in each tile, as far as they beat its ``bar``."""
 
     def compare(members: pa.StructArray) -> Iterator[tuple[np.ndarray, ...]]:
         ids, firsts = np.unique(members.field("set_id").to_numpy(), return_index=True)
         skills, rows = members.field("skills").take(firsts), np.arange(len(ids))
-        sizes = skills.value_lengths().to_numpy()
+        sizes, bars = skills.value_lengths().to_numpy(), members.field("bar").to_numpy()[firsts]
         codes = skills.flatten().dictionary_encode().indices.to_numpy()
         # A skill that only one member has needs no column.
         is_shared = np.bincount(codes) > 1
@@ -113,8 +130,10 @@ def _closest(tiles: DataFrame, count: int) -> DataFrame:
         similarity /= sizes[:, None] + sizes - similarity
         similarity[rows, rows] = 0
         for _ in range(min(count, len(ids))):
-            best = similarity.argmax(axis=1)
-            yield ids, ids[best], similarity[rows, best]
+            best = similarity[rows].argmax(axis=1)
+            is_better = similarity[rows, best] > bars[rows]
+            rows, best = rows[is_better], best[is_better]
+            yield ids[rows], ids[best], similarity[rows, best]
             similarity[rows, best] = 0
 
     def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,8 +143,14 @@ def _closest(tiles: DataFrame, count: int) -> DataFrame:
                     columns = [np.concatenate(column) for column in zip(*found)]
                     yield pa.record_batch(columns, names=["set_id", "other_id", "similarity"])
 
-    pairs = tiles.mapInArrow(closest, "set_id bigint, other_id bigint, similarity double")
-    return pairs.where(F.col("similarity") > 0)
+    return (
+        tiles.join(sets, "set_id")
+        .groupBy("bucket", "tile")
+        .agg(F.collect_list(F.struct("set_id", "skills", "bar")).alias("members"))
+        .where(F.size("members") > 1)
+        .select("members")
+        .mapInArrow(closest, "set_id bigint, other_id bigint, similarity double")
+    )
 
 
 def _best_ads(sets: DataFrame, pairs: DataFrame, kept: int) -> DataFrame:
