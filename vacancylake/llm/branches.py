@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.llm.routing import Router, most_parts
-from vacancylake.llm.vectors import to_matrix
+from vacancylake.llm.vectors import is_drawn, to_matrix
 from vacancylake.operators.ranking import top_rows
 from vacancylake.runtime import stage
 
@@ -66,9 +66,9 @@ class Branches:
             return pa.table({"part": [part], "router": [pickle.dumps(router)]})
 
         # Only about twice as many vectors as are needed are shuffled.
-        is_drawn = F.xxhash64("vec_id") / 2.0**64 + 0.5 < 2 * sample_rows / _size_of_part(sizes)
-        drawn, order = rows.where(is_drawn)["part", "embedding"].distinct(), F.xxhash64("embedding")
-        samples = top_rows(drawn, ["part"], [order], sample_rows).repartition(len(sizes), "part")
+        drawn = rows.where(is_drawn(2 * sample_rows / _size_of_part(sizes)))["part", "embedding"]
+        samples = top_rows(drawn.distinct(), ["part"], [F.xxhash64("embedding")], sample_rows)
+        samples = samples.repartition(len(sizes), "part")
         routers = samples.groupBy("part").applyInArrow(fitted, "part long, router binary")
         width = min(math.ceil(max(sizes.values()) / leaf_rows), most_parts(sample_rows))
         return cls(stage(routers, "routers"), sizes, width)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from vacancylake.llm.branches import Branches, block_runs
 from vacancylake.llm.routing import GRAPH_DEGREE, Router
 from vacancylake.llm.tasks import offsets, ship_library
-from vacancylake.llm.vectors import is_sound, sample_matrix, to_matrix, vector_lengths
+from vacancylake.llm.vectors import is_drawn, is_sound, sample_matrix, to_matrix, vector_lengths
 from vacancylake.operators.ranking import top_rows
 from vacancylake.runtime import stage
 
@@ -84,7 +84,10 @@ class NeighbourIndex:
         ship_library(vectors.sparkSession)
         rows = _one_per_id(vectors, length)
         total = vectors.where(F.size("embedding") == length).count()
-        parts, sample = parts or max(math.isqrt(total), 1), sample_matrix(rows, length, sample_rows)
+        parts = parts or max(math.isqrt(total), 1)
+        # The sample ends in one task, so little more than is needed sets out for it.
+        drawn = rows.where(is_drawn(1.25 * sample_rows / max(total, 1)))
+        sample = sample_matrix(drawn, length, sample_rows)
         probes, known = np.split(sample, [min(len(sample) // 5, PROBE_ROWS)])
         router = Router.fit(known, parts)
 

@@ -25,6 +25,7 @@ _STEPS = 600
 _RATE = 0.003
 _ROWS_PER_STEP = 256
 _ROWS_AT_ONCE = 256
+_LANES_PER_NEIGHBOUR = 24
 _MAX_INPUT = 1e4
 
 
@@ -99,12 +100,21 @@ def most_parts(sample_rows: int) -> int:
 
 
 def nearest_rows(queries: np.ndarray, points: np.ndarray, count: int) -> np.ndarray:
-    """The rows of each query's ``count`` nearest points, in no order."""
+    """The rows of each query's ``count`` nearest points.
+
+    The nearest points of a few lanes bound the distance, so only a short list has to be sorted.
+    """
+    lanes = min(len(points), _LANES_PER_NEIGHBOUR * count)
     halves = (points * points).sum(axis=1) / 2
     found = np.empty((len(queries), count), np.int64)
     for start in range(0, len(queries), _ROWS_AT_ONCE):
         distances = halves - queries[start : start + _ROWS_AT_ONCE] @ points.T
-        found[start : start + _ROWS_AT_ONCE] = distances.argpartition(count - 1, axis=1)[:, :count]
+        dealt = distances[:, : len(points) // lanes * lanes].reshape(len(distances), -1, lanes)
+        bounds = np.partition(dealt.min(axis=1), count - 1, axis=1)[:, count - 1, None]
+        rows, columns = np.divmod(np.flatnonzero(distances <= bounds), len(points))
+        ranked = columns[np.lexsort((distances[rows, columns], rows))]
+        firsts = rows.searchsorted(np.arange(len(distances)))
+        found[start : start + _ROWS_AT_ONCE] = ranked[firsts[:, None] + np.arange(count)]
     return found
 
 

@@ -25,6 +25,11 @@ def to_matrix(embeddings: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray
     return pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(-1, length)
 
 
+def is_drawn(share: Column | float) -> Column:
+    """Whether a row is in a repeatable sample of about this share, by the hash of ``vec_id``."""
+    return F.xxhash64("vec_id") / 2.0**64 + 0.5 <= share
+
+
 def sample_matrix(vectors: DataFrame, length: int, max_rows: int) -> np.ndarray:
     """At most ``max_rows`` distinct embeddings, chosen and ordered by their hashes."""
     chosen = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(max_rows)
