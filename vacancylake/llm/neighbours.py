@@ -3,7 +3,7 @@
 Every vector is filed under the part that a ``Router`` finds most probable, and within a large part
 under the most probable leaf of its own router (see ``branches``). A query visits every leaf whose odds
 against its best one reach a floor, so a query deep inside a leaf visits few and one near borders
-many. The floor is set on the true neighbours of held-out vectors, found by one scan of all rows.
+many. The floor is set on the true neighbours of sampled vectors, found by one scan of all rows.
 
 The visited vectors are ranked by their exact distance. Leaves are split into blocks, so a task
 holds one block of bounded size while that block's queries stream past it.
@@ -33,7 +33,7 @@ SAMPLE_ROWS = 16_384
 BLOCK_ROWS = 65_536
 RECALL = 0.97
 
-# So many held-out vectors set the floor.
+# So many held-out vectors, and as many that the router learnt from, set the floor.
 PROBE_ROWS = 256
 
 # A task holds about this many distances, or components of vector pairs, at a time.
@@ -57,7 +57,7 @@ class NeighbourIndex:
 
     Attributes:
         sizes: The number of rows in each leaf of each part. A leaf's number is its place in here.
-        neighbour_scores: The scores of the leaves that held-out vectors had to visit.
+        neighbour_scores: The scores of the leaves that sampled vectors had to visit.
     """
 
     router: Router
@@ -100,7 +100,7 @@ class NeighbourIndex:
         counts = rows.groupBy("leaf").count().toArrow()
         sizes = np.zeros((router.parts, branches.width), np.int64)
         sizes.put(counts["leaf"].to_numpy(), counts["count"].to_numpy())
-        scores = _neighbour_scores(router, branches, rows, probes)
+        scores = _neighbour_scores(router, branches, rows, probes, known[: len(probes)])
         return cls(router, branches, rows, sizes, scores)
 
     def visits(self, queries: DataFrame, count: int = 10, recall: float = RECALL) -> DataFrame:
@@ -187,9 +187,13 @@ def _chosen(scores: np.ndarray, sizes: np.ndarray, floor: float, count: int) ->
 
 
 def _neighbour_scores(
-    router: Router, branches: Branches, rows: DataFrame, probes: np.ndarray
+    router: Router, branches: Branches, rows: DataFrame, held_out: np.ndarray, known: np.ndarray
 ) -> np.ndarray:
-    """The sorted scores that ``probes`` give the leaves of their true neighbours among all rows."""
+    """The sorted scores that some vectors give the leaves of their true neighbours among all rows.
+
+    A router is surer of the vectors that it learnt from, so the lower of both kinds counts.
+    """
+    probes = np.vstack([held_out, known])
     if not len(probes) or router.parts * branches.width == 1:
         return np.array([-np.inf])
     # Probes are numbered below zero, so that none is taken for a leaf.
@@ -208,7 +212,9 @@ def _neighbour_scores(
     wanted = nearest.where("rank > 1").toArrow()
     asking, leaves = ~wanted["query_id"].to_numpy(), wanted["vec_id"].to_numpy()
     scores = router.scores(probes)[asking, leaves // branches.width]
-    return np.sort(scores + branches.scores_of(probes, asking, leaves))
+    scores += branches.scores_of(probes, asking, leaves)
+    is_known = asking >= len(held_out)
+    return np.minimum(np.sort(scores[is_known]), np.sort(scores[~is_known]))
 
 
 def _one_per_id(vectors: DataFrame, length: int) -> DataFrame:
