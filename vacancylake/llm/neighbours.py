@@ -1,9 +1,10 @@
 """Approximate nearest neighbours over learned partitions.
 
 Every vector is filed under the part that a ``Router`` finds most probable, and within a large part
-under the most probable leaf of its own router (see ``branches``). A query visits every leaf whose odds
-against its best one reach a floor, so a query deep inside a leaf visits few and one near borders
-many. The floor is set on the true neighbours of sampled vectors, found by one scan of all rows.
+under the most probable leaf of its own router (see ``branches``). A query visits every leaf whose
+odds against its best one reach a floor, so a query deep inside a leaf visits few and one near
+borders many. The floor is set on the true neighbours of sampled vectors, found by one scan of all
+rows.
 
 The visited vectors are ranked by their exact distance. Leaves are split into blocks, so a task
 holds one block of bounded size while that block's queries stream past it.
