@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests.builders import contents, frame, queued, write_tables
-from vacancylake.operators.sieves import sieve
+from vacancylake.operators.sieves import sieve, sift
 from vacancylake.schemas import QUEUE, STORE_KEY, Table, by_hash
 from vacancylake.sources import store as store_module
 from vacancylake.sources.ranges import Ranges
@@ -83,3 +83,12 @@ def test_a_sieve_keeps_every_match_even_when_it_is_overfull(spark):
     for words, most in ((1 << 22, 1_000), (256, 2_500), (1, 50_000)):
         kept = sieve(rows, keys, ["id", "name"], words)
         assert kept.where("id % 50 = 0").count() == 1_000 <= kept.count() <= most
+
+
+def test_sifting_puts_every_row_on_one_side_and_no_match_among_the_rest(spark):
+    rows = spark.range(3_000).selectExpr("id", "nullif(id % 1000, 0) AS key")
+    keys = rows.where("id % 100 = 0")
+    for words in (1 << 22, 1):
+        passed, rest = (side.collect() for side in sift(rows, keys, ["key"], words))
+        assert sorted(row.id for row in passed + rest) == list(range(3_000))
+        assert rest and all(row.id % 100 for row in rest)

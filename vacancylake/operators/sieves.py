@@ -23,10 +23,27 @@ def sieve(
     there are, which is broadcast. So ``rows`` are never shuffled, and a hot key does no harm. Each
     key sets three bits of one word, and words without a bit are left out: few keys make few rows.
     """
+    probed, passes = _probe(rows, keys, columns, words, "inner")
+    return probed.where(passes).select(*rows.columns)
+
+
+def sift(
+    rows: DataFrame, keys: DataFrame, columns: Sequence[str], words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``sieve`` passes, and the rest, which are sure to match none of ``keys``."""
+    probed, passes = _probe(rows, keys, columns, words, "left")
+    rest = probed.where(f"({passes}) IS NOT TRUE").select(*rows.columns)
+    return sieve(rows, keys, columns, words), rest
+
+
+def _probe(
+    rows: DataFrame, keys: DataFrame, columns: Sequence[str], words: int, how: str
+) -> tuple[DataFrame, str]:
+    """``rows`` joined with their word of the filter, and SQL for whether it has all their bits."""
     digest = f"xxhash64({', '.join(columns)})"
     word = f"pmod(shiftright({digest}, {6 * _BITS_PER_KEY}), {words}) AS sieve_word"
     places = (f"int(shiftright({digest}, {6 * turn}) & 63)" for turn in range(_BITS_PER_KEY))
     bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
     filled = keys.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS sieve_bits"))
-    probed = rows.selectExpr("*", word).join(F.broadcast(filled), "sieve_word")
-    return probed.where(f"({bits}) & ~sieve_bits = 0").select(*rows.columns)
+    probed = rows.selectExpr("*", word).join(F.broadcast(filled), "sieve_word", how)
+    return probed, f"({bits}) & ~sieve_bits = 0"
