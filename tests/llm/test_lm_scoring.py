@@ -25,7 +25,7 @@ from vacancylake.llm.bilinear import (
     Priors,
     contexts_of,
 )
-from vacancylake.llm.lm_scoring import SPLITTING, fit_language_model, score_texts
+from vacancylake.llm.lm_scoring import SPLITTING, fit_language_model, score_texts, score_tokens
 from vacancylake.llm.words import Words
 
 
@@ -81,6 +81,20 @@ def test_joined_words_score_as_if_they_had_been_broadcast(spark, training, model
         assert tuple(joined[doc_id]) == pytest.approx(tuple(row), rel=1e-6)
 
 
+def test_token_scores_add_up_to_the_score_of_their_text(spark, training, model):
+    texts = ["Good morning", "morning good", f"unseen {'y' * 100_000}", training[0], *ODD_TEXTS]
+    docs = documents(spark, enumerate(texts), "token", "position")
+    tokens = sorted(score_tokens(docs, model).collect())
+    for doc_id, text in by(score_texts(docs, model), "doc_id").items():
+        _, positions, words, base_scores, scores = zip(*(t for t in tokens if t.doc_id == doc_id))
+        assert list(positions) == list(range(text.n_tokens))
+        assert [word.encode() or None for word in words] == tokens_of(texts[doc_id])
+        assert (sum(base_scores), sum(scores)) == pytest.approx((text.base_score, text.score))
+    expected, surprising = [row.score for row in tokens if row.token == "morning"][:2]
+    assert expected > surprising and all(row.score < 0 for row in tokens)
+    assert score_tokens(documents(spark, []), model).isEmpty()
+
+
 def test_the_probabilities_of_all_next_words_add_up_to_one(model):
     words, uses = zip(*model.counts.collect())
     tokens = model.lexicon.read(Words.of(pa.array([f"good {word}" for word in words]), SPLITTING))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import copy
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.llm.bilinear import SYMBOLS, Network, Priors, contexts_of
@@ -104,6 +104,11 @@ class LanguageModel:
     lexicon: Lexicon
     network: Network
 
+    @property
+    def unknown_score(self) -> float:
+        """The log10 probability of the unknown word."""
+        return math.log10(SMOOTHING / (self.tokens + SMOOTHING * (self.types + 1)))
+
 
 def fit_language_model(docs: DataFrame, epochs: int = 1, mixes: int = MIXES) -> LanguageModel:
     """Count, and learn from, every token of every ``text``, ``epochs`` times.
@@ -138,27 +143,23 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``n_known`` the number of its tokens that occurred in training. A null or empty text has just
     its end token. Repeated rows and null ids each get their row. Other columns are ignored.
     """
-    ship_library(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.network))
-    texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     sums = "n_tokens bigint, n_known bigint, weight double, gain double"
     schema = f"doc_id bigint, {sums}, rare array<struct<word: string, gain: float>>"
-    scored = texts.mapInArrow(partial(_score, shared), schema)
+    scored = _predicted(docs, model, _text_sums, schema)
     scored = stage(scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")
 
-    uses = F.col("uses")
     of_rare_words = (
         scored.select("row", F.inline("rare"))
         .join(model.counts.hint("merge"), "word")
         .groupBy("row")
         .agg(
             F.count("*").alias("rare_known"),
-            F.sum(F.log10(uses / SMOOTHING + 1)).alias("rare_weight"),
+            F.sum(_weight(F.col("uses"))).alias("rare_weight"),
             F.sum("gain").alias("rare_gain"),
         )
     )
-    unseen = math.log10(SMOOTHING / (model.tokens + SMOOTHING * (model.types + 1)))
-    base_score = F.col("n_tokens") * unseen + F.col("weight") + F.zeroifnull("rare_weight")
+    all_unknown = F.col("n_tokens") * model.unknown_score
+    base_score = all_unknown + F.col("weight") + F.zeroifnull("rare_weight")
     return scored.join(of_rare_words.hint("merge"), "row", "left").select(
         "doc_id",
         "n_tokens",
@@ -168,6 +169,32 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def score_tokens(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``(doc_id, position, token, base_score, score)`` for every token of every row.
+
+    They add up to the scores of ``score_texts``, and show where in a text the model is surprised.
+    Positions count from 0, and the last token of a text is ``END``. Odd rows are treated as there.
+    Only the tokens that are not common words are shuffled.
+    """
+    schema = "doc_id bigint, position bigint, word string, uses bigint, gain double"
+    tokens = stage(_predicted(docs, model, _token_rows, schema), "token-scores")
+    rare = tokens.where("uses = 0").drop("uses").join(model.counts.hint("merge"), "word", "left")
+    counted = tokens.where("uses > 0").unionByName(rare)
+    base_score = model.unknown_score + _weight(F.zeroifnull("uses"))
+    return counted.select(
+        "doc_id",
+        "position",
+        F.col("word").alias("token"),
+        base_score.alias("base_score"),
+        (base_score + F.when(F.isnotnull("uses"), F.col("gain")).otherwise(0)).alias("score"),
+    )
+
+
+def _weight(uses: Column) -> Column:
+    """What a word's count adds to the log10 probability of the unknown word."""
+    return F.log10(uses / SMOOTHING + 1)
+
+
 def _lexicon(counts: DataFrame, tokens: int) -> Lexicon:
     # Few words can be this frequent, so few are sorted.
     is_frequent = F.col("uses") >= tokens // (64 * COMMON_WORDS)
@@ -219,28 +246,58 @@ def _average(left: tuple[Network, int], right: tuple[Network, int]) -> tuple[Net
     return left[0].blended(right[0], right[1] / max(count, 1)), count
 
 
-def _score(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _predicted(
+    docs: DataFrame,
+    model: LanguageModel,
+    describe: Callable[[pa.Array, Tokens, np.ndarray], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """What ``describe`` makes of some ids, their tokens, and what its context adds to each one."""
+    ship_library(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.network))
+
+    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, network = shared.value
+        for rows, words in word_slices(batches, SPLITTING):
+            tokens = lexicon.read(words)
+            gains = network.log_gains(lexicon.priors, tokens.contexts, tokens.symbols)
+            yield describe(rows["doc_id"], tokens, gains / math.log(10))
+
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
+    return texts.mapInArrow(predict, schema)
+
+
+def _text_sums(ids: pa.Array, tokens: Tokens, gains: np.ndarray) -> pa.RecordBatch:
     """Each text's sums over its common words, and its other words, which may or may not be known.
 
     ``weight`` is what the counts add to the log10 probability of as many unknown words, and
     ``gain`` what the contexts add to that.
     """
-    lexicon, network = shared.value
-    for rows, words in word_slices(batches, SPLITTING):
-        tokens = lexicon.read(words)
-        gains = network.log_gains(lexicon.priors, tokens.contexts, tokens.symbols) / math.log(10)
-        is_common, firsts = (tokens.uses > 0)[tokens.codes], tokens.bounds[:-1]
-        weights = np.log10(tokens.uses / SMOOTHING + 1)[tokens.codes]
-        rare = np.flatnonzero(~is_common)
-        fields = [tokens.spellings.take(tokens.codes[rare]), gains[rare].astype(np.float32)]
-        listed = pa.StructArray.from_arrays(fields, ["word", "gain"])
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"],
-                "n_tokens": np.diff(tokens.bounds),
-                "n_known": np.add.reduceat(is_common, firsts, dtype=np.int64),
-                "weight": np.add.reduceat(weights, firsts),
-                "gain": np.add.reduceat(gains * is_common, firsts),
-                "rare": pa.ListArray.from_arrays(rare.searchsorted(tokens.bounds), listed),
-            }
-        )
+    is_common, firsts = (tokens.uses > 0)[tokens.codes], tokens.bounds[:-1]
+    weights = np.log10(tokens.uses / SMOOTHING + 1)[tokens.codes]
+    rare = np.flatnonzero(~is_common)
+    fields = [tokens.spellings.take(tokens.codes[rare]), gains[rare].astype(np.float32)]
+    listed = pa.StructArray.from_arrays(fields, ["word", "gain"])
+    return pa.record_batch(
+        {
+            "doc_id": ids,
+            "n_tokens": np.diff(tokens.bounds),
+            "n_known": np.add.reduceat(is_common, firsts, dtype=np.int64),
+            "weight": np.add.reduceat(weights, firsts),
+            "gain": np.add.reduceat(gains * is_common, firsts),
+            "rare": pa.ListArray.from_arrays(rare.searchsorted(tokens.bounds), listed),
+        }
+    )
+
+
+def _token_rows(ids: pa.Array, tokens: Tokens, gains: np.ndarray) -> pa.RecordBatch:
+    owners = np.repeat(np.arange(len(ids)), np.diff(tokens.bounds))
+    return pa.record_batch(
+        {
+            "doc_id": ids.take(owners),
+            "position": np.arange(len(owners)) - tokens.bounds[owners],
+            "word": tokens.spellings.take(tokens.codes),
+            "uses": tokens.uses[tokens.codes],
+            "gain": gains,
+        }
+    )
