@@ -1,5 +1,6 @@
 """Token ids, their entropy coding and their files, against the tokenizers library."""
 
+import os
 import random
 import zlib
 from pathlib import Path
@@ -45,6 +46,14 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, monkeypatch):
     assert by_word(encoder, [None, ""]) == [[], []]
 
 
+def test_encoding_leaves_the_environment_as_it_was(monkeypatch):
+    monkeypatch.setenv("RAYON_NUM_THREADS", "7")
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM", raising=False)
+    before = dict(os.environ)
+    by_word(WordEncoder(library(WORD_BPE)), ODD_TEXTS)
+    assert dict(os.environ) == before
+
+
 @pytest.mark.parametrize("as_text", [False, True])
 def test_a_spelled_special_token_is_that_token_unless_asked_otherwise(spark, as_text):
     docs, file = documents(spark, [(1, "a <|endoftext|> b")]), tokenizer_path("byte_bpe_50k.json")

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -108,10 +110,7 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer: Tokenizer, threads: int = 1, by_word: bool = True) -> None:
-        # The library would otherwise start a thread per core of the machine in every task.
-        os.environ["TOKENIZERS_PARALLELISM"] = str(threads > 1).lower()
-        os.environ["RAYON_NUM_THREADS"] = str(threads)
-        self._tokenizer = tokenizer
+        self._tokenizer, self._threads = tokenizer, threads
         self._words, self._ids = _NO_WORDS, _NO_IDS
         # Only batches are encoded by several threads, so with those no word counts as plain.
         self._spelling = {} if threads > 1 else self._find_spelling()
@@ -179,7 +178,8 @@ class WordEncoder:
         )
 
     def _encode_whole(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        with _using_threads(self._threads):
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
     def _find_spelling(self) -> dict[int, str]:
@@ -197,6 +197,23 @@ class WordEncoder:
         return {ord(" "): spaced[0].removesuffix("aa"), **letters}
 
 
+@contextmanager
+def _using_threads(threads: int) -> Iterator[None]:
+    """Keep the library from starting a thread per core of the machine in every task.
+
+    It takes this from the environment alone, which is put back because workers outlive their tasks.
+    """
+    wanted = {"TOKENIZERS_PARALLELISM": str(threads > 1).lower(), "RAYON_NUM_THREADS": str(threads)}
+    before = {name: os.environ[name] for name in wanted if name in os.environ}
+    os.environ.update(wanted)
+    try:
+        yield
+    finally:
+        for name in wanted:
+            del os.environ[name]
+        os.environ.update(before)
+
+
 def _to_list_array(ids: list[list[int]]) -> pa.ListArray:
     bounds = offsets(np.fromiter(map(len, ids), np.int64, len(ids)))
     flat = np.fromiter(chain.from_iterable(ids), np.uint32, bounds[-1])
