@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import by, contents
 from tests.llm.corpus import classes_of, documents, prose, sample_table
+from tests.measuring import measured
 from vacancylake.llm import queries
 from vacancylake.llm.jaccard import (
     JaccardJoin,
@@ -14,7 +15,6 @@ from vacancylake.llm.jaccard import (
     jaccard_classes,
     matched_depth,
     shingle_sets,
-    shingle_sets,
 )
 
 
@@ -63,6 +63,16 @@ def test_dropping_finds_the_lone_links_within_a_crowd(spark):
     assert sorted(by(kept, "doc_id")) == [0, *range(100, 180, 2)]
 
 
+def test_texts_without_a_candidate_are_not_shuffled(spark):
+    rng = random.Random(5)
+    texts = [prose(rng, 5000) for _ in range(100)]
+    docs = documents(spark, [*enumerate(texts), (1, texts[1]), (100, f"{texts[0]} more")])
+    with measured(spark) as cost:
+        kept = drop_near_duplicates(docs).collect()
+    assert sorted((row.doc_id, row.text) for row in kept) == list(enumerate(texts))
+    assert cost.bytes_shuffled < sum(map(len, texts)) / 5
+
+
 def test_the_sample_corpus_has_the_links_of_all_pairs(spark, sample_dir):
     texts = {key: row["text"] for key, row in sample_table(sample_dir, "documents").items()}
     assert_matches_all_pairs(queries.jaccard_join(spark, sample_dir), texts)

@@ -8,6 +8,8 @@ Near copies share a node in most trees. Nodes with the same least member, their
 therefore merged, so that a text is sent once per anchor and not once per tree. A pair is verified
 only under the anchor of the tree in which its labels agree longest, and so exactly once. The close
 copies in a large group are not compared with each other at all (see ``cores``).
+
+Most texts share a node with no other. Bloom filters of bounded size keep them out of the shuffles.
 """
 
 from __future__ import annotations
@@ -38,9 +40,11 @@ from vacancylake.llm.tasks import (
     distinct_documents,
     document_key,
     join_growing,
+    keyed_documents,
     valid_text,
     with_text_columns,
 )
+from vacancylake.operators.sieves import sieve, sift
 from vacancylake.runtime import stage
 
 # A low threshold takes more trees. A text's trees under one anchor are the bits of a bigint.
@@ -112,11 +116,16 @@ def drop_near_duplicates(
     first of those whose originals are in one class. An original counts for the rows with its id
     whose lines it all has.
     """
-    classes = _classes(docs, join, _connect)
-    leaders = classes.where("key = leader").select(F.col("key").alias("document"))
+    fates = _classes(docs, join, _connect).selectExpr("key AS document", "key != leader AS goes")
     if originals is not None:
-        leaders = leaders.join(_remnants(docs, originals, join), "document", "left_anti")
-    return join_growing(distinct_documents(docs), leaders, "document", "left_semi").select("row.*")
+        fates = fates.union(_remnants(docs, originals, join).withColumn("goes", F.lit(True)))
+    judged = fates.groupBy("document").agg(F.max("goes").alias("goes"), F.count("*").alias("count"))
+    copies = stage(judged.where("goes OR count > 1"), "copies")
+
+    suspects, unique = sift(keyed_documents(docs), copies, ["document"])
+    going = copies.where("goes").hint("merge")
+    staying = distinct_documents(suspects.select("row.*")).join(going, "document", "left_anti")
+    return unique.union(staying).select("row.*")
 
 
 def _remnants(docs: DataFrame, originals: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -147,7 +156,8 @@ def _classes(
     shards = members.groupBy("group").agg(
         F.ceil(F.sum(load)).alias("shards"), F.count("*").alias("population")
     )
-    links = compare(docs, join_growing(members, shards, "group"), partial(_verify, join, depth))
+    wanted = sieve(docs.withColumn("key", document_key()), members, ["key"]).drop("key")
+    links = compare(wanted, join_growing(members, shards, "group"), partial(_verify, join, depth))
     return classify(signed, nodes, links)
 
 

@@ -61,9 +61,14 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, hash: bigint>")
 
 
+def keyed_documents(docs: DataFrame) -> DataFrame:
+    """``(document, row)``: each whole row beside its ``document_key``."""
+    return docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+
+
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """``(document, row)`` with one whole row per ``document_key``. Each task sends on only one."""
-    rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+    """``keyed_documents`` with one row per key. Each task sends on only one."""
+    rows = keyed_documents(docs)
     others = F.xxhash64(F.col("row").dropFields("text").cast("string"))
     turn = F.row_number().over(Window.partitionBy("document").orderBy(others))
     return rows.withColumn("turn", turn).where("turn = 1").drop("turn")
