@@ -20,6 +20,11 @@ from vacancylake.llm.tasks import ship_library
 from vacancylake.operators.graphs import connected_components
 from vacancylake.runtime import join_summary, stage
 
+# A large group is first connected in shards this many times smaller than its usual ones.
+_RING_FINENESS = 4
+
+_TILE = ["group", "left", "right"]
+
 
 class Tile:
     """The members of two shards of one group, and the links found between them so far.
@@ -116,20 +121,24 @@ def deal_shards(members: DataFrame) -> DataFrame:
 
 def link_tiles(dealt: DataFrame, find_links: FindLinks) -> DataFrame:
     """Run ``find_links`` on every tile of ``deal_shards``, giving ``(node, parent, links)``."""
-    return _run_tiles(dealt, F.sequence(F.lit(0), F.col("partners") - 1), find_links)
+    tiles = _tiled(dealt, F.sequence(F.lit(0), F.col("partners") - 1))
+    # Rows that are partitioned by group already would otherwise keep all its tiles in one task.
+    return _run_tiles(tiles.repartition(*_TILE), find_links)
 
 
 def connect_tiles(members: DataFrame, find_links: FindLinks) -> DataFrame:
     """Enough links among ``(group, shards, node, copies, ...)`` to connect, but not to count.
 
-    Each shard first meets only itself and the next. That already joins up most of a large group of
-    near copies, and only the nodes outside its largest component must then meet all others.
+    A large group is first cut into a ring of small shards, each of which meets only itself and the
+    next. That already joins up most of a group of near copies, and only the nodes outside its
+    largest component must then meet all others. Ranges of tiles give all tasks as many rows.
     """
-    members, shard, shards = stage(members, "members"), F.col("shard"), F.col("shards")
+    members, shard, is_large = stage(members, "members"), F.col("shard"), F.col("shards") > 1
+    shards = F.when(is_large, _RING_FINENESS * F.col("shards")).otherwise(1)
     ring = F.array_distinct(F.array(*(F.pmod(shard + step, shards) for step in (-1, 0, 1))))
     evenly = members.withColumns({"shard": shard_of(shards), "core": F.col("node")})
-    near = _run_tiles(evenly, ring, find_links)
-    unfinished = members.where(shards > 3)
+    near = _run_tiles(_tiled(evenly, ring).repartitionByRange(*_TILE), find_links)
+    unfinished = members.where(is_large)
     if unfinished.isEmpty():
         return near
 
@@ -146,23 +155,24 @@ def shard_of(count: Column | str) -> Column:
     return F.pmod(F.xxhash64("node"), count)
 
 
-def _run_tiles(members: DataFrame, others: Column, find_links: FindLinks) -> DataFrame:
-    """Send each member to the tiles of its own ``shard`` with each of some others."""
-    ship_library(members.sparkSession)
+def _tiled(members: DataFrame, others: Column) -> DataFrame:
+    """Each member once for each tile of its own ``shard`` with one of some others."""
+    return (
+        members.withColumn("other", F.explode(others))
+        .withColumns({"left": F.least("shard", "other"), "right": F.greatest("shard", "other")})
+        .drop("shards", "population", "partners", "other")
+    )
+
+
+def _run_tiles(tiled: DataFrame, find_links: FindLinks) -> DataFrame:
+    ship_library(tiled.sparkSession)
 
     def summarize(key, rows):
         tile = Tile(*(part.as_py() for part in key), rows)
         find_links(tile)
         return tile.summary()
 
-    # Rows that are partitioned by group already would otherwise keep all its tiles in one task.
-    tiles = (
-        members.withColumn("other", F.explode(others))
-        .withColumns({"left": F.least("shard", "other"), "right": F.greatest("shard", "other")})
-        .drop("shards", "population", "partners", "other")
-        .repartition("group", "left", "right")
-        .groupBy("group", "left", "right")
-    )
+    tiles = tiled.groupBy(*_TILE)
     return stage(tiles.applyInArrow(summarize, "node bigint, parent bigint, links bigint"), "links")
 
 
