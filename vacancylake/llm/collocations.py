@@ -39,6 +39,8 @@ TRIE_BYTES = 16 << 20
 
 # The first pass counts this many candidates for each wanted phrase.
 _CANDIDATES_PER_WANTED = 4
+# They are the best so many of each random share of a language, so that no task ranks all of it.
+_CANDIDATES_PER_SHARE = 64
 
 _KEY = ["lang", "phrase"]
 
@@ -83,9 +85,8 @@ def mine_collocations(
     candidates = stage(found.select(*_KEY, _ceiling().alias("ceiling"), "bound"), "candidates")
     scored = partial(_scored, texts, candidates, rules, trie_phrases)
 
-    promise, count = [F.desc("ceiling"), F.desc("bound"), "phrase"], rules.top
-    likely = top_rows(candidates, ["lang"], promise, _CANDIDATES_PER_WANTED * count)
-    likely = stage(likely.select(*_KEY), "likely")
+    count = rules.top
+    likely = stage(_promising(candidates, _CANDIDATES_PER_WANTED * count), "likely")
     best = stage(top_rows(scored(likely), ["lang"], order, count, "rank"), "best")
 
     bars = best.where(F.col("rank") == count).select("lang", F.array("score", "a").alias("bar"))
@@ -133,6 +134,14 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(lang.alias("lang"), valid_text().alias("text"))
 
 
+def _promising(candidates: DataFrame, count: int) -> DataFrame:
+    """About ``count`` candidates of each language with high ceilings. Any choice ends alike."""
+    shares = math.ceil(count / _CANDIDATES_PER_SHARE)
+    dealt = candidates.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(shares)))
+    promise = [F.desc("ceiling"), F.desc("bound"), "phrase"]
+    return top_rows(dealt, ["lang", "share"], promise, math.ceil(count / shares)).select(*_KEY)
+
+
 def _count(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     trie, numbers = shared.value
     uses = np.zeros(len(numbers), np.int64)
