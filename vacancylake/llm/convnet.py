@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import compress
+from itertools import compress, islice
 
 import numpy as np
 
-from vacancylake.llm.hashing import WHOLE_WORD, count_hashes, passages
+from vacancylake.llm.hashing import WHOLE_WORD, count_hashes, mix, passages
 from vacancylake.llm.learning import Adam, sigmoid
 from vacancylake.llm.tasks import offsets
 
@@ -24,12 +24,17 @@ DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 
+# A feature is learnt if it is in this many texts.
+MIN_TEXTS = 2
+
+# A step of training draws this many texts of either class.
+TEXTS_PER_CLASS = 16
+
 # The row of the embeddings that stays zero: for unknown features and the gaps between texts.
 _BLANK = 0
 _SPAN = max(WIDTHS)
 _WORDS_AT_ONCE = 1 << 13
 
-_TEXTS_PER_STEP = 32
 _DROPOUT = 0.15
 _DENSE_RATE = 0.01
 _EMBEDDING_RATE = 1.0
@@ -46,37 +51,10 @@ _TAPS = np.arange(_SPAN).repeat(DIMENSIONS) < np.repeat(WIDTHS, FILTERS_PER_WIDT
 
 
 @dataclass
-class ConvNet:
-    """``features`` holds, in ascending order, the hash of each bucket after the blank one.
-
-    There is a bucket for every hash that two training texts share. Others embed as zero.
-    """
+class Vocabulary:
+    """``features`` holds, in ascending order, the hash of each bucket after the blank one."""
 
     features: np.ndarray
-    embeddings: np.ndarray
-    kernels: np.ndarray
-    biases: np.ndarray
-    output: np.ndarray
-    intercept: np.ndarray
-
-    @staticmethod
-    def fit(texts: Sequence[str], labels: np.ndarray, steps: int, seed: int = 0) -> ConvNet:
-        """Train on texts of both classes, drawing equally from either."""
-        trainer = _Trainer(texts, labels, np.random.default_rng(seed))
-        for step in range(steps):
-            trainer.step(pace=min(2 - 2 * step / steps, 1))
-        return trainer.net
-
-    def logits(self, texts: Sequence[str | None]) -> np.ndarray:
-        """One logit per whole text. All texts without a known word get the same."""
-        buckets, bounds = self.read(texts)
-        pooled = np.zeros((len(self.biases), len(texts)), np.float32)
-        for start, responses in self.responses(partial(self.embed, buckets), bounds[-1]):
-            first, last = np.searchsorted(bounds, [start, start + responses.shape[1] - 1], "right")
-            edges = np.maximum(bounds[first - 1 : last] - start, 0)
-            known = pooled[:, first - 1 : last]
-            np.maximum(known, np.maximum.reduceat(responses, edges, axis=1), out=known)
-        return (self.output.astype(float) @ pooled) + self.intercept
 
     def read(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The buckets of all words in a row, and where each text's start.
@@ -95,6 +73,16 @@ class ConvNet:
             done += len(rows)
         return buckets, bounds
 
+    def read_compactly(
+        self, texts: Sequence[str | None]
+    ) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+        """The buckets that some texts use, and how a vocabulary of only those would read them."""
+        buckets, bounds = self.read(texts)
+        is_used = np.zeros(len(self.features) + 1, bool)
+        is_used[buckets] = True
+        is_used[_BLANK] = False
+        return np.flatnonzero(is_used), (is_used.cumsum(dtype=np.int32)[buckets], bounds)
+
     def __getstate__(self) -> dict[str, np.ndarray]:
         """The directory is as large as the weights and soon made again, so it does not travel."""
         return {name: value for name, value in vars(self).items() if name != "_directory"}
@@ -116,6 +104,88 @@ class ConvNet:
             behind = behind[features.take(places[behind]) < hashes[behind]]
         return np.where(features.take(places) == hashes, places + 1, _BLANK)
 
+
+class Evidence:
+    """What the texts that hold each of some ``features`` say about it, by bucket.
+
+    ``counts`` has a row for either class, and ``totals`` are those rows' sums over all features.
+    """
+
+    def __init__(self, features: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> None:
+        self.features = features
+        self._counts = np.insert(counts * (counts.sum(axis=0) >= MIN_TEXTS), _BLANK, 0, axis=1)
+        self._shares = (totals + 1) / (totals.sum() + 2)
+
+    def log_odds(self, without: Sequence[int] = (0, 0)) -> np.ndarray:
+        """The log odds ratios, leaving out a number of texts of either class."""
+        negative, positive = (
+            np.log((seen - own).clip(0) / share + _PRIOR_TEXTS / self._shares.min())
+            for seen, own, share in zip(self._counts, without, self._shares)
+        )
+        return (positive - negative).astype(np.float32)
+
+    def trust(self) -> np.ndarray:
+        total = self._counts.sum(axis=0, dtype=np.float32)
+        return (total / (total + _TRUSTED_TEXTS)) ** 2
+
+
+@dataclass
+class ConvNet(Vocabulary):
+    """There is a bucket for every hash that two training texts share. Others embed as zero."""
+
+    embeddings: np.ndarray
+    kernels: np.ndarray
+    biases: np.ndarray
+    output: np.ndarray
+    intercept: np.ndarray
+
+    @staticmethod
+    def untrained(evidence: Evidence) -> ConvNet:
+        """A feature's noise comes from its hash, so it starts alike in every task that holds it."""
+        trust = evidence.trust()
+        embeddings = np.zeros((len(trust), DIMENSIONS), np.float32)
+        embeddings[:, 0] = evidence.log_odds()
+        for dimension in range(1, DIMENSIONS):
+            uniform = mix(evidence.features + np.uint64(dimension)).view(np.int64) / 2.0**63
+            embeddings[1:, dimension] = 0.1 * 3**0.5 * uniform * trust[1:]
+        kernels, filters = np.random.default_rng(0).normal(0, 0.1, _TAPS.shape) * _TAPS, len(_TAPS)
+        kernels[:, 0] += 0.5
+        dense = kernels, np.zeros(filters), np.full(filters, 1 / filters), -np.ones(1)
+        return ConvNet(evidence.features, embeddings, *(part.astype(np.float32) for part in dense))
+
+    @staticmethod
+    def fit(texts: Sequence[str], labels: np.ndarray, steps: int, seed: int = 0) -> ConvNet:
+        """Train in one process on texts of both classes, drawing equally from either."""
+        trainer = _Trainer(texts, labels, np.random.default_rng(seed))
+        trainer.run(steps)
+        return trainer.net
+
+    @property
+    def dense(self) -> list[np.ndarray]:
+        return [self.kernels, self.biases, self.output, self.intercept]
+
+    def dense_rows(self) -> np.ndarray:
+        """A copy of all weights but the embeddings, in rows as wide as theirs."""
+        flat = np.concatenate([part.ravel() for part in self.dense])
+        return np.pad(flat, (0, -len(flat) % DIMENSIONS)).reshape(-1, DIMENSIONS)
+
+    def set_dense_rows(self, rows: np.ndarray) -> None:
+        for part, start in zip(self.dense, offsets([part.size for part in self.dense])):
+            part.flat = rows.flat[start : start + part.size]
+
+    def logits(self, texts: Sequence[str | None]) -> np.ndarray:
+        """One logit per whole text. All texts without a known word get the same."""
+        return self.logits_of(*self.read(texts))
+
+    def logits_of(self, buckets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        pooled = np.zeros((len(self.biases), len(bounds) - 1), np.float32)
+        for start, responses in self.responses(partial(self.embed, buckets), bounds[-1]):
+            first, last = np.searchsorted(bounds, [start, start + responses.shape[1] - 1], "right")
+            edges = np.maximum(bounds[first - 1 : last] - start, 0)
+            known = pooled[:, first - 1 : last]
+            np.maximum(known, np.maximum.reduceat(responses, edges, axis=1), out=known)
+        return (self.output.astype(float) @ pooled) + self.intercept
+
     def embed(self, buckets: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The embeddings of the words at some places. Those beyond the end are blank."""
         return self.embeddings.take(buckets.take(places, axis=1, mode="clip"), axis=0).sum(axis=0)
@@ -131,8 +201,8 @@ class ConvNet:
             yield start, self.kernels @ windows.T + self.biases[:, None]
 
 
-class _Trainer:
-    """Gradient descent that also works with a few hundred texts.
+class Descent:
+    """Gradient descent on some ``rows`` of read texts, which also works with a few hundred.
 
     From a purely random start those would be learnt by heart before the telling words were found.
     So the first dimension of an embedding starts at the feature's log odds ratio, as in Li et al.
@@ -140,32 +210,29 @@ class _Trainer:
     """
 
     def __init__(
-        self, texts: Sequence[str], labels: np.ndarray, random: np.random.Generator
+        self,
+        net: ConvNet,
+        evidence: Evidence,
+        words: tuple[np.ndarray, np.ndarray],
+        labels: np.ndarray,
+        rows: np.ndarray,
+        random: np.random.Generator,
     ) -> None:
-        features, counts = _count_texts(texts, labels)
-        shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-
-        def evidence(seen: np.ndarray) -> np.ndarray:
-            negative, positive = np.log(seen.clip(0) / shares + _PRIOR_TEXTS / shares.min())
-            return positive - negative
-
-        is_shared = counts.sum(axis=0) >= 2
-        features, owned = features[is_shared], np.insert(counts[:, is_shared], _BLANK, 0, axis=1)
-
-        total = owned.sum(axis=0)
-        self._trust = ((total / (total + _TRUSTED_TEXTS)) ** 2).astype(np.float32)[:, None]
-        without_one = [evidence(owned - one[:, None]) for one in np.eye(2)]
-        self._own_share = evidence(owned) - np.stack(without_one)
-        embeddings = random.normal(0, 0.1, (len(total), DIMENSIONS)) * self._trust
-        embeddings[:, 0] = evidence(owned)
-        kernels, filters = random.normal(0, 0.1, _TAPS.shape) * _TAPS, len(_TAPS)
-        kernels[:, 0] += 0.5
-        weights = embeddings, kernels, np.zeros(filters), np.full(filters, 1 / filters), -np.ones(1)
-        self.net = net = ConvNet(features, *(array.astype(np.float32) for array in weights))
+        self.net, self._dense = net, Adam(net.dense)
+        self._trust = evidence.trust()[:, None]
+        without_one = [evidence.log_odds(without=one) for one in ((1, 0), (0, 1))]
+        self._own_share = evidence.log_odds() - np.stack(without_one)
 
         self._random, self._labels = random, labels
-        self._buckets, self._bounds = net.read(texts)
-        self._dense = Adam([net.kernels, net.biases, net.output, net.intercept])
+        self._buckets, self._bounds = words
+        classes = [rows[labels[rows] == value] for value in np.unique(labels[rows])]
+        self._queues = [_shuffled_passes(some, random) for some in classes]
+        self.steps_per_pass = -(-max(map(len, classes)) // TEXTS_PER_CLASS)
+
+    def run(self, steps: int, turn: int = 0, turns: int = 1) -> None:
+        """Take one of several turns of training, whose pace falls over their second half."""
+        for step in range(steps):
+            self.step(pace=min(2 - 2 * (turn + step / steps) / turns, 1))
 
     def step(self, pace: float) -> None:
         """Learn from one draw. Only the window where a filter peaks passes gradient back."""
@@ -201,13 +268,32 @@ class _Trainer:
 
     def _draw(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The buckets, offsets and labels of some texts, with some features dropped out."""
-        classes, bounds = (np.flatnonzero(self._labels == value) for value in (0, 1)), self._bounds
-        rows = np.concatenate([self._random.choice(some, _TEXTS_PER_STEP // 2) for some in classes])
+        rows = np.array([row for queue in self._queues for row in islice(queue, TEXTS_PER_CLASS)])
+        bounds = self._bounds
         buckets = np.hstack([self._buckets[:, bounds[row] : bounds[row + 1]] for row in rows])
         buckets[self._random.random(buckets.shape, np.float32) < _DROPOUT] = _BLANK
         return buckets, offsets(bounds[rows + 1] - bounds[rows]), self._labels[rows]
 
 
+class _Trainer(Descent):
+    """Descent from an untrained net, on texts that are all at hand."""
+
+    def __init__(
+        self, texts: Sequence[str], labels: np.ndarray, random: np.random.Generator
+    ) -> None:
+        features, counts = count_texts(texts, labels)
+        is_shared = counts.sum(axis=0) >= MIN_TEXTS
+        evidence = Evidence(features[is_shared], counts[:, is_shared], counts.sum(axis=1))
+        net = ConvNet.untrained(evidence)
+        super().__init__(net, evidence, net.read(texts), labels, np.arange(len(texts)), random)
+
+
+def _shuffled_passes(rows: np.ndarray, random: np.random.Generator) -> Iterator[int]:
+    """Rows without end. None comes again before all have come."""
+    while True:
+        yield from random.permutation(rows)
+
+
 def _word_features(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For some words at a time, in order: their texts' rows and one hash per prefix length."""
     for passage in passages(texts, "alphanumeric"):
@@ -215,16 +301,18 @@ def _word_features(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np
         yield rows, np.stack([passage.word_hashes(prefix) for prefix in PREFIXES])
 
 
-def _count_texts(texts: Sequence[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All features, and in how many texts of either class each is. A passage counts as a text."""
+def count_texts(
+    texts: Sequence[str], labels: np.ndarray, classes: int = 2
+) -> tuple[np.ndarray, np.ndarray]:
+    """All features, and in how many texts of each class each is. A passage counts as a text."""
 
     def features_by_text(label: int) -> Iterator[np.ndarray]:
         for rows, hashes in _word_features(list(compress(texts, labels == label))):
             yield from map(np.unique, np.split(hashes, np.flatnonzero(np.diff(rows)) + 1, axis=1))
 
-    counted = [count_hashes(features_by_text(label)) for label in (0, 1)]
-    features = np.union1d(counted[0][0], counted[1][0])
-    counts = np.zeros((2, len(features)))
+    counted = [count_hashes(features_by_text(label)) for label in range(classes)]
+    features, _ = count_hashes(hashes for hashes, _ in counted)
+    counts = np.zeros((classes, len(features)), np.int64)
     for value, (hashes, uses) in enumerate(counted):
         counts[value, np.searchsorted(features, hashes)] = uses
     return features, counts

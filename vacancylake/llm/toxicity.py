@@ -7,27 +7,25 @@ language. A text's language is identified from the text itself, so a score depen
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylake.llm.convnet import ConvNet
 from vacancylake.llm.language import LanguageFilters
-from vacancylake.llm.learning import Sample, fit_logistic, labelled_sample, sigmoid
+from vacancylake.llm.learning import sigmoid
+from vacancylake.llm.mixing import cross_validate
+from vacancylake.llm.shards import labelled_shards
 from vacancylake.llm.tasks import with_text_columns
 
-MAX_ROWS = 12_000
-MAX_BYTES = 24 << 20
+SHARD_ROWS = 2_000
+SHARD_BYTES = 8 << 20
 STEPS = 400
 
-_FOLDS = 3
-
 # How strongly the slope, the common threshold and each language's own shift are held back.
 _SLOPE_RIDGE, _COMMON_RIDGE, _LANGUAGE_RIDGE = 1.0, 0.01, 1.0
 
@@ -54,28 +52,29 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     languages: LanguageFilters,
-    max_rows: int = MAX_ROWS,
-    max_bytes: int = MAX_BYTES,
+    shard_rows: int = SHARD_ROWS,
+    shard_bytes: int = SHARD_BYTES,
     steps: int = STEPS,
 ) -> ToxicityModel:
-    """Learn ``labels.toxic`` from at most ``max_rows`` labelled texts and ``max_bytes``.
+    """Learn ``labels.toxic``. The word counts, the net and the thresholds use every labelled text.
+
+    A task trains on about ``shard_rows`` texts and ``shard_bytes`` at a time. The net takes at
+    least ``steps`` steps, and as many as it needs to draw every text. Labels other than 0 and 1 are
+    ignored, a null text counts as empty, and copies of a text count once.
 
     Without examples of both classes, every text scores the share of toxic ones, counting one more
     clean text. With no labels at all nothing is toxic.
     """
-    sample = labelled_sample(docs, labels, "toxic", max_rows, max_bytes)
-    groups = len(languages.languages) + 1
-    if not sample.has_both_classes:
-        return ToxicityModel(None, languages, 0.0, np.full(groups, -sample.log_odds(default=0)))
-
-    net, logits, numbers = _cross_validate(docs.sparkSession, sample, languages, steps)
-    in_language = np.eye(groups)[numbers]
-    slope, common, *shifts = fit_logistic(
-        np.column_stack([logits, np.ones(len(logits)), in_language]),
-        sample.labels,
-        sample.weights,
-        np.array([_SLOPE_RIDGE, _COMMON_RIDGE, *[_LANGUAGE_RIDGE] * groups]),
-    )
+    shards = labelled_shards(docs, labels, "toxic", shard_rows, shard_bytes)
+    sizes, groups = shards.sizes.sum(axis=0), len(languages.languages) + 1
+    if not sizes.all():
+        clean, toxic = sizes + [1, 0] + 0.01
+        return ToxicityModel(None, languages, 0.0, np.full(groups, -np.log(toxic / clean)))
+
+    net, logits = cross_validate(shards, languages, steps)
+    # The weights average 1 and restore the classes' shares among the documents, copies included.
+    weights = shards.documents / shards.documents.sum() * sizes.sum() / sizes
+    slope, common, *shifts = _calibrate(logits, weights, groups)
     # A slope below zero can only be noise, and would turn the ranking around.
     return ToxicityModel(net, languages, max(slope, 0.01), -(common + np.array(shifts)))
 
@@ -95,30 +94,41 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_text_columns(docs, score, {"score": "double", "predicted": "int"})
 
 
-def _cross_validate(
-    spark: SparkSession, sample: Sample, languages: LanguageFilters, steps: int
-) -> tuple[ConvNet, np.ndarray, np.ndarray]:
-    """The whole sample's net, each text's logit from a net that has not seen it, and its language.
+def _calibrate(logits: DataFrame, weights: np.ndarray, groups: int) -> np.ndarray:
+    """The slope, the common shift and each language's own that fit ``(label, language, logit)``.
 
-    The nets are trained side by side, one per task.
+    This is a logistic regression by Newton's method, with ``weights`` by label. Each step takes six
+    sums per language over all rows. Language -1 is the last of the ``groups``.
     """
-    splits = [(sample, None), *sample.splits(_FOLDS)]
-    shared = spark.sparkContext.broadcast((sample.texts, splits, languages))
-
-    def train(number: int) -> bytes:
-        texts, all_splits, filters = shared.value
-        training, unseen = all_splits[number]
-        net = ConvNet.fit(training.texts, training.labels, steps)
-        if unseen is None:
-            return pickle.dumps(net)
-        tested = list(compress(texts, unseen))
-        return pickle.dumps((net.logits(tested), filters.identify(tested)[0]))
-
-    trained = F.arrow_udf(lambda numbers: pa.array(map(train, numbers.to_pylist())), "binary")
-    results = spark.range(len(splits), numPartitions=len(splits)).select(trained("id")).collect()
-    net, *parts = (pickle.loads(row[0]) for row in results)
-    shared.destroy()
-    logits, numbers = np.zeros(len(sample.texts)), np.zeros(len(sample.texts), np.int64)
-    for (_, unseen), part in zip(splits[1:], parts):
-        logits[unseen], numbers[unseen] = part
-    return net, logits, numbers
+    ridge = np.array([_SLOPE_RIDGE, _COMMON_RIDGE, *[_LANGUAGE_RIDGE] * groups])
+    logit, label, group = F.col("logit"), F.col("label"), F.pmod("language", F.lit(groups))
+    weight = F.lit(weights.tolist())[label]
+
+    def loss_and_step(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
+        slope, common, *shifts = coefficients.tolist()
+        odds = slope * logit + common + F.lit(shifts)[group]
+        chance = 0.5 + 0.5 * F.tanh(0.5 * odds)
+        misfit = F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds))) - label * odds
+        errors = [(chance - label) * logit**power for power in (1, 0)]
+        spreads = [chance * (1 - chance) * logit**power for power in (2, 1, 0)]
+        sums = [F.sum(weight * term) for term in (misfit, *errors, *spreads)]
+
+        loss, gradient = ridge @ coefficients**2 / 2, ridge * coefficients
+        curvature = np.diag(ridge)
+        for number, lost, *pulls, square, cross, flat in logits.groupBy(group).agg(*sums).collect():
+            used = np.zeros((2, len(ridge)))
+            used[0, 0] = used[1, 1] = used[1, 2 + number] = 1
+            loss += lost
+            gradient += pulls @ used
+            curvature += used.T @ [[square, cross], [cross, flat]] @ used
+        return loss, np.linalg.solve(curvature, gradient)
+
+    best = np.append(1.0, np.zeros(groups + 1))
+    least, step = loss_and_step(best)
+    while np.abs(step).max() > 1e-4:
+        loss, next_step = loss_and_step(best - step)
+        if loss < least:
+            best, least, step = best - step, loss, next_step
+        else:
+            step = step / 2
+    return best - step
