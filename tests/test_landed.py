@@ -103,6 +103,32 @@ def test_a_second_refresh_reads_only_what_has_landed_since(spark, tmp_path, land
     assert contents(kept.where("newest.seq > 50000").select("newest.seq")) == [(50_001,), (90_000,)]
 
 
+def test_a_refresh_searches_new_files_for_the_newest_fetches_once(spark, tmp_path, landing):
+    store = store_of(spark, tmp_path, vacancies=[vacancy(n, last_checked=STALE) for n in (1, 2)])
+    others = [fetch(seq, f"other-{seq % 10}", body="{}") for seq in range(ARCHIVED)]
+    land(landing, "all", fetches=[*others, titled(90_000, "1", "Fresh", NOW)])
+    with measured(spark) as cost:
+        loading.refresh_stale(store, landing, taxonomy_of(spark), NOW)
+    assert titles(store) == [("1", "Fresh"), ("2", "Stored title")]
+    # One scan fills the digest, and one fetches the bodies.
+    assert cost.rows_read < 2.1 * ARCHIVED
+
+
+@pytest.mark.parametrize("digest", [False, True])
+def test_odd_fetches_load_alike_with_and_without_the_digest(spark, tmp_path, landing, digest):
+    queue = [queued(n, web_id) for n, web_id in enumerate(["1", "2", "3", "", None], 1)]
+    store = store_of(spark, tmp_path, vacancies=[vacancy(1)], unscanned_vacancies=queue)
+    good = [titled(n, web_id, "Fresh", NOW) for n, web_id in enumerate(["1", "2", None], 1)]
+    land(landing, "first", fetches=[*good, *good, fetch(4, "3", body=None)])
+    land(landing, "again", fetches=good)
+    land(landing, "empty", fetches=[])
+    claimed, taxonomy = claims.claim_pending(store, NOW), taxonomy_of(spark)
+    with store.change() as draft:
+        loaded = loading.load(draft, landing, taxonomy, NOW, queued=claimed, digest=digest)
+    outcomes = ["already_stored", "inserted", "fetch_failed", "no_payload", "no_payload"]
+    assert contents(loaded["id", "outcome"]) == list(enumerate(outcomes, 1))
+
+
 def damage_unnoticed(file: Path) -> None:
     """Deliberate damage that fails any read of a file, but keeps its size and time of change."""
     before = file.stat()

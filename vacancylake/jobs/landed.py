@@ -7,6 +7,7 @@ stops half-way loses no file.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
@@ -102,16 +103,20 @@ class LandedLog:
         """The newest row of each of some keys, and perhaps of a few others.
 
         It reads the new files and the digest's ranges with those keys, and shuffles only matches.
+        Without new files the digest already has one row per key, so none is shuffled.
         """
-        key, candidates = self._digest.key, self._new_rows()
+        key, table = self._digest.key, self._digest.table
+        if self._new_files == []:
+            return sieve(self._version.read(table, near=keys), keys, key).select(*key, "newest.*")
+        candidates = self._new_rows()
         if self._new_files is not None:
-            candidates = candidates.union(self._version.read(self._digest.table, near=keys))
+            candidates = candidates.union(self._version.read(table, near=keys))
         return self._per_key(sieve(candidates, keys, key)).select(*key, "newest.*")
 
-    def catch_up(self, draft: Draft) -> None:
-        """Fold the new files into the digest."""
+    def catch_up(self, draft: Draft) -> LandedLog:
+        """Fold the new files into the digest, and return the log as the draft then sees it."""
         if self._new_files == []:
-            return
+            return self
         if self._new_files is None:
             draft.clear(self._digest.table)
         news = self._per_key(self._new_rows())
@@ -120,6 +125,9 @@ class LandedLog:
             lambda: draft.fold(self._digest.table, news, {"newest": F.max}),
             lambda: draft.replace(self._digest.files, self._files),
         )
+        caught_up = copy.copy(self)
+        caught_up._version, caught_up._new_files = draft, []
+        return caught_up
 
     def _new_rows(self) -> DataFrame:
         newest = F.struct(*self._digest.fields).alias("newest")

@@ -57,16 +57,19 @@ def load(
     the last check. Failures go to the quarantine, and a failed refresh is due again when its claim
     lapses. The queue is left as it is.
 
-    Newest payloads are found in the store's digest and in the files that landed after it, which
-    are taken into it if ``digest`` is set. Other ads' payloads are dropped before any shuffle, and
-    the number of Spark jobs is the same for any number of claims.
+    Newest payloads are found in the store's digest and in the files that landed after it. If
+    ``digest`` is set, those are taken into it first, so that they are not searched a second time.
+    Other ads' payloads are dropped before any shuffle, and the number of Spark jobs is the same for
+    any number of claims.
     """
     fetches, images = fetch_log(draft.base, landing), reading_log(draft.base, landing)
-    attempts, *_ = concurrently(
-        draft.spark,
-        lambda: _attempts(draft, _as_one_list(draft, queued, stale), fetches, images, taxonomy),
-        *(partial(log.catch_up, draft) for log in (fetches, images) if digest),
-    )
+    if digest:
+        fetches, images = concurrently(
+            draft.spark, partial(fetches.catch_up, draft), partial(images.catch_up, draft)
+        )
+    claims = _as_one_list(draft, queued, stale)
+    newest = fetches.newest(_claimed_keys(draft, queued, stale))
+    attempts = _attempts(draft, claims, newest, fetches.scan, images, taxonomy)
     postings = attempts.where(F.isnull("reason")).withColumn("last_checked", instant(now))
     failures = attempts.where(F.col("outcome") == F.col("reason"))
 
@@ -102,12 +105,22 @@ def _as_one_list(draft: Draft, queued: DataFrame | None, stale: DataFrame | None
     return with_board_key(claims, draft.read(SOURCES))
 
 
+def _claimed_keys(draft: Draft, queued: DataFrame | None, stale: DataFrame | None) -> DataFrame:
+    """The board key of every claim. Taking it from ``_as_one_list`` would repeat its joins."""
+    keys = (claims.select(*STORE_KEY) for claims in (queued, stale) if claims is not None)
+    return with_board_key(reduce(DataFrame.union, keys), draft.read(SOURCES)).select(*BOARD_KEY)
+
+
 def _attempts(
-    draft: Draft, claims: DataFrame, fetches: LandedLog, images: LandedLog, taxonomy: Taxonomy
+    draft: Draft,
+    claims: DataFrame,
+    newest: DataFrame,
+    fetches: DataFrame,
+    images: LandedLog,
+    taxonomy: Taxonomy,
 ) -> DataFrame:
     """Each claim with its payload as a posting, any reject ``reason``, and its ``outcome``."""
     from_queue = F.col("from_queue")
-    newest = fetches.newest(claims.select(*BOARD_KEY))
     newest = newest.withColumnsRenamed({"website": "board", "web_id": "ad"})
     answers_claim = (
         (F.col("website") == F.col("board"))
@@ -115,7 +128,7 @@ def _attempts(
         & (from_queue | (F.col("fetched_at") > F.col("previous_checked")))
     )
     answered = draft.stage(claims.join(newest, answers_claim, "left").drop("board", "ad"))
-    bodies = rows_at(fetches.scan, answered).select("seq", "feed", "body")
+    bodies = rows_at(fetches, answered).select("seq", "feed", "body")
     found = bodies.join(answered, "seq").dropDuplicates(_CLAIM_KEY)
     payloads = found.unionByName(answered.where(F.isnull("seq")), allowMissingColumns=True)
     decoded = draft.stage(decode_details(payloads, with_texts=True))
