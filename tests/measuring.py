@@ -23,6 +23,7 @@ class Cost:
     rows_shuffled: int = 0
     bytes_written: int = 0
     rows_written: int = 0
+    peak_memory: int = 0
 
     def add(self, event: dict) -> None:
         self.actions += event["Event"].endswith("SQLExecutionStart")
@@ -33,6 +34,7 @@ class Cost:
             self.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             self.bytes_written += metrics["Output Metrics"]["Bytes Written"]
             self.rows_written += metrics["Output Metrics"]["Records Written"]
+            self.peak_memory += metrics["Peak Execution Memory"]
 
 
 @contextmanager

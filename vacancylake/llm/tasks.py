@@ -114,6 +114,7 @@ def fold_tasks(
     """Summarize each partition of ``rows`` in a value of bounded size, and combine those in a tree.
 
     Values are combined in the order of their partitions, so a retried task changes no rounding.
+    Each level is written in buckets by parent, so a task reads its children without a shuffle.
     """
     ship_library(rows.sparkSession)
     schema, levels = "place bigint, value binary", Passes("summaries")
@@ -128,11 +129,15 @@ def fold_tasks(
     def combined(key, values):
         return pa.table({"place": [key[0].as_py()], "value": [pickle.dumps(total(values))]})
 
-    level = levels.finish(rows.mapInArrow(summarized, schema))
+    def written(values: DataFrame) -> DataFrame:
+        parent = F.expr(f"place div {FAN_IN}")
+        return levels.finish(values.withColumn("parent", parent), bucket_by="parent")
+
+    level = written(rows.mapInArrow(summarized, schema))
     count = level.count()
     while count > FAN_IN:
-        groups = level.withColumn("parent", F.expr(f"place div {FAN_IN}")).groupBy("parent")
-        level, count = levels.finish(groups.applyInArrow(combined, schema)), -(-count // FAN_IN)
+        groups = level.groupBy("parent")
+        level, count = written(groups.applyInArrow(combined, schema)), -(-count // FAN_IN)
     return total(level.toArrow()) if count else summarize([])
 
 

@@ -96,16 +96,42 @@ class Passes:
         self._purpose = purpose
         self._folders: list[OwnFolder] = []
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` and read them back. They are readable until the pass is finished."""
+    def stage(self, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        """Write ``rows`` and read them back. They are readable until the pass is finished.
+
+        Grouping them by the column ``bucket_by`` then needs no shuffle. Each task writes a file for
+        every bucket that it has rows of, so this suits tasks that give one row or a few.
+        """
         spark = rows.sparkSession
         self._folders.append(OwnFolder(spark, scratch_path(spark, self._purpose)))
+        if bucket_by:
+            return _bucketed(rows, bucket_by, self._folders[-1].path)
         rows.write.parquet(self._folders[-1].path)
         return spark.read.schema(rows.schema).parquet(self._folders[-1].path)
 
-    def finish(self, rows: DataFrame) -> DataFrame:
+    def finish(self, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
         """Stage the result of a pass, and remove everything that was staged before it."""
-        result = self.stage(rows)
+        result = self.stage(rows, bucket_by)
         while len(self._folders) > 1:
             self._folders.pop(0).remove()
         return result
+
+
+def _bucketed(rows: DataFrame, key: str, path: str) -> DataFrame:
+    """Write ``rows`` in the partitions that a shuffle by ``key`` would make, and read them back.
+
+    Spark knows buckets only from its catalog, so the files are listed there until the scan exists.
+    """
+    spark, name = rows.sparkSession, f"vacancylake_scratch_{uuid.uuid4().hex}"
+    limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+    buckets = min(int(spark.conf.get(limit)) for limit in limits)
+    # By default a bucketed write takes memory for a sort, even in a task that writes a single row.
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    writers = int(spark.conf.get(setting))
+    spark.conf.set(setting, max(writers, 1))
+    try:
+        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+        return spark.table(name)
+    finally:
+        spark.conf.set(setting, writers)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
