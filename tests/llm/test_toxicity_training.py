@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose
+from tests.measuring import measured
 from vacancylake.llm import mixing, toxicity
 from vacancylake.llm.convnet import Descent, count_texts
 from vacancylake.llm.language import LanguageFilters
@@ -42,6 +43,31 @@ def test_shards_hold_each_text_once_and_borrow_those_of_a_rare_class(spark):
     assert shards.count == 5 and held == [(number, 3) for number in range(5)]
 
 
+@pytest.mark.parametrize("toxic_every", [2, 100])
+def test_texts_are_shuffled_once_on_their_way_to_the_shards(spark, toxic_every):
+    rng, labels = random.Random(3), np.arange(600) % toxic_every == 0
+    texts = [rng.randbytes(2000).hex() for _ in labels]
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs, marks = labelled(session, texts, labels.astype(int))
+    with measured(spark) as cost:
+        shards = labelled_shards(docs, marks, "toxic", 150, 1 << 20)
+    assert shards.count == 4 and shards.distinct_rows.count() == 600
+    assert cost.bytes_shuffled < 1.3 * sum(map(len, texts))
+
+
+def test_shards_of_null_repeated_and_contradicting_rows(spark):
+    texts = [(1, None), (2, ""), (3, "a"), (3, "a"), (3, "b"), (4, "c"), (5, "d"), (None, "e")]
+    marks = [(1, 0), (2, 0), (3, 0), (3, 0), (4, 0), (4, 1), (5, None), (5, 2), (None, 1), (6, 1)]
+    marks = spark.createDataFrame(marks, "doc_id bigint, toxic int")
+    shards = labelled_shards(documents(spark, texts), marks, "toxic", 2, 1000)
+    held = sorted(shards.distinct_rows.select("text", "label").collect())
+    assert held == [("", 0), ("a", 0), ("b", 0), ("c", 0), ("c", 1)]
+    lent = sorted(shards.rows.where("label = 1").select("shard", "is_lent").collect())
+    assert lent == [(0, False), (1, True), (2, True)]
+    assert labelled_shards(documents(spark, []), marks, "toxic", 2, 1000).rows.isEmpty()
+
+
 def test_every_text_is_counted_drawn_and_judged(spark, small_pieces, monkeypatch):
     # A text's length tells which one was drawn.
     texts, labels = [f"{'turnip ' * n}w{n}" for n in range(300)], np.arange(300) % 10 // 9

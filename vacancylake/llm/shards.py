toxicity: shuffle the labelled texts once

Symptom: Once the labels were too many to broadcast, training shuffled more than the whole corpus.
Evidence: On 0.51 GB, 78,512 texts were shuffled twice at 174 MB each, first to join their labels and then into their shards.
Fix: Send texts and labels straight to their shards, and join them there.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 898 -> 916 s, shuffle 0.37 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.83 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 6878 -> 6791 s, shuffle 5.03 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 28.12 -> 28.12 GB, longest task 40 -> 41 s, peak JVM execution memory of a task 238 -> 167 MB; with hot keys, at 0.6 GB of input CPU 580 -> 584 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 70 -> 71 MB.

@@ -81,22 +81,42 @@ def labelled_shards(
     count = max(math.ceil(rows.sum() / shard_rows), math.ceil(sizes.sum() / shard_bytes), 1)
 
     needed = np.ceil(np.maximum(rows / shard_rows, sizes / shard_bytes))
-    filled = np.maximum(rows // _MIN_CLASS_ROWS, needed).clip(1, count)
-    homes = F.lit(filled.astype(int).tolist())[F.col("label")]
-    home = F.pmod("hash", homes).cast("int")
+    filled = np.maximum(rows // _MIN_CLASS_ROWS, needed).clip(1, count).astype(int).tolist()
+    firsts = firsts.withColumn("homes", F.lit(filled)[F.col("label")])
+    # Texts meet their labels in their shards, so that they are shuffled only once.
+    key, is_lent = ["shard", "hash", "homes", "doc_id"], F.col("shard") >= F.col("homes")
     dealt = (
-        sieve(texts, firsts, ["doc_id"])
-        .join(firsts, ["doc_id", "hash"])
-        .withColumn("shard", F.explode(F.sequence(home, F.lit(count - 1), homes)))
-        .select("shard", (F.col("shard") != home).alias("is_lent"), "fold", "label", "hash", "text")
-        .repartitionById(count, "shard")
-        .dropDuplicates(["shard", "label", "hash"])
+        _in_shards(_candidates(texts, firsts, filled), count)
+        .dropDuplicates(key)
+        .join(_in_shards(firsts, count), key)
+        .select("shard", is_lent.alias("is_lent"), "fold", "label", "hash", "text")
     )
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "shards")
     dealt.write.parquet(path, compression="zstd")
     return Shards(spark.read.schema(dealt.schema).parquet(path), count, sums[0], documents)
 
 
+def _candidates(texts: DataFrame, firsts: DataFrame, filled: list[int]) -> DataFrame:
+    """The texts of ``firsts`` with their ``homes``, one of ``filled``, and a few other texts.
+
+    A class that lends its texts has a Bloom filter of its own. In a shared one it would get the
+    other class's rate of false positives, and each of those would be copied to many shards.
+    """
+    choices = sorted(set(filled))
+    texts = texts.withColumn("homes", F.explode(F.lit(choices)))
+    for homes in choices:
+        # The other class has a null here on both sides, which passes.
+        own_id = {"own_id": F.when(F.col("homes") == homes, F.col("doc_id"))}
+        texts = sieve(texts.withColumns(own_id), firsts.withColumns(own_id), ["own_id"])
+    return texts.drop("own_id")
+
+
+def _in_shards(rows: DataFrame, count: int) -> DataFrame:
+    """Send each row to one of the first ``homes`` shards, and to every ``homes``-th after it."""
+    shards = F.sequence(F.pmod("hash", "homes").cast("int"), F.lit(count - 1), "homes")
+    return rows.withColumn("shard", F.explode(shards)).repartitionById(count, "shard")
+
+
 def read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
     """The shards of a task's rows, one at a time, each with its texts in a fixed order."""
     pieces = (
